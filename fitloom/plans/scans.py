@@ -7,6 +7,7 @@ from fitloom.datasets import claims
 from fitloom.jobs import ingest
 from fitloom.operators.columns import packed
 from fitloom.sources.delimited import infer_columns
+from fitloom.sources.lines import OK
 from fitloom.sources.sparse_text import entry_rows
 from fitloom.sources.tables import read_table, table_path
 from fitloom.workspace import scratch_folder
@@ -15,7 +16,8 @@ from fitloom.workspace import scratch_folder
 def csv_header_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of the claims files with its status and, if accepted, its id, target and features."""
     parsed = ingest.ingest_claims(spark, table_path(data_dir, "csv_lines"), scratch_folder(spark, "claims-scan"))
-    return parsed.select("line_id", "file_id", "status", "id", "target", packed(claims.FEATURES).alias("features"))
+    features = F.when(F.col("status") == OK, packed(claims.FEATURES))
+    return parsed.select("line_id", "file_id", "status", "id", "target", features.alias("features"))
 
 
 def csv_headerless_scan(spark: SparkSession, data_dir: str) -> DataFrame:
