@@ -27,6 +27,10 @@ FEATURE_TYPES = {
 }
 FEATURES = tuple(FEATURE_TYPES)
 COLUMN_TYPES = {ID: "bigint", TARGET: "int", **FEATURE_TYPES}
+SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in COLUMN_TYPES.items())
+
+# Of several delivered lines for one policy, the one that is greatest in these columns counts.
+RECENCY = ("exported_at", "line_id")
 
 VEHICLE_MODEL = "ps_car_11_cat"
 PRODUCT_PAIR = ("ps_car_13", "ps_reg_03")

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.functions.numeric import has_null
+
 ID = "file_pos"
 SIDE = 28
 N_PIXELS = SIDE * SIDE
@@ -16,8 +18,7 @@ def image_defect() -> Column:
     return (
         F.when(~F.array_size(pixels).eqNullSafe(N_PIXELS), "bad_width")
         .when((F.array_min(pixels) < 0) | (F.array_max(pixels) > MAX_GREY), "bad_range")
-        # Looking for an absent value yields null exactly when the array holds a null.
-        .when(F.array_contains(pixels, -1).isNull(), "null_pixel")
+        .when(has_null(pixels), "null_pixel")
     )
 
 

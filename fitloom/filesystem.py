@@ -37,6 +37,17 @@ def file_size(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
+def row_group_count(spark: SparkSession, path: str) -> int:
+    """Number of row groups in one Parquet file, from its footer."""
+    _, location = _locate(spark, path)
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration()))
+    try:
+        return reader.getRowGroups().size()
+    finally:
+        reader.close()
+
+
 def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Create a file that readers see either whole or not at all."""
     system, location = _locate(spark, path)

@@ -16,6 +16,12 @@ def finite(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
+def has_null(numbers: Column) -> Column:
+    """Whether an array of numbers holds a null. Unlike ``exists``, this runs in generated code."""
+    # Looking for a value that is not there yields null exactly when the array holds a null.
+    return F.array_contains(F.array_remove(numbers, 0), 0).isNull()
+
+
 def quotient(dividend: Column, divisor: int) -> Column:
     """Integer division that stays exact beyond the 53 bits of a double."""
     return F.call_function("div", dividend, F.lit(divisor))

@@ -38,3 +38,12 @@ def array_of(expressions: Iterable[str], element_type: str = "double") -> str:
     """An array whose elements are cast to one type."""
     elements = ", ".join(f"CAST({expression} AS {element_type})" for expression in expressions)
     return f"CAST(array({elements}) AS array<{element_type}>)"
+
+
+def in_short_methods(expression: str) -> str:
+    """The same value, in a form that makes Spark compile the projection it is part of piece by piece.
+
+    Whole-stage code generation puts a projection into one method, and the JVM only interprets methods
+    of over 8,000 bytes, several times slower. A higher-order function opts the projection out of that.
+    """
+    return f"transform(array({expression}), value -> value)[0]"

@@ -21,7 +21,7 @@ from fitloom.models.settings import TrainingSettings
 from fitloom.models.state import TrainingState
 from fitloom.models.trees import load_trees, save_trees, with_margin
 from fitloom.operators.columns import feature_columns, feature_vector, packed, shared_features
-from fitloom.operators.features import SENTINEL_COUNT
+from fitloom.operators.features import SENTINEL_COUNT, fill_missing
 from fitloom.operators.metrics import binary_measures, measure
 from fitloom.operators.recipes import IndicatorRecipe, ScaledRecipe
 from fitloom.operators.sampling import TRAIN, fold, side
@@ -35,13 +35,13 @@ from fitloom.workspace import concurrently, spread
 logger = logging.getLogger(__name__)
 
 CLAIM_TRAINING = TrainingSettings(
-    rule="adam", rate=0.001, drop_rates=(0.1, 0.01), standardize=True, batch_size=6000, steps=120, sync_every=10
+    rule="adam", rate=0.001, drop_rates=(0.1, 0.01), standardize=True, batch_size=6000, steps=60, sync_every=10
 )
 PLAIN_CLAIM_TRAINING = replace(CLAIM_TRAINING, rule="descent", start="unit_truncated", standardize=False, steps=1000)
 CLAIM_DESCENT = TrainingSettings(rule="descent", rate=0.001, steps=20, sync_every=10)
 CLAIM_MOMENTUM = TrainingSettings(rule="momentum", momentum=0.02, rate=0.001, l2=0.01, steps=10, sync_every=10)
 # Many small batches, for jobs that train several networks.
-CLAIM_TRIALS = replace(CLAIM_TRAINING, rate=0.003, batch_size=512, steps=90, sync_every=30)
+CLAIM_TRIALS = replace(CLAIM_TRAINING, rate=0.003, batch_size=256, steps=60, sync_every=20)
 
 
 def policy_vectors(policies: DataFrame, *kept: str | Column) -> DataFrame:
@@ -185,7 +185,7 @@ def boost_claims(
     trees = load_trees(store, save_trees(store, fit_trees(spread(labelled_vectors(train)), settings), features))
 
     def score(policies: DataFrame) -> DataFrame:
-        scored = with_margin(policies.select(claims.ID, feature_vector(policies, features)), trees)
+        scored = with_margin(fill_missing(policies, features), trees, features)
         return scored.select(claims.ID, sigmoid(F.col("margin")).alias("probability"))
 
     scored = union_labelled("dataset", train=score(train).dropDuplicates([claims.ID]), test=score(test))

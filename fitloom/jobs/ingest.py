@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fitloom.datasets import accounts, claims
 from fitloom.operators.columns import to_sparse
 from fitloom.operators.features import nullify_non_finite
+from fitloom.operators.keyed import latest_per_key
 from fitloom.operators.run_logs import READING_KEY, merged_readings
 from fitloom.sources.delimited import (
     amount_cells,
@@ -82,29 +83,26 @@ def merge_claim_deliveries(
     lines = load_lines(spark, input_path, file_format, feed="claims").drop("feed")
     delivered = accepted(stage_parsed(parse_headed(lines, claims.COLUMN_TYPES), f"{output_dir}/quarantine"))
 
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in claims.COLUMN_TYPES.items())
-    table = VersionedTable(spark, f"{output_dir}/claims", f"{schema}, {claims.OUTCOME} string")
+    table = VersionedTable(spark, f"{output_dir}/claims", f"{claims.SCHEMA}, {claims.OUTCOME} string")
     version = table.versions.next()
     known = nullify_non_finite(table.read() if version else spark.read.parquet(table_path), claims.FEATURES)
 
-    # A known row has no export time, and a null sorts below every time.
-    candidates = known.selectExpr(*columns).unionByName(
-        delivered.selectExpr(*columns, "exported_at", "line_id"), allowMissingColumns=True
+    known_ids = known.select(claims.ID).distinct().withColumn(claims.OUTCOME, F.lit("updated"))
+    changes = (
+        latest_per_key(delivered.selectExpr(*columns, *claims.RECENCY), [claims.ID], claims.RECENCY)
+        .join(known_ids, claims.ID, "left")
+        .fillna({claims.OUTCOME: "inserted"})
     )
-    merged = candidates.groupBy(claims.ID).agg(
-        F.expr(f"max(struct(exported_at, line_id, {', '.join(columns[1:])}))").alias("latest"),
-        F.bool_or(F.isnull("line_id")).alias("was_known"),
-    )
-    outcome = "CASE WHEN latest.line_id IS NULL THEN 'kept' WHEN was_known THEN 'updated' ELSE 'inserted' END"
-    rows = merged.selectExpr(claims.ID, "latest.*", f"{outcome} AS {claims.OUTCOME}").drop("exported_at", "line_id")
-    return table.replace(rows, version)
+    # A known row has no export time, and so loses to any delivered line.
+    candidates = known.selectExpr(*columns, f"'kept' AS {claims.OUTCOME}").unionByName(changes, allowMissingColumns=True)
+    return table.replace(latest_per_key(candidates, [claims.ID], claims.RECENCY).drop(*claims.RECENCY), version)
 
 
 def export_field_file(spark: SparkSession, input_path: str, output_dir: str, columns_per_field: int = 100) -> DataFrame:
     """Write the account table as field-aware text under ``lines``, and return that text parsed again."""
     rows = spark.read.parquet(input_path)
-    usable = spread(accounts.labelled_accounts(rows).drop(accounts.ID))
-    entries = with_fields(to_sparse(usable, accounts.N_FEATURES), columns_per_field)
+    usable = accounts.labelled_accounts(rows).drop(accounts.ID)
+    entries = with_fields(spread(to_sparse(usable, accounts.N_FEATURES)), columns_per_field)
     text = entries.select(field_line(F.col(accounts.TARGET)))
     concurrently(
         spark,

@@ -41,7 +41,7 @@ def widen_and_scale(
 ) -> tuple[ScaledRecipe, dict[str, DataFrame]]:
     """Fit recipe B on the training table; write both widened, scaled tables and the ``recipe``."""
     train, test = spark.read.parquet(train_path), spark.read.parquet(test_path)
-    recipe = ScaledRecipe.fit(spread(train), shared_features(train, test), pair)
+    recipe = ScaledRecipe.fit(train, shared_features(train, test), pair)
     return recipe, _write_widened(recipe, output_dir, train=train, test=test)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import sigmoid
 from fitloom.models.boosting import BoostingSettings, fit_trees
+from fitloom.models.catalog import FFM
 from fitloom.models.factorization import (
     ENTRY_COLUMNS,
     FactorSettings,
@@ -19,7 +20,6 @@ from fitloom.models.factorization import (
 from fitloom.models.trees import save_trees, with_margin
 from fitloom.operators.metrics import measure, regression_measures
 from fitloom.operators.sampling import N_FOLDS, fold
-from fitloom.models.catalog import FFM
 from fitloom.sources.cost_log import RunLog
 from fitloom.sources.inputs import PARQUET, load_lines, stage_parsed
 from fitloom.sources.lines import accepted
@@ -82,7 +82,7 @@ def train_factorization(
     written, _ = concurrently(
         spark,
         lambda: write_table(scored, f"{output_dir}/predictions"),
-        lambda: save_factors(ModelStore(spark, model_dir), model, settings.epochs),
+        lambda: save_factors(ModelStore(spark, model_dir), model),
     )
     return written
 

@@ -7,24 +7,30 @@ zero, on either side of it, and the rest of the node lies on the other side of t
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import sigmoid
 from fitloom.functions.sql_text import number
 from fitloom.models.trees import Node, Tree, margin_sql, route, value_column, with_split_values
 from fitloom.operators.columns import layout_columns
-from fitloom.operators.ordering import ONE_TASK_ROWS, running_totals, slice_cuts, with_slices
+from fitloom.operators.ordering import running_totals, sample_share, slice_cuts, with_slices
 from fitloom.workspace import cached
 
 OBJECTIVES = ("logistic", "squared")
 # Gains this close, relatively, count as equal; the lowest index and then threshold wins.
 TIE_TOLERANCE = 1e-9
+# How many of a node's best candidates are fetched to look for ties.
+SHORTLIST = 16
 MAX_DEPTH = 12
+# Up to this many training rows, one task can total all values of a feature.
+MAX_UNSLICED_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -73,8 +79,9 @@ def fit_trees(examples: DataFrame, settings: BoostingSettings = BoostingSettings
             raise ValueError(f"{n_unfit:,} labels do not suit the {settings.objective} objective")
         base = mean if settings.objective == "squared" and n_rows else 0.0
         cuts = None
-        if n_rows > ONE_TASK_ROWS:
-            cuts = slice_cuts(_entries(rows, []).distinct().withColumn("inward", -F.abs("value")), "inward")
+        if n_rows > MAX_UNSLICED_ROWS:
+            values = _entries(rows.sample(sample_share(rows, n_rows), seed=0), []).distinct()
+            cuts = slice_cuts(values.withColumn("inward", -F.abs("value")), "inward")
 
         trees: list[Tree] = []
         for _ in range(settings.rounds):
@@ -113,7 +120,8 @@ def _grow(
     tree = {0: leaf(frontier[0])}
     for _ in range(settings.depth):
         placed = _with_gradients(rows, trees, tree, base, settings.objective)
-        splits, frontier = _best_splits(placed, frontier, cuts, settings), {}
+        with _histogram(placed.where(F.col("node").isin(*frontier)), cuts) as histogram:
+            splits, frontier = _best_splits(histogram, frontier, settings), {}
         for node_no, split in splits.items():
             tree[node_no] = split.node
             frontier |= {2 * node_no + 1: split.left, 2 * node_no + 2: split.right}
@@ -123,23 +131,25 @@ def _grow(
     return tree
 
 
-def _best_splits(
-    placed: DataFrame, frontier: Mapping[int, _Sums], cuts: list[float] | None, settings: BoostingSettings
-) -> dict[int, _Split]:
-    """The best split of each frontier node that has one, with its threshold on the outer side's edge."""
+def _histogram(placed: DataFrame, cuts: list[float] | None) -> AbstractContextManager[DataFrame]:
+    """The sums of ``g`` and ``h`` by node, index and value. Sliced sums are read twice, and so are cached."""
     histogram = (
-        _entries(placed.where(F.col("node").isin(*frontier)), ["node", "g", "h"])
+        _entries(placed, ["node", "g", "h"])
         .groupBy("node", "index", "value")
         .agg(F.sum("g").alias("g"), F.sum("h").alias("h"))
         .withColumns({"positive": F.col("value") > 0, "inward": -F.abs("value")})
     )
-    if cuts is not None:
-        histogram = with_slices(histogram, "inward", cuts)
+    return nullcontext(histogram) if cuts is None else cached(with_slices(histogram, "inward", cuts))
+
+
+def _best_splits(histogram: DataFrame, frontier: Mapping[int, _Sums], settings: BoostingSettings) -> dict[int, _Split]:
+    """The best split of each frontier node that has one, with its threshold on the outer side's edge."""
     outer = running_totals(
         histogram, ["node", "index", "positive"], ["inward"], {"outer_g": F.col("g"), "outer_h": F.col("h")}
     )
 
     def of_node(name: str) -> Column:
+        # As a map literal, the totals stay out of the generated code, which every level can then reuse.
         pairs = ", ".join(f"{node_no}, {number(getattr(sums, name))}" for node_no, sums in frontier.items())
         return F.expr(f"map({pairs})[node]")
 
@@ -152,17 +162,9 @@ def _best_splits(
         .withColumn("gain", score(outer_g, outer_h) + score(all_g - outer_g, all_h - outer_h) - score(all_g, all_h))
         .where(F.col("gain") > settings.min_gain)
     )
-    # One row per frontier node.
-    greatest = F.broadcast(candidates.groupBy("node").agg(F.max("gain").alias("greatest")))
-    winners = (
-        candidates.join(greatest, "node")
-        .where(F.col("gain") >= F.col("greatest") * (1 - TIE_TOLERANCE))
-        .groupBy("node")
-        .agg(F.min(F.struct("index", "value", "outer_g", "outer_h")))
-    )
 
     splits = {}
-    for node_no, (index, value, g, h) in winners.collect():
+    for node_no, (index, value, g, h) in _winners(candidates).items():
         outside, inside = _Sums(g, h), _Sums(frontier[node_no].g - g, frontier[node_no].h - h)
         if value > 0:
             splits[node_no] = _Split(Node(index, value), inside, outside)
@@ -171,6 +173,26 @@ def _best_splits(
     return splits
 
 
+def _winners(candidates: DataFrame) -> dict[int, Row]:
+    """Per node, the lowest (index, value, outer_g, outer_h) among the candidates tied for the greatest gain."""
+    choice = F.struct("index", "value", "outer_g", "outer_h")
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("gain")))
+    leading = candidates.select("node", "gain", choice, rank.alias("rank")).where(F.col("rank") <= SHORTLIST)
+    shortlists = defaultdict(list)
+    for node_no, gain, candidate, _ in leading.collect():
+        shortlists[node_no].append((gain, candidate))
+
+    winners = {}
+    for node_no, shortlist in shortlists.items():
+        least_gain = max(shortlist)[0] * (1 - TIE_TOLERANCE)
+        tied = [candidate for gain, candidate in shortlist if gain >= least_gain]
+        if len(tied) == SHORTLIST:
+            # The tie may reach beyond the shortlist, so Spark settles it among all candidates.
+            tied += candidates.where((F.col("node") == node_no) & (F.col("gain") >= least_gain)).agg(F.min(choice)).first()
+        winners[node_no] = min(tied)
+    return winners
+
+
 def _centre_thresholds(rows: DataFrame, trees: Sequence[Tree]) -> list[Tree]:
     """Move every threshold halfway between the nearest training values on its two sides, in one pass."""
 

@@ -8,6 +8,8 @@ Training alternates between AdaGrad epochs inside each shard and a grouped avera
 cells. A shard's say in a cell is how often it used it, so a rare index keeps what it has learned.
 """
 
+from __future__ import annotations
+
 import math
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -44,7 +46,8 @@ Kernel = Callable[[Iterable[pa.RecordBatch], Cells], Iterator[pa.RecordBatch]]
 class FactorSettings:
     """AdaGrad on squared loss with an L2 penalty; shards are averaged every ``sync_every`` epochs.
 
-    Factors start uniform between 0 and ``start_scale``.
+    Factors start uniform between 0 and ``start_scale``. Training ends before ``epochs`` once the
+    error falls by less than the share ``tolerance`` from one averaging to the next.
     """
 
     n_factors: int = N_FACTORS
@@ -54,6 +57,7 @@ class FactorSettings:
     sync_every: int = 2
     batch_size: int = 64
     start_scale: float = 0.1
+    tolerance: float = 0.05
     seed: int = DEFAULT_SEED
 
     def __post_init__(self):
@@ -67,6 +71,7 @@ class FactorModel:
 
     cells: Cells | DataFrame
     n_factors: int = N_FACTORS
+    epochs: int = 0
 
 
 def _cell_columns(width: int) -> list[str]:
@@ -209,6 +214,7 @@ def fit_shards(
 ) -> FactorModel:
     """Train on ``sharded_lines`` or a selection of them, reporting each epoch's error to ``on_stage``."""
     cells: Cells | DataFrame = Cells(np.empty(0, np.int64), np.empty((0, 2 * settings.n_factors)))
+    error = math.inf
     for first in range(0, settings.epochs, settings.sync_every):
         epochs = range(first, min(first + settings.sync_every, settings.epochs))
         cells, readings = _train_stage(shards, cells, settings, epochs)
@@ -216,7 +222,10 @@ def fit_shards(
             raise FloatingPointError(f"training diverged in epoch {first}; scale the values or lower the rate")
         if on_stage:
             on_stage(readings)
-    return FactorModel(cells, settings.n_factors)
+        earlier_error, error = error, readings[epochs[-1]]["rmse"] if readings else 0.0
+        if settings.tolerance and error >= (1 - settings.tolerance) * earlier_error:
+            break
+    return FactorModel(cells, settings.n_factors, epochs.stop)
 
 
 def fit_factors(
@@ -234,7 +243,7 @@ def _cell_table(spark: SparkSession, model: FactorModel) -> DataFrame:
     return spark.createDataFrame(pa.table({"key": model.cells.keys, **dict(zip(names, model.cells.vectors.T))}))
 
 
-def save_factors(store: ModelStore, model: FactorModel, step: int) -> Save:
+def save_factors(store: ModelStore, model: FactorModel) -> Save:
     """Save the bias as ``w0[0, 0]``, weights as ``w[index, 0]`` and factors as ``v[index, n * field + k]``."""
     numbers = _cell_table(store.spark, model).selectExpr(
         f"key div {KEY_BASE} - 1 AS index",
@@ -252,7 +261,7 @@ def save_factors(store: ModelStore, model: FactorModel, step: int) -> Save:
             "weight",
         )
     )
-    return store.save(FFM, step, weights=weights)
+    return store.save(FFM, model.epochs, weights=weights)
 
 
 def load_factors(store: ModelStore, save: Save, n_factors: int = N_FACTORS) -> FactorModel:
@@ -271,4 +280,4 @@ def load_factors(store: ModelStore, save: Save, n_factors: int = N_FACTORS) -> F
         )
     )
     columns = [F.expr(f"sum(if(factor = {place}, weight, 0D)) AS {name}") for place, name in enumerate(_cell_columns(n_factors))]
-    return FactorModel(_settle(numbers.groupBy("key").agg(*columns)), n_factors)
+    return FactorModel(_settle(numbers.groupBy("key").agg(*columns)), n_factors, save.step)

@@ -8,6 +8,8 @@ their factors for g; the products of mirrored sums then cover all pairs, and eac
 with itself is taken out. The work is entries times fields, however many entries share a field.
 """
 
+from __future__ import annotations
+
 from typing import NamedTuple
 
 import numpy as np

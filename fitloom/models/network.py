@@ -1,5 +1,7 @@
 """A dense network: its shape, its parameters, and what one task computes for a batch of rows."""
 
+from __future__ import annotations
+
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -13,6 +15,8 @@ from fitloom.sources.model_store import ModelInput
 ACTIVATIONS = ("relu", "sigmoid")
 # Each kind of output implies its loss: cross-entropy, log loss and squared error.
 OUTPUTS = ("softmax", "sigmoid", "linear")
+# Up to this many sparse rows, a dense product over just the columns they use is the fastest.
+FEW_ROWS = 128
 
 
 @dataclass(frozen=True)
@@ -97,24 +101,38 @@ class SparseRows:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
-    def __getitem__(self, rows: np.ndarray) -> np.ndarray:
-        dense = np.zeros((len(rows), self.width), self.values.dtype)
-        for target, start, stop in zip(dense, self.bounds[rows], self.bounds[rows + 1]):
-            target[self.indexes[start:stop]] = self.values[start:stop]
-        return dense
+    def __getitem__(self, rows: np.ndarray) -> SparseRows:
+        lengths = self.bounds[rows + 1] - self.bounds[rows]
+        cells = np.repeat(self.bounds[rows] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        return SparseRows(lengths, self.indexes[cells], self.values[cells], self.width)
 
     def __matmul__(self, dense: np.ndarray) -> np.ndarray:
-        product = np.zeros((len(self), dense.shape[1]), dense.dtype)
-        for target, (start, stop) in zip(product, pairwise(self.bounds.tolist())):
-            if stop > start:
-                target[:] = self.values[start:stop] @ dense[self.indexes[start:stop]]
-        return product
+        return self._multiply(dense, np.zeros((len(self), dense.shape[1]), dense.dtype))
 
-    def transpose(self) -> "SparseRows":
-        """The matrix with rows and columns swapped."""
-        order = np.argsort(self.indexes, kind="stable")
-        rows = np.repeat(np.arange(len(self)), np.diff(self.bounds))
-        return SparseRows(np.bincount(self.indexes, minlength=self.width), rows[order], self.values[order], len(self))
+    def _multiply(self, dense: np.ndarray, zeros: np.ndarray) -> np.ndarray:
+        for row, (start, stop) in enumerate(pairwise(self.bounds.tolist())):
+            if stop > start:
+                zeros[row] = self.values[start:stop] @ dense[self.indexes[start:stop]]
+        return zeros
+
+    def _cell_rows(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self)), np.diff(self.bounds))
+
+    def dense(self) -> np.ndarray:
+        """The matrix with its zeros written out."""
+        matrix = np.zeros((len(self), self.width), self.values.dtype)
+        matrix[self._cell_rows(), self.indexes] = self.values
+        return matrix
+
+    def multiply_transposed(self, dense: np.ndarray, out: np.ndarray) -> None:
+        """Write the product of the transposed matrix and ``dense`` to ``out``."""
+        out[:] = 0
+        if len(self) <= FEW_ROWS:
+            used, places = np.unique(self.indexes, return_inverse=True)
+            out[used] = SparseRows(np.diff(self.bounds), places, self.values, len(used)).dense().T @ dense
+        else:
+            order, lengths = np.argsort(self.indexes, kind="stable"), np.bincount(self.indexes, minlength=self.width)
+            SparseRows(lengths, self._cell_rows()[order], self.values[order], len(self))._multiply(dense, out)
 
 
 def feature_matrix(block: Mapping[str, np.ndarray], width: int) -> np.ndarray | SparseRows:
@@ -187,7 +205,10 @@ def summed_gradient(
 
     gradient = np.empty_like(parameters)
     for (weights, _), (for_weights, for_biases) in zip(layers[::-1], architecture.layers(gradient)[::-1]):
-        for_weights[:] = signals.pop().transpose() @ blame
+        if isinstance(signal := signals.pop(), SparseRows):
+            signal.multiply_transposed(blame, out=for_weights)
+        else:
+            np.matmul(signal.T, blame, out=for_weights)
         for_biases[:] = blame.sum(axis=0)
         if slopes:
             blame = (blame @ weights.T) * slopes.pop()

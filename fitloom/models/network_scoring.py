@@ -1,5 +1,7 @@
 """Scoring with dense networks: parameters are broadcast and rows never move."""
 
+from __future__ import annotations
+
 import math
 from collections.abc import Mapping, Sequence
 from functools import reduce

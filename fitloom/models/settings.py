@@ -1,5 +1,7 @@
 """How a network is trained: start values, update rule, penalties and schedule."""
 
+from __future__ import annotations
+
 import math
 from dataclasses import dataclass
 

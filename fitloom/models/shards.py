@@ -5,11 +5,14 @@ pass costs a memory copy instead of a conversion per value. Only parameters and
 the executors.
 """
 
+from __future__ import annotations
+
 import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,13 +23,14 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import list_cells, list_lengths, to_matrix
 from fitloom.functions.hashing import random_below
-from fitloom.workspace import broadcast_arrays, cached, core_count, scratch_folder, spread
+from fitloom.workspace import broadcast_arrays, cached, core_count, scratch_folder
 
 Arrays = dict[str, np.ndarray]
 
 BLOCK_SCHEMA = "shard int, n_rows int, block binary"
 # Fewer rows than this do not repay the cost of sending parameters to a task and back.
-MIN_TASK_ROWS = 1000
+MIN_TASK_ROWS = 500
+BLOCK_BYTES = 2**21
 MAX_SHARD_CELLS = 2**25
 # Sums are added up on the executors until no more than this is left to fetch.
 MAX_FETCH_BYTES = 256 * 2**20
@@ -133,12 +137,20 @@ def blocks_in_place(examples: DataFrame, width: int) -> Iterator[Shards]:
     """Pack the examples in double precision where they lie, for passes in which order does not matter."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_pack(batch, width, np.float64) for batch in batches if batch.num_rows)
-
-    with cached(spread(examples).mapInArrow(pack, BLOCK_SCHEMA)) as blocks:
-        n_rows = blocks.agg(F.sum("n_rows")).first()[0] or 0
-        n_tasks = max(min(n_rows // MIN_TASK_ROWS, core_count(examples.sparkSession)), 2)
-        yield Shards(blocks.coalesce(n_tasks), n_rows, n_tasks)
+        for batch in batches:
+            n_blocks = min(math.ceil(batch.nbytes / BLOCK_BYTES), batch.num_rows)
+            for start, stop in pairwise(np.linspace(0, batch.num_rows, n_blocks + 1).astype(int)):
+                yield _pack(batch[start:stop], width, np.float64)
+
+    with cached(examples.mapInArrow(pack, BLOCK_SCHEMA)) as blocks:
+        n_rows, n_blocks, n_holders = blocks.agg(F.sum("n_rows"), F.count("*"), F.count_distinct("shard")).first()
+        n_rows = n_rows or 0
+        n_tasks = max(min(math.ceil(n_rows / MIN_TASK_ROWS), n_blocks, core_count(examples.sparkSession)), 2)
+        if n_holders >= n_tasks:
+            yield Shards(blocks.coalesce(n_tasks), n_rows, n_tasks)
+        else:
+            with cached(blocks.repartition(n_tasks)) as dealt:
+                yield Shards(dealt, n_rows, n_tasks)
 
 
 @contextmanager

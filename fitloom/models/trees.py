@@ -8,13 +8,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.sql_text import number
+from fitloom.functions.sql_text import in_short_methods, number, quoted
 from fitloom.models.catalog import TREES
 from fitloom.sources.model_store import NODES, ModelInput, ModelStore, Save
 from fitloom.sources.tables import arrow_table
 
 NODE_SCHEMA = "tree_no int, node_no int, feature_index int, threshold double, leaf_value double"
 MAX_NODES = 200_000
+# From about this many nodes on, an ensemble no longer fits one compiled method.
+LARGE_ENSEMBLE_NODES = 150
 
 
 class Node(NamedTuple):
@@ -57,11 +59,20 @@ def value_column(feature_index: int) -> str:
     return f"_value_{feature_index}".replace("-", "minus_")
 
 
-def with_split_values(rows: DataFrame, trees: Sequence[Tree]) -> DataFrame:
-    """Look every feature that the trees split on up once, in dense or sparse rows. Absent ones are 0."""
+def with_split_values(rows: DataFrame, trees: Sequence[Tree], features: Sequence[str] | None = None) -> DataFrame:
+    """Look up, once, every feature that the trees split on. Absent ones are 0.
+
+    Rows are dense or sparse; or ``features`` names a column for each index, of which only those
+    that the trees use are read.
+    """
+
+    def lookup(index: int) -> str:
+        if features is not None:
+            return quoted(features[index])
+        return f"get(features, {index})" if "features" in rows.columns else f"get(values, int(array_position(indexes, {index})) - 1)"
+
     used = sorted({node.feature_index for tree in trees for node in tree.values() if node.is_split})
-    lookup = "get(features, {})" if "features" in rows.columns else "get(values, int(array_position(indexes, {})) - 1)"
-    return rows.selectExpr("*", *[f"coalesce({lookup.format(index)}, 0D) AS {value_column(index)}" for index in used])
+    return rows.selectExpr("*", *[f"coalesce({lookup(index)}, 0D) AS {value_column(index)}" for index in used])
 
 
 def route(tree: Tree, at_leaf: Callable[[int], str], node_no: int = 0) -> str:
@@ -87,7 +98,9 @@ def margin_sql(trees: Sequence[Tree]) -> str:
     return route(tree, leaf)
 
 
-def with_margin(rows: DataFrame, trees: Sequence[Tree], name: str = "margin") -> DataFrame:
-    """Add the ensemble's summed leaf values to dense or sparse rows."""
-    valued = with_split_values(rows, trees)
-    return valued.withColumn(name, F.expr(margin_sql(trees))).drop(*valued.columns[len(rows.columns) :])
+def with_margin(rows: DataFrame, trees: Sequence[Tree], features: Sequence[str] | None = None) -> DataFrame:
+    """Add the ensemble's summed leaf values as ``margin``; see ``with_split_values`` for the layouts."""
+    valued, margin = with_split_values(rows, trees, features), margin_sql(trees)
+    if sum(map(len, trees)) > LARGE_ENSEMBLE_NODES:
+        margin = in_short_methods(margin)
+    return valued.withColumn("margin", F.expr(margin)).drop(*valued.columns[len(rows.columns) :])

@@ -6,16 +6,21 @@ arrays ``indexes`` and ``values``, and every index they leave out stands for 0.
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, NumericType
 
-from fitloom.functions.sql_text import array_of, finite_or, quoted
+from fitloom.functions.arrays import derive_columns, to_matrix
+from fitloom.functions.sql_text import array_of, finite_or, in_short_methods, quoted
 
 SENTINEL = -1
 ROLE_COLUMNS = ("id", "target")
 BINARY_MARK = "_bin"
 FEATURE_NAMES_KEY = "feature_names"
+# From about this many computed columns on, a projection no longer fits one compiled method.
+WIDE_PROJECTION = 48
 
 
 def feature_columns(rows: DataFrame, roles: Sequence[str | int] = ROLE_COLUMNS) -> list[str]:
@@ -42,6 +47,13 @@ def non_binary(features: Sequence[str]) -> list[str]:
     return [name for name in features if BINARY_MARK not in name]
 
 
+def _aliased(expressions: Sequence[tuple[str, str]]) -> dict[str, str]:
+    if len(expressions) >= WIDE_PROJECTION:
+        (name, expression), *others = expressions
+        expressions = [(name, in_short_methods(expression)), *others]
+    return {name: f"{expression} AS {quoted(name)}" for name, expression in expressions}
+
+
 def add_columns(rows: DataFrame, expressions: Sequence[tuple[str, str]]) -> DataFrame:
     """Append (name, SQL) columns in one projection, refusing names that are already taken."""
     taken = {name.lower() for name in rows.columns}
@@ -49,7 +61,7 @@ def add_columns(rows: DataFrame, expressions: Sequence[tuple[str, str]]) -> Data
         if name.lower() in taken:
             raise ValueError(f"derived column {name} collides with another column")
         taken.add(name.lower())
-    return rows.selectExpr("*", *[f"{expression} AS {quoted(name)}" for name, expression in expressions])
+    return rows.selectExpr("*", *_aliased(expressions).values())
 
 
 def replace_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
@@ -57,7 +69,8 @@ def replace_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFram
     absent = set(expressions) - set(rows.columns)
     if absent:
         raise ValueError(f"the table lacks the columns {', '.join(sorted(absent))}")
-    return rows.selectExpr(*[f"{expressions.get(name, quoted(name))} AS {quoted(name)}" for name in rows.columns])
+    changed = _aliased([(name, expression) for name, expression in expressions.items() if expression != quoted(name)])
+    return rows.selectExpr(*[changed.get(name, quoted(name)) for name in rows.columns])
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -87,12 +100,16 @@ def feature_names(rows: DataFrame) -> list[str] | None:
 
 def to_sparse(rows: DataFrame, width: int) -> DataFrame:
     """Turn dense rows of the given width into sparse rows of their finite, non-zero cells."""
-    indexes = f"filter(sequence(0, {width - 1}), i -> features[i] != 0D AND abs(features[i]) < double('inf'))"
-    return (
-        rows.withColumn("indexes", F.expr(indexes))
-        .withColumn("values", F.expr("transform(indexes, i -> features[i])"))
-        .drop("features")
-    )
+
+    def compress(batch: pa.RecordBatch) -> list[pa.Array]:
+        cells = to_matrix(batch["features"], width).ravel()
+        places = np.flatnonzero(cells != 0)
+        offsets = np.searchsorted(places, np.arange(batch.num_rows + 1) * width).astype(np.int32)
+        indexes, values = (places % width).astype(np.int32), cells[places].astype(np.float64)
+        return [pa.ListArray.from_arrays(offsets, elements) for elements in (indexes, values)]
+
+    layout = {"indexes": ArrayType(IntegerType()), "values": ArrayType(DoubleType())}
+    return derive_columns(rows, ["features"], layout, compress)
 
 
 def layout_columns(rows: DataFrame) -> list[str]:

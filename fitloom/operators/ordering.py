@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from fitloom.workspace import shuffle_width
 
 SLICE = "_slice"
 SLICES_PER_TASK = 4
+POINTS_PER_SLICE = 50
 # This many rows are sorted faster by one task than they can be sliced.
 ONE_TASK_ROWS = 100_000
 
@@ -33,11 +35,21 @@ def slice_count(rows: DataFrame) -> int:
     return SLICES_PER_TASK * shuffle_width(rows.sparkSession)
 
 
+def sample_share(rows: DataFrame, n_rows: int) -> float:
+    """The share of ``n_rows`` rows that is enough to place the cuts."""
+    return min(POINTS_PER_SLICE * slice_count(rows) / max(n_rows, 1), 1.0)
+
+
 def slice_cuts(rows: DataFrame, column: str) -> list[float]:
-    """Rising values that cut a numeric column into slices of about equal size."""
-    n_slices = slice_count(rows)
-    cuts = rows.approxQuantile(column, [place / n_slices for place in range(1, n_slices)], 0.25 / n_slices)
-    return sorted({cut + 0.0 for cut in cuts if math.isfinite(cut)})
+    """Rising values that cut a numeric column into slices of about equal size.
+
+    As in Spark's own sort, they are read off a sample whose size follows the number of slices.
+    """
+    values = rows.select(F.col(column).cast("double"))
+    points = values.sample(sample_share(rows, values.count()), seed=0).toArrow()[0].to_numpy()
+    points = np.sort(points[np.isfinite(points)]) + 0.0
+    stride = math.ceil(len(points) / slice_count(rows))
+    return np.unique(points[stride::stride]).tolist() if stride else []
 
 
 def with_slices(rows: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame:

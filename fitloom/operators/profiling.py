@@ -5,22 +5,30 @@ missing or non-finite value. One grouped aggregate then serves all columns, and
 the map side, so a value that fills most of a column costs no more than a rare one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from fitloom.functions.arrays import list_cells
 from fitloom.functions.numeric import finite, quotient
 from fitloom.functions.sql_text import array_of, string
 from fitloom.operators.columns import SENTINEL, packed
 from fitloom.operators.ordering import SLICE, slice_cuts, with_slices
+from fitloom.sources.tables import small_frame
 from fitloom.workspace import materialize
 
 INDEX = "feature_index"
-# An approximate median misses the middle rank by at most n / MEDIAN_ACCURACY.
-MEDIAN_ACCURACY = 2000
+LEVELS_SCHEMA = f"{INDEX} int, level double, n_rows bigint"
+# An approximate median misses the middle rank by at most n / SUMMARY_POINTS.
+SUMMARY_POINTS = 2000
+# A task summarizes this many cells at a time.
+SUMMARY_CELLS = 2**23
 # Level sketches count exactly up to 2 ** SKETCH_BITS levels, and within about 1.6% beyond.
 SKETCH_BITS = 12
+SKETCH_SALTS = 256
 
 
 def cells(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -34,6 +42,11 @@ def _explode(rows: DataFrame, values: Column) -> DataFrame:
     return exploded.select(INDEX, (finite(F.col("value")) + 0.0).alias("level"))
 
 
+def filled_levels(levels: DataFrame) -> DataFrame:
+    """Cells or level counts with the null level replaced by the sentinel."""
+    return levels.withColumn("level", F.coalesce("level", F.lit(float(SENTINEL))))
+
+
 def named(profile: DataFrame, features: Sequence[str]) -> DataFrame:
     """Replace ``feature_index`` by the ``feature`` name."""
     name = F.get(F.expr(array_of(map(string, features), "string")), F.col(INDEX))
@@ -84,15 +97,6 @@ def column_statistics(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return for_all_features(cell_statistics(cells(rows, features)), len(features))
 
 
-def approximate_medians(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """A value near each feature's middle rank, from mergeable sketches instead of a sort."""
-    medians = cells(rows, features).groupBy(INDEX).agg(
-        F.count("level").alias("n_values"),
-        F.percentile_approx("level", 0.5, MEDIAN_ACCURACY).alias("approx_median"),
-    )
-    return for_all_features(medians, len(features))
-
-
 def level_counts(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The *level table*: (feature_index, level, n_rows), with missing cells as one null level."""
     return cells(rows, features).groupBy(INDEX, "level").agg(F.count("*").alias("n_rows"))
@@ -121,17 +125,35 @@ def wide_level_counts(rows: DataFrame, width: int) -> DataFrame:
 def approximate_level_counts(rows: DataFrame, width: int) -> DataFrame:
     """``approx_levels`` per column of a mostly zero ``features`` array; missing cells are one level.
 
-    Only sketches of bounded size are shuffled, however many distinct values there are.
+    Only sketches of bounded size are shuffled, however many distinct values there are, and a
+    column's sketches are merged in two steps, however many tasks made them.
     """
-    sketched = _sparse_cells(rows).groupBy(INDEX).agg(
-        F.count("*").alias("n_cells"),
-        F.count("level").alias("n_values"),
-        F.theta_sketch_estimate(F.theta_sketch_agg("level", SKETCH_BITS)).alias("n_sketched"),
+    sketched = (
+        _sparse_cells(rows)
+        .groupBy(INDEX, F.spark_partition_id() % SKETCH_SALTS)
+        .agg(
+            F.count("*").alias("n_cells"),
+            F.count("level").alias("n_values"),
+            F.theta_sketch_agg("level", SKETCH_BITS).alias("sketch"),
+        )
+        .groupBy(INDEX)
+        .agg(
+            F.sum("n_cells").alias("n_cells"),
+            F.sum("n_values").alias("n_values"),
+            F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_BITS)).alias("n_sketched"),
+        )
     )
     extra = (F.col("n_zeros") > 0).cast("int") + (F.col("n_cells") > F.col("n_values")).cast("int")
     return _with_omitted_zeros(sketched, width).select(INDEX, (F.col("n_sketched") + extra).alias("approx_levels"))
 
 
+def level_shares(levels: DataFrame, ranges: Sequence[tuple[str, int, float, float]]) -> dict[str, float]:
+    """For each (name, feature_index, least, greatest): the share of rows whose level lies in that range."""
+    wanted = small_frame(levels.sparkSession, ranges, f"name string, {INDEX} int, least double, greatest double")
+    share = F.expr("sum(if(level BETWEEN least AND greatest, n_rows, 0)) / sum(n_rows)")
+    return dict(levels.join(F.broadcast(wanted), INDEX).groupBy("name").agg(share).collect())
+
+
 def level_statistics(levels: DataFrame) -> DataFrame:
     """Counts, mean, sample deviation and extremes per feature, from a stored level table."""
     level, n_rows = F.col("level"), F.col("n_rows")
@@ -155,9 +177,10 @@ def level_statistics(levels: DataFrame) -> DataFrame:
     )
 
 
-def level_medians(levels: DataFrame) -> DataFrame:
-    """``n_values`` and the exact, interpolated ``median`` per feature, from a stored level table.
+def level_medians(levels: DataFrame, interpolate: bool = True) -> DataFrame:
+    """``n_values`` and the exact ``median`` per feature, from a stored level table.
 
+    For an even count it is the average of the two middle values or, uninterpolated, the lower one.
     Row counts per slice of the value range show which slices hold a feature's middle ranks, and
     only those are sorted. A column of unique values is therefore never gathered in one task.
     """
@@ -183,7 +206,7 @@ def level_medians(levels: DataFrame) -> DataFrame:
         .withColumn("before_level", F.col("before_slice") + so_far - F.col("n_rows"))
         .where(holds_middle("before_level", "n_rows"))
         .groupBy(INDEX, "n_values")
-        .agg((F.min("level") / 2 + F.max("level") / 2).alias("median"))
+        .agg((F.min("level") / 2 + F.max("level") / 2 if interpolate else F.min("level")).alias("median"))
     )
 
 
@@ -192,6 +215,42 @@ def exact_medians(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return for_all_features(level_medians(materialize(level_counts(rows, features), "levels")), len(features))
 
 
+def _summary_points(column: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut a column's sorted finite values into equal runs; each run's middle value stands for its length."""
+    values = np.sort(column[np.isfinite(column)]) + 0.0
+    edges = np.unique(np.linspace(0, len(values), SUMMARY_POINTS + 1).astype(np.int64))
+    levels, run = np.unique(values[(edges[:-1] + edges[1:]) // 2], return_inverse=True)
+    return levels, np.bincount(run, np.diff(edges)).astype(np.int64)
+
+
+def approximate_medians(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``n_values`` and an ``approx_median`` per feature: one of its values, close to the middle rank.
+
+    Each task boils its rows down to a few weighted points per feature, so a column of unique values
+    is not shuffled. The rank errors of the tasks add up to a fixed share of all values.
+    """
+    width = len(features)
+
+    def summarize(matrices: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for index in range(width):
+            levels, n_rows = _summary_points(np.concatenate([matrix[index] for matrix in matrices]))
+            yield pa.record_batch({INDEX: np.full(len(levels), index, np.int32), "level": levels, "n_rows": n_rows})
+
+    def summarize_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            if sum(matrix.size for matrix in held) >= SUMMARY_CELLS:
+                yield from summarize(held)
+                held = []
+            held.append(list_cells(batch["values"]).reshape(batch.num_rows, width).T.copy())
+        if held:
+            yield from summarize(held)
+
+    points = rows.select(packed(features).alias("values")).mapInArrow(summarize_task, LEVELS_SCHEMA)
+    levels = materialize(points.groupBy(INDEX, "level").agg(F.sum("n_rows").alias("n_rows")), "levels")
+    return for_all_features(level_medians(levels, interpolate=False), width).withColumnRenamed("median", "approx_median")
+
+
 def level_profile(levels: DataFrame, width: int) -> DataFrame:
     """``level_statistics`` and the median together, one row for every feature."""
     return for_all_features(level_statistics(levels).join(level_medians(levels).drop("n_values"), INDEX), width)

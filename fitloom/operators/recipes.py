@@ -1,12 +1,12 @@
 """The two feature recipes. Each is fitted on a training table and then widens any table alike."""
 
+import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fitloom.operators.columns import SENTINEL, non_binary
+from fitloom.operators.columns import non_binary
 from fitloom.operators.features import (
     MEAN_FLAG,
     MEDIAN_FLAG,
@@ -20,7 +20,7 @@ from fitloom.operators.features import (
     product_name,
     rescale,
 )
-from fitloom.operators.profiling import INDEX, by_feature, level_counts, level_profile
+from fitloom.operators.profiling import INDEX, by_feature, filled_levels, level_counts, level_profile, level_shares
 from fitloom.operators.vocabulary import NARROW_BOUND, WIDE_BOUND, Vocabulary
 from fitloom.sources.tables import small_frame, write_table
 from fitloom.workspace import concurrently, materialize
@@ -74,6 +74,10 @@ class IndicatorRecipe:
         return self.vocabulary.encode(add_sentinel_count(filled, self.features))
 
 
+def _with_product_and_count(rows: DataFrame, features: Sequence[str], pair: tuple[str, str]) -> DataFrame:
+    return add_sentinel_count(add_product(fill_missing(rows, features), pair), features)
+
+
 @dataclass(frozen=True)
 class ScaledRecipe:
     """Recipe B: adds a product, the count of unknowns, flags and small indicators, then scales it all."""
@@ -95,18 +99,30 @@ class ScaledRecipe:
     def fit(
         cls, train: DataFrame, features: Sequence[str], pair: tuple[str, str], bound: int = NARROW_BOUND
     ) -> "ScaledRecipe":
-        """Fit in two scans: level counts give cutoffs and vocabulary, the widened rows give the scales."""
-        levels = materialize(level_counts(train, features), "levels")
-        filled_levels = levels.withColumn("level", F.coalesce("level", F.lit(float(SENTINEL))))
+        """Fit in two scans, without widening the table: the 0/1 columns are scaled from level counts."""
+        spark, numeric = train.sparkSession, [*features, product_name(pair), SENTINEL_COUNT]
+        levels, scales = concurrently(
+            spark,
+            lambda: materialize(level_counts(train, features), "levels"),
+            lambda: fit_mean_range(_with_product_and_count(train, features, pair), numeric),
+        )
         profile, vocabulary = concurrently(
-            train.sparkSession,
+            spark,
             lambda: by_feature(level_profile(levels, len(features)).select(INDEX, "median", "mean"), features),
-            lambda: Vocabulary.from_levels(filled_levels, train, features, bound, NARROW_INFIX),
+            lambda: Vocabulary.from_levels(filled_levels(levels), train, features, bound, NARROW_INFIX),
         )
         medians = {name: profile[name]["median"] for name in non_binary(features)}
         means = {name: profile[name]["mean"] for name in non_binary(features)}
-        unscaled = cls(tuple(features), pair, medians, means, vocabulary, scales={})
-        return replace(unscaled, scales=fit_mean_range(unscaled.transform(train), unscaled.columns))
+
+        ones = [(name, features.index(feature), level, level) for feature, level, name in vocabulary.indicators]
+        ones += [
+            (name + suffix, features.index(name), math.inf if cutoff is None else math.nextafter(cutoff, math.inf), math.inf)
+            for suffix, cutoffs in ((MEDIAN_FLAG, medians), (MEAN_FLAG, means))
+            for name, cutoff in cutoffs.items()
+        ]
+        shares = {name: 0.0 for name, *_ in ones} | level_shares(filled_levels(levels), ones)
+        scales |= {name: Scale(share, float(0 < share < 1)) for name, share in shares.items()}
+        return cls(tuple(features), tuple(pair), medians, means, vocabulary, scales)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ScaledRecipe":
@@ -140,11 +156,9 @@ class ScaledRecipe:
     def transform(self, rows: DataFrame) -> DataFrame:
         """Widen and scale a table; columns other than the features pass through."""
         widened = (
-            rows.transform(fill_missing, self.features)
-            .transform(add_product, self.pair)
-            .transform(add_sentinel_count, self.features)
+            _with_product_and_count(rows, self.features, self.pair)
             .transform(add_above_flags, self.medians, MEDIAN_FLAG)
             .transform(add_above_flags, self.means, MEAN_FLAG)
             .transform(self.vocabulary.encode, "int")
         )
-        return rescale(widened, self.scales) if self.scales else widened
+        return rescale(widened, self.scales)

@@ -1,8 +1,9 @@
 """One-hot vocabularies: which features have few enough levels, and an indicator for each level."""
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -12,15 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from fitloom.functions.arrays import list_cells
-from fitloom.functions.sql_text import number, quoted, string
+from fitloom.functions.sql_text import array_of, in_short_methods, number, quoted, string
 from fitloom.operators.columns import SENTINEL, add_columns, packed
-from fitloom.operators.profiling import INDEX, named
+from fitloom.operators.profiling import INDEX, LEVELS_SCHEMA, cells, filled_levels, named
 from fitloom.sources.tables import small_frame, write_table
 
 # A feature is encoded if it has more than two levels and fewer than the bound.
 WIDE_BOUND = 20
 NARROW_BOUND = 7
-LEVELS_SCHEMA = f"{INDEX} int, level double, n_rows bigint"
 
 
 def passes_gate(n_levels: Column, bound: int) -> Column:
@@ -142,22 +142,32 @@ class Vocabulary:
             ],
         )
 
-    def active_names(self) -> Column:
-        """For an encoded row, the names of its indicators that are above zero, joined by commas."""
-        names = [f"if({quoted(name)} > 0, {string(name)}, NULL)" for name in self.names]
-        return F.expr(f"concat_ws({', '.join([string(','), *names])})")
+    def _by_feature(self) -> dict[str, list[Indicator]]:
+        return {feature: list(own) for feature, own in groupby(self.indicators, lambda indicator: indicator.feature)}
+
+    def matching_names(self) -> Column:
+        """The names of the indicators that a row's features set, joined by commas."""
+        return _joined(
+            f"map({', '.join(f'{number(level)}, {string(name)}' for _, level, name in own)})[double({quoted(feature)})]"
+            for feature, own in self._by_feature().items()
+        )
+
+    def positive_names(self) -> Column:
+        """The names of an encoded row's indicators that are above zero, even after scaling, joined by commas."""
+        return _joined(f"if({quoted(name)} > 0, {string(name)}, NULL)" for name in self.names)
 
     def unseen_levels(self, rows: DataFrame) -> DataFrame:
-        """(feature, level, n_rows) for the values of encoded features that would set no indicator."""
-        known = defaultdict(list)
-        for feature, level, _ in self.indicators:
-            known[feature].append(number(level))
-        values = [f"double({quoted(feature)}) + 0D" for feature in known]
-        unseen = [f"if({value} IN ({', '.join(levels)}), NULL, {value})" for value, levels in zip(values, known.values())]
+        """(feature, level, n_rows) for the filled values of encoded features that would set no indicator."""
+        known = self._by_feature()
+        levels = array_of((array_of(number(level) for _, level, _ in own) for own in known.values()), "array<double>")
         counts = (
-            rows.selectExpr(f"posexplode(CAST(array({', '.join(unseen)}) AS array<double>)) AS ({INDEX}, level)")
-            .where(F.col("level").isNotNull())
+            filled_levels(cells(rows, list(known)))
+            .where(f"NOT array_contains(get({levels}, {INDEX}), level)")
             .groupBy(INDEX, "level")
             .agg(F.count("*").alias("n_rows"))
         )
         return named(counts, list(known))
+
+
+def _joined(names: Iterable[str]) -> Column:
+    return F.expr(in_short_methods(f"concat_ws({', '.join([string(','), *names])})"))

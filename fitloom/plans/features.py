@@ -31,7 +31,7 @@ def feature_recipe_a(spark: SparkSession, data_dir: str) -> DataFrame:
         packed(recipe.features).alias("features"),
         derive.SENTINEL_COUNT,
         F.lit(len(recipe.vocabulary.names)).alias("n_indicators"),
-        recipe.vocabulary.active_names().alias("indicators"),
+        recipe.vocabulary.matching_names().alias("indicators"),
     ]
     return union_labelled(
         "dataset", train=widened["train"].select("id", "target", *summary), test=widened["test"].select("id", *summary)
@@ -48,7 +48,7 @@ def feature_recipe_b(spark: SparkSession, data_dir: str) -> DataFrame:
         derive.SENTINEL_COUNT,
         packed(recipe.flag_columns(derive.MEDIAN_FLAG)).alias("median_range"),
         packed(recipe.flag_columns(derive.MEAN_FLAG)).alias("mean_range"),
-        recipe.vocabulary.active_names().alias("indicators"),
+        recipe.vocabulary.positive_names().alias("indicators"),
         F.aggregate(packed(recipe.vocabulary.names), F.lit(0.0), lambda total, value: total + value).alias("indicator_sum"),
     )
 
@@ -75,7 +75,7 @@ def one_hot_self_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
     path, output_dir = table_path(data_dir, "claims_test"), scratch_folder(spark, "own-levels")
     vocabulary, widened = prepare.encode_own_levels(spark, path, output_dir)
     return widened.select(
-        "id", F.lit(len(vocabulary.names)).alias("n_indicators"), vocabulary.active_names().alias("indicators")
+        "id", F.lit(len(vocabulary.names)).alias("n_indicators"), vocabulary.matching_names().alias("indicators")
     )
 
 

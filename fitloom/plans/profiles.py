@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from fitloom.datasets import accounts, claims, digits
 from fitloom.operators import profiling
 from fitloom.operators.columns import feature_columns, shared_features
-from fitloom.operators.features import fill_missing
 from fitloom.operators.profiling import INDEX, named
 from fitloom.operators.vocabulary import NARROW_BOUND, WIDE_BOUND, Vocabulary, passes_gate
 from fitloom.sources.tables import read_table, union_labelled
+from fitloom.workspace import concurrently
 
 
 def _claims(spark: SparkSession, data_dir: str, dataset: str = "train") -> tuple[DataFrame, list[str]]:
@@ -85,14 +85,15 @@ def approx_column_median(spark: SparkSession, data_dir: str) -> DataFrame:
         policies, features = _claims(spark, data_dir, dataset)
         return named(profiling.approximate_medians(policies, features), features)
 
-    return union_labelled("dataset", train=medians("train"), test=medians("test"))
+    train, test = concurrently(spark, lambda: medians("train"), lambda: medians("test"))
+    return union_labelled("dataset", train=train, test=test)
 
 
 def unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test values of one-hot encoded features that training never showed, with their row counts."""
     train, test = read_table(spark, data_dir, "claims_train"), read_table(spark, data_dir, "claims_test")
     features = shared_features(train, test)
-    return Vocabulary.fit(train, features).unseen_levels(fill_missing(test, features))
+    return Vocabulary.fit(train, features).unseen_levels(test)
 
 
 def wide_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,15 @@ There is no quoting. Unlike Spark's CSV reader, these parsers match columns by e
 and say why a line was rejected: every line gets a ``status``, and values only if that is 'ok'.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.datasets import accounts, digits
-from fitloom.functions.numeric import is_finite
-from fitloom.functions.sql_text import array_of, finite_or, quoted, string
+from fitloom.functions.numeric import has_null
+from fitloom.functions.sql_text import FLOATING_TYPES, array_of, quoted, string
 from fitloom.functions.text import (
     EMPTY_CELLS,
     INTEGER,
@@ -42,6 +43,10 @@ def _cells(line: Column) -> Column:
     return F.split(trim_cells(line), ",")
 
 
+def _cell_count(line: Column) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
+
+
 def _all_cells_match(text: Column, pattern: str) -> Column:
     return matches(text, f"{pattern}(?:,{pattern})*+")
 
@@ -94,32 +99,29 @@ def header_layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def parse_with_layouts(lines: DataFrame, layouts: DataFrame, column_types: Mapping[str, str]) -> DataFrame:
     """Parse distinct lines by the stored ``header_layouts`` of their files; see ``parse_headed``."""
-    typed = [
-        f"{finite_or(f'try_cast(_ordered[{place}] AS {data_type})', data_type=data_type)} AS {quoted(name)}"
-        for place, (name, data_type) in enumerate(column_types.items())
-    ]
-    n_typed = F.array_size(F.array_compact(F.expr(array_of(f"_row.{quoted(name)}" for name in column_types))))
-    n_filled = F.array_size(F.array_compact("_ordered"))
+    schema = ", ".join(f"{quoted(name)} {data_type}" for name, data_type in {**column_types, "_misfit": "string"}.items())
+    magnitudes = [f"abs(_row.{quoted(name)})" for name, data_type in column_types.items() if data_type in FLOATING_TYPES]
+    overflows = F.expr(f"array_contains({array_of(magnitudes)}, double('inf'))")
     key = F.col("_row")[next(iter(column_types))]
     status = (
         F.when(F.col("places").isNull(), "bad_header")
-        .when(F.size("_cells") != len(column_types), "bad_width")
-        .when(key.isNull() | (n_typed != n_filled), "bad_cell")
+        .when(_cell_count(F.col("_text")) != len(column_types), "bad_width")
+        .when(key.isNull() | F.col("_row._misfit").isNotNull() | overflows, "bad_cell")
         .otherwise(OK)
     )
 
-    def filled_cell(place: Column) -> Column:
-        cell = F.get("_cells", place)
-        return F.when(~cell.isin(*EMPTY_CELLS), cell)
-
-    numeric = _all_cells_match(F.col("_text"), NUMBER_OR_EMPTY)
+    # Spark's own CSV parser converts the cells, once they are known to be plain numbers in the right order.
+    emptied = F.replace(F.replace("_text", F.lit("NaN")), F.lit("NA"))
+    in_order = F.col("places") == F.sequence(F.lit(0), F.lit(len(column_types) - 1))
+    reordered = F.array_join(F.transform("places", lambda place: F.get("_cells", place)), ",")
+    ordered = F.when(F.col("_cells").isNull(), F.col("_numeric")).otherwise(reordered)
     parsed = (
         join_files(lines, layouts)
         .where(F.col("line_id") > F.col("header_id"))
         .withColumn("_text", trim_cells(F.col("line")))
-        .withColumn("_cells", F.split("_text", ","))
-        .withColumn("_ordered", F.when(numeric, F.transform("places", filled_cell)))
-        .withColumn("_row", F.expr(f"struct({', '.join(typed)})"))
+        .withColumn("_numeric", F.when(_all_cells_match(F.col("_text"), NUMBER_OR_EMPTY), emptied))
+        .withColumn("_cells", F.when(~in_order, F.split("_numeric", ",")))
+        .withColumn("_row", F.from_csv(ordered, schema, {"columnNameOfCorruptRecord": "_misfit"}))
     )
     judged = computed_once(parsed, status=status).withColumn("_row", _if_ok(F.col("_row")))
     return judged.select(*lines.columns, "status", "_row.*")
@@ -153,7 +155,7 @@ def parse_images(lines: DataFrame, labelled: bool = True) -> DataFrame:
     out_of_range = (F.array_min("_numbers") < 0) | (F.array_max("_numbers") > digits.MAX_GREY)
     status = (
         F.when(F.size("_cells") != digits.N_PIXELS + first_pixel - 1, "bad_width")
-        .when(F.col("_numbers").isNull() | F.exists("_numbers", F.isnull), "bad_cell")
+        .when(F.col("_numbers").isNull() | has_null(F.col("_numbers")), "bad_cell")
         .when(out_of_range | (label >= digits.N_CLASSES), "bad_range")
         .otherwise(OK)
     )
@@ -184,12 +186,12 @@ def parse_amounts(lines: DataFrame, headers: DataFrame, width: int = accounts.N_
     # Every spelling of an empty cell becomes NaN, so that one cast converts the whole line.
     spelled = F.regexp_replace(after_id, ",(?:NA)?+(?![^,])", ",NaN")
     numbers = F.slice(F.split(spelled, ","), 2, width + 1).cast("array<double>")
-    known = F.array_append(F.array_remove("_numbers", float("nan")), 0.0)
+    overflows = F.array_contains("_numbers", math.inf) | F.array_contains("_numbers", -math.inf)
     status = (
         F.when(~F.col("good_header"), "bad_header")
-        .when(F.octet_length("_text") - F.octet_length(F.replace("_text", F.lit(","))) != width + 1, "bad_width")
+        .when(_cell_count(F.col("_text")) != width + 2, "bad_width")
         .when(F.col("id").isin(*EMPTY_CELLS), "no_id")
-        .when(~is_finite(F.array_min(known)) | ~is_finite(F.array_max(known)), "bad_cell")
+        .when(F.col("_numbers").isNull() | overflows, "bad_cell")
         .otherwise(OK)
     )
     parsed = (
@@ -200,7 +202,7 @@ def parse_amounts(lines: DataFrame, headers: DataFrame, width: int = accounts.N_
         .withColumn("_numbers", F.when(matches(F.col("_text"), f"[^,]*+(?:,{NUMBER_OR_EMPTY})*+"), numbers))
     )
     with_nulls = F.when(
-        F.array_contains("_numbers", float("nan")), F.transform("_numbers", lambda cell: F.nanvl(cell, F.lit(None)))
+        F.array_contains("_numbers", math.nan), F.transform("_numbers", lambda cell: F.nanvl(cell, F.lit(None)))
     ).otherwise(F.col("_numbers"))
     return (
         computed_once(parsed, status=status)

@@ -21,21 +21,19 @@ _HEADER_SCHEMA = (
     "file_id bigint, header_id bigint, n_lines bigint, places array<int>, "
     "first_batch bigint, displaced boolean, revokes boolean"
 )
-_RECENCY = ("exported_at", "line_id")
 
 
 class PolicyDeliveries:
     """The tables under one output folder: raw ``lines``, ``headers``, ``quarantine`` and ``policies``."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        typed = ", ".join(f"{name} {data_type}" for name, data_type in claims.COLUMN_TYPES.items())
         self.lines = VersionedTable(spark, f"{output_dir}/lines", _LINE_SCHEMA)
         self.headers = VersionedTable(spark, f"{output_dir}/headers", _HEADER_SCHEMA, keys=["file_id"])
         self.verdicts = VersionedTable(
             spark, f"{output_dir}/quarantine", "line_id bigint, file_id bigint, status string, line string", ["line_id"]
         )
         self.policies = VersionedTable(
-            spark, f"{output_dir}/policies", f"{typed}, exported_at timestamp, line_id bigint", [claims.ID], _RECENCY
+            spark, f"{output_dir}/policies", f"{claims.SCHEMA}, exported_at timestamp, line_id bigint", [claims.ID], claims.RECENCY
         )
 
     def quarantine(self) -> DataFrame:
@@ -92,7 +90,7 @@ class PolicyDeliveries:
         return parse_with_layouts(self.lines.read().distinct(), layouts, claims.COLUMN_TYPES)
 
     def _latest(self, parsed: DataFrame) -> DataFrame:
-        return latest_per_key(accepted(parsed).selectExpr(*self.policies.schema.names), [claims.ID], _RECENCY)
+        return latest_per_key(accepted(parsed).selectExpr(*self.policies.schema.names), [claims.ID], claims.RECENCY)
 
 
 def track_policies(lines: DataFrame, output_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """How jobs use the cluster: shared scratch space, lineage cuts, caching and checked broadcasts."""
 
+import math
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fitloom import filesystem
 
 MAX_BROADCAST_BYTES = 512 * 2**20
-SPLIT_BYTES = 128 * 2**20
+MIN_SPLIT_BYTES = 4 * 2**20
 MAX_CONCURRENT_JOBS = 8
 
 
@@ -71,13 +72,22 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(filesystem.file_size(rows.sparkSession, unquote(path)) for path in rows.inputFiles())
 
 
+def _readable_parts(spark: SparkSession, path: str) -> int:
+    """About how many tasks can share the reading of one file."""
+    n_splits = math.ceil(filesystem.file_size(spark, path) / MIN_SPLIT_BYTES)
+    if n_splits > 1 and path.endswith(".parquet"):
+        return min(n_splits, filesystem.row_group_count(spark, path))
+    return n_splits
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores before costly per-row work, if their files would leave cores idle.
+    """Deal rows out to all cores before costly per-row work, if their scan would leave half the cores idle.
 
-    Inputs with a file or a full split for every core are left alone, so large tables are not shuffled.
+    That happens only with few files and few row groups, so large tables are never shuffled.
     """
-    cores = core_count(rows.sparkSession)
-    if rows.isStreaming or not 0 < len(rows.inputFiles()) < cores or input_bytes(rows) >= cores * SPLIT_BYTES:
+    spark = rows.sparkSession
+    cores, files = core_count(spark), [] if rows.isStreaming else rows.inputFiles()
+    if not 0 < len(files) <= cores / 2 or sum(_readable_parts(spark, unquote(path)) for path in files) > cores / 2:
         return rows
     return rows.repartition(cores)
 
