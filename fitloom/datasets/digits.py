@@ -27,6 +27,11 @@ def defect() -> Column:
     return F.coalesce(image_defect(), F.when(F.col("label").between(0, N_CLASSES - 1), None).otherwise("bad_label"))
 
 
+def blank_image() -> Column:
+    """An image without ink, to stand in for an invalid one whose row must be kept."""
+    return F.array_repeat(F.lit(0), N_PIXELS)
+
+
 def valid_images(images: DataFrame) -> DataFrame:
     """The rows whose image can be scored."""
     return images.where(image_defect().isNull())

@@ -1,6 +1,8 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -41,7 +43,8 @@ def row_group_count(spark: SparkSession, path: str) -> int:
     """Number of row groups in one Parquet file, from its footer."""
     _, location = _locate(spark, path)
     parquet = spark._jvm.org.apache.parquet.hadoop
-    reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration()))
+    source = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    reader = parquet.ParquetFileReader.open(source)
     try:
         return reader.getRowGroups().size()
     finally:
@@ -68,3 +71,14 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def short_lived_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Like ``make_temporary_folder``, but the new folder goes as soon as the block ends."""
+    made_here = make_temporary_folder(spark, parent, prefix)
+    try:
+        yield made_here
+    finally:
+        system, location = _locate(spark, made_here)
+        system.delete(location, True)

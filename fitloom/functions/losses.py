@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fitloom.functions.numeric import shifted_exponentials
+from fitloom.functions.numeric import array_sum, shifted_exponentials
 
 PROBABILITY_FLOOR = 1e-10
 
@@ -15,8 +15,7 @@ def log_loss(logit: Column, label: Column) -> Column:
 
 def softmax_loss(logits: Column, label: Column) -> Column:
     """Cross-entropy of an array of logits against a 0-based class."""
-    total = F.aggregate(shifted_exponentials(logits), F.lit(0.0), lambda so_far, weight: so_far + weight)
-    return F.log(total) + (F.array_max(logits) - F.get(logits, label))
+    return F.log(array_sum(shifted_exponentials(logits))) + (F.array_max(logits) - F.get(logits, label))
 
 
 def probability_loss(probability: Column, floor: float = PROBABILITY_FLOOR) -> Column:

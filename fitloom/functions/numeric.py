@@ -37,6 +37,11 @@ def above_threshold(probability: Column, threshold: float = 0.5) -> Column:
     return (probability > threshold).cast("int")
 
 
+def array_sum(numbers: Column) -> Column:
+    """The sum of an array of doubles; 0 if it is empty."""
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
 def argmax(scores: Column) -> Column:
     """0-based place of the greatest score in an array, the first on ties."""
     return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")

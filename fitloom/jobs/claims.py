@@ -16,7 +16,7 @@ from fitloom.models.boosting import BoostingSettings, fit_trees
 from fitloom.models.catalog import CLAIM_NET, architecture_of, claim_architecture
 from fitloom.models.network import Network
 from fitloom.models.network_scoring import score_saves, with_outputs
-from fitloom.models.network_training import BatchTrainer, Progress, Run, fit_network, new_run
+from fitloom.models.network_training import Progress, Run, batch_trainer, fit_network, new_run
 from fitloom.models.settings import TrainingSettings
 from fitloom.models.state import TrainingState
 from fitloom.models.trees import load_trees, save_trees, with_margin
@@ -37,7 +37,6 @@ logger = logging.getLogger(__name__)
 CLAIM_TRAINING = TrainingSettings(
     rule="adam", rate=0.001, drop_rates=(0.1, 0.01), standardize=True, batch_size=6000, steps=60, sync_every=10
 )
-PLAIN_CLAIM_TRAINING = replace(CLAIM_TRAINING, rule="descent", start="unit_truncated", standardize=False, steps=1000)
 CLAIM_DESCENT = TrainingSettings(rule="descent", rate=0.001, steps=20, sync_every=10)
 CLAIM_MOMENTUM = TrainingSettings(rule="momentum", momentum=0.02, rate=0.001, l2=0.01, steps=10, sync_every=10)
 # Many small batches, for jobs that train several networks.
@@ -94,6 +93,9 @@ def train_claim_network(
     The cost of each step is logged under a new run id, and the state is saved every ``sync_every``
     steps. If ``save_dir`` has a finished save, training continues from it. The output folder gets the
     CSV files ``halfway_predictions`` and ``predictions``, and the table ``probabilities`` for both inputs.
+
+    The default is Adam on standardized inputs. For plain descent from unit truncated-normal weights,
+    set ``rule`` to 'descent' and ``start`` to 'unit_truncated', and turn ``standardize`` off.
     """
     train = load_claims(spark, train_path, file_format, f"{output_dir}/quarantine/train_lines")
     test = load_claims(spark, test_path, file_format, f"{output_dir}/quarantine/test_lines")
@@ -109,11 +111,10 @@ def train_claim_network(
         state = progress.state
         if state.done - len(progress.readings) < settings.length / 2 <= state.done:
             write_probabilities(_probabilities(test, state.network()), f"{output_dir}/halfway_predictions")
-        log.write(progress.readings)
         state.save(store, CLAIM_NET, settings)
 
     run, _ = concurrently(spark, start, lambda: quarantine(train, claims.defect(), f"{output_dir}/quarantine/train"))
-    network = fit_network(labelled_vectors(train), run, record).network()
+    network = fit_network(labelled_vectors(train), run, log, record).network()
 
     scored = union_labelled(
         "dataset", train=_probabilities(train, network).dropDuplicates([claims.ID]), test=_probabilities(test, network)
@@ -176,7 +177,11 @@ def score_claim_saves(
 
 
 def boost_claims(
-    spark: SparkSession, train_path: str, test_path: str, output_dir: str, settings: BoostingSettings = BoostingSettings()
+    spark: SparkSession,
+    train_path: str,
+    test_path: str,
+    output_dir: str,
+    settings: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """Train boosted trees on the claims table, save them to ``model`` and write both tables' ``probabilities``."""
     train, test = spark.read.parquet(train_path), spark.read.parquet(test_path)
@@ -258,9 +263,9 @@ def search_claim_settings(
     examples = labelled_vectors(train, fold(claims.ID, n_folds, settings.seed).alias("fold"))
     grid = settings_grid(settings)
     trials = list(product(range(len(grid)), range(n_folds)))
-    with BatchTrainer(examples, [_new_claim_run(inputs, grid[number], held_out) for number, held_out in trials]) as trainer:
-        for _ in trainer.stages():
-            pass
+    runs = [_new_claim_run(inputs, grid[number], held_out) for number, held_out in trials]
+    with batch_trainer(examples, runs) as trainer:
+        trainer.train()
         losses = trainer.held_out_losses()
 
     by_fold = small_frame(

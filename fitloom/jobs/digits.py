@@ -12,7 +12,7 @@ from fitloom.functions.numeric import argmax
 from fitloom.models.catalog import ARCHITECTURES, DIGIT_NET, DIGIT_SOFTMAX, load_networks, save_network
 from fitloom.models.network import Architecture, Network
 from fitloom.models.network_scoring import with_outputs
-from fitloom.models.network_training import BatchTrainer, descend, fit_network, new_run
+from fitloom.models.network_training import batch_trainer, descend, fit_network, new_run
 from fitloom.models.settings import TrainingSettings
 from fitloom.models.state import TrainingState
 from fitloom.operators.images import HORIZONTAL_EDGES, VERTICAL_EDGES, ImageShape, pooled_responses
@@ -59,10 +59,14 @@ def labelled_vectors(images: DataFrame) -> DataFrame:
 
 def classify_images(images: DataFrame, network: Network) -> DataFrame:
     """(file_pos, image_id, predicted) for every image; invalid ones are numbered too, and get no class."""
-    numbered = number_rows(images.select(digits.ID), digits.ID).rows
-    scored = with_outputs(image_vectors(images, digits.ID), {"logits": network})
-    classes = scored.select(digits.ID, argmax(F.col("logits")).alias("predicted"))
-    return numbered.join(classes.hint("merge"), digits.ID, "left").selectExpr(digits.ID, "row_idx + 1 AS image_id", "predicted")
+    valid = F.col("valid")
+    vectors = images.withColumn("valid", digits.image_defect().isNull()).select(
+        digits.ID, valid, F.when(valid, F.col("pixels")).otherwise(digits.blank_image()).alias("features")
+    )
+    predicted = F.when(valid, argmax(F.col("logits"))).alias("predicted")
+    classes = with_outputs(vectors, {"logits": network}).select(digits.ID, predicted)
+    numbered = number_rows(classes, digits.ID, source=images).rows
+    return numbered.selectExpr(digits.ID, "row_idx + 1 AS image_id", "predicted")
 
 
 def _train_and_submit(
@@ -80,7 +84,7 @@ def _train_and_submit(
     run = new_run(ARCHITECTURES[model], settings)
     state, *_ = concurrently(
         spark,
-        lambda: fit_network(labelled_vectors(train), run, lambda progress: log.write(progress.readings)),
+        lambda: fit_network(labelled_vectors(train), run, log),
         lambda: quarantine(train, digits.defect(), f"{output_dir}/quarantine/train"),
         lambda: quarantine(test, digits.image_defect(), f"{output_dir}/quarantine/test"),
     )
@@ -128,7 +132,12 @@ def train_digit_network(
 
 
 def submit_digits(
-    spark: SparkSession, test_path: str, save_dir: str, output_dir: str, model: str = DIGIT_NET, file_format: str = PARQUET
+    spark: SparkSession,
+    test_path: str,
+    save_dir: str,
+    output_dir: str,
+    model: str = DIGIT_NET,
+    file_format: str = PARQUET,
 ) -> DataFrame:
     """Classify all test images with a saved model and write the CSV file ``predictions``."""
     test = load_digits(spark, test_path, file_format, f"{output_dir}/quarantine/test_lines", labelled=False)
@@ -164,10 +173,8 @@ def _validate(
     """Train models side by side on the training side; write ``logits`` for all rows and their ``metrics``."""
     examples = examples.withColumn("side", side("key", seed=settings.seed))
     runs = [new_run(architecture, settings) for architecture in architectures.values()]
-    with BatchTrainer(examples.where(F.col("side") == TRAIN).drop("side"), runs) as trainer:
-        for _ in trainer.stages():
-            pass
-    networks = {name: run.state.network() for name, run in zip(architectures, trainer.runs)}
+    with batch_trainer(examples.where(F.col("side") == TRAIN).drop("side"), runs) as trainer:
+        networks = {name: state.network() for name, state in zip(architectures, trainer.train())}
     logits = write_table(with_outputs(examples, networks).withColumnRenamed("key", digits.ID), f"{output_dir}/logits")
 
     by_model = logits.unpivot(["side", "label"], list(architectures), "model", "logits")
@@ -182,7 +189,8 @@ def compare_digit_models(
     """Compare the linear classifier and the sigmoid network on the same held-out images."""
     architectures = {"softmax": ARCHITECTURES[DIGIT_SOFTMAX], "network": ARCHITECTURES[DIGIT_NET]}
     logits = _validate(labelled_vectors(spark.read.parquet(train_path)), architectures, settings, output_dir)
-    return logits.select(digits.ID, "label", "side", *[argmax(F.col(name)).alias(f"{name}_class") for name in architectures])
+    classes = [argmax(F.col(name)).alias(f"{name}_class") for name in architectures]
+    return logits.select(digits.ID, "label", "side", *classes)
 
 
 def validate_edge_classifier(

@@ -94,7 +94,8 @@ def merge_claim_deliveries(
         .fillna({claims.OUTCOME: "inserted"})
     )
     # A known row has no export time, and so loses to any delivered line.
-    candidates = known.selectExpr(*columns, f"'kept' AS {claims.OUTCOME}").unionByName(changes, allowMissingColumns=True)
+    kept = known.selectExpr(*columns, f"'kept' AS {claims.OUTCOME}")
+    candidates = kept.unionByName(changes, allowMissingColumns=True)
     return table.replace(latest_per_key(candidates, [claims.ID], claims.RECENCY).drop(*claims.RECENCY), version)
 
 

@@ -45,7 +45,9 @@ def widen_and_scale(
     return recipe, _write_widened(recipe, output_dir, train=train, test=test)
 
 
-def apply_recipe(spark: SparkSession, input_path: str, recipe_dir: str, output_dir: str, scaled: bool = False) -> DataFrame:
+def apply_recipe(
+    spark: SparkSession, input_path: str, recipe_dir: str, output_dir: str, scaled: bool = False
+) -> DataFrame:
     """Widen a later table by a saved recipe: A, or B if ``scaled``. Writes the table ``widened``."""
     recipe = (ScaledRecipe if scaled else IndicatorRecipe).load(spark, recipe_dir)
     return write_table(recipe.transform(spread(spark.read.parquet(input_path))), f"{output_dir}/widened")

@@ -49,10 +49,12 @@ def train_boosted_trees(
     def read(path: str, dataset: str) -> DataFrame:
         parsed = parse_sparse(spread(load_lines(spark, path, file_format, dataset=dataset)))
         if dataset == "train":
-            parsed = parsed.withColumn("status", F.when(~F.col("label").isin(0, 1), "not_binary").otherwise(F.col("status")))
+            parsed = parsed.withColumn("status", F.expr("if(label NOT IN (0, 1), 'not_binary', status)"))
         return accepted(stage_parsed(parsed, f"{output_dir}/quarantine/{dataset}"))
 
-    trees, test = concurrently(spark, lambda: fit_trees(read(train_path, "train"), settings), lambda: read(test_path, "test"))
+    trees, test = concurrently(
+        spark, lambda: fit_trees(read(train_path, "train"), settings), lambda: read(test_path, "test")
+    )
     save_trees(ModelStore(spark, f"{output_dir}/model"), trees)
     scored = with_margin(test, trees).select("line_id", sigmoid(F.col("margin")).alias("probability"))
     return write_table(scored, f"{output_dir}/probabilities")
@@ -60,7 +62,8 @@ def train_boosted_trees(
 
 def _field_examples(spark: SparkSession, path: str, file_format: str, output_dir: str) -> DataFrame:
     parsed = parse_sparse(spread(load_lines(spark, path, file_format)), with_fields=True)
-    return accepted(stage_parsed(parsed, f"{output_dir}/quarantine")).selectExpr("line_id AS key", "label", *ENTRY_COLUMNS)
+    well_formed = accepted(stage_parsed(parsed, f"{output_dir}/quarantine"))
+    return well_formed.selectExpr("line_id AS key", "label", *ENTRY_COLUMNS)
 
 
 def train_factorization(

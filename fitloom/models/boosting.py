@@ -100,9 +100,8 @@ def _entries(rows: DataFrame, carried: Sequence[str]) -> DataFrame:
 
 def _with_gradients(rows: DataFrame, trees: Sequence[Tree], growing: Tree, base: float, objective: str) -> DataFrame:
     """Add each row's ``node`` in the growing tree, and ``g`` and ``h`` under the finished trees."""
-    placed = with_split_values(rows, [*trees, growing]).selectExpr(
-        "label", *layout_columns(rows), f"{route(growing, str)} AS node", f"{number(base)} + {margin_sql(trees)} AS margin"
-    )
+    node, margin = f"{route(growing, str)} AS node", f"{number(base)} + {margin_sql(trees)} AS margin"
+    placed = with_split_values(rows, [*trees, growing]).selectExpr("label", *layout_columns(rows), node, margin)
     if objective == "squared":
         return placed.withColumns({"g": F.col("margin") - F.col("label"), "h": F.lit(1.0)})
     p = F.col("p")
@@ -188,7 +187,8 @@ def _winners(candidates: DataFrame) -> dict[int, Row]:
         tied = [candidate for gain, candidate in shortlist if gain >= least_gain]
         if len(tied) == SHORTLIST:
             # The tie may reach beyond the shortlist, so Spark settles it among all candidates.
-            tied += candidates.where((F.col("node") == node_no) & (F.col("gain") >= least_gain)).agg(F.min(choice)).first()
+            all_tied = candidates.where((F.col("node") == node_no) & (F.col("gain") >= least_gain))
+            tied += all_tied.agg(F.min(choice)).first()
         winners[node_no] = min(tied)
     return winners
 

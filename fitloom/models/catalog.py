@@ -32,12 +32,13 @@ def architecture_of(save: Save) -> Architecture:
 
 def load_networks(store: ModelStore, saves: Sequence[Save]) -> list[Network]:
     """Load saved networks, all in one scan of the store."""
-    architectures = {save.save_id: architecture_of(save) for save in saves}
-    tensors = store.load_tensors({save_id: architecture.shapes for save_id, architecture in architectures.items()})
-    return [
-        Network(architecture, architecture.vector(tensors[save.save_id]), save.inputs if save.model == CLAIM_NET else None)
-        for save, architecture in zip(saves, architectures.values())
-    ]
+    tensors = store.load_tensors({save.save_id: architecture_of(save).shapes for save in saves})
+
+    def assemble(save: Save) -> Network:
+        architecture, inputs = architecture_of(save), save.inputs if save.model == CLAIM_NET else None
+        return Network(architecture, architecture.vector(tensors[save.save_id]), inputs)
+
+    return [assemble(save) for save in saves]
 
 
 def save_network(store: ModelStore, model: str, step: int, network: Network) -> Save:

@@ -21,10 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from fitloom.functions.arrays import list_lengths
 from fitloom.functions.hashing import DEFAULT_SEED, random_below
 from fitloom.models.catalog import FFM
 from fitloom.models.field_pairs import BIAS_KEY, KEY_BASE, Cells, LineBatch
-from fitloom.models.shards import MIN_TASK_ROWS, deal, take_census
+from fitloom.models.shards import MIN_TASK_ROWS, deal, take_census, whole_shards
 from fitloom.sources.cost_log import Readings
 from fitloom.sources.model_store import ModelStore, Save
 from fitloom.workspace import broadcast_arrays, cached, core_count, materialize
@@ -35,7 +36,7 @@ N_FACTORS = 4
 MAX_BROADCAST_NUMBERS = 2**24
 # Upper bound on entries times fields, summed over the lines of a shard.
 MAX_SHARD_SLOTS = 2**22
-SCORING_LINES = 512
+SCORING_ENTRIES = 8192
 # Stored column numbers have 32 bits, so the factors of very high fields continue in further tensors.
 _PAGE = 2**31
 
@@ -121,8 +122,9 @@ def with_prediction(lines: DataFrame, model: FactorModel, key: str) -> DataFrame
 
     def predict(batches: Iterable[pa.RecordBatch], cells: Cells) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, SCORING_LINES):
-                chunk = batch.slice(start, SCORING_LINES)
+            chunk_no = np.cumsum(list_lengths(batch["indexes"])) // SCORING_ENTRIES
+            for start, length in zip(*np.unique(chunk_no, return_index=True, return_counts=True)[1:]):
+                chunk = batch.slice(start, length)
                 terms = LineBatch(chunk)
                 predictions = terms.predict(cells.fill(terms.keys, np.zeros((len(terms.keys), n_factors))))
                 yield chunk.select(kept_names).append_column("prediction", pa.array(predictions))
@@ -136,11 +138,11 @@ def with_prediction(lines: DataFrame, model: FactorModel, key: str) -> DataFrame
 
 @contextmanager
 def sharded_lines(examples: DataFrame, seed: int) -> Iterator[DataFrame]:
-    """Deal lines with a ``key`` and a ``label`` into cached shards of bounded size, one per partition."""
+    """Deal lines with a ``key`` and a ``label`` into cached shards of bounded size."""
     census = take_census(examples, _slot_count())
     busy_cores = min(census.n_rows // MIN_TASK_ROWS, core_count(examples.sparkSession))
     n_shards = max(math.ceil(census.size / MAX_SHARD_SLOTS), busy_cores, 2)
-    with cached(deal(examples, n_shards, census, seed).withColumn("shard", F.spark_partition_id())) as shards:
+    with cached(deal(examples, n_shards, census, seed)) as shards:
         yield shards
 
 
@@ -188,8 +190,7 @@ def _train_stage(
     shards: DataFrame, cells: Cells | DataFrame, settings: FactorSettings, epochs: range
 ) -> tuple[Cells | DataFrame, Readings]:
     def train(batches: Iterable[pa.RecordBatch], known: Cells) -> Iterator[pa.RecordBatch]:
-        if shard := [batch for batch in batches if batch.num_rows]:
-            yield _train_shard(pa.concat_batches(shard), known, settings, epochs)
+        return (_train_shard(lines, known, settings, epochs) for lines in whole_shards(batches))
 
     names = _cell_columns(2 * settings.n_factors)
     schema = StructType.fromDDL(", ".join(["key bigint", *(f"{name} double" for name in ["uses", *names])]))
@@ -218,8 +219,6 @@ def fit_shards(
     for first in range(0, settings.epochs, settings.sync_every):
         epochs = range(first, min(first + settings.sync_every, settings.epochs))
         cells, readings = _train_stage(shards, cells, settings, epochs)
-        if not all(math.isfinite(reading["rmse"]) for reading in readings.values()):
-            raise FloatingPointError(f"training diverged in epoch {first}; scale the values or lower the rate")
         if on_stage:
             on_stage(readings)
         earlier_error, error = error, readings[epochs[-1]]["rmse"] if readings else 0.0
@@ -279,5 +278,6 @@ def load_factors(store: ModelStore, save: Save, n_factors: int = N_FACTORS) -> F
             "weight",
         )
     )
-    columns = [F.expr(f"sum(if(factor = {place}, weight, 0D)) AS {name}") for place, name in enumerate(_cell_columns(n_factors))]
+    names = _cell_columns(n_factors)
+    columns = [F.expr(f"sum(if(factor = {place}, weight, 0D)) AS {name}") for place, name in enumerate(names)]
     return FactorModel(_settle(numbers.groupBy("key").agg(*columns)), n_factors, save.step)

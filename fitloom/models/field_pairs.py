@@ -28,6 +28,11 @@ def _ranges(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return run, np.arange(len(run)) - (np.cumsum(lengths) - lengths)[run]
 
 
+def _squarable(numbers: np.ndarray) -> np.ndarray:
+    """Zero the numbers whose square would overflow, so that one absurd line cannot spoil the model."""
+    return np.where(np.abs(numbers) < 1e100, numbers, 0.0)
+
+
 class Cells(NamedTuple):
     """Cells held in memory, by rising key."""
 
@@ -83,17 +88,22 @@ class LineBatch:
         pairs = np.bincount(self.slot_line, np.einsum("ij,ij->i", scaled, partners), self.n_lines) / 2
         return np.bincount(self.term_line, self.term_value * vectors[self.term_cell, 0]) + pairs, partners
 
-    def predict(self, vectors: np.ndarray) -> np.ndarray:
-        """Each line's prediction, given one vector per key."""
-        return self._forward(vectors)[0]
-
-    def errors_and_gradient(self, vectors: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each line's error, and the gradient of half the summed squared error in each key's vector."""
-        predictions, partners = self._forward(vectors)
-        errors = predictions - labels
+    def _gradient(self, vectors: np.ndarray, errors: np.ndarray, partners: np.ndarray) -> np.ndarray:
         slot_slopes = errors[self.slot_line, np.newaxis] * self.slot_value * partners
         gradient = np.zeros_like(vectors)
         for factor, slopes in enumerate(slot_slopes.T):
             gradient[:, factor] = np.bincount(self.slot_cell, slopes, len(vectors))
         gradient[:, 0] += np.bincount(self.term_cell, errors[self.term_line] * self.term_value, len(vectors))
-        return errors, gradient
+        return gradient
+
+    def predict(self, vectors: np.ndarray) -> np.ndarray:
+        """Each line's prediction, given one vector per key. One that overflows is brought back into range."""
+        with np.errstate(over="ignore", invalid="ignore"):
+            return np.nan_to_num(self._forward(vectors)[0])
+
+    def errors_and_gradient(self, vectors: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each line's error, and the gradient of half the summed squared error in each key's vector."""
+        with np.errstate(over="ignore", invalid="ignore"):
+            predictions, partners = self._forward(vectors)
+            errors = _squarable(predictions - labels)
+            return errors, _squarable(self._gradient(vectors, errors, partners))

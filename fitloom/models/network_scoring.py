@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import batched
@@ -34,8 +33,8 @@ def _outputs(
 ) -> np.ndarray:
     if isinstance(source, SparseRows):
         return forward(architecture, parameters, source)
-    n_tiles = math.ceil(len(source) / TILE_ROWS)
-    tiles = np.split(np.pad(source.astype(np.float64, copy=False), [(0, n_tiles * TILE_ROWS - len(source)), (0, 0)]), n_tiles)
+    padded = np.pad(source.astype(np.float64, copy=False), [(0, -len(source) % TILE_ROWS), (0, 0)])
+    tiles = np.split(padded, len(padded) // TILE_ROWS)
     outputs = [forward(architecture, parameters, input_map(tile) if input_map else tile) for tile in tiles]
     return np.concatenate(outputs)[: len(source)]
 
@@ -75,11 +74,11 @@ def score_saves(rows: DataFrame, store: ModelStore, saves: Sequence[Save]) -> Da
 
     def one_pass(group: Sequence[Save]) -> DataFrame:
         networks = {f"_outputs_{place}": network for place, network in enumerate(load_networks(store, group))}
-        results = [
-            f"struct({save.save_id}L AS save_id, {string(save.model)} AS model, {save.step}L AS step, {name} AS outputs)"
-            for save, name in zip(group, networks)
-        ]
-        return with_outputs(rows, networks).selectExpr("*", f"inline(array({', '.join(results)}))").drop(*networks)
+        results = ", ".join(
+            f"struct({save_id}L AS save_id, {string(model)} AS model, {step}L AS step, {name} AS outputs)"
+            for (save_id, model, step, _), name in zip(group, networks)
+        )
+        return with_outputs(rows, networks).selectExpr("*", f"inline(array({results}))").drop(*networks)
 
     largest_bytes = 8 * max(architecture_of(save).n_parameters for save in saves)
     per_pass = max(min(MAX_SAVES_PER_PASS, MAX_BROADCAST_BYTES // largest_bytes), 1)

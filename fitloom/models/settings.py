@@ -106,7 +106,12 @@ def l2_penalty(architecture: Architecture, parameters: np.ndarray, settings: Tra
 
 
 def apply_update(
-    architecture: Architecture, settings: TrainingSettings, vectors: np.ndarray, gradient: np.ndarray, n_rows: int, t: int
+    architecture: Architecture,
+    settings: TrainingSettings,
+    vectors: np.ndarray,
+    gradient: np.ndarray,
+    n_rows: int,
+    t: int,
 ) -> None:
     """Make update number ``t`` in place, from the summed gradient of ``n_rows`` rows.
 
@@ -127,7 +132,9 @@ def _follow(moment: np.ndarray, decay: float, news: np.ndarray) -> None:
     moment += news
 
 
-def _step(settings: TrainingSettings, t: int, gradient: np.ndarray, parameters: np.ndarray, *moments: np.ndarray) -> None:
+def _step(
+    settings: TrainingSettings, t: int, gradient: np.ndarray, parameters: np.ndarray, *moments: np.ndarray
+) -> None:
     rate = settings.rate / (1 + settings.decay * (t - 1))
     match settings.rule, moments:
         case "descent", ():

@@ -12,7 +12,8 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import list_cells, list_lengths, to_matrix
 from fitloom.functions.hashing import random_below
-from fitloom.workspace import broadcast_arrays, cached, core_count, scratch_folder
+from fitloom.functions.numeric import quotient
+from fitloom.workspace import broadcast_arrays, cached, core_count, shuffle_width, working_folder
 
 Arrays = dict[str, np.ndarray]
 
@@ -36,31 +38,63 @@ MAX_SHARD_CELLS = 2**25
 MAX_FETCH_BYTES = 256 * 2**20
 PIECE_LENGTH = 2**17
 FAN_IN = 64
+CENSUS_BUCKETS = 1024
+
+# A row group is read into memory at once, so its size is checked after every block and not hidden by compression.
+_BLOCK_FILES = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+}
+_PIECE_SCHEMA = "name string, start bigint, source bigint, dtype string, data binary"
 
 
 class Census(NamedTuple):
-    """How many training rows there are, how many share the most frequent key, and their total size."""
+    """How many training rows there are, their total size, and about how many share the commonest key."""
 
     n_rows: int
-    most_copies: int
     size: int
+    most_copies: float
 
 
 def take_census(examples: DataFrame, row_size: Column) -> Census:
-    """Count the examples by their ``key``."""
-    by_key = examples.groupBy("key").agg(F.count("*").alias("copies"), F.sum(row_size).alias("size"))
-    return Census(*(total or 0 for total in by_key.agg(F.sum("copies"), F.max("copies"), F.sum("size")).first()))
+    """Count the examples. Keys are not shuffled: a much copied one shows as an overfull hash bucket."""
+    bucket = random_below(CENSUS_BUCKETS, 0, "census", "key").alias("bucket")
+    buckets = examples.groupBy(bucket).agg(F.count("*").alias("n_rows"), F.sum(row_size).alias("size")).toArrow()
+    n_rows, sizes = buckets["n_rows"].to_numpy(), buckets["size"].to_numpy()
+    by_chance = n_rows.sum() / CENSUS_BUCKETS + 5 * math.sqrt(n_rows.sum() / CENSUS_BUCKETS + 1)
+    return Census(int(n_rows.sum()), int(sizes.sum()), n_rows.max(initial=0) - by_chance)
 
 
 def deal(examples: DataFrame, n_shards: int, census: Census, seed: int) -> DataFrame:
-    """Deal the examples at random into one partition per shard.
+    """Give each example a random ``shard``, and bring every shard's rows together in key order.
 
     Dealing by key gives the same shards however the table is stored. If one key has so many copies
     that they would swamp a shard, rows are dealt in turn instead.
     """
-    if census.most_copies > max(census.n_rows / n_shards / 4, 1):
-        return examples.repartition(n_shards)
-    return examples.repartitionById(n_shards, random_below(n_shards, seed, "shard", "key").cast("int"))
+    n_tasks = min(n_shards, shuffle_width(examples.sparkSession))
+    if census.most_copies <= census.n_rows / n_shards / 4:
+        shard = random_below(n_shards, seed, "shard", "key").cast("int")
+        dealt = examples.withColumn("shard", shard).repartitionById(n_tasks, "shard")
+    else:
+        task = F.spark_partition_id()
+        turn = F.monotonically_increasing_id() % F.ceil((n_shards - task) / n_tasks)
+        in_order = examples.repartition(n_tasks).sortWithinPartitions("key")
+        dealt = in_order.withColumn("shard", (task + turn * n_tasks).cast("int"))
+    return dealt.sortWithinPartitions("shard", "key")
+
+
+def whole_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup a task's dealt rows into one batch per shard."""
+
+    def runs() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            for shard, start, length in zip(*np.unique(batch["shard"], return_index=True, return_counts=True)):
+                yield shard, batch.slice(start, length)
+
+    for _, own in groupby(runs(), itemgetter(0)):
+        yield pa.concat_batches([rows for _, rows in own])
 
 
 def feature_arrays(batch: pa.RecordBatch, width: int) -> Arrays:
@@ -74,7 +108,7 @@ def feature_arrays(batch: pa.RecordBatch, width: int) -> Arrays:
     }
 
 
-def _pack(batch: pa.RecordBatch, width: int, precision: type) -> pa.RecordBatch:
+def _pack(batch: pa.RecordBatch, shard: int, width: int, precision: type) -> pa.RecordBatch:
     arrays = feature_arrays(batch, width)
     arrays |= {name: batch[name].to_numpy() for name in ("label", "fold") if name in batch.column_names}
     for name, array in arrays.items():
@@ -84,8 +118,8 @@ def _pack(batch: pa.RecordBatch, width: int, precision: type) -> pa.RecordBatch:
             arrays[name] = array.astype(np.min_scalar_type(array.max()))
     buffer = io.BytesIO()
     np.savez(buffer, **arrays)
-    shard, n_rows = (pa.array([value], pa.int32()) for value in (TaskContext.get().partitionId(), batch.num_rows))
-    return pa.record_batch({"shard": shard, "n_rows": n_rows, "block": pa.array([buffer.getvalue()], pa.binary())})
+    numbers = [pa.array([number], pa.int32()) for number in (shard, batch.num_rows)]
+    return pa.record_batch([*numbers, pa.array([buffer.getvalue()])], names=["shard", "n_rows", "block"])
 
 
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Arrays]]:
@@ -140,16 +174,20 @@ def blocks_in_place(examples: DataFrame, width: int) -> Iterator[Shards]:
         for batch in batches:
             n_blocks = min(math.ceil(batch.nbytes / BLOCK_BYTES), batch.num_rows)
             for start, stop in pairwise(np.linspace(0, batch.num_rows, n_blocks + 1).astype(int)):
-                yield _pack(batch[start:stop], width, np.float64)
+                yield _pack(batch[start:stop], TaskContext.get().partitionId(), width, np.float64)
 
+    spark = examples.sparkSession
     with cached(examples.mapInArrow(pack, BLOCK_SCHEMA)) as blocks:
         n_rows, n_blocks, n_holders = blocks.agg(F.sum("n_rows"), F.count("*"), F.count_distinct("shard")).first()
         n_rows = n_rows or 0
-        n_tasks = max(min(math.ceil(n_rows / MIN_TASK_ROWS), n_blocks, core_count(examples.sparkSession)), 2)
-        if n_holders >= n_tasks:
+        n_tasks = max(min(math.ceil(n_rows / MIN_TASK_ROWS), n_blocks, core_count(spark)), 2)
+        if n_holders >= min(n_tasks, n_blocks):
             yield Shards(blocks.coalesce(n_tasks), n_rows, n_tasks)
-        else:
-            with cached(blocks.repartition(n_tasks)) as dealt:
+            return
+        # The table has too few splits to keep the cores busy; one file per block gives it enough.
+        with working_folder(spark, "blocks") as folder:
+            blocks.write.options(maxRecordsPerFile=1, **_BLOCK_FILES).parquet(f"{folder}/blocks")
+            with cached(spark.read.schema(BLOCK_SCHEMA).parquet(f"{folder}/blocks").coalesce(n_tasks)) as dealt:
                 yield Shards(dealt, n_rows, n_tasks)
 
 
@@ -171,20 +209,17 @@ def dealt_shards(
     n_shards = n_waves * math.ceil(n_shards / n_waves)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if shard := [batch for batch in batches if batch.num_rows]:
-            yield _pack(pa.concat_batches(shard).sort_by("key"), width, np.float32)
+        return (_pack(rows, rows["shard"][0].as_py(), width, np.float32) for rows in whole_shards(batches))
 
     blocks = deal(examples, n_shards, census, seed).mapInArrow(pack, BLOCK_SCHEMA)
     if n_waves == 1:
         with cached(blocks):
             yield Shards(blocks, census.n_rows, n_shards)
-    else:
-        path = f"{scratch_folder(spark, 'shards')}/blocks"
-        blocks.withColumn("wave", F.col("shard") % n_waves).write.partitionBy("wave").parquet(path)
-        yield Shards(spark.read.schema(BLOCK_SCHEMA).parquet(path), census.n_rows, n_shards, n_waves)
-
-
-_PIECE_SCHEMA = "name string, start bigint, source bigint, dtype string, data binary"
+        return
+    with working_folder(spark, "shards") as folder:
+        by_wave = blocks.withColumn("wave", quotient(F.col("shard"), n_shards // n_waves)).write.partitionBy("wave")
+        by_wave.options(**_BLOCK_FILES).parquet(f"{folder}/blocks")
+        yield Shards(spark.read.schema(BLOCK_SCHEMA).parquet(f"{folder}/blocks"), census.n_rows, n_shards, n_waves)
 
 
 def _piece(name: str, start: int, source: int, numbers: np.ndarray) -> pa.RecordBatch:

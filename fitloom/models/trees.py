@@ -69,7 +69,9 @@ def with_split_values(rows: DataFrame, trees: Sequence[Tree], features: Sequence
     def lookup(index: int) -> str:
         if features is not None:
             return quoted(features[index])
-        return f"get(features, {index})" if "features" in rows.columns else f"get(values, int(array_position(indexes, {index})) - 1)"
+        if "features" in rows.columns:
+            return f"get(features, {index})"
+        return f"get(values, int(array_position(indexes, {index})) - 1)"
 
     used = sorted({node.feature_index for tree in trees for node in tree.values() if node.is_split})
     return rows.selectExpr("*", *[f"coalesce({lookup(index)}, 0D) AS {value_column(index)}" for index in used])

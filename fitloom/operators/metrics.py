@@ -122,9 +122,12 @@ def cross_validate_mean(rows: DataFrame, target: str) -> DataFrame:
     folds = rows.groupBy("fold").agg(
         F.count(target).alias("n"), F.sum(target).cast("double").alias("total"), F.var_pop(target).alias("variance")
     )
-    # The window holds one row per fold.
-    everything = Window.partitionBy()
-    prediction = F.try_divide(F.sum("total").over(everything) - F.col("total"), F.sum("n").over(everything) - F.col("n"))
+
+    def of_other_folds(column: str) -> Column:
+        # The window holds one row per fold.
+        return F.sum(column).over(Window.partitionBy()) - F.col(column)
+
+    prediction = F.try_divide(of_other_folds("total"), of_other_folds("n"))
     bias = F.col("total") / F.col("n") - F.col("prediction")
     return folds.withColumn("prediction", prediction).select(
         "fold", "prediction", F.sqrt(F.col("variance") + bias * bias).alias("fold_rmse")

@@ -85,20 +85,22 @@ def running_totals(
     return summed.join(carried, parts).select(*[name for name in rows.columns if name != SLICE], *totals)
 
 
-def number_rows(rows: DataFrame, key: str, copies: str | None = None) -> Numbered:
+def number_rows(rows: DataFrame, key: str, copies: str | None = None, source: DataFrame | None = None) -> Numbered:
     """Number rows consecutively from 0 in the order of a unique numeric key.
 
-    If ``copies`` names a column, each row takes that many places and gets the first of them.
+    If ``copies`` names a column, each row takes that many places and gets the first of them. Slices
+    are cut and counted on ``source``, if given: a cheaper table that holds each key once per place.
     """
     places = F.col(copies) if copies else F.lit(1)
-    cuts = slice_cuts(rows, key)
-    sliced = with_slices(rows, key, cuts)
-    sizes = dict(sliced.groupBy(SLICE).agg(F.sum(places)).collect())
+    keys = rows.select(key, places.alias("places")) if source is None else source.selectExpr(key, "1 AS places")
+    cuts = slice_cuts(keys, key)
+    sizes = dict(with_slices(keys, key, cuts).groupBy(SLICE).sum("places").collect())
     *offsets, n_rows = accumulate((sizes.get(number, 0) for number in range(len(cuts) + 1)), initial=0)
 
     offset = F.get(F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})"), F.col(SLICE))
     so_far = Window.partitionBy(SLICE).orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return Numbered(sliced.withColumn("row_idx", offset + F.sum(places).over(so_far) - places).drop(SLICE), n_rows)
+    row_idx = offset + F.sum(places).over(so_far) - places
+    return Numbered(with_slices(rows, key, cuts).withColumn("row_idx", row_idx).drop(SLICE), n_rows)
 
 
 def head(rows: DataFrame, key: str, n_rows: int) -> DataFrame:

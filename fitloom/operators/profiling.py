@@ -248,7 +248,8 @@ def approximate_medians(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
     points = rows.select(packed(features).alias("values")).mapInArrow(summarize_task, LEVELS_SCHEMA)
     levels = materialize(points.groupBy(INDEX, "level").agg(F.sum("n_rows").alias("n_rows")), "levels")
-    return for_all_features(level_medians(levels, interpolate=False), width).withColumnRenamed("median", "approx_median")
+    medians = level_medians(levels, interpolate=False).withColumnRenamed("median", "approx_median")
+    return for_all_features(medians, width)
 
 
 def level_profile(levels: DataFrame, width: int) -> DataFrame:

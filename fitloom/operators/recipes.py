@@ -114,13 +114,14 @@ class ScaledRecipe:
         medians = {name: profile[name]["median"] for name in non_binary(features)}
         means = {name: profile[name]["mean"] for name in non_binary(features)}
 
-        ones = [(name, features.index(feature), level, level) for feature, level, name in vocabulary.indicators]
-        ones += [
-            (name + suffix, features.index(name), math.inf if cutoff is None else math.nextafter(cutoff, math.inf), math.inf)
+        flags = {
+            name + suffix: (name, math.inf if cutoff is None else math.nextafter(cutoff, math.inf), math.inf)
             for suffix, cutoffs in ((MEDIAN_FLAG, medians), (MEAN_FLAG, means))
             for name, cutoff in cutoffs.items()
-        ]
-        shares = {name: 0.0 for name, *_ in ones} | level_shares(filled_levels(levels), ones)
+        }
+        set_by = flags | {name: (feature, level, level) for feature, level, name in vocabulary.indicators}
+        ranges = [(name, features.index(feature), *bounds) for name, (feature, *bounds) in set_by.items()]
+        shares = dict.fromkeys(set_by, 0.0) | level_shares(filled_levels(levels), ranges)
         scales |= {name: Scale(share, float(0 < share < 1)) for name, share in shares.items()}
         return cls(tuple(features), tuple(pair), medians, means, vocabulary, scales)
 

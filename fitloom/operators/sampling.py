@@ -36,7 +36,7 @@ def bootstrap(rows: DataFrame, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
     counted = rows.groupBy(key).agg(F.count("*").alias("_copies"), *others)
     (numbered, n_rows), most_copies = concurrently(
         spark,
-        lambda: number_rows(counted, key, copies="_copies"),
+        lambda: number_rows(counted, key, copies="_copies", source=rows),
         lambda: counted.agg(F.max("_copies")).first()[0] or 0,
     )
 

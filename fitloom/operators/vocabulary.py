@@ -1,6 +1,5 @@
 """One-hot vocabularies: which features have few enough levels, and an indicator for each level."""
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -16,7 +15,7 @@ from fitloom.functions.arrays import list_cells
 from fitloom.functions.sql_text import array_of, in_short_methods, number, quoted, string
 from fitloom.operators.columns import SENTINEL, add_columns, packed
 from fitloom.operators.profiling import INDEX, LEVELS_SCHEMA, cells, filled_levels, named
-from fitloom.sources.tables import small_frame, write_table
+from fitloom.sources.tables import arrow_table, small_frame, write_table
 
 # A feature is encoded if it has more than two levels and fewer than the bound.
 WIDE_BOUND = 20
@@ -31,28 +30,29 @@ def passes_gate(n_levels: Column, bound: int) -> Column:
 def partial_levels(rows: DataFrame, features: Sequence[str], bound: int, fill: bool) -> DataFrame:
     """Level counts per task, at most ``bound`` rows for each feature.
 
-    A task that has met ``bound`` levels of a feature has proved that it fails the gate. It reports
-    those levels as the proof and stops counting it, so near-unique columns are never shuffled.
+    A task that has met ``bound`` levels of a feature has proved that it fails the gate. It keeps
+    only the lowest ``bound`` of them as the proof, so near-unique columns are never shuffled.
     Missing cells count as the sentinel if ``fill`` is set, and as one null level otherwise.
     """
-    width = len(features)
+    width, schema = len(features), arrow_table([], LEVELS_SCHEMA).schema
     stand_in = float(SENTINEL) if fill else np.inf
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = [defaultdict(int) for _ in range(width)]
+        counts = [{} for _ in range(width)]
         for batch in batches:
             matrix = list_cells(batch["values"]).reshape(batch.num_rows, width)
-            for seen, column in zip(counts, matrix.T):
-                if len(seen) < bound:
-                    found = np.unique_counts(np.where(np.isfinite(column), column + 0.0, stand_in))
-                    for level, n_rows in zip(found.values[:bound].tolist(), found.counts[:bound].tolist()):
-                        seen[level] += n_rows
+            for index, column in enumerate(np.where(np.isfinite(matrix), matrix + 0.0, stand_in).T):
+                seen = counts[index]
+                relevant = column[column <= max(seen)] if len(seen) == bound else column
+                levels, sizes = np.unique(relevant, return_counts=True)
+                for level, n_rows in zip(levels[:bound].tolist(), sizes[:bound].tolist()):
+                    seen[level] = seen.get(level, 0) + n_rows
+                counts[index] = dict(sorted(seen.items())[:bound])
         levels = [
             {INDEX: index, "level": None if level == np.inf else level, "n_rows": n_rows}
             for index, seen in enumerate(counts)
-            for level, n_rows in list(seen.items())[:bound]
+            for level, n_rows in seen.items()
         ]
-        schema = pa.schema([(INDEX, pa.int32()), ("level", pa.float64()), ("n_rows", pa.int64())])
         yield pa.RecordBatch.from_pylist(levels, schema)
 
     return rows.select(packed(features).alias("values")).mapInArrow(count, LEVELS_SCHEMA)

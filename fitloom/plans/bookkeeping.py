@@ -1,10 +1,16 @@
 """Queries on the model store and the training log."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fitloom.jobs.fine_tuning import publish_models
 from fitloom.jobs.ingest import merge_cost_log
+from fitloom.models.catalog import CLAIM_NET
 from fitloom.operators import run_logs
+from fitloom.operators.columns import feature_columns
+from fitloom.operators.profiling import named
+from fitloom.operators.vocabulary import WIDE_BOUND, gated_levels, merge_levels, partial_levels
+from fitloom.sources.model_store import ModelStore
 from fitloom.sources.tables import read_table, table_path
 from fitloom.workspace import scratch_folder
 
@@ -14,6 +20,31 @@ def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_models(spark, data_dir, scratch_folder(spark, "published"))
 
 
+def saved_input_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per finished claim save: how many levels of today's vocabulary, and how many cells, it has no indicator for.
+
+    A save keeps the input list it was trained with, so this shows when to retrain instead of resuming.
+    """
+    train = read_table(spark, data_dir, "claims_train")
+    features = feature_columns(train)
+    levels = gated_levels(merge_levels(partial_levels(train, features, WIDE_BOUND, fill=True), WIDE_BOUND), WIDE_BOUND)
+    # Fewer than twenty levels for each feature.
+    vocabulary = F.broadcast(named(levels, features).withColumn("model", F.lit(CLAIM_NET)))
+    unlisted = F.expr("exists(inputs, input -> input.feature = feature AND input.level = level) IS NOT TRUE")
+    return (
+        ModelStore(spark, data_dir)
+        .finished_saves()
+        .join(vocabulary, "model")
+        .withColumn("unlisted", unlisted)
+        .groupBy("save_id", "step")
+        .agg(
+            F.count("*").alias("n_levels"),
+            F.count_if("unlisted").alias("n_unlisted_levels"),
+            F.expr("sum(if(unlisted, n_rows, 0))").alias("n_unlisted_cells"),
+        )
+    )
+
+
 def cost_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """One reading per run, step and metric, from a log in which restarted runs repeat steps."""
     return merge_cost_log(spark, table_path(data_dir, "cost_log"), scratch_folder(spark, "metrics"))

@@ -1,6 +1,7 @@
 """DuckDB SQL that states what the queries in ``bookkeeping`` return."""
 
-from fitloom.plans.scoring_sql import CURRENT_SAVES
+from fitloom.plans.profiles_sql import TRAINING_VOCABULARY
+from fitloom.plans.scoring_sql import CURRENT_SAVES, FINISHED_SAVES
 
 MODEL_STORE_ROUNDTRIP = f"""
 WITH numbers AS (
@@ -13,6 +14,15 @@ SELECT model, save_id, step, tensor, row_no, col_no, weight
 FROM numbers JOIN {CURRENT_SAVES} USING (save_id) WHERE isfinite(weight)
 """
 
+SAVED_INPUT_COVERAGE = f"""
+WITH saves AS (SELECT * FROM {FINISHED_SAVES} WHERE model = 'claim_net'),
+listed AS (SELECT DISTINCT save_id, true AS is_listed, unnest(inputs, recursive := true) FROM saves),
+wanted AS (SELECT *, unnest((SELECT list(save_id) FROM saves)) AS save_id FROM ({TRAINING_VOCABULARY}))
+SELECT save_id, step, count(*) AS n_levels, count(*) - count(is_listed) AS n_unlisted_levels,
+    sum(if(is_listed, 0, n_rows))::BIGINT AS n_unlisted_cells
+FROM wanted JOIN saves USING (save_id) LEFT JOIN listed USING (save_id, feature, level) GROUP BY save_id, step
+"""
+
 COST_LOG_MERGE = """
 SELECT run_id, step, metric, if(isfinite(reading), reading, NULL) AS reading, logged_at,
     count(*) OVER (PARTITION BY run_id, step, metric) AS n_entries

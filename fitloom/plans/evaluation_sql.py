@@ -15,7 +15,8 @@ _LOG_LOSS = "if(logit > 40, logit, ln(1 + exp(logit))) - logit * target"
 
 def _scored_images(saves: str) -> str:
     both = " UNION ALL ".join(digit_logits(saves, model, "digit_train") for model in _DIGIT_MODELS)
-    return f"(SELECT scored.*, label FROM ({both}) scored JOIN digit_train USING (file_pos) WHERE label BETWEEN 0 AND 9)"
+    labels = "SELECT file_pos, label FROM digit_train WHERE label BETWEEN 0 AND 9"
+    return f"(SELECT * FROM ({both}) JOIN ({labels}) USING (file_pos))"
 
 
 def _scored_policies(saves: str) -> str:
@@ -61,7 +62,7 @@ SELECT threshold_pct,
     (true_pos + true_neg) / count(*) AS accuracy
 FROM (
     SELECT *, probability > threshold_pct / 100 AS flagged
-    FROM (SELECT target, probability, unnest(range(1, 100))::INT AS threshold_pct FROM {_scored_policies(CURRENT_SAVES)})
+    FROM (SELECT *, unnest(range(1, 100))::INT AS threshold_pct FROM {_scored_policies(CURRENT_SAVES)})
 ) GROUP BY threshold_pct
 """
 

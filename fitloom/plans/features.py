@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.datasets import claims, digits
-from fitloom.functions.numeric import elements, one_hot
+from fitloom.functions.numeric import array_sum, elements, one_hot
 from fitloom.jobs import prepare
 from fitloom.jobs.claims import labelled_vectors
 from fitloom.jobs.digits import DIGIT_SHAPE, image_vectors
@@ -49,7 +49,7 @@ def feature_recipe_b(spark: SparkSession, data_dir: str) -> DataFrame:
         packed(recipe.flag_columns(derive.MEDIAN_FLAG)).alias("median_range"),
         packed(recipe.flag_columns(derive.MEAN_FLAG)).alias("mean_range"),
         recipe.vocabulary.positive_names().alias("indicators"),
-        F.aggregate(packed(recipe.vocabulary.names), F.lit(0.0), lambda total, value: total + value).alias("indicator_sum"),
+        array_sum(packed(recipe.vocabulary.names)).alias("indicator_sum"),
     )
 
 

@@ -50,7 +50,9 @@ widened AS (
     UNION ALL SELECT training, id, 'indicator', place, feature || '_oh_' || {_PRINTED_LEVEL}, (filled = level)::INT
         FROM cells JOIN vocabulary USING (feature)
 ),
-scales AS (SELECT part, name, avg(x) AS centre, nullif(max(x) - min(x), 0) AS spread FROM widened WHERE training GROUP BY ALL),
+scales AS (
+    SELECT part, name, avg(x) AS centre, nullif(max(x) - min(x), 0) AS spread FROM widened WHERE training GROUP BY ALL
+),
 scaled AS (SELECT *, (x - centre) / spread AS y FROM widened JOIN scales USING (part, name) WHERE NOT training)
 SELECT id, list(y ORDER BY place) FILTER (part = 'feature') AS features,
     max(y) FILTER (part = 'product') AS ps_car_13_x_ps_reg_03, max(y) FILTER (part = 'count') AS negative_one_vals,
@@ -61,7 +63,9 @@ SELECT id, list(y ORDER BY place) FILTER (part = 'feature') AS features,
 FROM scaled GROUP BY id
 """
 
-ASSEMBLE_FEATURES = f"SELECT id, target AS label, {FILLED_FEATURES} AS features FROM claims_train WHERE target IN (0, 1)"
+ASSEMBLE_FEATURES = f"""
+SELECT id, target AS label, {FILLED_FEATURES} AS features FROM claims_train WHERE target IN (0, 1)
+"""
 
 FILL_MISSING = f"""
 SELECT id, {", ".join(f"if(isfinite({name}::DOUBLE), {name}, -1) AS {name}" for name in FEATURES)},

@@ -83,7 +83,8 @@ GROUP BY ALL
 
 WIDE_COLUMN_PROFILE = """
 WITH raw AS (
-    SELECT unnest(range(4991))::INT AS feature_index, unnest(features) AS raw FROM value_train WHERE len(features) = 4991
+    SELECT unnest(range(4991))::INT AS feature_index, unnest(features) AS raw
+    FROM value_train WHERE len(features) = 4991
 ),
 cells AS (SELECT feature_index, if(isfinite(raw), if(raw = 0, 0, raw), NULL) AS value FROM raw)
 SELECT feature_index, count(value) AS n_values, count(*) FILTER (value <> 0) AS n_nonzero,

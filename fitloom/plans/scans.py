@@ -44,7 +44,8 @@ def claims_delivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def libsvm_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per entry of the ``label index:value`` lines, and one with the reason per malformed line."""
-    return entry_rows(ingest.ingest_sparse(spark, table_path(data_dir, "svm_lines"), scratch_folder(spark, "sparse-scan")))
+    output_dir = scratch_folder(spark, "sparse-scan")
+    return entry_rows(ingest.ingest_sparse(spark, table_path(data_dir, "svm_lines"), output_dir))
 
 
 def ffm_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,6 +134,7 @@ GROUP BY feed, file_id, col_no
 
 
 def _sparse_entries(table: str, carried: str, codes: list[str]) -> str:
+    parts = [f"TRY_CAST(split_part(token, ':', {place}) AS INT) AS {name}" for place, name in enumerate(codes, 1)]
     return f"""
 WITH tokenized AS (
     SELECT {carried}, list_filter(
@@ -143,10 +144,10 @@ WITH tokenized AS (
 ),
 tokens AS (SELECT line_id, unnest(range(1, len(tokens)))::INT AS entry_no, unnest(tokens[2:]) AS token FROM tokenized),
 entries AS (
-    SELECT line_id, entry_no,
-        {", ".join(f"TRY_CAST(split_part(token, ':', {place}) AS INT) AS {name}" for place, name in enumerate(codes, 1))},
+    SELECT line_id, entry_no, {", ".join(parts)},
         TRY_CAST(split_part(token, ':', -1) AS DOUBLE) AS feature_value,
-        regexp_full_match(token, '{"[0-9]{1,9}:" * len(codes)}[^:]*') AND {_is_number("split_part(token, ':', -1)")} AS good
+        regexp_full_match(token, '{"[0-9]{1,9}:" * len(codes)}[^:]*')
+            AND {_is_number("split_part(token, ':', -1)")} AS good
     FROM tokens
 ),
 judged AS (

@@ -21,7 +21,8 @@ def _layer(number: int, n_inputs: int | str, n_outputs: int, activation: str) ->
     """Turns the rows (save_id, key, x) of the layer before into this layer's."""
     return f"""
 places{number} AS (
-    SELECT save_id, col_no, unnest(range({n_inputs})) AS row_no FROM (SELECT *, unnest(range({n_outputs})) AS col_no FROM saves)
+    SELECT save_id, col_no, unnest(range({n_inputs})) AS row_no
+    FROM (SELECT *, unnest(range({n_outputs})) AS col_no FROM saves)
 ),
 units{number} AS (
     SELECT save_id, col_no, list(coalesce(weight, 0) ORDER BY row_no) AS w
@@ -58,7 +59,8 @@ def claim_logits(saves: str, table: str) -> str:
     SELECT key, list_append(filled, len(list_filter(filled, lambda x: x = -1))) AS raw
     FROM (SELECT DISTINCT id AS key, {FILLED_FEATURES} AS filled FROM {table})"""
     value = f"raw[list_position({[*FEATURES, 'negative_one_vals']}, input.feature)]"
-    inputs = f"list_transform(inputs, lambda input: coalesce(if(input.level IS NULL, {value}, ({value} = input.level)::INT), 0))"
+    reading = f"if(input.level IS NULL, {value}, ({value} = input.level)::INT)"
+    inputs = f"list_transform(inputs, lambda input: coalesce({reading}, 0))"
     outputs = _outputs(saves, "claim_net", rows, inputs, ["len(inputs)", 50, 50, 1], _RELU)
     return f"(SELECT save_id, step, key AS id, z[1] AS logit, 1 / (1 + exp(-z[1])) AS probability FROM {outputs})"
 
@@ -99,7 +101,8 @@ SCORE_BOOSTED_TREES = f"""
 WITH RECURSIVE entries AS (SELECT * FROM ({LIBSVM_SCAN}) WHERE status = 'ok'),
 saves AS (SELECT save_id FROM {CURRENT_SAVES} WHERE model = 'trees'),
 nodes AS (
-    SELECT *, (feature_index IS NOT NULL AND isfinite(threshold)) IS TRUE AS is_split FROM tree_nodes JOIN saves USING (save_id)
+    SELECT *, (feature_index IS NOT NULL AND isfinite(threshold)) IS TRUE AS is_split
+    FROM tree_nodes JOIN saves USING (save_id)
 ),
 lines AS (SELECT DISTINCT line_id, dataset FROM entries WHERE EXISTS (SELECT * FROM saves)),
 walk AS (
@@ -147,7 +150,8 @@ SELECT id, probability, (probability > 0.5)::INT AS predicted FROM {claim_logits
 """
 
 CLAIM_SUBMISSION = f"""
-SELECT id, printf('%.5f', floor(probability * 1e5 + 0.5) / 1e5) AS target FROM {claim_logits(CURRENT_SAVES, "claims_test")}
+SELECT id, printf('%.5f', floor(probability * 1e5 + 0.5) / 1e5) AS target
+FROM {claim_logits(CURRENT_SAVES, "claims_test")}
 """
 
 DIGIT_SUBMISSION = f"""

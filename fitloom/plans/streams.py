@@ -19,10 +19,6 @@ from fitloom.streaming.training import train_on_arrivals
 from fitloom.workspace import scratch_folder
 
 
-def _feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    return replay_table(spark, data_dir, "csv_lines").where(F.col("feed") == feed)
-
-
 def stream_claim_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test policy's claim probability and decision, scored as the policies arrive."""
     if ModelStore(spark, data_dir).current(CLAIM_NET) is None:
@@ -35,12 +31,13 @@ def stream_digit_file_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted digit line's label, class and confidence, classified as the lines arrive."""
     if ModelStore(spark, data_dir).current(DIGIT_NET) is None:
         return small_frame(spark, [], "line_id bigint, file_id bigint, label int, predicted int, confidence double")
-    return classify_arriving_lines(_feed(spark, data_dir, "digits"), data_dir, scratch_folder(spark, "digit-stream"))
+    lines = replay_table(spark, data_dir, "csv_lines")
+    return classify_arriving_lines(lines, data_dir, scratch_folder(spark, "digit-stream"))
 
 
 def stream_claims_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest delivered version of each policy, kept current as claims lines arrive."""
-    policies = track_policies(_feed(spark, data_dir, "claims"), scratch_folder(spark, "delivery-stream"))
+    policies = track_policies(replay_table(spark, data_dir, "csv_lines"), scratch_folder(spark, "delivery-stream"))
     return policies.select("id", "target", packed(claims.FEATURES).alias("features"), "line_id", "exported_at")
 
 
@@ -69,8 +66,9 @@ def stream_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_softmax_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid image's class under a linear classifier that was trained as the images arrived."""
     state = train_on_arrivals(replay_table(spark, data_dir, "digit_train"), scratch_folder(spark, "training-stream"))
-    tables = {name: image_vectors(read_table(spark, data_dir, f"digit_{name}"), digits.ID) for name in ("train", "test")}
-    return with_outputs(union_labelled("dataset", **tables), {"logits": state.network()}).select(
+    train, test = read_table(spark, data_dir, "digit_train"), read_table(spark, data_dir, "digit_test")
+    images = image_vectors(union_labelled("dataset", train=train, test=test), "dataset", digits.ID)
+    return with_outputs(images, {"logits": state.network()}).select(
         "dataset",
         digits.ID,
         argmax(F.col("logits")).alias("predicted"),

@@ -31,7 +31,8 @@ GROUP BY run_id, hour_start
 RUN_STATUS = """
 WITH entries AS (SELECT * FROM cost_log WHERE metric = 'cost'),
 latest AS (
-    SELECT * FROM entries QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY logged_at DESC, step DESC, log_id DESC) = 1
+    SELECT * FROM entries
+    QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY logged_at DESC, step DESC, log_id DESC) = 1
 ),
 best AS (
     SELECT run_id, reading AS best_cost, step AS best_step FROM entries WHERE isfinite(reading)

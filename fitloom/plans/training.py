@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.jobs import accounts, claims, digits, sparse
-from fitloom.models.catalog import ARCHITECTURES, DIGIT_SOFTMAX
-from fitloom.models.network_training import descend, new_run
+from fitloom.models.catalog import ARCHITECTURES, DIGIT_NET, DIGIT_SOFTMAX
+from fitloom.models.network_training import descend, fit_network, new_run
+from fitloom.operators.run_logs import cost_curves
+from fitloom.sources.cost_log import RunLog
 from fitloom.sources.model_store import CELL_SCHEMA, tensor_cells
 from fitloom.sources.tables import read_table, small_frame, table_path
 from fitloom.workspace import scratch_folder
@@ -17,7 +19,9 @@ def _paths(data_dir: str, *names: str) -> list[str]:
 
 def _by_update(log: DataFrame, **metrics: str) -> DataFrame:
     """One run's log with a column per metric, and its steps counted from the start of the run."""
-    readings = [F.max(F.when(F.col("metric") == metric, F.col("reading"))).alias(name) for name, metric in metrics.items()]
+    readings = [
+        F.max(F.when(F.col("metric") == metric, F.col("reading"))).alias(name) for name, metric in metrics.items()
+    ]
     # The window holds one row per update.
     return log.groupBy("step").agg(*readings).withColumn("step", F.row_number().over(Window.orderBy("step")) - 1)
 
@@ -45,7 +49,8 @@ def claim_momentum_l2_descent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every policy's claim probability under two newly trained boosted trees."""
-    return claims.boost_claims(spark, *_paths(data_dir, "claims_train", "claims_test"), scratch_folder(spark, "claim-trees"))
+    inputs = _paths(data_dir, "claims_train", "claims_test")
+    return claims.boost_claims(spark, *inputs, scratch_folder(spark, "claim-trees"))
 
 
 def claim_recipe_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +75,18 @@ def digit_network_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return digits.train_digit_network(spark, *inputs, scratch_folder(spark, "digit-network"))
 
 
+def digit_network_cost_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cost that a newly trained sigmoid network logs at each step, smoothed, with the best step so far."""
+    log = RunLog(spark, scratch_folder(spark, "digit-log"), DIGIT_NET)
+    examples = digits.labelled_vectors(read_table(spark, data_dir, "digit_train"))
+    fit_network(examples, new_run(ARCHITECTURES[DIGIT_NET], digits.NETWORK_TRAINING), log)
+    return cost_curves(log.read()).drop("run_id")
+
+
 def digit_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled image's side, and its class under the linear classifier and the sigmoid network."""
-    return digits.compare_digit_models(spark, table_path(data_dir, "digit_train"), scratch_folder(spark, "digit-models"))
+    path = table_path(data_dir, "digit_train")
+    return digits.compare_digit_models(spark, path, scratch_folder(spark, "digit-models"))
 
 
 def digit_conv_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +97,8 @@ def digit_conv_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def softmax_full_batch_descent(spark: SparkSession, data_dir: str) -> DataFrame:
     """All weights of the linear digit classifier, for pixels divided by 255, after 20 exact updates."""
     state = digits.descend_digit_softmax(spark, table_path(data_dir, "digit_train"), scratch_folder(spark, "descent"))
-    return spark.createDataFrame(tensor_cells(state.architecture.tensors(state.vectors[0]), keep_zeros=True), CELL_SCHEMA)
+    cells = tensor_cells(state.architecture.tensors(state.vectors[0]), keep_zeros=True)
+    return spark.createDataFrame(cells, CELL_SCHEMA)
 
 
 def softmax_optimizer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +115,8 @@ def softmax_optimizer_comparison(spark: SparkSession, data_dir: str) -> DataFram
 
 def value_network_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's target, and its prediction under a newly trained regression network."""
-    return accounts.train_value_network(spark, table_path(data_dir, "value_train"), scratch_folder(spark, "value-network"))
+    path = table_path(data_dir, "value_train")
+    return accounts.train_value_network(spark, path, scratch_folder(spark, "value-network"))
 
 
 def value_network_adam_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +127,8 @@ def value_network_adam_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled account's side, and its value under a network, boosted trees and a factorization machine."""
-    return accounts.compare_value_models(spark, table_path(data_dir, "value_train"), scratch_folder(spark, "value-models"))
+    path = table_path(data_dir, "value_train")
+    return accounts.compare_value_models(spark, path, scratch_folder(spark, "value-models"))
 
 
 def boosted_trees_job(spark: SparkSession, data_dir: str) -> DataFrame:

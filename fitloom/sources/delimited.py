@@ -99,8 +99,8 @@ def header_layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def parse_with_layouts(lines: DataFrame, layouts: DataFrame, column_types: Mapping[str, str]) -> DataFrame:
     """Parse distinct lines by the stored ``header_layouts`` of their files; see ``parse_headed``."""
-    schema = ", ".join(f"{quoted(name)} {data_type}" for name, data_type in {**column_types, "_misfit": "string"}.items())
-    magnitudes = [f"abs(_row.{quoted(name)})" for name, data_type in column_types.items() if data_type in FLOATING_TYPES]
+    schema = ", ".join([*(f"{quoted(name)} {kind}" for name, kind in column_types.items()), "_misfit string"])
+    magnitudes = [f"abs(_row.{quoted(name)})" for name, kind in column_types.items() if kind in FLOATING_TYPES]
     overflows = F.expr(f"array_contains({array_of(magnitudes)}, double('inf'))")
     key = F.col("_row")[next(iter(column_types))]
     status = (
@@ -124,7 +124,7 @@ def parse_with_layouts(lines: DataFrame, layouts: DataFrame, column_types: Mappi
         .withColumn("_row", F.from_csv(ordered, schema, {"columnNameOfCorruptRecord": "_misfit"}))
     )
     judged = computed_once(parsed, status=status).withColumn("_row", _if_ok(F.col("_row")))
-    return judged.select(*lines.columns, "status", "_row.*")
+    return judged.select(*lines.columns, "status", "_row.*").drop("_misfit")
 
 
 def parse_headed(lines: DataFrame, column_types: Mapping[str, str]) -> DataFrame:
@@ -159,10 +159,11 @@ def parse_images(lines: DataFrame, labelled: bool = True) -> DataFrame:
         .when(out_of_range | (label >= digits.N_CLASSES), "bad_range")
         .otherwise(OK)
     )
+    numbers = F.when(_all_cells_match(F.col("_text"), INTEGER), F.col("_cells").try_cast("array<bigint>"))
     parsed = (
         lines.withColumn("_text", trim_cells(F.col("line")))
         .withColumn("_cells", F.split("_text", ","))
-        .withColumn("_numbers", F.when(_all_cells_match(F.col("_text"), INTEGER), F.col("_cells").try_cast("array<long>")))
+        .withColumn("_numbers", numbers)
     )
     return computed_once(parsed, status=status).select(
         *lines.columns,
@@ -219,14 +220,11 @@ def parse_amounts(lines: DataFrame, headers: DataFrame, width: int = accounts.N_
 
 def amount_cells(parsed: DataFrame, headers: DataFrame) -> DataFrame:
     """One row per empty or non-zero cell of parsed account lines, named by its file's header."""
-    amounts = parsed.select(
-        "line_id", "file_id", "id", "target", F.posexplode("features").alias("feature_index", "amount")
-    ).where(~F.col("amount").eqNullSafe(0.0))
-    names = headers.select(
-        "file_id", "n_lines", F.posexplode(F.slice("header", 3, F.size("header"))).alias("feature_index", "feature")
-    )
-    return join_files(amounts, names, ["file_id", "feature_index"]).select(
-        "line_id", "id", "target", "feature_index", "feature", "amount"
+    return (
+        join_files(parsed, headers)
+        .select("line_id", "id", "target", "header", F.posexplode("features").alias("feature_index", "amount"))
+        .where(~F.col("amount").eqNullSafe(0.0))
+        .selectExpr("line_id", "id", "target", "feature_index", "get(header, feature_index + 2) AS feature", "amount")
     )
 
 

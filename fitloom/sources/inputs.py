@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.datasets import claims
-from fitloom.sources.delimited import first_lines, non_blank, parse_amounts, parse_headed, parse_images
+from fitloom.operators.ordering import head
+from fitloom.sources.delimited import first_lines, join_files, non_blank, parse_amounts, parse_headed, parse_images
 from fitloom.sources.lines import OK, accepted, read_lines, rejected
 from fitloom.sources.tables import write_table
 from fitloom.workspace import materialize, spread
@@ -19,6 +20,23 @@ def _is_table(file_format: str) -> bool:
     return file_format == PARQUET
 
 
+def read_csv(spark: SparkSession, path: str, header: bool = False, n_rows: int | None = None) -> DataFrame:
+    """Any CSV files of one layout, with inferred types, led by a ``file_pos`` that rises in file order.
+
+    Without a header the columns are named by position. ``n_rows`` keeps only the first rows.
+    """
+    schema = spark.read.csv(path, header=header, inferSchema=True, enforceSchema=not header, nullValue="NA").schema
+    lines = non_blank(read_lines(spark, path))
+    if header:
+        headers = materialize(first_lines(lines).drop("header"), "headers")
+        lines = join_files(lines, headers).where("line_id > header_id")
+    if n_rows is not None:
+        lines = head(lines, "line_id", n_rows)
+    row = F.from_csv(F.rtrim("line", F.lit("\r")), schema.toDDL(), {"nullValue": "NA"})
+    names = schema.names if header else map(str, range(len(schema)))
+    return lines.withColumn("row", row).select("line_id", "row.*").toDF("file_pos", *names)
+
+
 def load_lines(spark: SparkSession, path: str, file_format: str, **selection: str) -> DataFrame:
     """Lines from text files, or from a table of lines narrowed by those ``selection`` columns it has."""
     if not _is_table(file_format):

@@ -21,7 +21,15 @@ from fitloom import filesystem
 from fitloom.functions.numeric import is_finite
 from fitloom.functions.sql_text import string
 from fitloom.operators.keyed import latest_per_key
-from fitloom.sources.tables import SCHEMAS, arrow_table, read_table, small_frame, table_path, write_small_file, write_table
+from fitloom.sources.tables import (
+    SCHEMAS,
+    arrow_table,
+    read_table,
+    small_frame,
+    table_path,
+    write_small_file,
+    write_table,
+)
 from fitloom.sources.versioned import Versions
 from fitloom.workspace import broadcast_arrays, concurrently, core_count
 

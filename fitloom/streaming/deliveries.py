@@ -21,6 +21,8 @@ _HEADER_SCHEMA = (
     "file_id bigint, header_id bigint, n_lines bigint, places array<int>, "
     "first_batch bigint, displaced boolean, revokes boolean"
 )
+_VERDICT_SCHEMA = "line_id bigint, file_id bigint, status string, line string"
+_POLICY_SCHEMA = f"{claims.SCHEMA}, exported_at timestamp, line_id bigint"
 
 
 class PolicyDeliveries:
@@ -29,12 +31,8 @@ class PolicyDeliveries:
     def __init__(self, spark: SparkSession, output_dir: str):
         self.lines = VersionedTable(spark, f"{output_dir}/lines", _LINE_SCHEMA)
         self.headers = VersionedTable(spark, f"{output_dir}/headers", _HEADER_SCHEMA, keys=["file_id"])
-        self.verdicts = VersionedTable(
-            spark, f"{output_dir}/quarantine", "line_id bigint, file_id bigint, status string, line string", ["line_id"]
-        )
-        self.policies = VersionedTable(
-            spark, f"{output_dir}/policies", f"{claims.SCHEMA}, exported_at timestamp, line_id bigint", [claims.ID], claims.RECENCY
-        )
+        self.verdicts = VersionedTable(spark, f"{output_dir}/quarantine", _VERDICT_SCHEMA, keys=["line_id"])
+        self.policies = VersionedTable(spark, f"{output_dir}/policies", _POLICY_SCHEMA, [claims.ID], claims.RECENCY)
 
     def quarantine(self) -> DataFrame:
         """The lines that are rejected under their file's present header."""
@@ -56,7 +54,8 @@ class PolicyDeliveries:
 
         with cached(parse_with_layouts(lines, layouts, claims.COLUMN_TYPES)) as parsed:
             # A line that is parsed again gets a verdict even if it is now good, which lifts its quarantine.
-            verdicts = parsed.where(f"again OR status != '{OK}'").withColumn("line", F.expr(f"if(status = '{OK}', NULL, line)"))
+            is_rejected = F.col("status") != OK
+            verdicts = parsed.where(F.col("again") | is_rejected).withColumn("line", F.when(is_rejected, F.col("line")))
             self.verdicts.upsert(verdicts.select(*self.verdicts.schema.names), batch_no)
             if revokes:
                 self.policies.replace(self._latest(self._parse_all()), batch_no)
@@ -93,9 +92,9 @@ class PolicyDeliveries:
         return latest_per_key(accepted(parsed).selectExpr(*self.policies.schema.names), [claims.ID], claims.RECENCY)
 
 
-def track_policies(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Upsert the policies in arriving claims CSV lines into a table; a late older line never wins."""
+def track_policies(lines: DataFrame, output_dir: str, feed: str = "claims") -> DataFrame:
+    """Upsert the policies in a feed's arriving CSV lines into a table; a late older line never wins."""
     deliveries = PolicyDeliveries(lines.sparkSession, output_dir)
-    stream = non_blank(lines).select(*deliveries.lines.schema.names)
+    stream = non_blank(lines.where(F.col("feed") == feed)).select(*deliveries.lines.schema.names)
     for_each_batch(stream, output_dir, deliveries.apply, deliveries.policies)
     return deliveries.policies.read()

@@ -26,19 +26,19 @@ def score_arriving_policies(policies: DataFrame, save_dir: str, output_dir: str,
     return spark.read.schema(decided.schema).parquet(path)
 
 
-def classify_arriving_lines(lines: DataFrame, save_dir: str, output_dir: str) -> DataFrame:
-    """Parse and classify raw digit CSV lines into the table ``predictions``; bad ones go to ``quarantine``.
+def classify_arriving_lines(lines: DataFrame, save_dir: str, output_dir: str, feed: str = "digits") -> DataFrame:
+    """Parse and classify a feed's digit CSV lines into the table ``predictions``; bad ones go to ``quarantine``.
 
     Repeated lines are dropped after scoring, when their rows have become narrow, so no image is shuffled.
     """
     spark = lines.sparkSession
     store = ModelStore(spark, save_dir)
-    parsed = parse_images(non_blank(lines).select("line_id", "file_id", "line"))
+    parsed = parse_images(non_blank(lines.where(F.col("feed") == feed)).select("line_id", "file_id", "line"))
     # A rejected line passes through the network as a blank image, which keeps the stream in one piece.
     vectors = parsed.withColumns(
         {
             "line": F.when(F.col("status") != OK, F.col("line")),
-            "features": F.coalesce("pixels", F.array_repeat(F.lit(0), digits.N_PIXELS)),
+            "features": F.coalesce("pixels", digits.blank_image()),
         }
     ).drop("pixels")
     logits = F.col("outputs")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from fitloom.datasets import digits
 from fitloom.jobs.digits import labelled_vectors
 from fitloom.models.catalog import ARCHITECTURES, DIGIT_SOFTMAX
-from fitloom.models.network_training import Progress, Run, fit_network, new_run
+from fitloom.models.network_training import Run, fit_network, new_run
 from fitloom.models.settings import TrainingSettings
 from fitloom.models.state import TrainingState
 from fitloom.sources.cost_log import RunLog
@@ -29,11 +29,10 @@ def train_on_arrivals(images: DataFrame, output_dir: str, settings: TrainingSett
     """
     spark, architecture = images.sparkSession, ARCHITECTURES[DIGIT_SOFTMAX]
     store, log = ModelStore(spark, f"{output_dir}/model"), RunLog(spark, f"{output_dir}/log", DIGIT_SOFTMAX, run_id=0)
-    save = store.current(DIGIT_SOFTMAX)
-    state = TrainingState.restore(store, save, architecture, settings) if save else new_run(architecture, settings).state
-
-    def record(progress: Progress) -> None:
-        log.write(progress.readings)
+    if save := store.current(DIGIT_SOFTMAX):
+        state = TrainingState.restore(store, save, architecture, settings)
+    else:
+        state = new_run(architecture, settings).state
 
     def learn(batch: DataFrame, batch_no: int) -> None:
         nonlocal state
@@ -42,7 +41,7 @@ def train_on_arrivals(images: DataFrame, output_dir: str, settings: TrainingSett
             return
         trained, _ = concurrently(
             spark,
-            lambda: fit_network(labelled_vectors(batch), Run(replace(state, done=0), settings), record),
+            lambda: fit_network(labelled_vectors(batch), Run(replace(state, done=0), settings), log),
             lambda: quarantine(batch, digits.defect(), f"{output_dir}/quarantine/batch={batch_no}"),
         )
         state = replace(trained, step=step_after)

@@ -4,7 +4,7 @@ import math
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 from urllib.parse import unquote
 
@@ -39,6 +39,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return filesystem.make_temporary_folder(spark, shared_root(spark), f"fitloom-{purpose}")
 
 
+def working_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new, empty shared folder that lasts for one block of work."""
+    return filesystem.short_lived_folder(spark, shared_root(spark), f"fitloom-{purpose}")
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into shared scratch space, where the result outlives any executor."""
     spark = rows.sparkSession

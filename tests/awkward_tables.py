@@ -44,13 +44,15 @@ def _policies(rows: list[dict], training: bool) -> list[dict]:
     if not training:
         return rows + [variant(7, ps_car_13=1e200, ps_reg_03=1e200, ps_car_12=1e25, ps_ind_14=-(2**31))]
     # One column is constant, one has a single value and one has none.
-    rows = [{**row, "ps_calc_14": 0.1, "ps_calc_12": None, "ps_calc_10": 4 if row["id"] == -5 else None} for row in rows]
+    for row in rows:
+        row.update(ps_calc_14=0.1, ps_calc_10=4 if row["id"] == -5 else None, ps_calc_12=None)
     return _with_hot_row(rows, next(row for row in rows if row["target"] == 0))
 
 
 def _images(rows: list[dict]) -> list[dict]:
     blank = [0] * digits.N_PIXELS
-    odd = [None, [], blank, [255] * digits.N_PIXELS, blank[1:], blank + [0], *([edge, *blank[1:]] for edge in (None, -1, 256))]
+    odd = [None, [], blank, [255] * digits.N_PIXELS, blank[1:], blank + [0]]
+    odd += [[edge, *blank[1:]] for edge in (None, -1, 256)]
     labels = [3] * len(odd) + [None, -1, 10]
     return rows + [
         {"file_pos": -place, "label": label, "pixels": pixels}
@@ -71,8 +73,11 @@ def _delivered_files() -> list[tuple[str, list[str | None]]]:
     def policy(policy_id: object, order: list[str] = names, **cells: str) -> str:
         return ",".join({"id": str(policy_id), **cells}.get(name, "1") for name in order)
 
-    def wide(*cells: str, width: int) -> str:
-        return ",".join([*cells, *["0"] * (width - len(cells))])
+    def image(*cells: str) -> str:
+        return ",".join([*cells, *["0"] * (digits.N_PIXELS + 1 - len(cells))])
+
+    def account(*cells: str) -> str:
+        return ",".join([*cells, *["0"] * (accounts.N_FEATURES + 2 - len(cells))])
 
     header, backwards = ",".join(names), names[::-1]
     odd_policies = [
@@ -80,10 +85,10 @@ def _delivered_files() -> list[tuple[str, list[str | None]]]:
         for place, cell in enumerate(ODD_CELLS)
         for line in (policy(cell), policy(100 + place, target=cell), policy(200 + place, ps_reg_01=cell))
     ]
-    image_width, account_width = digits.N_PIXELS + 1, accounts.N_FEATURES + 2
+    odd_policies += [header, policy(1) + ",", "," * 58, ",", policy(-5)]
     account_header = ",".join(["ID", " target", *[f"c{place}" for place in range(accounts.N_FEATURES)]])
     return [
-        ("claims", [None, " \t", f"{BOM}{header}\r", *odd_policies, header, policy(1) + ",", "," * 58, ",", policy(-5)]),
+        ("claims", [None, " \t", f"{BOM}{header}\r", *odd_policies]),
         ("claims", [" , ".join(backwards), policy(101, backwards, ps_car_13="2.5"), header, policy(300), policy(301)]),
         ("claims", [header]),
         ("claims", [header.replace("target", "Target"), policy(400)]),
@@ -91,12 +96,12 @@ def _delivered_files() -> list[tuple[str, list[str | None]]]:
         ("claims", [policy(402), header, policy(403)]),
         ("claims", ["", None]),
         ("Claims", [header, policy(404)]),
-        ("digits", [wide(*cells, width=image_width) for cell in ODD_CELLS for cells in ([cell], ["1", cell])]),
-        ("digits", ["7", wide("10", width=image_width), wide("9", "256", width=image_width), wide("9", "255", width=image_width)]),
-        ("amounts", [account_header, *[wide("a", "5", cell, width=account_width) for cell in ODD_CELLS], account_header]),
-        ("amounts", [account_header, *[wide(cell, cell, "2", width=account_width) for cell in ODD_CELLS[:15]], "x,1"]),
-        ("amounts", [account_header, "NaN\N{SNOWMAN}" + "," * (account_width - 1), wide("b", "NA", "1", width=account_width)]),
-        ("amounts", [account_header.replace("target", "value"), wide("c", "5", "1", width=account_width)]),
+        ("digits", [image(*cells) for cell in ODD_CELLS for cells in ([cell], ["1", cell])]),
+        ("digits", ["7", image("10"), image("9", "256"), image("9", "255")]),
+        ("amounts", [account_header, *[account("a", "5", cell) for cell in ODD_CELLS], account_header]),
+        ("amounts", [account_header, *[account(cell, cell, "2") for cell in ODD_CELLS[:15]], "x,1"]),
+        ("amounts", [account_header, "NaN\N{SNOWMAN}" + "," * (accounts.N_FEATURES + 1), account("b", "NA", "1")]),
+        ("amounts", [account_header.replace("target", "value"), account("c", "5", "1")]),
         ("cells", [",".join(f"c{place}" for place in range(len(ODD_CELLS))), ",".join(ODD_CELLS)]),
     ]
 
@@ -105,7 +110,7 @@ def _csv_lines(rows: list[dict]) -> list[dict]:
     lines = [(feed, number, line) for number, (feed, lines) in enumerate(_delivered_files()) for line in lines]
     # Files of different feeds may share an id.
     added = [
-        {"line_id": place - 50, "file_id": number % 8, "feed": feed, "exported_at": START - timedelta(number % 2), "line": line}
+        dict(line_id=place - 50, file_id=number % 8, feed=feed, exported_at=START - timedelta(number % 2), line=line)
         for place, (feed, number, line) in enumerate(lines)
     ]
     return _with_hot_row(rows + added, added[4])
@@ -143,15 +148,17 @@ def _cost_log(rows: list[dict]) -> list[dict]:
 
 
 def _model_tables(saves: list[dict], weights: list[dict], nodes: list[dict]) -> dict[str, list[dict]]:
-    odd_inputs = [None, {"feature": None}, {"feature": "gone", "level": 0.0}, {"feature": "negative_one_vals", "level": 2.0}]
-    odd_inputs += [{"feature": "ps_ind_14", "level": NAN}, {"feature": "ps_reg_01", "level": -0.0}, {"feature": "id"}]
+    odd = [(None, None), ("gone", 0), ("negative_one_vals", 2), ("ps_ind_14", NAN), ("ps_reg_01", -0.0), ("id", None)]
+    odd_inputs = [None, *({"feature": feature, "level": level} for feature, level in odd)]
     saves = [{**save, "inputs": save["inputs"] and save["inputs"][: -len(odd_inputs)] + odd_inputs} for save in saves]
     saves += [
         {"save_id": 1, "model": "digit_net", "step": 0, "finished_at": START},
         {"save_id": 2, "model": "Digit_Net", "step": 10**6, "finished_at": START},
     ]
-    weights = [{**cell, "weight": [NAN, INF, 0.0][place % 3]} if place % 97 == 0 else cell for place, cell in enumerate(weights)]
-    outside = [("w1", -1, 0), ("w1", 0, 10**6), ("b1", 1, 0), ("W1", 0, 0), ("w9", 0, 0), ("w0", 1, 0), ("w", 1, 1), ("v", 1, -2)]
+    for place in range(0, len(weights), 97):
+        weights[place]["weight"] = [NAN, INF, 0.0][place % 3]
+    outside = [("w1", -1, 0), ("w1", 0, 10**6), ("b1", 1, 0), ("W1", 0, 0), ("w9", 0, 0)]
+    outside += [("w0", 1, 0), ("w", 1, 1), ("v", 1, -2)]
     weights += [
         {"save_id": save_id, "tensor": tensor, "row_no": row_no, "col_no": col_no, "weight": 9.0}
         for save_id in [999, *(save["save_id"] for save in saves)]

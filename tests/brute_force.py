@@ -38,8 +38,9 @@ def labelled_accounts(data_dir: str) -> tuple[list[str], np.ndarray, np.ndarray]
 
 
 def current_save(data_dir: str, model: str) -> dict:
-    saves = [save for save in stored(data_dir, "model_saves").to_pylist() if save["model"] == model and save["finished_at"]]
-    return max(saves, key=lambda save: (save["step"], save["save_id"]))
+    saves = stored(data_dir, "model_saves").to_pylist()
+    finished = [save for save in saves if save["model"] == model and save["finished_at"]]
+    return max(finished, key=lambda save: (save["step"], save["save_id"]))
 
 
 def saved_layers(data_dir: str, save: dict, widths: list[int]) -> list[np.ndarray]:
@@ -87,7 +88,8 @@ def softmax_model(weights: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -
     logits = inputs @ weights
     log_probabilities = logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
     truth = np.eye(weights.shape[1])[labels]
-    return -(truth * log_probabilities).sum() / len(inputs), inputs.T @ (np.exp(log_probabilities) - truth) / len(inputs)
+    gradient = inputs.T @ (np.exp(log_probabilities) - truth)
+    return -(truth * log_probabilities).sum() / len(inputs), gradient / len(inputs)
 
 
 def adam_step(w, m, s, g, t: int, rate: float):

@@ -1,15 +1,19 @@
-"""Reading tables without Spark, and comparing results."""
+"""Reading outputs without Spark, interrupting jobs, and comparing results."""
 
 import math
 import os
 from collections.abc import Iterable
 from datetime import datetime
+from itertools import count
+from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from fitloom import cli
 from fitloom.sources.tables import SCHEMAS, table_path
 
 TABLES = ("claims_train", "claims_test", *SCHEMAS)
@@ -20,6 +24,33 @@ def stored(data_dir: str, name: str) -> pa.Table:
     return pq.read_table(table_path(str(data_dir), name))
 
 
+def csv_lines(folder: str | Path) -> list[str]:
+    """The lines of a folder of CSV parts, in name order, with the header once."""
+    parts = [part.read_text().splitlines() for part in sorted(Path(folder).glob("part-*"))]
+    return parts[0][:1] + [line for part in parts for line in part[1:]]
+
+
+def run(command: str, *flags: str, **options) -> None:
+    """Run a job through its command line."""
+    cli.main([command, *flags, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
+
+
+class Stop(Exception):
+    """Stands for the application being killed."""
+
+
+def stop_at(owner: object, name: str, call: int = 1):
+    """A context in which the given call of ``owner.name`` raises ``Stop`` instead of running."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stopping(*arguments, **keywords):
+        if next(calls) == call:
+            raise Stop(f"stopped at {name}")
+        return original(*arguments, **keywords)
+
+    return mock.patch.object(owner, name, stopping)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -43,7 +74,8 @@ def _close(left, right, tolerance: float) -> bool:
     if isinstance(left, list | tuple) and isinstance(right, list | tuple):
         return len(left) == len(right) and all(a == b or _close(a, b, tolerance) for a, b in zip(left, right))
     if isinstance(left, float) and isinstance(right, float | int):
-        return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance / 100) or (left != left and right != right)
+        both_nan = math.isnan(left) and math.isnan(right)
+        return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance / 100)
     return left == right
 
 
@@ -65,6 +97,7 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Both results hold the same rows, in any order, with floats equal up to a relative tolerance."""
     actual, expected = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual, expected):
-        differences = [(place, a, b) for place, (a, b) in enumerate(zip(got, wanted)) if a != b and not _close(a, b, tolerance)]
-        assert len(got) == len(wanted) and not differences, f"row {got[:3]}: {str(differences)[:600]}"
+        if not _close(got, wanted, tolerance):
+            differences = [pair for pair in zip(got, wanted, strict=True) if not _close(*pair, tolerance)]
+            raise AssertionError(f"row {str(got)[:100]}: {str(differences)[:600]}")
     assert len(actual) == len(expected)

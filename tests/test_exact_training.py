@@ -107,7 +107,8 @@ def test_boosting_on_sparse_text_finds_the_exact_splits(spark, tables):
     is_train, is_test = (lines.dataset == "train") & lines.label.isin([0, 1]), lines.dataset == "test"
     # No split can leave a curvature of 1, which takes four rows, on the non-zero side of a rarer index.
     common = entries[entries.groupby("feature_index").line_id.transform("size") >= 4]
-    matrix = common.pivot(index="line_id", columns="feature_index", values="feature_value").reindex(lines.index).fillna(0)
+    matrix = common.pivot(index="line_id", columns="feature_index", values="feature_value")
+    matrix = matrix.reindex(lines.index).fillna(0)
 
     margins = brute_force.boosted_margins(
         np.asfortranarray(matrix[is_train]), lines.label[is_train].to_numpy(), matrix[is_test].to_numpy()

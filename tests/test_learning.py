@@ -34,48 +34,48 @@ def _scored_training_rows(result: pd.DataFrame, data_dir: str) -> pd.DataFrame:
     return train.query("target in (0, 1)").merge(result.query("dataset == 'train'"), on="id")
 
 
-def test_claim_network_beats_the_claim_rate(spark, data_dir, record_property):
+def test_claim_network_beats_the_claim_rate(spark, data_dir):
     scored = _scored_training_rows(training.claim_probability_job(spark, data_dir).toPandas(), data_dir)
-    record_property("ratio", ratio := _loss_ratio(scored.target, scored.probability))
+    ratio = _loss_ratio(scored.target, scored.probability)
     assert ratio <= 0.8
 
 
-def test_claim_trees_rank_claims_above_other_policies(spark, data_dir, record_property):
+def test_claim_trees_rank_claims_above_other_policies(spark, data_dir):
     result = training.claim_boosted_trees(spark, data_dir).toPandas()
     scored = _scored_training_rows(result, data_dir)
     n_claims = scored.target.sum()
     rank_sum = scored.probability.rank()[scored.target == 1].sum()
 
     assert result.probability.nunique() <= 16
-    record_property("auc", auc := (rank_sum - n_claims * (n_claims + 1) / 2) / (n_claims * (len(scored) - n_claims)))
+    auc = (rank_sum - n_claims * (n_claims + 1) / 2) / (n_claims * (len(scored) - n_claims))
     assert auc >= 0.68
 
 
-def test_both_recipes_beat_the_claim_rate(spark, data_dir, record_property):
+def test_both_recipes_beat_the_claim_rate(spark, data_dir):
     result = training.claim_recipe_comparison(spark, data_dir).toPandas()
 
     assert sorted(result.id) == sorted(set(stored(data_dir, "claims_train").to_pandas().query("target in (0, 1)").id))
     _assert_share(result.side == "holdout", 0.25)
     for side, rows in result.groupby("side"):
         ratios = [_loss_ratio(rows.target, rows[f"probability_{recipe}"]) for recipe in "ab"]
-        record_property(side, ratios)
         if side == "train" or len(result) >= 50_000:
             assert max(ratios) <= 0.9
 
 
-def test_settings_search_marks_the_setting_with_the_least_loss(spark, data_dir, record_property):
+def test_settings_search_marks_the_setting_with_the_least_loss(spark, data_dir):
     result = training.claim_settings_search(spark, data_dir).toPandas()
     labels = stored(data_dir, "claims_train").to_pandas().query("target in (0, 1)").target
 
     assert len(result.drop_duplicates(["start", "rule", "dropout", "l2"])) == len(result) == 16
     assert (result.n_rows == len(labels)).all()
     assert result[result.is_best].cv_log_loss.tolist() == [result.cv_log_loss.min()]
-    record_property("ratios", (result.cv_log_loss / brute_force.log_loss(labels, labels.mean())).round(3).tolist())
     assert result.cv_log_loss.min() < brute_force.log_loss(labels, labels.mean())
 
 
-@pytest.mark.parametrize(("job", "least_accuracy"), [(training.digit_softmax_job, 0.9), (training.digit_network_job, 0.85)])
-def test_digit_jobs_number_every_image_and_classify_the_valid_ones(spark, data_dir, job, least_accuracy, record_property):
+@pytest.mark.parametrize(
+    ("job", "least_accuracy"), [(training.digit_softmax_job, 0.9), (training.digit_network_job, 0.85)]
+)
+def test_digit_jobs_number_every_image_and_classify_the_valid_ones(spark, data_dir, job, least_accuracy):
     result = job(spark, data_dir).toPandas()
 
     for dataset in ("test", "train"):
@@ -83,46 +83,53 @@ def test_digit_jobs_number_every_image_and_classify_the_valid_ones(spark, data_d
         rows = images.merge(result[result.dataset == dataset], on="file_pos", how="outer").sort_values("file_pos")
         assert rows.image_id.tolist() == list(range(1, len(images) + 1))
         assert (rows.predicted.notna() == rows.valid).all()
-    record_property("accuracy", accuracy := (rows.predicted == rows.label)[rows.usable].mean())
+    accuracy = (rows.predicted == rows.label)[rows.usable].mean()
     assert accuracy >= least_accuracy
 
 
 @pytest.mark.parametrize(
     ("job", "at_scale"), [(training.digit_model_comparison, 0.85), (training.digit_conv_classifier, 0.9)]
 )
-def test_digit_models_classify_held_out_images(spark, data_dir, job, at_scale, record_property):
+def test_digit_models_classify_held_out_images(spark, data_dir, job, at_scale):
     result = job(spark, data_dir).toPandas()
     holdout = result.query("side == 'holdout'")
 
     assert sorted(result.file_pos) == sorted(brute_force.labelled_images(data_dir).query("usable").file_pos)
     _assert_share(result.side == "holdout", 0.25)
     for column in result.columns[3:]:
-        record_property(column, accuracy := (holdout[column] == holdout.label).mean())
+        accuracy = (holdout[column] == holdout.label).mean()
         assert accuracy >= (at_scale if len(result) >= 4000 else 0.75)
 
 
-def test_streamed_training_learns_from_every_image_once(spark, data_dir, record_property):
+def test_the_logged_cost_falls(spark, data_dir):
+    curve = training.digit_network_cost_curve(spark, data_dir).toPandas().sort_values("step")
+
+    assert curve.step.tolist() == list(range(len(curve)))
+    assert curve.smooth_cost.iloc[-1] < 0.25 * curve.cost.iloc[0]
+
+
+def test_streamed_training_learns_from_every_image_once(spark, data_dir):
     result = streams.stream_softmax_training(spark, data_dir).toPandas()
     train, test = (brute_force.labelled_images(data_dir, f"digit_{name}") for name in ("train", "test"))
     scored = train.query("usable").merge(result.query("dataset == 'train'"), on="file_pos")
 
     assert len(result) == train.valid.sum() + test.valid.sum()
     assert set(result.n_trained) == {train.usable.sum()}
-    record_property("accuracy", accuracy := (scored.predicted == scored.label).mean())
+    accuracy = (scored.predicted == scored.label).mean()
     assert accuracy >= 0.8
 
 
-def test_value_network_explains_most_of_the_variance(spark, data_dir, record_property):
+def test_value_network_explains_most_of_the_variance(spark, data_dir):
     result = training.value_network_job(spark, data_dir).toPandas()
     labelled = result.dropna()
 
     assert sorted(labelled.id) == sorted(brute_force.labelled_accounts(data_dir)[0])
     assert np.isfinite(result.prediction).all()
-    record_property("ratio", ratio := _error_ratio(labelled.target, labelled.prediction))
+    ratio = _error_ratio(labelled.target, labelled.prediction)
     assert ratio <= 0.4
 
 
-def test_all_value_models_beat_the_mean(spark, data_dir, record_property):
+def test_all_value_models_beat_the_mean(spark, data_dir):
     result = training.value_model_comparison(spark, data_dir).toPandas()
     ratios = {
         side: [_error_ratio(rows.target, rows[column]) for column in result.columns[3:]]
@@ -131,18 +138,19 @@ def test_all_value_models_beat_the_mean(spark, data_dir, record_property):
 
     assert sorted(result.id) == sorted(brute_force.labelled_accounts(data_dir)[0])
     _assert_share(result.side == "holdout", 0.25)
-    record_property("ratios", ratios)
     assert max(ratios["train"]) < 1
     assert min(ratios["holdout"]) <= (0.5 if len(result) >= 1500 else 1)
 
 
-@pytest.mark.parametrize(("job", "most_error"), [(training.ffm_regression_job, 0.5), (training.ffm_cross_validation, 0.6)])
-def test_factorization_machine_predicts_every_well_formed_line(spark, data_dir, job, most_error, record_property):
+@pytest.mark.parametrize(
+    ("job", "most_error"), [(training.ffm_regression_job, 0.5), (training.ffm_cross_validation, 0.6)]
+)
+def test_factorization_machine_predicts_every_well_formed_line(spark, data_dir, job, most_error):
     result = job(spark, data_dir).toPandas()
     lines = run_sql(data_dir, f"SELECT DISTINCT line_id, label FROM ({FFM_SCAN}) WHERE status = 'ok'").to_pandas()
 
     assert sorted(zip(result.line_id, result.label)) == sorted(zip(lines.line_id, lines.label))
-    record_property("ratio", ratio := math.sqrt(_error_ratio(result.label, result.prediction)))
+    ratio = math.sqrt(_error_ratio(result.label, result.prediction))
     assert ratio <= most_error
     for number, rows in result.groupby("fold") if "fold" in result else ():
         _assert_share(result.fold == number, 0.2)

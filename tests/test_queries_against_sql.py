@@ -74,6 +74,7 @@ CASES = [
     (evaluation.claim_metrics_by_vehicle, evaluation_sql.CLAIM_METRICS_BY_VEHICLE),
     (evaluation.regression_errors, evaluation_sql.REGRESSION_ERRORS),
     (bookkeeping.model_store_roundtrip, bookkeeping_sql.MODEL_STORE_ROUNDTRIP),
+    (bookkeeping.saved_input_coverage, bookkeeping_sql.SAVED_INPUT_COVERAGE),
     (bookkeeping.cost_log_merge, bookkeeping_sql.COST_LOG_MERGE),
     (bookkeeping.cost_curves, bookkeeping_sql.COST_CURVES),
     (streams.stream_claim_scoring, streams_sql.SCORED_POLICIES),
