@@ -26,11 +26,10 @@ def fine_tune(
     """
     spark = examples.sparkSession
     source, store = ModelStore(spark, source_dir), ModelStore(spark, f"{output_dir}/saves")
-    origin, latest = source.current(model), store.current(model)
-    log = RunLog(spark, f"{output_dir}/log", model, run_id=origin.save_id if origin else 0)
-    if latest:
+    log = RunLog.continued(spark, f"{output_dir}/log", model)
+    if latest := store.current(model):
         state = TrainingState.restore(store, latest, architecture_of(latest), settings)
-    elif origin:
+    elif origin := source.current(model):
         network = TrainingState.restore(source, origin, architecture_of(origin), settings).network()
         state = TrainingState.of(network, settings, origin.step)
     else:

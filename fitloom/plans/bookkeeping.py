@@ -12,7 +12,7 @@ from fitloom.operators.profiling import named
 from fitloom.operators.vocabulary import WIDE_BOUND, gated_levels, merge_levels, partial_levels
 from fitloom.sources.model_store import ModelStore
 from fitloom.sources.tables import read_table, table_path
-from fitloom.workspace import scratch_folder
+from fitloom.workspace import materialize, scratch_folder
 
 
 def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,19 +28,18 @@ def saved_input_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     train = read_table(spark, data_dir, "claims_train")
     features = feature_columns(train)
     levels = gated_levels(merge_levels(partial_levels(train, features, WIDE_BOUND, fill=True), WIDE_BOUND), WIDE_BOUND)
-    # Fewer than twenty levels for each feature.
-    vocabulary = F.broadcast(named(levels, features).withColumn("model", F.lit(CLAIM_NET)))
-    unlisted = F.expr("exists(inputs, input -> input.feature = feature AND input.level = level) IS NOT TRUE")
+    vocabulary = materialize(named(levels, features), "vocabulary")
+    n_levels, n_cells = vocabulary.agg(F.count("*"), F.sum("n_rows")).first()
+    listed = ModelStore(spark, data_dir).finished_saves().where(F.col("model") == CLAIM_NET)
     return (
-        ModelStore(spark, data_dir)
-        .finished_saves()
-        .join(vocabulary, "model")
-        .withColumn("unlisted", unlisted)
+        listed.select("save_id", "step", F.inline_outer("inputs"))
+        .distinct()
+        .join(vocabulary, ["feature", "level"], "left")
         .groupBy("save_id", "step")
         .agg(
-            F.count("*").alias("n_levels"),
-            F.count_if("unlisted").alias("n_unlisted_levels"),
-            F.expr("sum(if(unlisted, n_rows, 0))").alias("n_unlisted_cells"),
+            F.lit(n_levels).cast("bigint").alias("n_levels"),
+            (n_levels - F.count("n_rows")).alias("n_unlisted_levels"),
+            ((n_cells or 0) - F.coalesce(F.sum("n_rows"), F.lit(0))).alias("n_unlisted_cells"),
         )
     )
 

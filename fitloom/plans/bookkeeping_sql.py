@@ -16,7 +16,10 @@ FROM numbers JOIN {CURRENT_SAVES} USING (save_id) WHERE isfinite(weight)
 
 SAVED_INPUT_COVERAGE = f"""
 WITH saves AS (SELECT * FROM {FINISHED_SAVES} WHERE model = 'claim_net'),
-listed AS (SELECT DISTINCT save_id, true AS is_listed, unnest(inputs, recursive := true) FROM saves),
+listed AS (
+    SELECT DISTINCT save_id, input.feature, input.level, true AS is_listed
+    FROM (SELECT save_id, unnest(inputs) AS input FROM saves)
+),
 wanted AS (SELECT *, unnest((SELECT list(save_id) FROM saves)) AS save_id FROM ({TRAINING_VOCABULARY}))
 SELECT save_id, step, count(*) AS n_levels, count(*) - count(is_listed) AS n_unlisted_levels,
     sum(if(is_listed, 0, n_rows))::BIGINT AS n_unlisted_cells

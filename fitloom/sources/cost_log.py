@@ -23,6 +23,12 @@ class RunLog:
         self.model = model
         self.run_id = secrets.randbits(62) if run_id is None else run_id
 
+    @classmethod
+    def continued(cls, spark: SparkSession, folder: str, model: str) -> "RunLog":
+        """The log of a run that has the folder to itself and keeps its id across restarts."""
+        ids = [int(name.split("-")[1]) for name in filesystem.child_names(spark, folder) if name.startswith("run-")]
+        return cls(spark, folder, model, min(ids, default=None))
+
     def write(self, readings: Readings) -> None:
         """Log readings as one file. A restarted run that repeats the same steps adds nothing."""
         if not readings:

@@ -8,7 +8,6 @@ row is written last, so an interrupted save is never loaded.
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import UTC, datetime
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,15 +20,7 @@ from fitloom import filesystem
 from fitloom.functions.numeric import is_finite
 from fitloom.functions.sql_text import string
 from fitloom.operators.keyed import latest_per_key
-from fitloom.sources.tables import (
-    SCHEMAS,
-    arrow_table,
-    read_table,
-    small_frame,
-    table_path,
-    write_small_file,
-    write_table,
-)
+from fitloom.sources.tables import SCHEMAS, arrow_table, read_table, small_frame, table_path, write_small_file
 from fitloom.sources.versioned import Versions
 from fitloom.workspace import broadcast_arrays, concurrently, core_count
 
@@ -152,12 +143,7 @@ class ModelStore:
         inputs: Sequence[ModelInput] | None = None,
     ) -> Save:
         """Add a save under an id that no attempt has used before. One writer at a time is assumed."""
-        used = [
-            save_id
-            for name in (SAVES, WEIGHTS, NODES)
-            for save_id in filesystem.numbered_children(self.spark, table_path(self.folder, name), "save_id")
-        ]
-        save_id = max(used, default=0) + 1
+        save_id = max(self._used_ids(), default=0) + 1
 
         def place(name: str) -> str:
             return f"{table_path(self.folder, name)}/save_id={save_id}"
@@ -172,6 +158,14 @@ class ModelStore:
         write_small_file(self.spark, row.drop_columns("save_id"), f"{place(SAVES)}/save.parquet")
         return Save(save_id, model, step, tuple(inputs or ()))
 
+    def _used_ids(self) -> Iterator[int]:
+        for table in (SAVES, WEIGHTS, NODES):
+            for name in filesystem.child_names(self.spark, table_path(self.folder, table)):
+                if name.startswith("save_id="):
+                    yield int(name.removeprefix("save_id="))
+                elif not name.startswith(("_", ".")):
+                    raise ValueError(f"{self.folder} was delivered as plain tables; publish it to add saves")
+
     def _write_tensors(self, tensors: Tensors, path: str) -> None:
         n_cells = sum(tensor.size for tensor in tensors.values())
         if n_cells <= MAX_DIRECT_CELLS:
@@ -192,14 +186,20 @@ class ModelStore:
         """Copy each model's current save to another store, where they replace the earlier copy at one stroke."""
         versions = Versions(self.spark, folder)
         version = versions.next()
-        saves = write_table(self.current_saves(), table_path(versions.path(version), SAVES))
+        copy = ModelStore(self.spark, versions.path(version))
 
-        def copy(name: str, rows: DataFrame) -> None:
-            write_table(rows.join(saves, "save_id", "left_semi"), table_path(versions.path(version), name))
+        def write(name: str, rows: DataFrame) -> None:
+            rows.write.partitionBy("save_id").parquet(table_path(copy.folder, name), mode="overwrite")
 
-        concurrently(self.spark, partial(copy, WEIGHTS, self.weights()), partial(copy, NODES, self.table(NODES)))
+        write(SAVES, self.current_saves())
+        chosen = copy.table(SAVES)
+        concurrently(
+            self.spark,
+            lambda: write(WEIGHTS, self.weights().join(chosen, "save_id", "left_semi")),
+            lambda: write(NODES, self.table(NODES).join(chosen, "save_id", "left_semi")),
+        )
         versions.commit(version, whole=True)
-        return ModelStore(self.spark, folder)
+        return copy
 
     def parameters(self) -> DataFrame:
         """Every number in the finished saves; a tree's columns appear as tensors, by tree and node."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fitloom.sources.tables import read_table, table_path
-from fitloom.workspace import core_count, input_bytes, scratch_folder
+from fitloom.workspace import core_count, input_bytes, input_file_count, scratch_folder
 
 REPLAY_BATCHES = 3
 MIN_REPLAY_FILE_BYTES = 256 * 2**10
@@ -24,10 +24,10 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, n_batches: int =
     place; any other is first copied into more files in scratch space.
     """
     rows, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    if len(rows.inputFiles()) < n_batches:
+    if input_file_count(rows) < n_batches:
         files_per_batch = min(math.ceil(input_bytes(rows) / n_batches / MIN_REPLAY_FILE_BYTES), core_count(spark))
         rows_per_file = math.ceil(rows.count() / (n_batches * max(files_per_batch, 1)))
         folder = f"{scratch_folder(spark, 'replay')}/{name}"
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         rows = spark.read.schema(rows.schema).parquet(folder)
-    return stream_folder(spark, folder, rows.schema, max(math.ceil(len(rows.inputFiles()) / n_batches), 1))
+    return stream_folder(spark, folder, rows.schema, max(math.ceil(input_file_count(rows) / n_batches), 1))

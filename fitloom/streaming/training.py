@@ -28,7 +28,7 @@ def train_on_arrivals(images: DataFrame, output_dir: str, settings: TrainingSett
     ``quarantine``. A save's step tells how many batches it holds, so none is applied twice.
     """
     spark, architecture = images.sparkSession, ARCHITECTURES[DIGIT_SOFTMAX]
-    store, log = ModelStore(spark, f"{output_dir}/model"), RunLog(spark, f"{output_dir}/log", DIGIT_SOFTMAX, run_id=0)
+    store, log = ModelStore(spark, f"{output_dir}/model"), RunLog.continued(spark, f"{output_dir}/log", DIGIT_SOFTMAX)
     if save := store.current(DIGIT_SOFTMAX):
         state = TrainingState.restore(store, save, architecture, settings)
     else:

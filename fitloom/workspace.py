@@ -72,6 +72,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), core_count(spark))
 
 
+def input_file_count(rows: DataFrame) -> int:
+    """How many files are behind ``rows``, without fetching what may be millions of names."""
+    return 0 if rows.isStreaming else len(rows._jdf.inputFiles())
+
+
 def input_bytes(rows: DataFrame) -> int:
     """Total size of the files behind ``rows``; meant for inputs known to have few files."""
     return sum(filesystem.file_size(rows.sparkSession, unquote(path)) for path in rows.inputFiles())
@@ -91,10 +96,11 @@ def spread(rows: DataFrame) -> DataFrame:
     That happens only with few files and few row groups, so large tables are never shuffled.
     """
     spark = rows.sparkSession
-    cores, files = core_count(spark), [] if rows.isStreaming else rows.inputFiles()
-    if not 0 < len(files) <= cores / 2 or sum(_readable_parts(spark, unquote(path)) for path in files) > cores / 2:
+    cores = core_count(spark)
+    if not 0 < input_file_count(rows) <= cores / 2:
         return rows
-    return rows.repartition(cores)
+    n_parts = sum(_readable_parts(spark, unquote(path)) for path in rows.inputFiles())
+    return rows if n_parts > cores / 2 else rows.repartition(cores)
 
 
 def broadcast_arrays(spark: SparkSession, arrays: Mapping[Any, np.ndarray]) -> Broadcast:

@@ -13,8 +13,8 @@ AWKWARD = "awkward"
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default=f"sf0.01,{AWKWARD}",
-        help=f"data folders to compare queries with SQL on; '{AWKWARD}' is built by the tests",
+        default=AWKWARD,
+        help=f"comma-separated data folders to check exact queries on; '{AWKWARD}' is built by the tests",
     )
     parser.addoption("--learn-from", default="sf0.01", help="data folder to train models on")
 

@@ -24,7 +24,8 @@ from tests.helpers import TABLES, Stop, assert_same_rows, csv_lines, rows_of, ru
 
 
 def write_lines(path: Path, rows) -> Path:
-    path.write_text("".join(",".join("" if cell is None else str(cell) for cell in row) + "\n" for row in rows))
+    spellings = {"None": "", "nan": "NaN"}
+    path.write_text("".join(",".join(spellings.get(cell, cell) for cell in map(str, row)) + "\n" for row in rows))
     return path
 
 
@@ -107,7 +108,7 @@ def test_digit_training_from_headerless_files_keeps_file_order(spark, tmp_path):
 def test_the_saved_value_network_predicts_the_same(spark, tiny_dir, tmp_path):
     accounts = [row for row in rows_of(stored(tiny_dir, "value_train")) if len(row[2] or []) == 4991]
     lines = [["ID", "target", *range(4991)], *([key, target, *cells] for key, target, cells in accounts)]
-    path = write_lines(tmp_path / "train.csv", [["NaN" if cell != cell else cell for cell in line] for line in lines])
+    path = write_lines(tmp_path / "train.csv", lines)
     run("train-value-network", train_path=path, output_dir=tmp_path, file_format="csv", epochs=2)
 
     shutil.copy(table_path(tiny_dir, "value_train"), tmp_path / "model")

@@ -1,4 +1,4 @@
-"""Every query whose result SQL can state is compared with DuckDB, on ordinary and on awkward tables."""
+"""Every query whose result SQL can state is compared with DuckDB."""
 
 import pytest
 

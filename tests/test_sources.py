@@ -1,5 +1,6 @@
 """Files, versioned tables and the model store: order, replacement and interrupted writes."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,7 +13,7 @@ from fitloom.sources.inputs import read_csv
 from fitloom.sources.lines import read_lines
 from fitloom.sources.model_store import ModelInput, ModelStore
 from fitloom.sources.predictions import write_classes, write_probabilities
-from fitloom.sources.tables import small_frame
+from fitloom.sources.tables import small_frame, table_path
 from fitloom.sources.versioned import VersionedTable
 from tests.helpers import Stop, assert_same_rows, csv_lines, stop_at
 
@@ -101,6 +102,18 @@ def test_an_interrupted_save_is_never_loaded_or_published(spark, tmp_path):
     assert [row.weight for row in store.publish(published).parameters().collect()] == [3.0]
 
 
+def test_delivered_models_take_further_saves_only_once_published(spark, tiny_dir, tmp_path):
+    for name in ("model_saves", "model_weights"):
+        shutil.copy(table_path(tiny_dir, name), tmp_path)
+    delivered = ModelStore(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="publish it"):
+        delivered.save("net", 1, {"w": np.ones((1, 1))})
+
+    published = delivered.publish(str(tmp_path / "published"))
+    save = published.save("net", 1, {"w": np.ones((1, 1))})
+    assert published.current_of("net", "claim_net") == [save, delivered.current("claim_net")]
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_is_cleared(spark):
     with workspace.working_folder(spark, "trial") as folder:
         assert folder.startswith(workspace.shared_root(spark))
