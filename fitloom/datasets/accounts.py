@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import is_finite
+from fitloom.operators.columns import to_sparse
 
 ID = "id"
 TARGET = "target"
@@ -25,6 +26,11 @@ def valid_accounts(accounts: DataFrame) -> DataFrame:
     return accounts.where(has_full_width())
 
 
-def labelled_accounts(accounts: DataFrame) -> DataFrame:
-    """The rows that can be learned from: all cells and a finite target."""
-    return accounts.where(defect().isNull())
+def vectors(accounts: DataFrame, *kept: str | Column) -> DataFrame:
+    """The ``kept`` columns of each account of full width, and its cells as a sparse row."""
+    return to_sparse(valid_accounts(accounts).select(*kept, "features"), N_FEATURES)
+
+
+def examples(accounts: DataFrame) -> DataFrame:
+    """The accounts of full width with a finite target as training examples."""
+    return vectors(accounts.where(defect().isNull()), F.col(ID).alias("key"), F.col(TARGET).alias("label"))

@@ -1,8 +1,10 @@
 """Insurance policies: an id, a 0/1 claim target and 57 numeric features."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.operators.columns import feature_columns, feature_vector
+
 ID = "id"
 TARGET = "target"
 # What the last merge of deliveries did to a policy; bookkeeping, not a feature.
@@ -44,3 +46,14 @@ def is_labelled() -> Column:
 def defect() -> Column:
     """Why a training policy is unusable, or null."""
     return F.when(is_labelled(), None).otherwise("bad_target")
+
+
+def vectors(policies: DataFrame, *kept: str | Column) -> DataFrame:
+    """The ``kept`` columns of each policy, and its filled ``features``."""
+    return policies.select(*kept, feature_vector(policies, feature_columns(policies)))
+
+
+def examples(policies: DataFrame, *kept: str | Column) -> DataFrame:
+    """The policies with a 0/1 target as training examples."""
+    roles = F.col(ID).alias("key"), F.col(TARGET).alias("label")
+    return vectors(policies.where(is_labelled()), *roles, *kept)

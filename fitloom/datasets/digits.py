@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import has_null
+from fitloom.operators.images import ImageShape
 
 ID = "file_pos"
-SIDE = 28
-N_PIXELS = SIDE * SIDE
+SHAPE = ImageShape(28, 28)
+N_PIXELS = SHAPE.height * SHAPE.width
 N_CLASSES = 10
 MAX_GREY = 255
 
@@ -32,11 +33,11 @@ def blank_image() -> Column:
     return F.array_repeat(F.lit(0), N_PIXELS)
 
 
-def valid_images(images: DataFrame) -> DataFrame:
-    """The rows whose image can be scored."""
-    return images.where(image_defect().isNull())
+def vectors(images: DataFrame, *kept: str | Column) -> DataFrame:
+    """The ``kept`` columns of each valid image, and its pixels as ``features``."""
+    return images.where(image_defect().isNull()).select(*kept, F.col("pixels").alias("features"))
 
 
-def labelled_images(images: DataFrame) -> DataFrame:
-    """The rows that can be learned from: a valid image and a label from 0 to 9."""
-    return images.where(defect().isNull())
+def examples(images: DataFrame) -> DataFrame:
+    """The valid images with a label from 0 to 9 as training examples."""
+    return images.where(defect().isNull()).selectExpr(f"{ID} AS key", "label", "pixels AS features")

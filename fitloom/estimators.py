@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from fitloom.functions.numeric import above_threshold, argmax, sigmoid, softmax
 from fitloom.models.boosting import BoostingSettings, fit_trees
 from fitloom.models.factorization import ENTRY_COLUMNS, FactorSettings, fit_factors, with_prediction
+from fitloom.models.minibatch import fit_network
 from fitloom.models.network import Architecture
 from fitloom.models.network_scoring import with_outputs
-from fitloom.models.network_training import fit_network, new_run
+from fitloom.models.runs import new_run
 from fitloom.models.settings import TrainingSettings
 from fitloom.models.trees import with_margin
 from fitloom.operators.columns import ROLE_COLUMNS, feature_columns, layout_columns, packed

@@ -6,7 +6,7 @@ from dataclasses import replace
 from functools import partial
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.datasets import claims
@@ -14,13 +14,14 @@ from fitloom.functions.numeric import sigmoid
 from fitloom.jobs.fine_tuning import fine_tune
 from fitloom.models.boosting import BoostingSettings, fit_trees
 from fitloom.models.catalog import CLAIM_NET, architecture_of, claim_architecture
+from fitloom.models.minibatch import batch_trainer, fit_network
 from fitloom.models.network import Network
-from fitloom.models.network_scoring import score_saves, with_outputs
-from fitloom.models.network_training import Progress, Run, batch_trainer, fit_network, new_run
+from fitloom.models.network_scoring import only_output, probability, score_saves, with_outputs
+from fitloom.models.runs import Progress, Run, new_run
 from fitloom.models.settings import TrainingSettings
 from fitloom.models.state import TrainingState
 from fitloom.models.trees import load_trees, save_trees, with_margin
-from fitloom.operators.columns import feature_columns, feature_vector, packed, shared_features
+from fitloom.operators.columns import feature_columns, packed, shared_features
 from fitloom.operators.features import SENTINEL_COUNT, fill_missing
 from fitloom.operators.metrics import binary_measures, measure
 from fitloom.operators.recipes import IndicatorRecipe, ScaledRecipe
@@ -43,27 +44,6 @@ CLAIM_MOMENTUM = TrainingSettings(rule="momentum", momentum=0.02, rate=0.001, l2
 CLAIM_TRIALS = replace(CLAIM_TRAINING, rate=0.003, batch_size=256, steps=60, sync_every=20)
 
 
-def policy_vectors(policies: DataFrame, *kept: str | Column) -> DataFrame:
-    """The ``kept`` columns of each policy, and its filled ``features``."""
-    return policies.select(*kept, feature_vector(policies, feature_columns(policies)))
-
-
-def labelled_vectors(policies: DataFrame, *kept: str | Column) -> DataFrame:
-    """The policies with a 0/1 target as training examples."""
-    roles = F.col(claims.ID).alias("key"), F.col(claims.TARGET).alias("label")
-    return policy_vectors(policies.where(claims.is_labelled()), *roles, *kept)
-
-
-def logit() -> Column:
-    """The claim network's only output, in scored rows."""
-    return F.col("outputs")[0]
-
-
-def probability() -> Column:
-    """The claim ``probability``, in scored rows."""
-    return sigmoid(logit()).alias("probability")
-
-
 def _listed_inputs(recipe: IndicatorRecipe) -> list[ModelInput]:
     """Recipe A's columns as an input list, which lets tasks widen rows a batch at a time."""
     values = [ModelInput(name) for name in (*recipe.features, SENTINEL_COUNT)]
@@ -75,7 +55,7 @@ def _new_claim_run(inputs: Sequence[ModelInput], settings: TrainingSettings, hel
 
 
 def _probabilities(policies: DataFrame, network: Network) -> DataFrame:
-    return with_outputs(policy_vectors(policies, claims.ID), {"outputs": network}).select(claims.ID, probability())
+    return with_outputs(claims.vectors(policies, claims.ID), {"outputs": network}).select(claims.ID, probability())
 
 
 def train_claim_network(
@@ -114,7 +94,7 @@ def train_claim_network(
         state.save(store, CLAIM_NET, settings)
 
     run, _ = concurrently(spark, start, lambda: quarantine(train, claims.defect(), f"{output_dir}/quarantine/train"))
-    network = fit_network(labelled_vectors(train), run, log, record).network()
+    network = fit_network(claims.examples(train), run, log, record).network()
 
     scored = union_labelled(
         "dataset", train=_probabilities(train, network).dropDuplicates([claims.ID]), test=_probabilities(test, network)
@@ -133,7 +113,7 @@ def continue_claim_network(
     stop_after: int | None = None,
 ) -> DataFrame:
     """Continue training the saved claim network by whole-table descent; a rerun picks up where it stopped."""
-    examples = labelled_vectors(spark.read.parquet(train_path)).drop("key")
+    examples = claims.examples(spark.read.parquet(train_path)).drop("key")
     return fine_tune(examples, CLAIM_NET, save_dir, output_dir, settings, stop_after)
 
 
@@ -152,7 +132,7 @@ def submit_claims(
         logger.warning("save %d reads inputs that %s lacks: %s", save.save_id, test_path, ", ".join(missing))
     report = small_frame(spark, [(save.save_id, name) for name in missing], "save_id bigint, feature string")
 
-    scored = score_saves(policy_vectors(test, claims.ID), store, [save]).select(claims.ID, probability())
+    scored = score_saves(claims.vectors(test, claims.ID), store, [save]).select(claims.ID, probability())
     written, _ = concurrently(
         spark,
         lambda: write_probabilities(scored, f"{output_dir}/predictions"),
@@ -170,7 +150,7 @@ def score_claim_saves(
     """
     store, path = ModelStore(spark, save_dir), f"{output_dir}/snapshots"
     saves = [save for save in store.finished(CLAIM_NET) if not save_ids or save.save_id in save_ids]
-    vectors = spread(policy_vectors(spark.read.parquet(test_path), claims.ID))
+    vectors = spread(claims.vectors(spark.read.parquet(test_path), claims.ID))
     scored = score_saves(vectors, store, saves).select("save_id", "step", claims.ID, probability())
     scored.write.partitionBy("step", "save_id").option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
     return spark.read.schema(scored.schema).parquet(path).select(*scored.columns) if saves else scored
@@ -187,7 +167,7 @@ def boost_claims(
     train, test = spark.read.parquet(train_path), spark.read.parquet(test_path)
     features = shared_features(train, test)
     store = ModelStore(spark, f"{output_dir}/model")
-    trees = load_trees(store, save_trees(store, fit_trees(spread(labelled_vectors(train)), settings), features))
+    trees = load_trees(store, save_trees(store, fit_trees(spread(claims.examples(train)), settings), features))
 
     def score(policies: DataFrame) -> DataFrame:
         scored = with_margin(fill_missing(policies, features), trees, features)
@@ -214,11 +194,11 @@ def compare_claim_recipes(
 
     def evaluate(vectors: DataFrame, run: Run) -> DataFrame:
         network = fit_network(vectors.where(F.col("side") == TRAIN).drop("side"), run).network()
-        return with_outputs(vectors, {"outputs": network}).select("key", "label", "side", logit().alias("logit"))
+        return with_outputs(vectors, {"outputs": network}).select("key", "label", "side", only_output().alias("logit"))
 
     def recipe_a() -> DataFrame:
         inputs = _listed_inputs(IndicatorRecipe.fit(train, features))
-        return evaluate(policy_vectors(policies, *roles), _new_claim_run(inputs, settings))
+        return evaluate(claims.vectors(policies, *roles), _new_claim_run(inputs, settings))
 
     def recipe_b() -> DataFrame:
         recipe = ScaledRecipe.fit(train, features, claims.PRODUCT_PAIR)
@@ -260,7 +240,7 @@ def search_claim_settings(
     """
     train = spark.read.parquet(train_path)
     inputs = _listed_inputs(IndicatorRecipe.fit(train, feature_columns(train)))
-    examples = labelled_vectors(train, fold(claims.ID, n_folds, settings.seed).alias("fold"))
+    examples = claims.examples(train, fold(claims.ID, n_folds, settings.seed).alias("fold"))
     grid = settings_grid(settings)
     trials = list(product(range(len(grid)), range(n_folds)))
     runs = [_new_claim_run(inputs, grid[number], held_out) for number, held_out in trials]

@@ -4,18 +4,20 @@ from collections.abc import Mapping
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.datasets import digits
 from fitloom.functions.numeric import argmax
 from fitloom.models.catalog import ARCHITECTURES, DIGIT_NET, DIGIT_SOFTMAX, load_networks, save_network
+from fitloom.models.descent import descend
+from fitloom.models.minibatch import batch_trainer, fit_network
 from fitloom.models.network import Architecture, Network
 from fitloom.models.network_scoring import with_outputs
-from fitloom.models.network_training import batch_trainer, descend, fit_network, new_run
+from fitloom.models.runs import new_run
 from fitloom.models.settings import TrainingSettings
 from fitloom.models.state import TrainingState
-from fitloom.operators.images import HORIZONTAL_EDGES, VERTICAL_EDGES, ImageShape, pooled_responses
+from fitloom.operators.images import HORIZONTAL_EDGES, VERTICAL_EDGES, pooled_responses
 from fitloom.operators.metrics import measure, multiclass_measures
 from fitloom.operators.ordering import number_rows
 from fitloom.operators.sampling import TRAIN, side
@@ -26,8 +28,6 @@ from fitloom.sources.predictions import write_classes
 from fitloom.sources.tables import quarantine, union_labelled, write_table
 from fitloom.workspace import cached, concurrently, spread
 
-DIGIT_SHAPE = ImageShape(digits.SIDE, digits.SIDE)
-
 SOFTMAX_TRAINING = TrainingSettings(
     rule="descent", rate=0.01, summed_loss=True, start="zeros", batch_size=1000, steps=200, sync_every=50
 )
@@ -47,16 +47,6 @@ RIVAL_RULES = (
 )
 
 
-def image_vectors(images: DataFrame, *kept: str | Column) -> DataFrame:
-    """The ``kept`` columns of each valid image, and its pixels as ``features``."""
-    return digits.valid_images(images).select(*kept, F.col("pixels").alias("features"))
-
-
-def labelled_vectors(images: DataFrame) -> DataFrame:
-    """The valid images with a label from 0 to 9 as training examples."""
-    return digits.labelled_images(images).selectExpr(f"{digits.ID} AS key", "label", "pixels AS features")
-
-
 def classify_images(images: DataFrame, network: Network) -> DataFrame:
     """(file_pos, image_id, predicted) for every image; invalid ones are numbered too, and get no class."""
     valid = F.col("valid")
@@ -84,7 +74,7 @@ def _train_and_submit(
     run = new_run(ARCHITECTURES[model], settings)
     state, *_ = concurrently(
         spark,
-        lambda: fit_network(labelled_vectors(train), run, log),
+        lambda: fit_network(digits.examples(train), run, log),
         lambda: quarantine(train, digits.defect(), f"{output_dir}/quarantine/train"),
         lambda: quarantine(test, digits.image_defect(), f"{output_dir}/quarantine/test"),
     )
@@ -158,7 +148,7 @@ def descend_digit_softmax(
 
     Writes the ``model`` and a ``log`` of the cost at every step.
     """
-    examples = labelled_vectors(spark.read.parquet(train_path)).drop("key")
+    examples = digits.examples(spark.read.parquet(train_path)).drop("key")
     readings = {}
     for (progress,) in descend(examples, [new_run(ARCHITECTURES[DIGIT_SOFTMAX], settings)]):
         readings |= progress.readings
@@ -188,7 +178,7 @@ def compare_digit_models(
 ) -> DataFrame:
     """Compare the linear classifier and the sigmoid network on the same held-out images."""
     architectures = {"softmax": ARCHITECTURES[DIGIT_SOFTMAX], "network": ARCHITECTURES[DIGIT_NET]}
-    logits = _validate(labelled_vectors(spark.read.parquet(train_path)), architectures, settings, output_dir)
+    logits = _validate(digits.examples(spark.read.parquet(train_path)), architectures, settings, output_dir)
     classes = [argmax(F.col(name)).alias(f"{name}_class") for name in architectures]
     return logits.select(digits.ID, "label", "side", *classes)
 
@@ -198,9 +188,9 @@ def validate_edge_classifier(
 ) -> DataFrame:
     """Filter and pool the images, then train a linear classifier on the result and validate it."""
     kernels = [VERTICAL_EDGES, HORIZONTAL_EDGES]
-    pooled = DIGIT_SHAPE.pooled()
+    pooled = digits.SHAPE.pooled()
     architecture = Architecture((len(kernels) * pooled.height * pooled.width, digits.N_CLASSES), "sigmoid", "softmax")
-    images = spread(labelled_vectors(spark.read.parquet(train_path)))
-    with cached(pooled_responses(images, "features", DIGIT_SHAPE, kernels)) as examples:
+    images = spread(digits.examples(spark.read.parquet(train_path)))
+    with cached(pooled_responses(images, "features", digits.SHAPE, kernels)) as examples:
         logits = _validate(examples, {"edges": architecture}, settings, output_dir)
     return logits.select(digits.ID, "label", "side", argmax(F.col("edges")).alias("predicted"))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.models.catalog import architecture_of
-from fitloom.models.network_training import Run, descend
+from fitloom.models.descent import descend
+from fitloom.models.runs import Run
 from fitloom.models.settings import TrainingSettings
 from fitloom.models.state import TrainingState
 from fitloom.sources.cost_log import RunLog

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.datasets import accounts, claims
-from fitloom.operators.columns import to_sparse
 from fitloom.operators.features import nullify_non_finite
 from fitloom.operators.keyed import latest_per_key
 from fitloom.operators.run_logs import READING_KEY, merged_readings
@@ -102,9 +101,7 @@ def merge_claim_deliveries(
 def export_field_file(spark: SparkSession, input_path: str, output_dir: str, columns_per_field: int = 100) -> DataFrame:
     """Write the account table as field-aware text under ``lines``, and return that text parsed again."""
     rows = spark.read.parquet(input_path)
-    usable = accounts.labelled_accounts(rows).drop(accounts.ID)
-    entries = with_fields(spread(to_sparse(usable, accounts.N_FEATURES)), columns_per_field)
-    text = entries.select(field_line(F.col(accounts.TARGET)))
+    text = with_fields(spread(accounts.examples(rows)), columns_per_field).select(field_line(F.col("label")))
     concurrently(
         spark,
         lambda: text.write.mode("overwrite").text(f"{output_dir}/lines"),
@@ -126,7 +123,7 @@ def merge_cost_log(spark: SparkSession, input_path: str, output_dir: str) -> Dat
 
     # Both tables share their version numbers, so a load that stopped between them is caught up here.
     first_pending, version = metrics.versions.next(), archive.versions.next()
-    archive.append(fresh.join(archive.read(), "log_id", "left_anti"), version)
+    archive.append(fresh.distinct().join(archive.read(), "log_id", "left_anti"), version)
     pending = archive.read(since=first_pending)
     touched = archive.read(before=first_pending).join(pending, list(READING_KEY), "left_semi")
     metrics.upsert(merged_readings(pending.unionByName(touched)), version)

@@ -160,7 +160,7 @@ def forward(architecture: Architecture, parameters: np.ndarray, inputs: np.ndarr
     return inputs @ last_weights + last_biases
 
 
-def judge(output: str, outputs: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def tally_and_slopes(output: str, outputs: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The *tally* (rows, summed loss, summed absolute error) and the loss's slope in each output."""
     if output == "softmax":
         true_class = np.arange(len(labels)), labels.astype(int)
@@ -201,7 +201,7 @@ def summed_gradient(
             active, slope = active * boost, slope * boost
         signals.append(active)
         slopes.append(slope)
-    tally, blame = judge(architecture.output, signals[-1] @ layers[-1][0] + layers[-1][1], labels)
+    tally, blame = tally_and_slopes(architecture.output, signals[-1] @ layers[-1][0] + layers[-1][1], labels)
 
     gradient = np.empty_like(parameters)
     for (weights, _), (for_weights, for_biases) in zip(layers[::-1], architecture.layers(gradient)[::-1]):

@@ -8,11 +8,12 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from fitloom.functions.arrays import derive_columns, to_lists
+from fitloom.functions.numeric import sigmoid
 from fitloom.functions.sql_text import string
 from fitloom.models.catalog import architecture_of, load_networks
 from fitloom.models.network import Architecture, InputMap, Network, SparseRows, feature_matrix, forward
@@ -62,6 +63,16 @@ def with_outputs(rows: DataFrame, networks: Mapping[str, Network]) -> DataFrame:
     return derive_columns(rows, layout_columns(rows), dict.fromkeys(networks, ArrayType(DoubleType())), score)
 
 
+def only_output() -> Column:
+    """The logit of a binary classifier, or the prediction of a regression, from a column ``outputs``."""
+    return F.col("outputs")[0]
+
+
+def probability() -> Column:
+    """A binary classifier's ``probability``, from a column ``outputs``."""
+    return sigmoid(only_output()).alias("probability")
+
+
 def score_saves(rows: DataFrame, store: ModelStore, saves: Sequence[Save]) -> DataFrame:
     """Each row once per save, with the save's id, model and step and its ``outputs``.
 

@@ -21,11 +21,11 @@ def _latest_entry() -> Column:
     return F.max(F.struct("logged_at", "log_id", "reading"))
 
 
-def merged_readings(log: DataFrame) -> DataFrame:
-    """One row per run, step and metric: the latest entry's reading, and how many entries there were."""
+def merged_readings(entries: DataFrame) -> DataFrame:
+    """Per run, step and metric: the latest of the distinct entries' reading, and how many there are."""
     return (
-        log.groupBy(*READING_KEY)
-        .agg(_latest_entry().alias("latest"), F.count_distinct("log_id").alias("n_entries"))
+        entries.groupBy(*READING_KEY)
+        .agg(_latest_entry().alias("latest"), F.count("*").alias("n_entries"))
         .select(*READING_KEY, finite(F.col("latest.reading")).alias("reading"), "latest.logged_at", "n_entries")
     )
 

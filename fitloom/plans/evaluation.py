@@ -6,11 +6,8 @@ from pyspark.sql import functions as F
 from fitloom.datasets import claims, digits
 from fitloom.functions.losses import log_loss
 from fitloom.functions.numeric import argmax
-from fitloom.jobs import accounts as account_jobs
-from fitloom.jobs import claims as claim_jobs
-from fitloom.jobs import digits as digit_jobs
 from fitloom.models.catalog import CLAIM_NET, DIGIT_NET, DIGIT_SOFTMAX, FFM, VALUE_NET
-from fitloom.models.network_scoring import saves_frame, score_current, score_saves
+from fitloom.models.network_scoring import only_output, probability, saves_frame, score_current, score_saves
 from fitloom.operators import metrics
 from fitloom.operators.columns import SENTINEL
 from fitloom.plans.scoring import scored_field_lines
@@ -20,11 +17,11 @@ from fitloom.workspace import concurrently
 
 
 def _images(spark: SparkSession, data_dir: str) -> DataFrame:
-    return digit_jobs.labelled_vectors(read_table(spark, data_dir, "digit_train")).drop("key")
+    return digits.examples(read_table(spark, data_dir, "digit_train")).drop("key")
 
 
 def _policies(spark: SparkSession, data_dir: str, *kept: Column) -> DataFrame:
-    return claim_jobs.labelled_vectors(read_table(spark, data_dir, "claims_train"), *kept)
+    return claims.examples(read_table(spark, data_dir, "claims_train"), *kept)
 
 
 def _digit_report(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -65,7 +62,7 @@ def binary_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     store = ModelStore(spark, data_dir)
     saves = store.current_of(CLAIM_NET)
     scored, groups = score_saves(_policies(spark, data_dir), store, saves), saves_frame(store, saves).select("save_id")
-    return metrics.threshold_sweep(scored, groups, claim_jobs.probability(), F.col("label")).drop("save_id")
+    return metrics.threshold_sweep(scored, groups, probability(), F.col("label")).drop("save_id")
 
 
 def checkpoint_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +70,7 @@ def checkpoint_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     store = ModelStore(spark, data_dir)
     saves = store.finished(CLAIM_NET)
     scored = score_saves(_policies(spark, data_dir), store, saves)
-    measures = metrics.binary_measures(claim_jobs.logit(), F.col("label"))
+    measures = metrics.binary_measures(only_output(), F.col("label"))
     # The window holds one row per save.
     rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("log_loss"), F.desc("save_id")))
     is_best = (rank == 1) & F.col("log_loss").isNotNull()
@@ -85,7 +82,7 @@ def claim_metrics_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current claim network's loss and accuracy for each vehicle model."""
     vehicle = F.coalesce(claims.VEHICLE_MODEL, F.lit(SENTINEL)).alias("vehicle")
     scored = score_current(_policies(spark, data_dir, vehicle), ModelStore(spark, data_dir), CLAIM_NET)
-    report = metrics.measure(scored, ["vehicle"], metrics.binary_measures(claim_jobs.logit(), F.col("label")))
+    report = metrics.measure(scored, ["vehicle"], metrics.binary_measures(only_output(), F.col("label")))
     return report.withColumnRenamed("n_positive", "n_claims")
 
 
@@ -93,7 +90,7 @@ def bootstrap_loss_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current claim network's log loss with its bootstrap standard error and 95% interval."""
     store, policies = ModelStore(spark, data_dir), _policies(spark, data_dir)
     saves = store.current_of(CLAIM_NET)
-    loss = log_loss(claim_jobs.logit(), F.col("label"))
+    loss = log_loss(only_output(), F.col("label"))
     interval = metrics.bootstrap_mean(score_saves(policies, store, saves), "key", loss, policies.count())
     return interval.where(F.lit(bool(saves))).toDF("n_rows", "log_loss", "std_error", "lower_loss", "upper_loss")
 
@@ -101,10 +98,10 @@ def bootstrap_loss_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 def regression_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean squared, mean absolute and root mean squared error of both saved regression models."""
     store = ModelStore(spark, data_dir)
-    accounts = account_jobs.labelled_vectors(read_table(spark, data_dir, "value_train")).drop("key")
+    accounts = accounts.examples(read_table(spark, data_dir, "value_train")).drop("key")
     network, factors, saves = concurrently(
         spark,
-        lambda: score_current(accounts, store, VALUE_NET).select("label", account_jobs.prediction()),
+        lambda: score_current(accounts, store, VALUE_NET).select("label", only_output().alias("prediction")),
         lambda: scored_field_lines(spark, data_dir, "label").drop("line_id"),
         lambda: store.current_of(VALUE_NET, FFM),
     )

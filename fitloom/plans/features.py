@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from fitloom.datasets import claims, digits
 from fitloom.functions.numeric import array_sum, elements, one_hot
 from fitloom.jobs import prepare
-from fitloom.jobs.claims import labelled_vectors
-from fitloom.jobs.digits import DIGIT_SHAPE, image_vectors
-from fitloom.operators import features as derive
 from fitloom.operators import images
+from fitloom.operators import features as derive
 from fitloom.operators.columns import feature_columns, non_binary, packed, shared_features
 from fitloom.sources.tables import read_table, table_path, union_labelled
 from fitloom.workspace import scratch_folder
@@ -55,7 +53,7 @@ def feature_recipe_b(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled policies as id, label and a vector whose metadata names its elements."""
-    return labelled_vectors(read_table(spark, data_dir, "claims_train")).withColumnRenamed("key", "id")
+    return claims.examples(read_table(spark, data_dir, "claims_train")).withColumnRenamed("key", "id")
 
 
 def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,12 +133,12 @@ def label_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_conv2d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid training image's response to three edge detectors."""
     kernels = [images.VERTICAL_EDGES, images.HORIZONTAL_EDGES, images.DIAGONAL_EDGES]
-    valid = image_vectors(read_table(spark, data_dir, "digit_train"), digits.ID)
-    return images.filter_bank(valid, "features", DIGIT_SHAPE, kernels)
+    valid = digits.vectors(read_table(spark, data_dir, "digit_train"), digits.ID)
+    return images.filter_bank(valid, "features", digits.SHAPE, kernels)
 
 
 def image_max_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid training image after one, two and three 2 x 2 maximum poolings."""
-    valid = image_vectors(read_table(spark, data_dir, "digit_train"), digits.ID)
-    pyramid = images.pooling_pyramid(valid, "features", DIGIT_SHAPE, n_poolings=3)
+    valid = digits.vectors(read_table(spark, data_dir, "digit_train"), digits.ID)
+    pyramid = images.pooling_pyramid(valid, "features", digits.SHAPE, n_poolings=3)
     return pyramid.selectExpr(digits.ID, "pool_no", "width AS side", "pooled")

@@ -1,6 +1,6 @@
 """DuckDB SQL that states what the exact queries in ``profiles`` return."""
 
-from fitloom.datasets.claims import FEATURE_TYPES, FEATURES
+from fitloom.datasets.claims import FEATURES, FEATURE_TYPES
 from fitloom.plans.scans_sql import FEATURE_LIST
 
 VALID_IMAGE = "(len(pixels) = 784 AND len(list_filter(pixels, lambda pixel: pixel BETWEEN 0 AND 255)) = 784)"

@@ -42,7 +42,7 @@ named AS (
         {", ".join(f"cells[list_position(header, '{name}')] AS {name}" for name in COLUMN_TYPES)}
     FROM lines JOIN headers USING (feed, file_id) WHERE row_no > 1
 ),
-judged AS (
+checked AS (
     SELECT *, CASE
         WHEN NOT good_header THEN 'bad_header'
         WHEN width <> {len(COLUMN_TYPES)} THEN 'bad_width'
@@ -59,7 +59,7 @@ parsed AS (
         for name, kind in COLUMN_TYPES.items()
     )
 }
-    FROM judged
+    FROM checked
 ),
 delivered AS (
     SELECT * FROM parsed WHERE status = 'ok'
@@ -82,7 +82,7 @@ FROM claims_train WHERE id NOT IN (SELECT id FROM delivered)
 
 CSV_HEADERLESS_SCAN = f"""
 WITH {_file_lines("feed = 'digits'")},
-judged AS (
+checked AS (
     SELECT *, list_transform(cells, lambda cell: TRY_CAST(cell AS BIGINT)) AS numbers, CASE
         WHEN len(cells) <> 785 THEN 'bad_width'
         WHEN {_any("cells", f"NOT {_is_integer('cell')}")} THEN 'bad_cell'
@@ -92,7 +92,7 @@ judged AS (
 )
 SELECT line_id, file_id, row_no, status, if(status = 'ok', numbers[1], NULL)::INT AS label,
     if(status = 'ok', numbers[2:], NULL)::INT[] AS pixels
-FROM judged
+FROM checked
 """
 
 CSV_WIDE_SCAN = f"""
@@ -150,7 +150,7 @@ entries AS (
             AND {_is_number("split_part(token, ':', -1)")} AS good
     FROM tokens
 ),
-judged AS (
+checked AS (
     SELECT {carried}, tokens[1] AS label, CASE
         WHEN NOT {_is_number("tokens[1]")} THEN 'bad_label'
         WHEN line_id IN (SELECT line_id FROM entries WHERE NOT good) THEN 'bad_entry'
@@ -161,7 +161,7 @@ judged AS (
 )
 SELECT {carried}, status, if(status = 'ok', TRY_CAST(label AS DOUBLE), NULL) AS label,
     coalesce(entry_no, 0) AS entry_no, {", ".join(codes)}, feature_value
-FROM judged LEFT JOIN (SELECT *, 'ok' AS status FROM entries) USING (line_id, status)
+FROM checked LEFT JOIN (SELECT *, 'ok' AS status FROM entries) USING (line_id, status)
 """
 
 

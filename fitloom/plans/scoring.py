@@ -3,14 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.datasets import digits
+from fitloom.datasets import accounts, claims, digits
 from fitloom.functions.numeric import above_threshold, argmax, elements, sigmoid, softmax
-from fitloom.jobs.accounts import account_vectors, prediction
-from fitloom.jobs.claims import policy_vectors, probability, score_claim_saves, submit_claims
-from fitloom.jobs.digits import image_vectors, submit_digits
+from fitloom.jobs.claims import score_claim_saves, submit_claims
+from fitloom.jobs.digits import submit_digits
 from fitloom.models.catalog import CLAIM_NET, DIGIT_NET, DIGIT_SOFTMAX, FFM, TREES, VALUE_NET
 from fitloom.models.factorization import ENTRY_COLUMNS, load_factors, with_prediction
-from fitloom.models.network_scoring import score_current
+from fitloom.models.network_scoring import only_output, probability, score_current
 from fitloom.models.trees import load_trees, with_margin
 from fitloom.sources.lines import accepted
 from fitloom.sources.model_store import ModelStore
@@ -20,7 +19,7 @@ from fitloom.workspace import scratch_folder, spread
 
 
 def _class_probabilities(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
-    images = image_vectors(read_table(spark, data_dir, "digit_test"), digits.ID)
+    images = digits.vectors(read_table(spark, data_dir, "digit_test"), digits.ID)
     logits = F.col("outputs")
     return (
         score_current(images, ModelStore(spark, data_dir), model)
@@ -41,8 +40,8 @@ def score_sigmoid_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_value_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved regression network's prediction for each account of full width."""
-    vectors = account_vectors(read_table(spark, data_dir, "value_train"), "id")
-    return score_current(vectors, ModelStore(spark, data_dir), VALUE_NET).select("id", prediction())
+    vectors = accounts.vectors(read_table(spark, data_dir, "value_train"), "id")
+    return score_current(vectors, ModelStore(spark, data_dir), VALUE_NET).select("id", only_output())
 
 
 def score_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +74,7 @@ def score_checkpoint_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_prediction(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Each test policy's claim probability, and whether it lies strictly above the threshold."""
-    vectors = policy_vectors(read_table(spark, data_dir, "claims_test"), "id")
+    vectors = claims.vectors(read_table(spark, data_dir, "claims_test"), "id")
     scored = score_current(vectors, ModelStore(spark, data_dir), CLAIM_NET)
     return scored.select("id", probability(), above_threshold(probability(), threshold).alias("predicted"))
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from fitloom.datasets import claims, digits
 from fitloom.functions.numeric import argmax
-from fitloom.jobs.digits import image_vectors
 from fitloom.models.catalog import CLAIM_NET, DIGIT_NET
 from fitloom.models.network_scoring import with_outputs
 from fitloom.operators.columns import packed
@@ -67,7 +66,7 @@ def stream_softmax_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid image's class under a linear classifier that was trained as the images arrived."""
     state = train_on_arrivals(replay_table(spark, data_dir, "digit_train"), scratch_folder(spark, "training-stream"))
     train, test = read_table(spark, data_dir, "digit_train"), read_table(spark, data_dir, "digit_test")
-    images = image_vectors(union_labelled("dataset", train=train, test=test), "dataset", digits.ID)
+    images = digits.vectors(union_labelled("dataset", train=train, test=test), "dataset", digits.ID)
     return with_outputs(images, {"logits": state.network()}).select(
         "dataset",
         digits.ID,

@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fitloom.jobs import accounts, claims, digits, sparse
+from fitloom.datasets import digits
+from fitloom.jobs import accounts as account_jobs
+from fitloom.jobs import claims as claim_jobs
+from fitloom.jobs import digits as digit_jobs
+from fitloom.jobs import sparse as sparse_jobs
 from fitloom.models.catalog import ARCHITECTURES, DIGIT_NET, DIGIT_SOFTMAX
-from fitloom.models.network_training import descend, fit_network, new_run
+from fitloom.models.descent import descend
+from fitloom.models.minibatch import fit_network
+from fitloom.models.runs import new_run
 from fitloom.operators.run_logs import cost_curves
 from fitloom.sources.cost_log import RunLog
 from fitloom.sources.model_store import CELL_SCHEMA, tensor_cells
@@ -30,85 +36,89 @@ def claim_probability_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every policy's claim probability under a newly trained claim network."""
     folder = scratch_folder(spark, "claim-network")
     inputs = _paths(data_dir, "claims_train", "claims_test")
-    return claims.train_claim_network(spark, *inputs, f"{folder}/saves", f"{folder}/log", f"{folder}/output")
+    return claim_jobs.train_claim_network(spark, *inputs, f"{folder}/saves", f"{folder}/log", f"{folder}/output")
 
 
 def claim_resume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost at each step of continued training that is stopped after 15 updates and started again."""
     arguments = spark, table_path(data_dir, "claims_train"), data_dir, scratch_folder(spark, "claim-resume")
-    claims.continue_claim_network(*arguments, stop_after=15)
-    return claims.continue_claim_network(*arguments).selectExpr("step", "reading AS cost")
+    claim_jobs.continue_claim_network(*arguments, stop_after=15)
+    return claim_jobs.continue_claim_network(*arguments).selectExpr("step", "reading AS cost")
 
 
 def claim_momentum_l2_descent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log loss and penalty at each step of fine-tuning the saved claim network with momentum and L2."""
     path, output_dir = table_path(data_dir, "claims_train"), scratch_folder(spark, "claim-momentum")
-    log = claims.continue_claim_network(spark, path, data_dir, output_dir, claims.CLAIM_MOMENTUM)
+    log = claim_jobs.continue_claim_network(spark, path, data_dir, output_dir, claim_jobs.CLAIM_MOMENTUM)
     return _by_update(log, log_loss="cost", penalty="penalty")
 
 
 def claim_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every policy's claim probability under two newly trained boosted trees."""
     inputs = _paths(data_dir, "claims_train", "claims_test")
-    return claims.boost_claims(spark, *inputs, scratch_folder(spark, "claim-trees"))
+    return claim_jobs.boost_claims(spark, *inputs, scratch_folder(spark, "claim-trees"))
 
 
 def claim_recipe_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled policy's side, and its probability under a network trained on either recipe."""
-    return claims.compare_claim_recipes(spark, table_path(data_dir, "claims_train"), scratch_folder(spark, "recipes"))
+    path = table_path(data_dir, "claims_train")
+    return claim_jobs.compare_claim_recipes(spark, path, scratch_folder(spark, "recipes"))
 
 
 def claim_settings_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated log loss of sixteen settings of the claim network, with the best one marked."""
-    return claims.search_claim_settings(spark, table_path(data_dir, "claims_train"), scratch_folder(spark, "search"))
+    path = table_path(data_dir, "claims_train")
+    return claim_jobs.search_claim_settings(spark, path, scratch_folder(spark, "search"))
 
 
 def digit_softmax_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every image's number and class under a newly trained linear classifier."""
     inputs = _paths(data_dir, "digit_train", "digit_test")
-    return digits.train_digit_softmax(spark, *inputs, scratch_folder(spark, "digit-softmax"))
+    return digit_jobs.train_digit_softmax(spark, *inputs, scratch_folder(spark, "digit-softmax"))
 
 
 def digit_network_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every image's number and class under a newly trained sigmoid network."""
     inputs = _paths(data_dir, "digit_train", "digit_test")
-    return digits.train_digit_network(spark, *inputs, scratch_folder(spark, "digit-network"))
+    return digit_jobs.train_digit_network(spark, *inputs, scratch_folder(spark, "digit-network"))
 
 
 def digit_network_cost_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost that a newly trained sigmoid network logs at each step, smoothed, with the best step so far."""
     log = RunLog(spark, scratch_folder(spark, "digit-log"), DIGIT_NET)
-    examples = digits.labelled_vectors(read_table(spark, data_dir, "digit_train"))
-    fit_network(examples, new_run(ARCHITECTURES[DIGIT_NET], digits.NETWORK_TRAINING), log)
+    examples = digits.examples(read_table(spark, data_dir, "digit_train"))
+    fit_network(examples, new_run(ARCHITECTURES[DIGIT_NET], digit_jobs.NETWORK_TRAINING), log)
     return cost_curves(log.read()).drop("run_id")
 
 
 def digit_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled image's side, and its class under the linear classifier and the sigmoid network."""
     path = table_path(data_dir, "digit_train")
-    return digits.compare_digit_models(spark, path, scratch_folder(spark, "digit-models"))
+    return digit_jobs.compare_digit_models(spark, path, scratch_folder(spark, "digit-models"))
 
 
 def digit_conv_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled image's side, and its class under a linear classifier of pooled edge responses."""
-    return digits.validate_edge_classifier(spark, table_path(data_dir, "digit_train"), scratch_folder(spark, "edges"))
+    path = table_path(data_dir, "digit_train")
+    return digit_jobs.validate_edge_classifier(spark, path, scratch_folder(spark, "edges"))
 
 
 def softmax_full_batch_descent(spark: SparkSession, data_dir: str) -> DataFrame:
     """All weights of the linear digit classifier, for pixels divided by 255, after 20 exact updates."""
-    state = digits.descend_digit_softmax(spark, table_path(data_dir, "digit_train"), scratch_folder(spark, "descent"))
+    path = table_path(data_dir, "digit_train")
+    state = digit_jobs.descend_digit_softmax(spark, path, scratch_folder(spark, "descent"))
     cells = tensor_cells(state.architecture.tensors(state.vectors[0]), keep_zeros=True)
     return spark.createDataFrame(cells, CELL_SCHEMA)
 
 
 def softmax_optimizer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear digit classifier's cost at each step under four update rules, trained in the same passes."""
-    examples = digits.labelled_vectors(read_table(spark, data_dir, "digit_train")).drop("key")
-    runs = [new_run(ARCHITECTURES[DIGIT_SOFTMAX], settings) for settings in digits.RIVAL_RULES]
+    examples = digits.examples(read_table(spark, data_dir, "digit_train")).drop("key")
+    runs = [new_run(ARCHITECTURES[DIGIT_SOFTMAX], settings) for settings in digit_jobs.RIVAL_RULES]
     costs = [
         (settings.rule, state.step, readings[state.step]["cost"])
         for progress in descend(examples, runs)
-        for settings, (state, readings) in zip(digits.RIVAL_RULES, progress)
+        for settings, (state, readings) in zip(digit_jobs.RIVAL_RULES, progress)
     ]
     return small_frame(spark, costs, "optimizer string, step int, cost double")
 
@@ -116,33 +126,35 @@ def softmax_optimizer_comparison(spark: SparkSession, data_dir: str) -> DataFram
 def value_network_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's target, and its prediction under a newly trained regression network."""
     path = table_path(data_dir, "value_train")
-    return accounts.train_value_network(spark, path, scratch_folder(spark, "value-network"))
+    return account_jobs.train_value_network(spark, path, scratch_folder(spark, "value-network"))
 
 
 def value_network_adam_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean squared and absolute error at each step of fine-tuning the saved regression network with Adam."""
     path, output_dir = table_path(data_dir, "value_train"), scratch_folder(spark, "value-adam")
-    return _by_update(accounts.continue_value_network(spark, path, data_dir, output_dir), mse="cost", mae="mae")
+    return _by_update(account_jobs.continue_value_network(spark, path, data_dir, output_dir), mse="cost", mae="mae")
 
 
 def value_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled account's side, and its value under a network, boosted trees and a factorization machine."""
     path = table_path(data_dir, "value_train")
-    return accounts.compare_value_models(spark, path, scratch_folder(spark, "value-models"))
+    return account_jobs.compare_value_models(spark, path, scratch_folder(spark, "value-models"))
 
 
 def boosted_trees_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each well-formed test line's probability under two boosted trees trained on the training lines."""
     path = table_path(data_dir, "svm_lines")
-    return sparse.train_boosted_trees(spark, path, path, scratch_folder(spark, "boosted-trees"))
+    return sparse_jobs.train_boosted_trees(spark, path, path, scratch_folder(spark, "boosted-trees"))
 
 
 def ffm_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each well-formed line's label, and its prediction under a newly trained factorization machine."""
     folder = scratch_folder(spark, "factorization")
-    return sparse.train_factorization(spark, table_path(data_dir, "ffm_lines"), f"{folder}/model", f"{folder}/output")
+    path = table_path(data_dir, "ffm_lines")
+    return sparse_jobs.train_factorization(spark, path, f"{folder}/model", f"{folder}/output")
 
 
 def ffm_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each well-formed line's fold, its prediction by the model that never saw that fold, and the fold's error."""
-    return sparse.cross_validate_factorization(spark, table_path(data_dir, "ffm_lines"), scratch_folder(spark, "folds"))
+    path = table_path(data_dir, "ffm_lines")
+    return sparse_jobs.cross_validate_factorization(spark, path, scratch_folder(spark, "folds"))

@@ -123,8 +123,8 @@ def parse_with_layouts(lines: DataFrame, layouts: DataFrame, column_types: Mappi
         .withColumn("_cells", F.when(~in_order, F.split("_numeric", ",")))
         .withColumn("_row", F.from_csv(ordered, schema, {"columnNameOfCorruptRecord": "_misfit"}))
     )
-    judged = computed_once(parsed, status=status).withColumn("_row", _if_ok(F.col("_row")))
-    return judged.select(*lines.columns, "status", "_row.*").drop("_misfit")
+    checked = computed_once(parsed, status=status).withColumn("_row", _if_ok(F.col("_row")))
+    return checked.select(*lines.columns, "status", "_row.*").drop("_misfit")
 
 
 def parse_headed(lines: DataFrame, column_types: Mapping[str, str]) -> DataFrame:

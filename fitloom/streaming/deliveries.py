@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fitloom.datasets import claims
 from fitloom.operators.keyed import latest_per_key
-from fitloom.sources.delimited import header_layouts, non_blank, parse_with_layouts
+from fitloom.sources.delimited import header_layouts, join_files, non_blank, parse_with_layouts
 from fitloom.sources.lines import OK, accepted, rejected
 from fitloom.sources.versioned import VersionedTable
 from fitloom.streaming.runner import for_each_batch
@@ -21,7 +21,7 @@ _HEADER_SCHEMA = (
     "file_id bigint, header_id bigint, n_lines bigint, places array<int>, "
     "first_batch bigint, displaced boolean, revokes boolean"
 )
-_VERDICT_SCHEMA = "line_id bigint, file_id bigint, status string, line string"
+_STATUS_SCHEMA = "line_id bigint, file_id bigint, status string, line string"
 _POLICY_SCHEMA = f"{claims.SCHEMA}, exported_at timestamp, line_id bigint"
 
 
@@ -31,32 +31,33 @@ class PolicyDeliveries:
     def __init__(self, spark: SparkSession, output_dir: str):
         self.lines = VersionedTable(spark, f"{output_dir}/lines", _LINE_SCHEMA)
         self.headers = VersionedTable(spark, f"{output_dir}/headers", _HEADER_SCHEMA, keys=["file_id"])
-        self.verdicts = VersionedTable(spark, f"{output_dir}/quarantine", _VERDICT_SCHEMA, keys=["line_id"])
+        self.statuses = VersionedTable(spark, f"{output_dir}/quarantine", _STATUS_SCHEMA, keys=["line_id"])
         self.policies = VersionedTable(spark, f"{output_dir}/policies", _POLICY_SCHEMA, [claims.ID], claims.RECENCY)
 
     def quarantine(self) -> DataFrame:
         """The lines that are rejected under their file's present header."""
-        return rejected(self.verdicts.read())
+        return rejected(self.statuses.read())
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         """Take in one batch. The work follows the batch's size, and that of the files whose header it displaces."""
         arrived = self.lines.append(batch, batch_no)
         self.headers.upsert(self._updated_headers(arrived, batch_no), batch_no)
         touched = self.headers.read(since=batch_no)
-        since, revokes = touched.where("displaced").agg(F.min("first_batch"), F.bool_or("revokes")).first()
+        displaced = touched.where("displaced")
+        since, revokes = displaced.agg(F.min("first_batch"), F.bool_or("revokes")).first()
 
         lines = arrived.withColumn("again", F.lit(False))
         if since is not None:
-            earlier = self.lines.read(since, before=batch_no).join(touched.where("displaced"), "file_id", "left_semi")
+            earlier = join_files(self.lines.read(since, before=batch_no), displaced.select("file_id", "n_lines"))
             lines = lines.unionByName(earlier.withColumn("again", F.lit(True)))
         lines = lines.groupBy(*arrived.columns).agg(F.bool_or("again").alias("again"))
         layouts = touched.select("file_id", "header_id", "n_lines", "places")
 
         with cached(parse_with_layouts(lines, layouts, claims.COLUMN_TYPES)) as parsed:
-            # A line that is parsed again gets a verdict even if it is now good, which lifts its quarantine.
+            # A line that is parsed again gets a new status even if it is now good, which lifts its quarantine.
             is_rejected = F.col("status") != OK
-            verdicts = parsed.where(F.col("again") | is_rejected).withColumn("line", F.when(is_rejected, F.col("line")))
-            self.verdicts.upsert(verdicts.select(*self.verdicts.schema.names), batch_no)
+            statuses = parsed.where(F.col("again") | is_rejected).withColumn("line", F.when(is_rejected, F.col("line")))
+            self.statuses.upsert(statuses.select(*self.statuses.schema.names), batch_no)
             if revokes:
                 self.policies.replace(self._latest(self._parse_all()), batch_no)
             else:

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from fitloom.datasets import claims, digits
 from fitloom.functions.numeric import above_threshold, argmax, softmax
-from fitloom.jobs.claims import policy_vectors, probability
 from fitloom.models.catalog import CLAIM_NET, DIGIT_NET
-from fitloom.models.network_scoring import score_saves
+from fitloom.models.network_scoring import probability, score_saves
 from fitloom.sources.delimited import non_blank, parse_images
 from fitloom.sources.lines import OK, accepted, rejected
 from fitloom.sources.model_store import ModelStore
@@ -20,7 +19,7 @@ def score_arriving_policies(policies: DataFrame, save_dir: str, output_dir: str,
     """Append each policy's claim probability and decision to the table ``predictions``."""
     spark, path = policies.sparkSession, f"{output_dir}/predictions"
     store = ModelStore(spark, save_dir)
-    scored = score_saves(policy_vectors(policies, claims.ID), store, [store.require(CLAIM_NET)])
+    scored = score_saves(claims.vectors(policies, claims.ID), store, [store.require(CLAIM_NET)])
     decided = scored.select(claims.ID, probability(), above_threshold(probability(), threshold).alias("predicted"))
     drain(decided.writeStream.format("parquet").option("path", path), output_dir)
     return spark.read.schema(decided.schema).parquet(path)

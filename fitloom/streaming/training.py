@@ -5,9 +5,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from fitloom.datasets import digits
-from fitloom.jobs.digits import labelled_vectors
 from fitloom.models.catalog import ARCHITECTURES, DIGIT_SOFTMAX
-from fitloom.models.network_training import Run, fit_network, new_run
+from fitloom.models.minibatch import fit_network
+from fitloom.models.runs import Run, new_run
 from fitloom.models.settings import TrainingSettings
 from fitloom.models.state import TrainingState
 from fitloom.sources.cost_log import RunLog
@@ -17,7 +17,7 @@ from fitloom.streaming.runner import drain
 from fitloom.workspace import concurrently
 
 BATCH_TRAINING = TrainingSettings(
-    rule="descent", rate=0.5, start="zeros", input_divisor=digits.MAX_GREY, batch_size=32, epochs=8, sync_every=8
+    rule="descent", rate=0.5, start="zeros", input_divisor=digits.MAX_GREY, batch_size=32, epochs=4, sync_every=4
 )
 
 
@@ -41,7 +41,7 @@ def train_on_arrivals(images: DataFrame, output_dir: str, settings: TrainingSett
             return
         trained, _ = concurrently(
             spark,
-            lambda: fit_network(labelled_vectors(batch), Run(replace(state, done=0), settings), log),
+            lambda: fit_network(digits.examples(batch), Run(replace(state, done=0), settings), log),
             lambda: quarantine(batch, digits.defect(), f"{output_dir}/quarantine/batch={batch_no}"),
         )
         state = replace(trained, step=step_after)

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from fitloom.models import network_scoring, shards
 from fitloom.models.catalog import ARCHITECTURES, DIGIT_SOFTMAX, save_network
+from fitloom.models.descent import descend
+from fitloom.models.minibatch import batch_trainer, fit_network
 from fitloom.models.network import Architecture, Network, SparseRows, summed_gradient
 from fitloom.models.network_scoring import score_saves, with_outputs
-from fitloom.models.network_training import Run, batch_trainer, descend, fit_network, new_run
+from fitloom.models.runs import Run, new_run
 from fitloom.models.settings import START_VALUES, TrainingSettings, start_parameters
 from fitloom.models.state import TrainingState
 from fitloom.sources.model_store import ModelStore
