@@ -2,18 +2,29 @@
 
 import argparse
 import dataclasses
+import importlib
 import inspect
 import types
 import typing
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
 from fitloom.datasets.claims import FEATURE_TYPES
 from fitloom.jobs import accounts, claims, digits, fine_tuning, ingest, prepare, sparse
 from fitloom.session import open_session
 from fitloom.sources.replay import stream_folder
-from fitloom.sources.tables import SCHEMAS
+from fitloom.sources.tables import SCHEMAS, write_table
 from fitloom.streaming import deliveries, monitoring, scoring, training
 
+
+def run_query(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> DataFrame:
+    """Run a ready-made query, such as ``profiles.column_median``, and write the table ``result``."""
+    module, _, query = name.rpartition(".")
+    result = getattr(importlib.import_module(f"fitloom.plans.{module}"), query)(spark, data_dir)
+    return write_table(result, f"{output_dir}/result")
+
+
 JOBS = (
     ingest.ingest_claims,
     ingest.ingest_digits,
@@ -49,6 +60,7 @@ JOBS = (
     sparse.train_factorization,
     sparse.cross_validate_factorization,
     fine_tuning.publish_models,
+    run_query,
 )
 
 _POLICIES = ", ".join(["id bigint", *(f"{name} {data_type}" for name, data_type in FEATURE_TYPES.items())])

@@ -187,7 +187,7 @@ def compare_claim_recipes(
     """
     stored = spark.read.parquet(train_path)
     features = feature_columns(stored)
-    policies = spread(stored.where(claims.is_labelled()))
+    policies = stored.where(claims.is_labelled())
     own_side = side(claims.ID, seed=settings.seed).alias("side")
     train = policies.where(own_side == TRAIN)
     roles = F.col(claims.ID).alias("key"), F.col(claims.TARGET).alias("label"), own_side
@@ -202,7 +202,7 @@ def compare_claim_recipes(
 
     def recipe_b() -> DataFrame:
         recipe = ScaledRecipe.fit(train, features, claims.PRODUCT_PAIR)
-        vectors = recipe.transform(policies).select(*roles, packed(recipe.columns).alias("features"))
+        vectors = recipe.transform(spread(policies)).select(*roles, packed(recipe.columns).alias("features"))
         return evaluate(vectors, new_run(claim_architecture(len(recipe.columns)), settings))
 
     scored_a, scored_b = concurrently(spark, recipe_a, recipe_b)
@@ -248,13 +248,10 @@ def search_claim_settings(
         trainer.train()
         losses = trainer.held_out_losses()
 
+    described = [(tried.start, tried.rule, tried.rate, any(tried.drop_rates), tried.l2) for tried in grid]
     by_fold = small_frame(
         spark,
-        [
-            (number, tried.start, tried.rule, tried.rate, any(tried.drop_rates), tried.l2, *outcome)
-            for (number, _), outcome in zip(trials, losses)
-            for tried in [grid[number]]
-        ],
+        [(number, *described[number], *outcome) for (number, _), outcome in zip(trials, losses)],
         "setting_no int, start string, rule string, rate double, dropout boolean, l2 double, n bigint, loss double",
     )
     # The window holds one row per setting.

@@ -1,8 +1,10 @@
 """Jobs on saved models of any kind: continued training by exact descent, and publishing."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.models.catalog import architecture_of
+from fitloom.models.catalog import architecture_of, load_networks
 from fitloom.models.descent import descend
 from fitloom.models.runs import Run
 from fitloom.models.settings import TrainingSettings
@@ -31,22 +33,24 @@ def fine_tune(
     if latest := store.current(model):
         state = TrainingState.restore(store, latest, architecture_of(latest), settings)
     elif origin := source.current(model):
-        network = TrainingState.restore(source, origin, architecture_of(origin), settings).network()
+        (network,) = load_networks(source, [origin])
         state = TrainingState.of(network, settings, origin.step)
     else:
         return log.read()
 
     unsaved = {}
-    for n_updates, (progress,) in enumerate(descend(examples, [Run(state, settings)])):
-        done = progress.state.done
-        if n_updates or not latest:
-            unsaved |= progress.readings
-        if n_updates and (done % settings.sync_every == 0 or done == settings.steps):
-            log.write(unsaved)
-            progress.state.save(store, model, settings)
-            unsaved = {}
-        if n_updates == stop_after:
-            break
+    with closing(descend(examples, [Run(state, settings)])) as updates:
+        for n_updates, (progress,) in enumerate(updates):
+            done = progress.state.done
+            # The readings at a restored save were logged together with that save.
+            if n_updates or not latest:
+                unsaved |= progress.readings
+            if n_updates and (done % settings.sync_every == 0 or done == settings.steps):
+                log.write(unsaved)
+                progress.state.save(store, model, settings)
+                unsaved = {}
+            if n_updates == stop_after:
+                break
     return log.read()
 
 

@@ -107,7 +107,7 @@ def export_field_file(spark: SparkSession, input_path: str, output_dir: str, col
         lambda: text.write.mode("overwrite").text(f"{output_dir}/lines"),
         lambda: quarantine(rows, accounts.defect(), f"{output_dir}/quarantine"),
     )
-    return parse_sparse(spark.read.text(f"{output_dir}/lines").toDF("line"), with_fields=True)
+    return parse_sparse(spark.read.text(f"{output_dir}/lines").toDF("line"), field_aware=True)
 
 
 def merge_cost_log(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ def train_boosted_trees(
 
 
 def _field_examples(spark: SparkSession, path: str, file_format: str, output_dir: str) -> DataFrame:
-    parsed = parse_sparse(spread(load_lines(spark, path, file_format)), with_fields=True)
+    parsed = parse_sparse(spread(load_lines(spark, path, file_format)), field_aware=True)
     well_formed = accepted(stage_parsed(parsed, f"{output_dir}/quarantine"))
     return well_formed.selectExpr("line_id AS key", "label", *ENTRY_COLUMNS)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fitloom.datasets import claims, digits
+from fitloom.datasets import accounts, claims, digits
 from fitloom.functions.losses import log_loss
 from fitloom.functions.numeric import argmax
 from fitloom.models.catalog import CLAIM_NET, DIGIT_NET, DIGIT_SOFTMAX, FFM, VALUE_NET
@@ -98,10 +98,10 @@ def bootstrap_loss_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 def regression_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean squared, mean absolute and root mean squared error of both saved regression models."""
     store = ModelStore(spark, data_dir)
-    accounts = accounts.examples(read_table(spark, data_dir, "value_train")).drop("key")
+    examples = accounts.examples(read_table(spark, data_dir, "value_train")).drop("key")
     network, factors, saves = concurrently(
         spark,
-        lambda: score_current(accounts, store, VALUE_NET).select("label", only_output().alias("prediction")),
+        lambda: score_current(examples, store, VALUE_NET).select("label", only_output().alias("prediction")),
         lambda: scored_field_lines(spark, data_dir, "label").drop("line_id"),
         lambda: store.current_of(VALUE_NET, FFM),
     )

@@ -56,7 +56,7 @@ def score_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 def scored_field_lines(spark: SparkSession, data_dir: str, *kept: str | Column) -> DataFrame:
     """``line_id``, the ``kept`` columns and the saved factorization machine's ``prediction`` per good line."""
     store = ModelStore(spark, data_dir)
-    lines = accepted(parse_sparse(spread(read_table(spark, data_dir, "ffm_lines")), with_fields=True))
+    lines = accepted(parse_sparse(spread(read_table(spark, data_dir, "ffm_lines")), field_aware=True))
     if save := store.current(FFM):
         return with_prediction(lines.select("line_id", *kept, *ENTRY_COLUMNS), load_factors(store, save), "line_id")
     return lines.select("line_id", *kept, F.lit(0.0).alias("prediction")).where(F.lit(False))

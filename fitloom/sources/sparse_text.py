@@ -17,7 +17,7 @@ _CODE = "[0-9]{1,9}+"
 _ENTRY_COLUMNS = {"fields": "field_no", "indexes": "feature_index", "values": "feature_value"}
 
 
-def parse_sparse(lines: DataFrame, with_fields: bool = False) -> DataFrame:
+def parse_sparse(lines: DataFrame, field_aware: bool = False) -> DataFrame:
     """Add ``status``, ``label`` and the arrays ``indexes``, ``values`` and, if asked for, ``fields``.
 
     Lines without tokens give no row. The status is the first that applies: 'bad_label', 'bad_entry',
@@ -27,8 +27,8 @@ def parse_sparse(lines: DataFrame, with_fields: bool = False) -> DataFrame:
     def captured(pattern: str, element_type: str) -> Column:
         return F.regexp_extract_all("_checked", F.lit(pattern)).cast(f"array<{element_type}>")
 
-    arrays = {"fields": captured(" ([0-9]++):", "int")} if with_fields else {}
-    arrays["indexes"] = captured(":([0-9]++):" if with_fields else " ([0-9]++):", "int")
+    arrays = {"fields": captured(" ([0-9]++):", "int")} if field_aware else {}
+    arrays["indexes"] = captured(":([0-9]++):" if field_aware else " ([0-9]++):", "int")
     arrays["values"] = captured(":([^ :]++)(?!:)", "double")
 
     entry = ":".join([_CODE] * (len(arrays) - 1) + [NUMBER])

@@ -147,6 +147,33 @@ def test_claims_ingestion_stores_every_line_once(spark, awkward_dir, tmp_path):
     assert column(tmp_path / "quarantine", "line_id") == sorted(lines.filter(~is_ok)["line_id"].to_pylist())
 
 
+@pytest.mark.parametrize("feed", ["claims", "digits", "amounts"])
+def test_a_folder_of_files_is_ingested_like_the_table_of_their_lines(spark, tiny_dir, tmp_path, feed):
+    lines = stored(tiny_dir, "csv_lines").to_pandas().query("feed == @feed").drop_duplicates().sort_values("line_id")
+    (tmp_path / "files").mkdir()
+    for file_id, own in lines.groupby("file_id"):
+        (tmp_path / "files" / f"{file_id}.csv").write_bytes("\n".join(own.line.fillna("")).encode())
+    run(f"ingest-{feed}", input_path=tmp_path / "files", output_dir=tmp_path / "a", file_format="csv")
+    run(f"ingest-{feed}", input_path=table_path(tiny_dir, "csv_lines"), output_dir=tmp_path / "b")
+
+    from_files, from_table = (spark.read.parquet(str(tmp_path / name / "accepted")).drop("file_pos") for name in "ab")
+    assert from_files.count() > 0
+    assert_same_rows(from_files, from_table)
+
+
+def test_one_cell_decides_the_type_that_a_file_is_described_with(spark, tmp_path):
+    rows = [["a", "b", "c", "d"], *[[1, 2, 3, None]] * 50, [1, 2.5, "x", "NA"]]
+    run("describe-files", input_path=write_lines(tmp_path / "any.csv", rows), output_dir=tmp_path)
+
+    described = pq.read_table(tmp_path / "columns", columns=["name", "inferred_type"])
+    assert_same_rows(described, zip("abcd", ["bigint", "double", "string", "empty"]))
+
+
+def test_a_ready_made_query_runs_as_a_command(spark, tiny_dir, tmp_path):
+    run("run-query", name="features.label_one_hot", data_dir=tiny_dir, output_dir=tmp_path)
+    assert pq.read_table(tmp_path / "result").num_rows == stored(tiny_dir, "digit_train").num_rows
+
+
 def test_merging_the_same_deliveries_again_changes_no_policy(spark, tiny_dir, tmp_path):
     arguments = spark, table_path(tiny_dir, "claims_train"), table_path(tiny_dir, "csv_lines"), str(tmp_path)
     first, second = ingest.merge_claim_deliveries(*arguments), ingest.merge_claim_deliveries(*arguments)
