@@ -39,7 +39,7 @@ class TrainingSettings:
     summed_loss: follow the gradient of a batch's summed loss instead of its mean.
     start: a key of ``START_VALUES``.
     input_divisor: train on inputs divided by this number.
-    standardize: train on inputs of mean 0 and deviation 1, from an output bias that fits the labels.
+    standardize: train on inputs of mean 0 and deviation at most 1, from an output bias that fits the labels.
         Either scaling is folded into the first layer afterwards, so a saved model reads raw inputs.
     steps: number of successive updates; or set ``epochs``, the number of whole passes.
     sync_every: steps, or epochs, that shards train on their own between two averagings.

@@ -1,14 +1,14 @@
 """Laying training rows out over the cluster, and adding up what the tasks compute from them.
 
 Rows are converted once into *blocks* of NumPy arrays, held as compressed binary cells. Later passes
-then move a tenth of the bytes and convert no value again. Only sums ever leave the executors.
+then move a fraction of the bytes and convert no value again. Only sums ever leave the executors.
 """
 
 from __future__ import annotations
 
 import io
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.arrays import list_cells, list_lengths, to_matrix
 from fitloom.functions.hashing import random_below
 from fitloom.functions.numeric import quotient
+from fitloom.models.summation import PIECE_SCHEMA, add_pieces, to_pieces
 from fitloom.workspace import broadcast_arrays, cached, core_count, shuffle_width, working_folder
 
 Arrays = dict[str, np.ndarray]
@@ -34,10 +35,6 @@ BLOCK_CODEC = "zstd"
 MIN_TASK_ROWS = 500
 BLOCK_BYTES = 2**21
 MAX_SHARD_CELLS = 2**25
-# Sums are added up on the executors until no more than this is left to fetch.
-MAX_FETCH_BYTES = 256 * 2**20
-PIECE_LENGTH = 2**17
-FAN_IN = 64
 CENSUS_BUCKETS = 1024
 
 # Blocks are compressed already, and so large that Parquet must check its buffers after each one.
@@ -47,7 +44,6 @@ _BLOCK_FILES = {
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "1",
 }
-_PIECE_SCHEMA = "name string, start bigint, source bigint, dtype string, data binary"
 
 
 class Census(NamedTuple):
@@ -138,7 +134,7 @@ class Shards:
     n_shards: int
     n_waves: int = 1
 
-    def wave(self, number: int) -> "Shards":
+    def wave(self, number: int) -> Shards:
         """One wave's shards; only their files are read."""
         if self.n_waves == 1:
             return self
@@ -157,12 +153,12 @@ class Shards:
             for shard, block in _unpack(batches):
                 for name, array in compute(shard, block, broadcast.value).items():
                     sums[name] = sums[name] + array if name in sums else array
-            yield from _to_pieces(sums, TaskContext.get().partitionId())
+            yield from to_pieces(sums, TaskContext.get().partitionId())
 
         # A task returns about as much as it was sent: a gradient or a copy of the parameters.
         task_bytes = max(sum(array.nbytes for array in shared.values()), 2**16)
         try:
-            return _add_pieces(self.blocks.mapInArrow(add_blocks, _PIECE_SCHEMA), self.n_shards, task_bytes)
+            return add_pieces(self.blocks.mapInArrow(add_blocks, PIECE_SCHEMA), self.n_shards, task_bytes)
         finally:
             broadcast.destroy()
 
@@ -221,43 +217,3 @@ def dealt_shards(
         by_wave = blocks.withColumn("wave", quotient(F.col("shard"), n_shards // n_waves)).write.partitionBy("wave")
         by_wave.options(**_BLOCK_FILES).parquet(f"{folder}/blocks")
         yield Shards(spark.read.schema(BLOCK_SCHEMA).parquet(f"{folder}/blocks"), census.n_rows, n_shards, n_waves)
-
-
-def _piece(name: str, start: int, source: int, numbers: np.ndarray) -> pa.RecordBatch:
-    row = {"name": name, "start": start, "source": source, "dtype": numbers.dtype.str, "data": numbers.tobytes()}
-    return pa.RecordBatch.from_pylist([row])
-
-
-def _to_pieces(sums: Mapping[str, np.ndarray], source: int) -> Iterator[pa.RecordBatch]:
-    for name, array in sums.items():
-        flat = np.ravel(array)
-        for start in range(0, max(len(flat), 1), PIECE_LENGTH):
-            yield _piece(name, start, source, flat[start : start + PIECE_LENGTH])
-
-
-def _sum_by_place(pieces: pa.Table) -> dict[tuple[str, int], np.ndarray]:
-    """Add the pieces of each name and start, always in the same order."""
-    sums = {}
-    places = zip(*(pieces[name].to_pylist() for name in ("name", "start", "source", "dtype")), range(len(pieces)))
-    for name, start, _, dtype, row in sorted(places):
-        numbers = np.frombuffer(pieces["data"][row].as_buffer(), dtype)
-        sums[name, start] = sums[name, start] + numbers if (name, start) in sums else numbers
-    return sums
-
-
-def _add_pieces(pieces: DataFrame, n_sources: int, source_bytes: int) -> Arrays:
-    """Add the tasks' flat arrays in a tree whose groups hold at most ``FAN_IN`` pieces each."""
-
-    def add_group(group: pa.Table) -> pa.Table:
-        ((name, start), numbers), = _sum_by_place(group).items()
-        return pa.Table.from_batches([_piece(name, start, group["target"][0].as_py(), numbers)])
-
-    while n_sources > 1 and n_sources * source_bytes > MAX_FETCH_BYTES:
-        n_sources = math.ceil(n_sources / FAN_IN)
-        targeted = pieces.withColumn("target", F.col("source") % n_sources)
-        pieces = targeted.groupBy("name", "start", "target").applyInArrow(add_group, _PIECE_SCHEMA)
-
-    by_name: dict[str, list[np.ndarray]] = {}
-    for (name, _), numbers in _sum_by_place(pieces.toArrow()).items():
-        by_name.setdefault(name, []).append(numbers)
-    return {name: np.concatenate(parts) for name, parts in by_name.items()}

@@ -32,7 +32,7 @@ def _with_hot_row(rows: list[dict], hot: dict) -> list[dict]:
     return rows + [hot] * (len(rows) // 2)
 
 
-def _policies(rows: list[dict], training: bool) -> list[dict]:
+def with_odd_policies(rows: list[dict], training: bool) -> list[dict]:
     def variant(policy_id: int, **changes) -> dict:
         return {**rows[1], "id": policy_id, **changes}
 
@@ -46,10 +46,10 @@ def _policies(rows: list[dict], training: bool) -> list[dict]:
     # One column is constant, one has a single value and one has none.
     for row in rows:
         row.update(ps_calc_14=0.1, ps_calc_10=4 if row["id"] == -5 else None, ps_calc_12=None)
-    return _with_hot_row(rows, next(row for row in rows if row["target"] == 0))
+    return rows
 
 
-def _images(rows: list[dict]) -> list[dict]:
+def with_odd_images(rows: list[dict]) -> list[dict]:
     blank = [0] * digits.N_PIXELS
     odd = [None, [], blank, [255] * digits.N_PIXELS, blank[1:], blank + [0]]
     odd += [[edge, *blank[1:]] for edge in (None, -1, 256)]
@@ -60,7 +60,7 @@ def _images(rows: list[dict]) -> list[dict]:
     ]
 
 
-def _accounts(rows: list[dict]) -> list[dict]:
+def with_odd_accounts(rows: list[dict]) -> list[dict]:
     zeros = [0.0] * accounts.N_FEATURES
     odd = [None, [], zeros[1:], zeros, [None, NAN, INF, -0.0, -2.5e-7, 1.25e7, *zeros[6:]], [3.0] * accounts.N_FEATURES]
     added = [{"id": f"odd{place}", "target": 1e6 + place, "features": cells} for place, cells in enumerate(odd)]
@@ -169,16 +169,25 @@ def _model_tables(saves: list[dict], weights: list[dict], nodes: list[dict]) ->
     return {"model_saves": saves, "model_weights": weights, "tree_nodes": nodes}
 
 
+def write_shuffled(folder: Path, name: str, rows: list[dict], schema: pa.Schema) -> None:
+    """Write a table in random order, as several files."""
+    table = pa.Table.from_pylist(rows, schema)
+    (folder / f"{name}.parquet").mkdir()
+    for number, part in enumerate(np.array_split(np.random.default_rng(1).permutation(len(rows)), N_FILES)):
+        pq.write_table(table.take(part), folder / f"{name}.parquet" / f"part-{number}.parquet")
+
+
 def build(source_dir: str, folder: Path) -> None:
     """Write the awkward copy of the tables in ``source_dir`` to ``folder``."""
     originals = {name: stored(source_dir, name) for name in TABLES}
     rows = {name: table.to_pylist() for name, table in originals.items()}
+    policies = with_odd_policies(rows["claims_train"], training=True)
     changed = {
-        "claims_train": _policies(rows["claims_train"], training=True),
-        "claims_test": _policies(rows["claims_test"], training=False),
-        "digit_train": _images(rows["digit_train"]),
-        "digit_test": _images(rows["digit_test"]),
-        "value_train": _accounts(rows["value_train"]),
+        "claims_train": _with_hot_row(policies, next(row for row in policies if row["target"] == 0)),
+        "claims_test": with_odd_policies(rows["claims_test"], training=False),
+        "digit_train": with_odd_images(rows["digit_train"]),
+        "digit_test": with_odd_images(rows["digit_test"]),
+        "value_train": with_odd_accounts(rows["value_train"]),
         "csv_lines": _csv_lines(rows["csv_lines"]),
         "svm_lines": _sparse_lines(rows["svm_lines"], ""),
         "ffm_lines": _sparse_lines(rows["ffm_lines"], "2:"),
@@ -186,8 +195,4 @@ def build(source_dir: str, folder: Path) -> None:
         **_model_tables(rows["model_saves"], rows["model_weights"], rows["tree_nodes"]),
     }
     for name, table_rows in changed.items():
-        table = pa.Table.from_pylist(table_rows, originals[name].schema)
-        (folder / f"{name}.parquet").mkdir()
-        order = np.random.default_rng(1).permutation(table.num_rows)
-        for number, part in enumerate(np.array_split(order, N_FILES)):
-            pq.write_table(table.take(part), folder / f"{name}.parquet" / f"part-{number}.parquet")
+        write_shuffled(folder, name, table_rows, originals[name].schema)

@@ -5,9 +5,10 @@ import os
 import pytest
 
 from fitloom.session import open_session
-from tests import awkward_tables
+from tests import awkward_tables, planted_tables
 
 AWKWARD = "awkward"
+PLANTED = "planted"
 
 
 def pytest_addoption(parser):
@@ -16,12 +17,17 @@ def pytest_addoption(parser):
         default=AWKWARD,
         help=f"comma-separated data folders to check exact queries on; '{AWKWARD}' is built by the tests",
     )
-    parser.addoption("--learn-from", default="sf0.01", help="data folder to train models on")
+    parser.addoption(
+        "--learn-from",
+        default=f"{PLANTED},sf0.01",
+        help=f"comma-separated data folders to train models on; '{PLANTED}' is built by the tests",
+    )
 
 
 def pytest_generate_tests(metafunc):
-    if "tables" in metafunc.fixturenames:
-        metafunc.parametrize("tables", metafunc.config.getoption("tables").split(","), indirect=True, scope="session")
+    for fixture, option in (("tables", "tables"), ("data_dir", "learn_from")):
+        if fixture in metafunc.fixturenames:
+            metafunc.parametrize(fixture, metafunc.config.getoption(option).split(","), indirect=True, scope="session")
 
 
 @pytest.fixture(scope="session")
@@ -40,9 +46,13 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir(request):
-    """Tables that are large enough for models to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("learn_from"))
+def data_dir(request, tmp_path_factory):
+    """Each of the data folders named by ``--learn-from``."""
+    if request.param != PLANTED:
+        return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    folder = tmp_path_factory.mktemp(PLANTED)
+    planted_tables.build(folder)
+    return str(folder)
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """Randomized training must return the right rows, and learn: on held-out rows too, where there are some."""
 
 import math
+import os
 
 import numpy as np
 import pandas as pd
@@ -8,6 +9,7 @@ import pytest
 
 from fitloom.plans import streams, training
 from fitloom.plans.scans_sql import FFM_SCAN
+from fitloom.sources.tables import table_path
 from tests import brute_force
 from tests.helpers import run_sql, stored
 
@@ -26,6 +28,13 @@ def _error_ratio(targets: pd.Series, predictions: pd.Series) -> float:
     return ((targets - predictions) ** 2).mean() / targets.var(ddof=0)
 
 
+def _with_test_labels(result: pd.DataFrame, data_dir: str, table: str) -> pd.DataFrame | None:
+    """The scored test rows with their true labels, where the data folder knows them."""
+    if not os.path.exists(table_path(data_dir, f"{table}_labels")):
+        return None
+    return stored(data_dir, f"{table}_labels").to_pandas().merge(result.query("dataset == 'test'"))
+
+
 def _scored_training_rows(result: pd.DataFrame, data_dir: str) -> pd.DataFrame:
     train, test = (stored(data_dir, f"claims_{name}").to_pandas() for name in ("train", "test"))
     assert sorted(result.query("dataset == 'train'").id) == sorted(set(train.id))
@@ -35,9 +44,9 @@ def _scored_training_rows(result: pd.DataFrame, data_dir: str) -> pd.DataFrame:
 
 
 def test_claim_network_beats_the_claim_rate(spark, data_dir):
-    scored = _scored_training_rows(training.claim_probability_job(spark, data_dir).toPandas(), data_dir)
-    ratio = _loss_ratio(scored.target, scored.probability)
-    assert ratio <= 0.8
+    result = training.claim_probability_job(spark, data_dir).toPandas()
+    for scored in (_scored_training_rows(result, data_dir), _with_test_labels(result, data_dir, "claims_test")):
+        assert scored is None or _loss_ratio(scored.target, scored.probability) <= 0.8
 
 
 def test_claim_trees_rank_claims_above_other_policies(spark, data_dir):
@@ -85,6 +94,8 @@ def test_digit_jobs_number_every_image_and_classify_the_valid_ones(spark, data_d
         assert (rows.predicted.notna() == rows.valid).all()
     accuracy = (rows.predicted == rows.label)[rows.usable].mean()
     assert accuracy >= least_accuracy
+    unseen = _with_test_labels(result, data_dir, "digit_test")
+    assert unseen is None or (unseen.predicted == unseen.label).mean() >= least_accuracy
 
 
 @pytest.mark.parametrize(

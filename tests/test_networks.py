@@ -7,7 +7,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from fitloom.models import network_scoring, shards
+from fitloom.models import network_scoring, shards, summation
 from fitloom.models.catalog import ARCHITECTURES, DIGIT_SOFTMAX, save_network
 from fitloom.models.descent import descend
 from fitloom.models.minibatch import batch_trainer, fit_network
@@ -140,8 +140,9 @@ def test_sums_merged_on_the_executors_equal_sums_fetched_directly(examples, monk
 
     monkeypatch.setattr(shards, "MIN_TASK_ROWS", 10)
     direct = final_vectors()
-    for name, value in {"MAX_FETCH_BYTES": 0, "FAN_IN": 2, "PIECE_LENGTH": 7, "BLOCK_BYTES": 2000}.items():
-        monkeypatch.setattr(shards, name, value)
+    for name, value in {"MAX_FETCH_BYTES": 0, "FAN_IN": 2, "PIECE_LENGTH": 7}.items():
+        monkeypatch.setattr(summation, name, value)
+    monkeypatch.setattr(shards, "BLOCK_BYTES", 2000)
     assert np.allclose(final_vectors(), direct, rtol=1e-12)
 
 
