@@ -64,7 +64,7 @@ JOBS = (
 )
 
 _POLICIES = ", ".join(["id bigint", *(f"{name} {data_type}" for name, data_type in FEATURE_TYPES.items())])
-# Each streaming job with the schema of the Parquet files that land in its input folder.
+# Each streaming job with the default schema of the Parquet files that land in its input folder.
 STREAMS = {
     scoring.score_arriving_policies: _POLICIES,
     scoring.classify_arriving_lines: SCHEMAS["csv_lines"],
@@ -106,6 +106,7 @@ def build_parser() -> argparse.ArgumentParser:
         if job in STREAMS:
             _add_option(command, "input_dir", str, inspect.Parameter.empty)
             _add_option(command, "files_per_batch", int, 1000)
+            _add_option(command, "schema", str, STREAMS[job])
         for parameter in _parameters(job):
             if dataclasses.is_dataclass(parameter.default):
                 for field, annotation in typing.get_type_hints(parameter.annotation).items():
@@ -129,6 +130,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = [argument(parameter) for parameter in _parameters(job)]
     spark = open_session(options["master"])
     if job in STREAMS:
-        job(stream_folder(spark, options["input_dir"], STREAMS[job], options["files_per_batch"]), *arguments)
+        job(stream_folder(spark, options["input_dir"], options["schema"], options["files_per_batch"]), *arguments)
     else:
         job(spark, *arguments)

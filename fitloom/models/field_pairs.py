@@ -20,6 +20,8 @@ from fitloom.functions.arrays import list_cells, list_lengths
 # A key is (index + 1) * KEY_BASE + (field + 1). Field -1 marks a linear weight, and key 0 the bias.
 KEY_BASE = 2**31
 BIAS_KEY = 0
+# Values further apart than this are summed separately; taking a huge one out again would wipe out the rest.
+MAGNITUDE_BITS = 20
 
 
 def _ranges(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,11 +57,12 @@ class LineBatch:
         self.n_lines = lines.num_rows
         line, _ = _ranges(list_lengths(lines["indexes"]))
         field, index, value = (list_cells(lines[name]) for name in ("fields", "indexes", "values"))
-        order = np.lexsort((index, field, line))
+        magnitude = (np.frexp(value)[1] + MAGNITUDE_BITS // 2) // MAGNITUDE_BITS
+        order = np.lexsort((index, magnitude, field, line))
         field, value, linear_key = field[order], value[order], (index[order].astype(np.int64) + 1) * KEY_BASE
 
-        # A group is the entries of one line in one field.
-        group_start = np.flatnonzero(np.diff(line, prepend=-1) | np.diff(field, prepend=-1))
+        # A group is the entries of one line that share their field and magnitude.
+        group_start = np.flatnonzero(np.diff([line, field, magnitude[order]], prepend=-1).any(axis=0))
         group_size = np.diff(group_start, append=len(line))
         n_groups = np.bincount(line[group_start], minlength=self.n_lines)
 

@@ -52,7 +52,8 @@ class TrainingState:
             tensors["w1"] *= scaling[1][:, np.newaxis]
         vectors = np.stack([architecture.vector(tensors, prefix) for prefix in prefixes])
         done, n_trained = map(int, tensors["progress"][0])
-        return cls(architecture, vectors, save.inputs or None, scaling, save.step, done, n_trained)
+        inputs = save.inputs if len(save.inputs) == architecture.widths[0] else None
+        return cls(architecture, vectors, inputs, scaling, save.step, done, n_trained)
 
     def save(self, store: ModelStore, model: str, settings: TrainingSettings) -> Save:
         """Save the model together with its moments, scaling and progress."""

@@ -43,7 +43,7 @@ def parse_sparse(lines: DataFrame, field_aware: bool = False) -> DataFrame:
     parsed = (
         lines.where(F.col("line").rlike(rf"\A[{WHITE_SPACE}]*+[^#]"))
         .withColumn("_tokens", tokens)
-        .withColumn("_checked", F.when(matches(F.col("_tokens"), f"[^ ]++(?: {entry})*+"), F.col("_tokens")))
+        .withColumn("_checked", F.when(matches(F.col("_tokens"), f"{NUMBER}(?: {entry})*+"), F.col("_tokens")))
         .withColumns({"label": to_number(F.substring_index("_tokens", " ", 1)), **arrays})
     )
     if_ok = [F.when(F.col("status") == OK, F.col(name)).alias(name) for name in ("label", *arrays)]

@@ -19,7 +19,7 @@ from fitloom.workspace import cached
 _LINE_SCHEMA = "line_id bigint, file_id bigint, exported_at timestamp, line string"
 _HEADER_SCHEMA = (
     "file_id bigint, header_id bigint, n_lines bigint, places array<int>, "
-    "first_batch bigint, displaced boolean, revokes boolean"
+    "first_batch bigint, last_batch bigint, displaced boolean, revokes boolean"
 )
 _STATUS_SCHEMA = "line_id bigint, file_id bigint, status string, line string"
 _POLICY_SCHEMA = f"{claims.SCHEMA}, exported_at timestamp, line_id bigint"
@@ -42,7 +42,7 @@ class PolicyDeliveries:
         """Take in one batch. The work follows the batch's size, and that of the files whose header it displaces."""
         arrived = self.lines.append(batch, batch_no)
         self.headers.upsert(self._updated_headers(arrived, batch_no), batch_no)
-        touched = self.headers.read(since=batch_no)
+        touched = self.headers.read(since=batch_no).where(F.col("last_batch") == batch_no)
         displaced = touched.where("displaced")
         since, revokes = displaced.agg(F.min("first_batch"), F.bool_or("revokes")).first()
 
@@ -79,6 +79,7 @@ class PolicyDeliveries:
                 "n_lines + coalesce(known.n_lines, 0) AS n_lines",
                 "if(leads, places, known.places) AS places",
                 f"coalesce(known.first_batch, {batch_no}L) AS first_batch",
+                f"{batch_no}L AS last_batch",
                 "leads AND known IS NOT NULL AS displaced",
                 "leads AND known.places IS NOT NULL AND NOT places <=> known.places AS revokes",
             )

@@ -120,6 +120,7 @@ def _sparse_lines(rows: list[dict], field: str) -> list[dict]:
     lines = [None, "", " \t#", "# 1 2:3", "1", "1#", f"{BOM}+1\t{field}3:1\r", f"0 {field}3:1 # x:y", f"0 {field}3:1#2"]
     lines += [f"1 {field}3:1 {field}03:2", f"1 {field}999999999:1 {field}0:0", f"1 {field}1234567890:1", "1 :", "1 5"]
     lines += [f"1 {field}-1:1", f"1 {field}1:2:3", f"2 {field}4:-1", "1 999999999:5:0.5 0:6:1 0:7:2", "1 0:5:1 1:5:1"]
+    lines += [f"{field}3:x {field}4:1", f"0:99999999999:1 {field}4:1"]
     small = [cell for cell in ODD_CELLS if len(cell) < 10]
     lines += [f"{cell} {field}1:1" for cell in small] + [f"0 {field}1:{cell}" for cell in small]
     return rows + [

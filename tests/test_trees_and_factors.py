@@ -88,6 +88,11 @@ def test_field_sums_equal_all_pairs_and_their_gradient():
     assert batch.errors_and_gradient(vectors, labels)[1].ravel() == pytest.approx(slopes, abs=1e-6)
 
 
+def test_a_huge_value_does_not_wipe_out_its_partner_in_the_same_field():
+    batch = LineBatch(pa.record_batch(_entry_columns([[(0, 1, 1e25), (0, 2, 3.0)]])))
+    assert batch.predict(np.ones((len(batch.keys), 1))) == pytest.approx([1e25 + 3e25])
+
+
 def test_a_batch_without_any_entry_gets_the_bias():
     schema = pa.schema([(name, pa.list_(pa.int32())) for name in factorization.ENTRY_COLUMNS])
     batch = LineBatch(pa.record_batch(_entry_columns([[], []]), schema))
