@@ -41,7 +41,8 @@ def score_sigmoid_network(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_value_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved regression network's prediction for each account of full width."""
     vectors = accounts.vectors(read_table(spark, data_dir, "value_train"), "id")
-    return score_current(vectors, ModelStore(spark, data_dir), VALUE_NET).select("id", only_output())
+    scored = score_current(vectors, ModelStore(spark, data_dir), VALUE_NET)
+    return scored.select("id", only_output().alias("prediction"))
 
 
 def score_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
