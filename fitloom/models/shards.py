@@ -105,6 +105,8 @@ def feature_arrays(batch: pa.RecordBatch, width: int) -> Arrays:
 
 
 def _pack(batch: pa.RecordBatch, shard: int, width: int, precision: type) -> pa.RecordBatch:
+    if batch["label"].null_count:
+        raise ValueError("every training row needs a label; filter out those without one")
     arrays = feature_arrays(batch, width)
     arrays |= {name: batch[name].to_numpy() for name in ("label", "fold") if name in batch.column_names}
     for name, array in arrays.items():

@@ -146,6 +146,11 @@ def test_sums_merged_on_the_executors_equal_sums_fetched_directly(examples, monk
     assert np.allclose(final_vectors(), direct, rtol=1e-12)
 
 
+def test_rows_without_a_label_are_refused(examples):
+    with pytest.raises(Exception, match="needs a label"):
+        fit_network(examples.withColumn("label", F.nullif("label", F.lit(1))), new_run(SMALL, SETTINGS))
+
+
 def test_divergence_is_reported(examples):
     settings = TrainingSettings(rule="descent", rate=10.0, steps=30, sync_every=30)
     with pytest.raises(FloatingPointError, match="diverged"):
