@@ -19,7 +19,7 @@ PIECE_SCHEMA = "name string, start bigint, source bigint, dtype string, data bin
 PIECE_LENGTH = 2**17
 FAN_IN = 64
 # Pieces are added on the executors until no more than this is left to fetch.
-MAX_FETCH_BYTES = 256 * 2**20
+MAX_FETCH_BYTES = 64 * 2**20
 
 
 def _piece(name: str, start: int, source: int, numbers: np.ndarray) -> pa.RecordBatch:
