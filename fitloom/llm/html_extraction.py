@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.functions.sql_text import quoted
 from fitloom.llm.corpus import readable
 from fitloom.llm.html_blocks import HEADINGS, Element, Page, read_page
 from fitloom.llm.words import portions
@@ -218,8 +219,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     line feed. A null page, or one without an article, gives an empty text. Each row is handled on its own, so
     repeated rows and nulls in other columns stay. An existing column ``text`` is replaced.
     """
-    carried = pages.drop("html", "text")
-    rows = spread(pages.select(*map(carried.__getitem__, range(len(carried.columns))), readable("html").alias("text")))
+    carried = map(quoted, pages.drop("html", "text").columns)
+    rows = spread(pages.select(*carried, readable("html").alias("text")))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):

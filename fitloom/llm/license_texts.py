@@ -144,7 +144,8 @@ def known_texts() -> Iterator[tuple[str, str]]:
     for license_id, name in _names():
         yield license_id, f"SPDX-License-Identifier: {name}"
         yield license_id, f"License: {name}"
-        for title in (name, f"{name} License", f"the {name}", f"the {name} License", f"a {name} License"):
+        article = "a" if license_id.startswith("CC-") else "the"
+        for title in (name, f"{name} License", f"the {name}", f"the {name} License", f"{article} {name} License"):
             yield from ((license_id, f"{opening} {title}.") for opening in NOTICE_OPENINGS)
             if license_id in FULL_TEXTS:
                 yield license_id, f"{title}\n{FULL_TEXTS[license_id]}"

@@ -32,9 +32,7 @@ EQUIVALENT_SPELLINGS = {
 
 _INDENT = r"[^\p{L}\p{N}\n©(]*+"
 # "Copyright" must be followed by a sign, a year or a placeholder, since a wrapped sentence can start with it too.
-_COPYRIGHT_LINE = (
-    r"(?:copyright[ :]*+(?:\(c\)|©|\d|[<\[{])|©|\(c\) *+\d{4})(?:(?!all rights reserved)[^\n])*+"
-)
+_COPYRIGHT_LINE = r"(?:copyright[ :]*+(?:\(c\)|©|\d|[<\[{])|©|\(c\) *+\d{4})(?:(?!all rights reserved)[^\n])*+"
 _LIST_MARKER = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=[ \t]++[^\d\s])"
 _NOT_WORDING = rf"(?dm)^{_INDENT}(?:{_COPYRIGHT_LINE}|{_LIST_MARKER})"
 
@@ -63,7 +61,7 @@ def standard_catalogue(spark: SparkSession) -> DataFrame:
 
 def _known_digests(catalogue: DataFrame) -> DataFrame:
     """The licences that have each digest. Known texts without a letter or digit are ignored."""
-    lines = catalogue.where("license_id IS NOT NULL").select("license_id", _canonical_lines(F.col("text")).alias("lines"))
+    lines = catalogue.select("license_id", _canonical_lines(F.col("text")).alias("lines")).dropna()
     wording = F.coalesce(F.nullif(_unwrapped(F.col("lines")), F.lit("")), F.replace("lines", F.lit("\n")))
     worded = lines.select("license_id", wording.alias("wording")).where("wording != ''")
     return worded.groupBy(_digest(F.col("wording")).alias("digest")).agg(F.collect_set("license_id").alias("found"))
@@ -72,9 +70,9 @@ def _known_digests(catalogue: DataFrame) -> DataFrame:
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """For each document: ``doc_id``, its canonical ``digest``, the sorted ``licenses`` found, and ``is_license``.
 
-    ``is_license`` says that the whole text is a known one. ``catalogue`` has ``license_id`` and ``text``, and
-    defaults to ``standard_catalogue``. A null or empty text has no licence and the digest of the empty string.
-    Rows that agree in id, null included, and in canonical form give one row.
+    ``is_license`` says that the whole text is a known one, and then its single lines add nothing. ``catalogue`` has
+    ``license_id`` and ``text``, and defaults to ``standard_catalogue``. A null or empty text has no licence and the
+    digest of the empty string. Rows that agree in id, null included, and in canonical form give one row.
     """
     catalogue = standard_catalogue(docs.sparkSession) if catalogue is None else catalogue
     known = broadcast_if_small(materialize(_known_digests(catalogue), "licenses"), row_bytes=160)
@@ -85,7 +83,9 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     probes = rows.select("doc_id", "whole", F.explode(F.array_append("by_line", F.col("whole"))).alias("digest"))
     is_whole = F.col("digest") == F.col("whole")
     matches = probes.join(known, "digest", "left").where(is_whole | F.col("found").isNotNull())
-    return matches.groupBy("doc_id", "whole").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("found")))).alias("licenses"),
-        F.max(is_whole & F.col("found").isNotNull()).alias("is_license"),
-    ).withColumnRenamed("whole", "digest")
+    by_document = matches.groupBy("doc_id", F.col("whole").alias("digest")).agg(
+        F.array_distinct(F.flatten(F.collect_set("found"))).alias("anywhere"),
+        F.get(F.collect_set(F.when(is_whole, F.col("found"))), 0).alias("as_whole"),
+    )
+    licenses = F.sort_array(F.coalesce("as_whole", "anywhere")).alias("licenses")
+    return by_document.select("doc_id", "digest", licenses, F.col("as_whole").isNotNull().alias("is_license"))
