@@ -47,7 +47,7 @@ def feature_recipe_b(spark: SparkSession, data_dir: str) -> DataFrame:
         packed(recipe.flag_columns(derive.MEDIAN_FLAG)).alias("median_range"),
         packed(recipe.flag_columns(derive.MEAN_FLAG)).alias("mean_range"),
         recipe.vocabulary.positive_names().alias("indicators"),
-        array_sum(packed(recipe.vocabulary.names)).alias("indicator_sum"),
+        array_sum(F.filter(packed(recipe.vocabulary.names), lambda scaled: scaled > 0)).alias("indicator_sum"),
     )
 
 

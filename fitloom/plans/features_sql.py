@@ -59,7 +59,7 @@ SELECT id, list(y ORDER BY place) FILTER (part = 'feature') AS features,
     list(y ORDER BY place) FILTER (part = 'median') AS median_range,
     list(y ORDER BY place) FILTER (part = 'mean') AS mean_range,
     coalesce(string_agg(name, ',' ORDER BY place) FILTER (part = 'indicator' AND x = 1), '') AS indicators,
-    coalesce(sum(y) FILTER (part = 'indicator'), 0) AS indicator_sum
+    coalesce(sum(y) FILTER (part = 'indicator' AND x = 1), 0) AS indicator_sum
 FROM scaled GROUP BY id
 """
 
