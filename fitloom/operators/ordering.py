@@ -40,15 +40,15 @@ def sample_share(rows: DataFrame, n_rows: int) -> float:
     return min(POINTS_PER_SLICE * slice_count(rows) / max(n_rows, 1), 1.0)
 
 
-def slice_cuts(rows: DataFrame, column: str) -> list[float]:
-    """Rising values that cut a numeric column into slices of about equal size.
+def slice_cuts(rows: DataFrame, column: str, max_slices: float = math.inf) -> list[float]:
+    """Rising values that cut a numeric column into slices of about equal size, at most ``max_slices``.
 
     As in Spark's own sort, they are read off a sample whose size follows the number of slices.
     """
     values = rows.select(F.col(column).cast("double"))
     points = values.sample(sample_share(rows, values.count()), seed=0).toArrow()[0].to_numpy()
     points = np.sort(points[np.isfinite(points)]) + 0.0
-    stride = math.ceil(len(points) / slice_count(rows))
+    stride = math.ceil(len(points) / min(slice_count(rows), max_slices))
     return np.unique(points[stride::stride]).tolist() if stride else []
 
 

@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import finite, is_finite
-from fitloom.operators.ordering import SLICE, slice_cuts, with_slices
+from fitloom.operators.ordering import SLICE, slice_count, slice_cuts, with_slices
 
 COST = "cost"
 READING_KEY = ("run_id", "step", "metric")
 SMOOTHING_STEPS = 10
+# A slice of a run has on average at least this many entries for each point that is copied to lead it in.
+ENTRIES_PER_COPY = 50
 SECONDS_PER_HOUR = 3600
 
 
@@ -30,7 +32,23 @@ def merged_readings(entries: DataFrame) -> DataFrame:
     )
 
 
-def _lead_in(points: DataFrame, n_recent: int) -> DataFrame:
+def sliced_costs(log: DataFrame, smoothing_steps: int) -> DataFrame:
+    """Each run's finite cost per step. Runs with more than a task's share of the log are cut into slices."""
+    entries, least_entries = cost_entries(log), ENTRIES_PER_COPY * smoothing_steps
+    latest = entries.groupBy("run_id", "step").agg(_latest_entry()["reading"].alias("cost"))
+
+    # Fewer runs than there are slices can be this long.
+    is_long = F.col("count") > max(entries.count() / slice_count(log), 2 * least_entries)
+    lengths = dict(entries.groupBy("run_id").count().where(is_long).collect())
+    in_long_run = F.col("run_id").isin(*lengths)
+    cuts = []
+    if lengths:
+        cuts = slice_cuts(entries.where(in_long_run), "step", sum(lengths.values()) // len(lengths) // least_entries)
+    points = with_slices(latest.where(is_finite(F.col("cost"))), "step", cuts)
+    return points.withColumn(SLICE, F.when(in_long_run, F.col(SLICE)).otherwise(0))
+
+
+def lead_in(points: DataFrame, n_recent: int) -> DataFrame:
     """For each slice of a run, the earlier points that its curve depends on: the best and the most recent."""
     part = Window.partitionBy("run_id", SLICE)
     recent = F.when(F.col("from_end") <= n_recent, F.struct("step", "cost"))
@@ -58,14 +76,11 @@ def cost_curves(log: DataFrame, smoothing_steps: int = SMOOTHING_STEPS) -> DataF
     A long run is cut into slices of steps. Each slice is led in by copies of the few earlier points
     that it needs, so ordinary windows give exact results while no task holds a whole run.
     """
-    entries = cost_entries(log)
-    latest = entries.groupBy("run_id", "step").agg(_latest_entry()["reading"].alias("cost"))
-    points = with_slices(latest.where(is_finite(F.col("cost"))), "step", slice_cuts(entries, "step"))
-
+    points = sliced_costs(log, smoothing_steps)
     part = Window.partitionBy("run_id", SLICE).orderBy("step")
     return (
         points.withColumn("own", F.lit(True))
-        .unionByName(_lead_in(points, smoothing_steps - 1).withColumn("own", F.lit(False)))
+        .unionByName(lead_in(points, smoothing_steps - 1).withColumn("own", F.lit(False)))
         .withColumn("smooth_cost", F.avg("cost").over(part.rowsBetween(1 - smoothing_steps, 0)))
         .withColumn("best", F.min(F.struct("cost", "step")).over(part.rowsBetween(Window.unboundedPreceding, 0)))
         .where("own")

@@ -77,12 +77,12 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, monkeypatch):
 
 
 def test_cost_curves_carry_their_history_over_slices_of_a_single_step(spark):
-    # The long run decides where the slices are cut, so the sparse run has at most one step in each.
-    steps = {1: range(3000), 2: range(0, 3000, 150)}
+    # The first run decides where the early slices are cut, so the second has at most one step in each of those.
+    steps = {1: range(9000), 2: [*range(0, 9000, 1500), *range(9000, 11_000)], 3: range(0, 3000, 150)}
     costs = {run: [float((step * 37 + 50) % 101) for step in own] for run, own in steps.items()}
     entries = [(run, step, cost) for run in steps for step, cost in zip(steps[run], costs[run])]
     log = small_frame(spark, entries, "run_id bigint, step bigint, reading double").selectExpr(
-        "*", "run_id * 10000 + step AS log_id", "'cost' AS metric", "timestamp_seconds(0) AS logged_at"
+        "*", "run_id * 100000 + step AS log_id", "'cost' AS metric", "timestamp_seconds(0) AS logged_at"
     )
     expected = []
     for run, own in costs.items():
@@ -91,3 +91,20 @@ def test_cost_curves_carry_their_history_over_slices_of_a_single_step(spark):
             expected.append((run, step, own[place], sum(recent) / len(recent), best, steps[run][own.index(best)]))
 
     assert_same_rows(run_logs.cost_curves(log), expected)
+
+
+@pytest.mark.parametrize("n_partitions", [200, 16_000])
+def test_only_long_runs_are_sliced_and_few_points_are_copied(spark, monkeypatch, n_partitions):
+    monkeypatch.setattr(ordering, "shuffle_width", lambda _: n_partitions)
+    log = spark.range(40_000).selectExpr(
+        "if(id < 4000, 0, id div 100) AS run_id",
+        "if(id < 4000, id, id % 100) AS step",
+        "id AS log_id",
+        "sin(id) AS reading",
+        "'cost' AS metric",
+        "timestamp_seconds(0) AS logged_at",
+    )
+    points = run_logs.sliced_costs(log, smoothing_steps=10)
+
+    assert run_logs.lead_in(points, 9).count() < 400
+    assert points.groupBy("run_id", ordering.SLICE).count().agg(F.max("count")).first()[0] <= 600
