@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.datasets.claims import FEATURE_TYPES
-from fitloom.jobs import accounts, claims, digits, fine_tuning, ingest, prepare, sparse
+from fitloom.jobs import accounts, bundles, claims, digits, fine_tuning, ingest, numeric, prepare, sparse
 from fitloom.session import open_session
 from fitloom.sources.replay import stream_folder
 from fitloom.sources.tables import SCHEMAS, write_table
@@ -47,6 +47,8 @@ JOBS = (
     claims.boost_claims,
     claims.compare_claim_recipes,
     claims.search_claim_settings,
+    bundles.train_claim_bundle,
+    bundles.submit_claim_bundle,
     digits.train_digit_softmax,
     digits.train_digit_network,
     digits.submit_digits,
@@ -55,7 +57,10 @@ JOBS = (
     digits.validate_edge_classifier,
     accounts.train_value_network,
     accounts.continue_value_network,
+    accounts.submit_values,
     accounts.compare_value_models,
+    numeric.train_numeric_network,
+    numeric.apply_numeric_network,
     sparse.train_boosted_trees,
     sparse.train_factorization,
     sparse.cross_validate_factorization,

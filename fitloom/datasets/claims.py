@@ -1,6 +1,6 @@
 """Insurance policies: an id, a 0/1 claim target and 57 numeric features."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.operators.columns import feature_columns, feature_vector
@@ -38,6 +38,11 @@ VEHICLE_MODEL = "ps_car_11_cat"
 PRODUCT_PAIR = ("ps_car_13", "ps_reg_03")
 
 
+def read(spark: SparkSession, path: str) -> DataFrame:
+    """A table of policies, without the columns in which ingestion and merging note where a row came from."""
+    return spark.read.parquet(path).drop(OUTCOME, *RECENCY, "file_id", "line")
+
+
 def is_labelled() -> Column:
     """Whether a policy has a target that can be learned from."""
     return F.col(TARGET).isin(0, 1)

@@ -3,43 +3,173 @@
 Learners read the library's row layouts: a dense ``features`` array, or ``indexes`` and ``values``,
 and ``fields`` as well for the factorization machine. A fitted learner replaces those columns by
 ``prediction`` and, if it classifies, a vector ``probability``. Tune a learner through its
-``settings`` param. Every fitted stage exposes what it learned as ``fitted``, which is saved like any
-other model or recipe.
+``settings`` param. Every fitted stage exposes what it learned as ``fitted``, and can be saved and
+loaded on its own or as part of a ``PipelineModel``.
 """
 
-from collections.abc import Callable, Sequence
+import logging
+from abc import abstractmethod
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasLabelCol
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import above_threshold, argmax, sigmoid, softmax
+from fitloom.functions.sql_text import quoted
 from fitloom.models.boosting import BoostingSettings, fit_trees
-from fitloom.models.factorization import ENTRY_COLUMNS, FactorSettings, fit_factors, with_prediction
+from fitloom.models.catalog import FFM, NUMERIC_NET, TREES, load_networks, save_network
+from fitloom.models.factorization import (
+    ENTRY_COLUMNS,
+    FactorSettings,
+    fit_factors,
+    load_factors,
+    save_factors,
+    with_prediction,
+)
 from fitloom.models.minibatch import fit_network
 from fitloom.models.network import Architecture
 from fitloom.models.network_scoring import with_outputs
 from fitloom.models.runs import new_run
 from fitloom.models.settings import TrainingSettings
-from fitloom.models.trees import with_margin
+from fitloom.models.trees import load_trees, save_trees, with_margin
 from fitloom.operators.columns import ROLE_COLUMNS, feature_columns, layout_columns, packed
 from fitloom.operators.recipes import IndicatorRecipe, ScaledRecipe
+from fitloom.sources.model_store import ModelStore
 
+logger = logging.getLogger(__name__)
 
-class FittedStage(Model):
-    """What any of these estimators returns."""
 
-    def __init__(self, fitted: Any, apply: Callable[[DataFrame], DataFrame]):
+class FittedStage(Model, MLWritable, MLReadable):
+    """What an estimator learned, and the few plain ``options`` that it takes to apply it."""
+
+    def __init__(self, fitted: Any, **options: Any):
         super().__init__()
         self.fitted = fitted
-        self._apply = apply
+        self.options = options
+
+    @abstractmethod
+    def save_fitted(self, spark: SparkSession, folder: str) -> None:
+        """Write what was learned."""
+
+    @staticmethod
+    @abstractmethod
+    def load_fitted(spark: SparkSession, folder: str, options: dict) -> Any:
+        """Read what ``save_fitted`` wrote."""
+
+    def write(self) -> MLWriter:
+        return _StageWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _StageReader(cls)
+
+
+class _StageWriter(MLWriter):
+    def __init__(self, stage: FittedStage):
+        super().__init__()
+        self.stage = stage
+
+    def saveImpl(self, path: str) -> None:
+        # The metadata comes last, so an interrupted save cannot be loaded.
+        self.stage.save_fitted(self.sparkSession, f"{path}/fitted")
+        DefaultParamsWriter.saveMetadata(self.stage, path, self.sparkSession, {"options": self.stage.options})
+
+
+class _StageReader(MLReader):
+    def __init__(self, stage_type: type[FittedStage]):
+        super().__init__()
+        self.stage_type = stage_type
+
+    def load(self, path: str) -> FittedStage:
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        fitted = self.stage_type.load_fitted(self.sparkSession, f"{path}/fitted", metadata["options"])
+        return self.stage_type(fitted, **metadata["options"])._resetUid(metadata["uid"])
+
+
+class RecipeModel(FittedStage):
+    """A fitted recipe. It finds its features by name; those that a table lacks are logged and count as unknown."""
+
+    def missing_features(self, rows: DataFrame) -> list[str]:
+        """The recipe's features that a table lacks."""
+        return [name for name in self.fitted.features if name not in rows.columns]
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        others = [quoted(name) for name in dataset.columns if name not in self.fitted.features]
+        if missing := self.missing_features(dataset):
+            logger.warning("the table lacks the features %s", ", ".join(missing))
+            dataset = dataset.withColumns(dict.fromkeys(missing, F.lit(None).cast("double")))
+        return self.fitted.transform(dataset).select(*others, packed(self.fitted.columns).alias("features"))
+
+    def save_fitted(self, spark: SparkSession, folder: str) -> None:
+        self.fitted.save(spark, folder)
+
+    @staticmethod
+    def load_fitted(spark: SparkSession, folder: str, options: dict) -> Any:
+        return (ScaledRecipe if options["scaled"] else IndicatorRecipe).load(spark, folder)
+
+
+def _decision(logit: Column) -> dict[str, Column]:
+    by_class = array_to_vector(F.array(sigmoid(-logit), sigmoid(logit)))
+    return {"probability": by_class, "prediction": above_threshold(sigmoid(logit)).cast("double")}
+
+
+class NetworkModel(FittedStage):
+    """A trained dense network."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        outputs = F.col("outputs")
+        results = {
+            "softmax": {"probability": array_to_vector(softmax(outputs)), "prediction": argmax(outputs).cast("double")},
+            "sigmoid": _decision(outputs[0]),
+            "linear": {"prediction": outputs[0]},
+        }[self.fitted.architecture.output]
+        return with_outputs(dataset, {"outputs": self.fitted}).withColumns(results).drop("outputs")
+
+    def save_fitted(self, spark: SparkSession, folder: str) -> None:
+        save_network(ModelStore(spark, folder), NUMERIC_NET, 0, self.fitted)
+
+    @staticmethod
+    def load_fitted(spark: SparkSession, folder: str, options: dict) -> Any:
+        store = ModelStore(spark, folder)
+        return load_networks(store, [store.require(NUMERIC_NET)])[0]
+
+
+class BoostedTreesModel(FittedStage):
+    """A trained tree ensemble."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        margin = F.col("margin")
+        results = _decision(margin) if self.options["objective"] == "logistic" else {"prediction": margin}
+        return with_margin(dataset, self.fitted).withColumns(results).drop("margin", *layout_columns(dataset))
+
+    def save_fitted(self, spark: SparkSession, folder: str) -> None:
+        save_trees(ModelStore(spark, folder), self.fitted)
+
+    @staticmethod
+    def load_fitted(spark: SparkSession, folder: str, options: dict) -> Any:
+        store = ModelStore(spark, folder)
+        return load_trees(store, store.require(TREES))
+
+
+class FactorizationModel(FittedStage):
+    """A trained field-aware factorization machine."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self._apply(dataset)
+        return with_prediction(dataset, self.fitted, self.options["key"])
+
+    def save_fitted(self, spark: SparkSession, folder: str) -> None:
+        save_factors(ModelStore(spark, folder), self.fitted)
+
+    @staticmethod
+    def load_fitted(spark: SparkSession, folder: str, options: dict) -> Any:
+        store = ModelStore(spark, folder)
+        return load_factors(store, store.require(FFM), options["n_factors"])
 
 
 class RecipeEstimator(Estimator):
@@ -53,12 +183,7 @@ class RecipeEstimator(Estimator):
     def _fit(self, dataset: DataFrame) -> FittedStage:
         features = feature_columns(dataset, self.roles)
         recipe = ScaledRecipe.fit(dataset, features, self.pair) if self.pair else IndicatorRecipe.fit(dataset, features)
-
-        def widen(rows: DataFrame) -> DataFrame:
-            others = [name for name in rows.columns if name not in features]
-            return recipe.transform(rows).select(*others, packed(recipe.columns).alias("features"))
-
-        return FittedStage(recipe, widen)
+        return RecipeModel(recipe, scaled=bool(self.pair))
 
 
 class _Learner(Estimator, HasLabelCol):
@@ -74,11 +199,6 @@ class _Learner(Estimator, HasLabelCol):
         return dataset.select(*key, F.col(self.getLabelCol()).alias("label"), *columns)
 
 
-def _decision(logit: Column) -> dict[str, Column]:
-    by_class = array_to_vector(F.array(sigmoid(-logit), sigmoid(logit)))
-    return {"probability": by_class, "prediction": above_threshold(sigmoid(logit)).cast("double")}
-
-
 class NetworkEstimator(_Learner):
     """A dense network of any shape, trained in mini-batches. An input width of None is read off the rows."""
 
@@ -100,18 +220,7 @@ class NetworkEstimator(_Learner):
         n_inputs = self.widths[0] or dataset.select(F.size("features")).first()[0]
         architecture = Architecture((n_inputs, *self.widths[1:]), self.activation, self.output)
         run = new_run(architecture, self.getOrDefault(self.settings))
-        network = fit_network(self._examples(dataset, layout_columns(dataset)), run).network()
-        outputs = F.col("outputs")
-        results = {
-            "softmax": {"probability": array_to_vector(softmax(outputs)), "prediction": argmax(outputs).cast("double")},
-            "sigmoid": _decision(outputs[0]),
-            "linear": {"prediction": outputs[0]},
-        }[self.output]
-
-        def score(rows: DataFrame) -> DataFrame:
-            return with_outputs(rows, {"outputs": network}).withColumns(results).drop("outputs")
-
-        return FittedStage(network, score)
+        return NetworkModel(fit_network(self._examples(dataset, layout_columns(dataset)), run).network())
 
 
 class BoostedTreesEstimator(_Learner):
@@ -121,14 +230,9 @@ class BoostedTreesEstimator(_Learner):
         super().__init__(settings, label)
 
     def _fit(self, dataset: DataFrame) -> FittedStage:
-        settings, margin = self.getOrDefault(self.settings), F.col("margin")
+        settings = self.getOrDefault(self.settings)
         trees = fit_trees(self._examples(dataset, layout_columns(dataset)), settings)
-        results = _decision(margin) if settings.objective == "logistic" else {"prediction": margin}
-
-        def score(rows: DataFrame) -> DataFrame:
-            return with_margin(rows, trees).withColumns(results).drop("margin", *layout_columns(rows))
-
-        return FittedStage(trees, score)
+        return BoostedTreesModel(trees, objective=settings.objective)
 
 
 class FactorizationEstimator(_Learner):
@@ -139,4 +243,4 @@ class FactorizationEstimator(_Learner):
 
     def _fit(self, dataset: DataFrame) -> FittedStage:
         model = fit_factors(self._examples(dataset, ENTRY_COLUMNS), self.getOrDefault(self.settings))
-        return FittedStage(model, lambda rows: with_prediction(rows, model, self.key))
+        return FactorizationModel(model, key=self.key, n_factors=model.n_factors)

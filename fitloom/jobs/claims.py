@@ -36,8 +36,9 @@ from fitloom.workspace import concurrently, spread
 logger = logging.getLogger(__name__)
 
 CLAIM_TRAINING = TrainingSettings(
-    rule="adam", rate=0.001, drop_rates=(0.1, 0.01), standardize=True, batch_size=6000, steps=60, sync_every=10
+    rule="adam", rate=0.001, drop_rates=(0.1, 0.01), standardize=True, batch_size=6000, steps=1000, sync_every=10
 )
+CLAIM_RETRAINING = replace(CLAIM_TRAINING, rule="descent", standardize=False)
 CLAIM_DESCENT = TrainingSettings(rule="descent", rate=0.001, steps=20, sync_every=10)
 CLAIM_MOMENTUM = TrainingSettings(rule="momentum", momentum=0.02, rate=0.001, l2=0.01, steps=10, sync_every=10)
 # Many small batches, for jobs that train several networks.
@@ -58,6 +59,12 @@ def _probabilities(policies: DataFrame, network: Network) -> DataFrame:
     return with_outputs(claims.vectors(policies, claims.ID), {"outputs": network}).select(claims.ID, probability())
 
 
+def score_both_tables(train: DataFrame, test: DataFrame, network: Network) -> DataFrame:
+    """(dataset, id, probability) for each distinct id of a training and a test table."""
+    scored_train = _probabilities(train, network).dropDuplicates([claims.ID])
+    return union_labelled("dataset", train=scored_train, test=_probabilities(test, network))
+
+
 def train_claim_network(
     spark: SparkSession,
     train_path: str,
@@ -67,12 +74,17 @@ def train_claim_network(
     output_dir: str,
     settings: TrainingSettings = CLAIM_TRAINING,
     file_format: str = PARQUET,
+    afresh: bool = False,
 ) -> DataFrame:
     """Train the claim network on recipe A's features and write every test policy's probability.
 
     The cost of each step is logged under a new run id, and the state is saved every ``sync_every``
-    steps. If ``save_dir`` has a finished save, training continues from it. The output folder gets the
-    CSV files ``halfway_predictions`` and ``predictions``, and the table ``probabilities`` for both inputs.
+    steps. The output folder gets the CSV files ``halfway_predictions`` and ``predictions``, and the
+    table ``probabilities`` for both inputs.
+
+    If the latest save in ``save_dir`` is that of a stopped run, that run is completed. After a completed
+    run, a new full run starts from its weights and inputs, or with ``afresh`` from start values. Steps
+    count on either way, so the newest save is always the current one.
 
     The default is Adam on standardized inputs. For plain descent from unit truncated-normal weights,
     set ``rule`` to 'descent' and ``start`` to 'unit_truncated', and turn ``standardize`` off.
@@ -83,24 +95,25 @@ def train_claim_network(
     store, log = ModelStore(spark, save_dir), RunLog(spark, log_dir, CLAIM_NET)
 
     def start() -> Run:
-        if save := store.current(CLAIM_NET):
-            return Run(TrainingState.restore(store, save, architecture_of(save), settings), settings)
-        return _new_claim_run(_listed_inputs(IndicatorRecipe.fit(train, features)), settings)
+        save = store.current(CLAIM_NET)
+        if save and not afresh:
+            return Run(TrainingState.restore(store, save, architecture_of(save), settings).resumed(), settings)
+        run = _new_claim_run(_listed_inputs(IndicatorRecipe.fit(train, features)), settings)
+        return run._replace(state=replace(run.state, step=save.step, first_step=save.step)) if save else run
 
     def record(progress: Progress) -> None:
         state = progress.state
         if state.done - len(progress.readings) < settings.length / 2 <= state.done:
             write_probabilities(_probabilities(test, state.network()), f"{output_dir}/halfway_predictions")
-        state.save(store, CLAIM_NET, settings)
+        if state.done < settings.length:
+            state.save(store, CLAIM_NET, settings)
 
     run, _ = concurrently(spark, start, lambda: quarantine(train, claims.defect(), f"{output_dir}/quarantine/train"))
-    network = fit_network(claims.examples(train), run, log, record).network()
-
-    scored = union_labelled(
-        "dataset", train=_probabilities(train, network).dropDuplicates([claims.ID]), test=_probabilities(test, network)
-    )
-    scored = write_table(scored, f"{output_dir}/probabilities")
+    final = fit_network(claims.examples(train), run, log, record)
+    scored = write_table(score_both_tables(train, test, final.network()), f"{output_dir}/probabilities")
     write_probabilities(scored.where("dataset = 'test'"), f"{output_dir}/predictions")
+    # This save marks the run as completed, so it comes after the predictions.
+    final.save(store, CLAIM_NET, settings)
     return scored
 
 
@@ -113,7 +126,7 @@ def continue_claim_network(
     stop_after: int | None = None,
 ) -> DataFrame:
     """Continue training the saved claim network by whole-table descent; a rerun picks up where it stopped."""
-    examples = claims.examples(spark.read.parquet(train_path)).drop("key")
+    examples = claims.examples(claims.read(spark, train_path)).drop("key")
     return fine_tune(examples, CLAIM_NET, save_dir, output_dir, settings, stop_after)
 
 
@@ -150,7 +163,7 @@ def score_claim_saves(
     """
     store, path = ModelStore(spark, save_dir), f"{output_dir}/snapshots"
     saves = [save for save in store.finished(CLAIM_NET) if not save_ids or save.save_id in save_ids]
-    vectors = spread(claims.vectors(spark.read.parquet(test_path), claims.ID))
+    vectors = spread(claims.vectors(claims.read(spark, test_path), claims.ID))
     scored = score_saves(vectors, store, saves).select("save_id", "step", claims.ID, probability())
     scored.write.partitionBy("step", "save_id").option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
     return spark.read.schema(scored.schema).parquet(path).select(*scored.columns) if saves else scored
@@ -164,7 +177,7 @@ def boost_claims(
     settings: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """Train boosted trees on the claims table, save them to ``model`` and write both tables' ``probabilities``."""
-    train, test = spark.read.parquet(train_path), spark.read.parquet(test_path)
+    train, test = claims.read(spark, train_path), claims.read(spark, test_path)
     features = shared_features(train, test)
     store = ModelStore(spark, f"{output_dir}/model")
     trees = load_trees(store, save_trees(store, fit_trees(spread(claims.examples(train)), settings), features))
@@ -185,7 +198,7 @@ def compare_claim_recipes(
     Writes ``probabilities`` per policy and ``metrics`` per recipe and side. Held-out rows affect no
     vocabulary, statistic or weight.
     """
-    stored = spark.read.parquet(train_path)
+    stored = claims.read(spark, train_path)
     features = feature_columns(stored)
     policies = stored.where(claims.is_labelled())
     own_side = side(claims.ID, seed=settings.seed).alias("side")
@@ -238,7 +251,7 @@ def search_claim_settings(
     All settings and folds are trained in the same passes over the data; only the vocabulary, which
     ignores the target, is shared between folds. Writes the table ``results`` and the store ``model``.
     """
-    train = spark.read.parquet(train_path)
+    train = claims.read(spark, train_path)
     inputs = _listed_inputs(IndicatorRecipe.fit(train, feature_columns(train)))
     examples = claims.examples(train, fold(claims.ID, n_folds, settings.seed).alias("fold"))
     grid = settings_grid(settings)

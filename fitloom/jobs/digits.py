@@ -29,10 +29,10 @@ from fitloom.sources.tables import quarantine, union_labelled, write_table
 from fitloom.workspace import cached, concurrently, spread
 
 SOFTMAX_TRAINING = TrainingSettings(
-    rule="descent", rate=0.01, summed_loss=True, start="zeros", batch_size=1000, steps=200, sync_every=50
+    rule="descent", rate=0.01, summed_loss=True, start="zeros", batch_size=1000, steps=8000, sync_every=250
 )
 NETWORK_TRAINING = TrainingSettings(
-    rule="adam", rate=0.01, summed_loss=True, start="small_truncated", batch_size=200, steps=200, sync_every=25
+    rule="adam", rate=0.01, summed_loss=True, start="small_truncated", batch_size=200, steps=4000, sync_every=200
 )
 SOFTMAX_DESCENT = TrainingSettings(rule="descent", rate=0.01, start="zeros", input_divisor=digits.MAX_GREY, steps=20)
 DIGIT_TRIALS = TrainingSettings(

@@ -1,6 +1,8 @@
-"""Jobs that turn delivered text and logs into tables. Rejected lines go to ``quarantine`` with their reason."""
+"""Jobs that turn delivered text and logs into tables.
 
-from collections.abc import Callable
+Parsed lines are written once, to a table ``lines`` with a folder per status: ``lines/status=ok`` is the typed
+table of accepted rows, which the other jobs read. Rejected lines also go to ``quarantine`` with their text.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,39 +20,39 @@ from fitloom.sources.delimited import (
     parse_images,
     with_row_numbers,
 )
-from fitloom.sources.inputs import PARQUET, load_lines, stage_parsed
-from fitloom.sources.lines import accepted
+from fitloom.sources.inputs import PARQUET, is_table, load_lines, stage_parsed
+from fitloom.sources.lines import accepted, read_lines
 from fitloom.sources.sparse_text import field_line, parse_sparse, with_fields
 from fitloom.sources.tables import SCHEMAS, quarantine, write_table
 from fitloom.sources.versioned import VersionedTable
 from fitloom.workspace import concurrently, materialize, spread
 
 
-def _ingest(parsed: DataFrame, output_dir: str, shape: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    staged = stage_parsed(parsed, f"{output_dir}/quarantine")
-    write_table(shape(accepted(staged)), f"{output_dir}/accepted")
-    return staged
+def _ingest(parsed: DataFrame, output_dir: str) -> DataFrame:
+    return stage_parsed(parsed, f"{output_dir}/quarantine", f"{output_dir}/lines")
 
 
 def ingest_claims(spark: SparkSession, input_path: str, output_dir: str, file_format: str = PARQUET) -> DataFrame:
-    """Read claims CSV files, matching columns by each file's header, into a typed table ``accepted``."""
+    """Read claims CSV files, matching columns by each file's header, into a typed table."""
     lines = load_lines(spark, input_path, file_format, feed="claims").select("line_id", "file_id", "line")
-    return _ingest(parse_headed(lines, claims.COLUMN_TYPES), output_dir, lambda rows: rows.select(*claims.COLUMN_TYPES))
+    return _ingest(parse_headed(lines, claims.COLUMN_TYPES), output_dir)
 
 
 def ingest_digits(spark: SparkSession, input_path: str, output_dir: str, file_format: str = PARQUET) -> DataFrame:
-    """Read headerless digit CSV files by position into a table ``accepted`` that keeps file order."""
-    lines = load_lines(spark, input_path, file_format, feed="digits").select("line_id", "file_id", "line")
-    parsed = parse_images(with_row_numbers(lines))
-    return _ingest(parsed, output_dir, lambda rows: rows.selectExpr("line_id AS file_pos", "label", "pixels"))
+    """Read headerless digit CSV files by position into a typed table that keeps file order."""
+    if is_table(file_format):
+        lines = with_row_numbers(load_lines(spark, input_path, file_format, feed="digits"))
+    else:
+        lines = read_lines(spark, input_path, ranked=True)
+    lines = lines.selectExpr("line_id", "file_id", "line", "row_no", "line_id AS file_pos")
+    return _ingest(parse_images(lines), output_dir)
 
 
 def ingest_amounts(spark: SparkSession, input_path: str, output_dir: str, file_format: str = PARQUET) -> DataFrame:
-    """Read account CSV files of 4,993 columns into a table ``accepted``, and return their non-zero cells."""
+    """Read account CSV files of 4,993 columns into a typed table, and return their non-zero cells."""
     lines = load_lines(spark, input_path, file_format, feed="amounts").select("line_id", "file_id", "line")
     headers = materialize(first_lines(lines), "headers")
-    staged = _ingest(parse_amounts(lines, headers), output_dir, lambda rows: rows.select("id", "target", "features"))
-    return amount_cells(accepted(staged), headers)
+    return amount_cells(accepted(_ingest(parse_amounts(lines, headers), output_dir)), headers)
 
 
 def ingest_sparse(
@@ -58,7 +60,7 @@ def ingest_sparse(
 ) -> DataFrame:
     """Parse sparse text, with or without fields, into a table ``lines`` of labels and entries."""
     parsed = parse_sparse(spread(load_lines(spark, input_path, file_format)), field_aware)
-    return stage_parsed(parsed, f"{output_dir}/quarantine", f"{output_dir}/lines")
+    return _ingest(parsed, output_dir)
 
 
 def describe_files(
@@ -76,26 +78,29 @@ def merge_claim_deliveries(
 
     Per id, the accepted line exported last replaces the whole row. Every run writes a new version
     under ``claims``, starting from the last version there or else from ``table_path``, so a stop
-    leaves the earlier table readable. ``outcome`` says what the run did to each policy.
+    leaves the earlier table readable. ``outcome`` says what the run did to each policy. Rows keep the
+    ``exported_at`` and ``line_id`` of their line, so an older file that arrives later changes nothing.
     """
-    columns = list(claims.COLUMN_TYPES)
+    columns = [*claims.COLUMN_TYPES, *claims.RECENCY]
     lines = load_lines(spark, input_path, file_format, feed="claims").drop("feed")
     delivered = accepted(stage_parsed(parse_headed(lines, claims.COLUMN_TYPES), f"{output_dir}/quarantine"))
 
-    table = VersionedTable(spark, f"{output_dir}/claims", f"{claims.SCHEMA}, {claims.OUTCOME} string")
+    schema = f"{claims.SCHEMA}, exported_at timestamp, line_id bigint, {claims.OUTCOME} string"
+    table = VersionedTable(spark, f"{output_dir}/claims", schema)
     version = table.versions.next()
     known = nullify_non_finite(table.read() if version else spark.read.parquet(table_path), claims.FEATURES)
 
     known_ids = known.select(claims.ID).distinct().withColumn(claims.OUTCOME, F.lit("updated"))
     changes = (
-        latest_per_key(delivered.selectExpr(*columns, *claims.RECENCY), [claims.ID], claims.RECENCY)
+        latest_per_key(delivered.select(columns), [claims.ID], claims.RECENCY)
         .join(known_ids, claims.ID, "left")
         .fillna({claims.OUTCOME: "inserted"})
     )
-    # A known row has no export time, and so loses to any delivered line.
-    kept = known.selectExpr(*columns, f"'kept' AS {claims.OUTCOME}")
-    candidates = kept.unionByName(changes, allowMissingColumns=True)
-    return table.replace(latest_per_key(candidates, [claims.ID], claims.RECENCY).drop(*claims.RECENCY), version)
+    # A row that was never delivered has no export time, and so loses to any line. A line delivered again wins.
+    kept = known.selectExpr(*[name for name in columns if name in known.columns], f"'kept' AS {claims.OUTCOME}")
+    candidates = changes.unionByName(kept, allowMissingColumns=True).withColumn("new", F.col(claims.OUTCOME) != "kept")
+    merged = latest_per_key(candidates, [claims.ID], [*claims.RECENCY, "new"]).drop("new")
+    return table.replace(merged, version).drop(*claims.RECENCY)
 
 
 def export_field_file(spark: SparkSession, input_path: str, output_dir: str, columns_per_field: int = 100) -> DataFrame:

@@ -31,7 +31,7 @@ def widen_with_indicators(
     spark: SparkSession, train_path: str, test_path: str, output_dir: str, bound: int = WIDE_BOUND, fill: bool = True
 ) -> tuple[IndicatorRecipe, dict[str, DataFrame]]:
     """Fit recipe A on the training table; write both widened tables and the ``recipe``."""
-    train, test = spark.read.parquet(train_path), spark.read.parquet(test_path)
+    train, test = claims.read(spark, train_path), claims.read(spark, test_path)
     recipe = IndicatorRecipe.fit(train, shared_features(train, test), bound, fill)
     return recipe, _write_widened(recipe, output_dir, train=train, test=test)
 
@@ -40,7 +40,7 @@ def widen_and_scale(
     spark: SparkSession, train_path: str, test_path: str, output_dir: str, pair: tuple[str, ...] = claims.PRODUCT_PAIR
 ) -> tuple[ScaledRecipe, dict[str, DataFrame]]:
     """Fit recipe B on the training table; write both widened, scaled tables and the ``recipe``."""
-    train, test = spark.read.parquet(train_path), spark.read.parquet(test_path)
+    train, test = claims.read(spark, train_path), claims.read(spark, test_path)
     recipe = ScaledRecipe.fit(train, shared_features(train, test), pair)
     return recipe, _write_widened(recipe, output_dir, train=train, test=test)
 

@@ -105,11 +105,11 @@ def cross_validate_factorization(
     """
     examples = _field_examples(spark, train_path, file_format, output_dir)
     examples = examples.withColumn("fold", fold("key", n_folds, settings.seed))
-    with sharded_lines(examples, settings.seed) as shards:
+    with sharded_lines(examples, settings) as shards:
 
         def predict_fold(number: int) -> DataFrame:
-            model = fit_shards(shards.where(F.col("fold") != number), settings)
-            return with_prediction(shards.where(F.col("fold") == number).drop("shard"), model, "key")
+            model = fit_shards(shards._replace(rows=shards.rows.where(F.col("fold") != number)), settings)
+            return with_prediction(shards.rows.where(F.col("fold") == number).drop("shard"), model, "key")
 
         folds = concurrently(spark, *[partial(predict_fold, number) for number in range(n_folds)])
         scored = reduce(DataFrame.unionByName, folds).withColumnRenamed("key", "line_id")

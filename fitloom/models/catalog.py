@@ -1,6 +1,7 @@
 """The named models that a store can hold, and their shapes."""
 
 from collections.abc import Sequence
+from dataclasses import astuple
 
 from fitloom.datasets import accounts, digits
 from fitloom.models.network import Architecture, Network
@@ -10,6 +11,7 @@ CLAIM_NET = "claim_net"
 DIGIT_SOFTMAX = "digit_softmax"
 DIGIT_NET = "digit_net"
 VALUE_NET = "value_net"
+NUMERIC_NET = "numeric_net"
 FFM = "ffm"
 TREES = "trees"
 
@@ -26,7 +28,9 @@ def claim_architecture(n_inputs: int) -> Architecture:
 
 
 def architecture_of(save: Save) -> Architecture:
-    """The shape of a saved network."""
+    """The shape that a save records; a delivered save records none, and has the standard shape of its model."""
+    if save.shape:
+        return Architecture(*save.shape)
     return claim_architecture(len(save.inputs)) if save.model == CLAIM_NET else ARCHITECTURES[save.model]
 
 
@@ -43,4 +47,5 @@ def load_networks(store: ModelStore, saves: Sequence[Save]) -> list[Network]:
 
 def save_network(store: ModelStore, model: str, step: int, network: Network) -> Save:
     """Save a network for scoring, without the state that further training would need."""
-    return store.save(model, step, weights=network.architecture.tensors(network.parameters), inputs=network.inputs)
+    weights = network.architecture.tensors(network.parameters)
+    return store.save(model, step, weights, inputs=network.inputs, shape=astuple(network.architecture))

@@ -4,19 +4,22 @@ Rows have the arrays ``fields``, ``indexes`` and ``values``. The model grows wit
 it is a table of cells (see ``field_pairs``). While that table is small it is broadcast; beyond that
 it stays in shared storage, and a join brings each shard just the cells its lines use.
 
-Training alternates between AdaGrad epochs inside each shard and a grouped average of the shards'
-cells. A shard's say in a cell is how often it used it, so a rare index keeps what it has learned.
+Training alternates between AdaGrad epochs inside each shard and a grouped average of the cells of a
+wave of shards. A shard's say in a cell is how often it used it, so a rare index keeps what it has learned.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -25,10 +28,13 @@ from fitloom.functions.arrays import list_lengths
 from fitloom.functions.hashing import DEFAULT_SEED, random_below
 from fitloom.models.catalog import FFM
 from fitloom.models.field_pairs import BIAS_KEY, KEY_BASE, Cells, LineBatch
-from fitloom.models.shards import MIN_TASK_ROWS, deal, take_census, whole_shards
+from fitloom.models.shards import MIN_TASK_ROWS, Layout, deal, take_census, whole_shards
 from fitloom.sources.cost_log import Readings
-from fitloom.sources.model_store import ModelStore, Save
-from fitloom.workspace import broadcast_arrays, cached, core_count, materialize
+from fitloom.sources.model_store import CELL_SCHEMA, ModelStore, Save
+from fitloom.sources.tables import small_frame, write_table
+from fitloom.workspace import broadcast_arrays, cached, core_count, materialize, working_folder
+
+logger = logging.getLogger(__name__)
 
 ENTRY_COLUMNS = ("fields", "indexes", "values")
 N_FACTORS = 4
@@ -37,6 +43,11 @@ MAX_BROADCAST_NUMBERS = 2**24
 # Upper bound on entries times fields, summed over the lines of a shard.
 MAX_SHARD_SLOTS = 2**22
 SCORING_ENTRIES = 8192
+MAX_WAVES = 32
+# A stored cell is joined once for this many of the shards that use it, so a common one is no hot key.
+SHARDS_PER_REQUEST = 256
+# Trained models scale lines toward this size, so that products of four values stay finite. See ``field_pairs``.
+LINE_SCALE = 1e30
 # Stored column numbers have 32 bits, so the factors of very high fields continue in further tensors.
 _PAGE = 2**31
 
@@ -47,23 +58,25 @@ Kernel = Callable[[Iterable[pa.RecordBatch], Cells], Iterator[pa.RecordBatch]]
 class FactorSettings:
     """AdaGrad on squared loss with an L2 penalty; shards are averaged every ``sync_every`` epochs.
 
-    Factors start uniform between 0 and ``start_scale``. Training ends before ``epochs`` once the
-    error falls by less than the share ``tolerance`` from one averaging to the next.
+    Factors start uniform between 0 and ``start_scale``. ``wave_shards`` shards are averaged at a time,
+    or more in a large table. With a ``tolerance``, training ends early, and says so, once the error falls
+    by less than that share from one averaging to the next.
     """
 
     n_factors: int = N_FACTORS
     rate: float = 0.2
     l2: float = 0.0002
-    epochs: int = 8
-    sync_every: int = 2
+    epochs: int = 40
+    sync_every: int = 5
+    wave_shards: int = 8
     batch_size: int = 64
     start_scale: float = 0.1
-    tolerance: float = 0.05
+    tolerance: float = 0.0
     seed: int = DEFAULT_SEED
 
     def __post_init__(self):
-        if min(self.n_factors, self.epochs, self.sync_every, self.batch_size) < 1:
-            raise ValueError("n_factors, epochs, sync_every and batch_size must be positive")
+        if min(self.n_factors, self.epochs, self.sync_every, self.wave_shards, self.batch_size) < 1:
+            raise ValueError("n_factors, epochs, sync_every, wave_shards and batch_size must be positive")
 
 
 @dataclass(frozen=True)
@@ -73,19 +86,24 @@ class FactorModel:
     cells: Cells | DataFrame
     n_factors: int = N_FACTORS
     epochs: int = 0
+    line_scale: float = math.inf
+
+
+class ShardedLines(NamedTuple):
+    """Dealt training lines, and whether a model of all their cells is small enough to broadcast."""
+
+    rows: DataFrame
+    layout: Layout
+    model_is_small: bool
 
 
 def _cell_columns(width: int) -> list[str]:
     return [f"c{place}" for place in range(width)]
 
 
-def _settle(cells: DataFrame) -> Cells | DataFrame:
-    """Compute a table of cells: into memory if it is small enough to broadcast, else into shared storage."""
-    most_cells = MAX_BROADCAST_NUMBERS // len(cells.columns)
-    table = cells.limit(most_cells + 1).toArrow().sort_by("key")
-    if table.num_rows > most_cells:
-        return materialize(cells, "cells")
-    keys, *numbers = (column.to_numpy() for column in table.columns)
+def _fetch(cells: DataFrame) -> Cells:
+    """Bring a table of cells into memory, after its size has been checked."""
+    keys, *numbers = (column.to_numpy() for column in cells.toArrow().sort_by("key").columns)
     return Cells(keys, np.column_stack(numbers))
 
 
@@ -93,39 +111,50 @@ def _slot_count() -> Column:
     return F.size("indexes").cast("bigint") * (F.size(F.array_distinct("fields")) + 1) + 1
 
 
-def _run_kernel(lines: DataFrame, cells: Cells | DataFrame, kernel: Kernel, schema: StructType) -> DataFrame:
-    """Apply a kernel to lines together with their cells. Stored cells are joined by the lines' ``shard``."""
-    if isinstance(cells, Cells):
-        shared = broadcast_arrays(lines.sparkSession, cells._asdict())
-        return lines.mapInArrow(lambda batches: kernel(batches, Cells(**shared.value)), schema)
-
+def _with_needed_keys(lines: DataFrame) -> DataFrame:
+    """Each line once for the ``key`` of every cell that it uses."""
     keys_of_index = f"transform(line_fields, field -> (index + 1L) * {KEY_BASE} + field + 1)"
-    needed = (
+    return (
         lines.withColumn("line_fields", F.expr("array_append(array_distinct(fields), -1)"))
         .withColumn("keys", F.expr(f"flatten(transform(indexes, index -> {keys_of_index}))"))
-        .selectExpr("shard", f"explode(array_append(keys, {BIAS_KEY}L)) AS key")
-        .distinct()
+        .withColumn("key", F.expr(f"explode(array_append(keys, {BIAS_KEY}L))"))
+    )
+
+
+def _shared(spark: SparkSession, cells: Cells | DataFrame) -> Broadcast | DataFrame:
+    return broadcast_arrays(spark, cells._asdict()) if isinstance(cells, Cells) else cells
+
+
+def _run_kernel(lines: DataFrame, cells: Broadcast | DataFrame, kernel: Kernel, schema: StructType) -> DataFrame:
+    """Apply a kernel to lines together with their cells. Stored cells are joined by the lines' ``shard``."""
+    if isinstance(cells, Broadcast):
+        return lines.mapInArrow(lambda batches: kernel(batches, Cells(**cells.value)), schema)
+
+    requests = (
+        _with_needed_keys(lines)
+        .groupBy("key", F.expr(f"shard DIV {SHARDS_PER_REQUEST}"))
+        .agg(F.collect_set("shard").alias("shards"))
     )
 
     def with_own_cells(shard_lines: pa.Table, shard_cells: pa.Table) -> pa.Table:
         keys, *numbers = (column.to_numpy() for column in shard_cells.drop_columns("shard").sort_by("key").columns)
         return pa.Table.from_batches(list(kernel(shard_lines.to_batches(), Cells(keys, np.column_stack(numbers)))))
 
-    delivered = needed.join(cells, "key").select(F.col("shard").alias("shard"), *cells.columns)
+    delivered = requests.join(cells, "key").select(F.explode("shards").alias("shard"), *cells.columns)
     return lines.groupBy("shard").cogroup(delivered.groupBy("shard")).applyInArrow(with_own_cells, schema)
 
 
 def with_prediction(lines: DataFrame, model: FactorModel, key: str) -> DataFrame:
     """Replace the entries of each line by its ``prediction``. Cells that the model lacks are 0."""
     kept = [field for field in lines.schema if field.name not in ENTRY_COLUMNS]
-    kept_names, n_factors = [field.name for field in kept], model.n_factors
+    kept_names, n_factors, line_scale = [field.name for field in kept], model.n_factors, model.line_scale
 
     def predict(batches: Iterable[pa.RecordBatch], cells: Cells) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             chunk_no = np.cumsum(list_lengths(batch["indexes"])) // SCORING_ENTRIES
             for start, length in zip(*np.unique(chunk_no, return_index=True, return_counts=True)[1:]):
                 chunk = batch.slice(start, length)
-                terms = LineBatch(chunk)
+                terms = LineBatch(chunk, line_scale)
                 predictions = terms.predict(cells.fill(terms.keys, np.zeros((len(terms.keys), n_factors))))
                 yield chunk.select(kept_names).append_column("prediction", pa.array(predictions))
 
@@ -133,21 +162,23 @@ def with_prediction(lines: DataFrame, model: FactorModel, key: str) -> DataFrame
         n_slots = lines.agg(F.sum(_slot_count())).first()[0] or 0
         n_shards = max(math.ceil(n_slots / MAX_SHARD_SLOTS), core_count(lines.sparkSession))
         lines = lines.withColumn("shard", random_below(n_shards, DEFAULT_SEED, "shard", key))
-    return _run_kernel(lines, model.cells, predict, StructType([*kept, StructField("prediction", DoubleType())]))
+    schema = StructType([*kept, StructField("prediction", DoubleType())])
+    return _run_kernel(lines, _shared(lines.sparkSession, model.cells), predict, schema)
 
 
 @contextmanager
-def sharded_lines(examples: DataFrame, seed: int) -> Iterator[DataFrame]:
+def sharded_lines(examples: DataFrame, settings: FactorSettings) -> Iterator[ShardedLines]:
     """Deal lines with a ``key`` and a ``label`` into cached shards of bounded size."""
-    census = take_census(examples, _slot_count())
-    busy_cores = min(census.n_rows // MIN_TASK_ROWS, core_count(examples.sparkSession))
-    n_shards = max(math.ceil(census.size / MAX_SHARD_SLOTS), busy_cores, 2)
-    with cached(deal(examples, n_shards, census, seed)) as shards:
-        yield shards
+    n_lines, n_slots = take_census(examples, _slot_count())
+    layout = Layout.plan(n_lines, n_slots / MAX_SHARD_SLOTS, MIN_TASK_ROWS, settings.wave_shards, MAX_WAVES)
+    most_cells = MAX_BROADCAST_NUMBERS // (2 * settings.n_factors + 1)
+    with cached(deal(examples, layout, settings.seed)) as rows:
+        is_small = n_slots <= most_cells or _with_needed_keys(rows).select("key").distinct().count() <= most_cells
+        yield ShardedLines(rows, layout, is_small)
 
 
 def _start_cells(keys: np.ndarray, settings: FactorSettings) -> np.ndarray:
-    """Start values and accumulators. Factors are drawn from a hash of their key, so all shards agree."""
+    """Start values and the roots of their accumulators. Factors come from a hash of their key, so shards agree."""
     mixed = keys.astype(np.uint64)[:, np.newaxis] * np.uint64(settings.n_factors)
     mixed = mixed + np.arange(settings.n_factors, dtype=np.uint64)
     for multiplier in np.random.default_rng(settings.seed).integers(2**64, size=3, dtype=np.uint64):
@@ -161,7 +192,7 @@ def _train_shard(lines: pa.RecordBatch, cells: Cells, settings: FactorSettings,
     generator = np.random.default_rng([settings.seed, lines["shard"][0].as_py(), epochs.start])
     lines = lines.sort_by("key").take(generator.permutation(lines.num_rows))
     chunks = [lines.slice(start, settings.batch_size) for start in range(0, lines.num_rows, settings.batch_size)]
-    batches = [LineBatch(chunk) for chunk in chunks]
+    batches = [LineBatch(chunk, LINE_SCALE) for chunk in chunks]
     keys = np.unique(np.concatenate([batch.keys for batch in batches]))
     places = [np.searchsorted(keys, batch.keys) for batch in batches]
     uses = np.bincount(np.concatenate(places), np.concatenate([batch.uses for batch in batches]))
@@ -171,11 +202,11 @@ def _train_shard(lines: pa.RecordBatch, cells: Cells, settings: FactorSettings,
     for epoch in range(len(epochs)):
         for number in generator.permutation(len(batches)):
             batch, touched = batches[number], state[places[number]]
-            vectors, accumulators = np.hsplit(touched, 2)
+            vectors, roots = np.hsplit(touched, 2)
             errors, gradient = batch.errors_and_gradient(vectors, chunks[number]["label"].to_numpy())
             gradient += settings.l2 * (batch.uses * (batch.keys != BIAS_KEY))[:, np.newaxis] * vectors
-            accumulators += gradient * gradient
-            vectors -= settings.rate * gradient / np.sqrt(accumulators)
+            np.hypot(roots, gradient, out=roots)
+            vectors -= settings.rate * (gradient / roots)
             state[places[number]] = touched
             squared_errors[epoch, 0] += errors @ errors
 
@@ -186,52 +217,78 @@ def _train_shard(lines: pa.RecordBatch, cells: Cells, settings: FactorSettings,
     return pa.record_batch([keys, uses, *numbers.T], names=["key", "uses", *_cell_columns(state.shape[1])])
 
 
-def _train_stage(
-    shards: DataFrame, cells: Cells | DataFrame, settings: FactorSettings, epochs: range
-) -> tuple[Cells | DataFrame, Readings]:
-    def train(batches: Iterable[pa.RecordBatch], known: Cells) -> Iterator[pa.RecordBatch]:
-        return (_train_shard(lines, known, settings, epochs) for lines in whole_shards(batches))
-
-    names = _cell_columns(2 * settings.n_factors)
-    schema = StructType.fromDDL(", ".join(["key bigint", *(f"{name} double" for name in ["uses", *names])]))
-    averaged = (
-        _run_kernel(shards, cells, train, schema)
-        .groupBy("key")
-        .agg(*[F.expr(f"sum({name}) / sum(uses) AS {name}") for name in names])
-    )
-    cells = _settle(averaged) if isinstance(cells, Cells) else materialize(averaged, "cells")
-    if isinstance(cells, Cells):
-        is_error = cells.keys < 0
-        errors = zip(cells.keys[is_error].tolist(), cells.vectors[is_error, 0])
-        cells = Cells(cells.keys[~is_error], cells.vectors[~is_error])
-    else:
-        errors = cells.where("key < 0").select("key", "c0").collect()
-        cells = cells.where("key >= 0")
-    return cells, {-1 - key: {"rmse": math.sqrt(mse)} for key, mse in errors}
+class _Trainer:
+    """The cells of a model in training. While they are a stored table, only its latest version is kept."""
+
+    def __init__(self, shards: ShardedLines, settings: FactorSettings, storage: ExitStack):
+        self.shards, self.settings, self.storage = shards, settings, storage
+        self.cells: Cells | DataFrame = Cells(np.empty(0, np.int64), np.empty((0, 2 * settings.n_factors)))
+
+    def _keep_in_memory(self, averaged: DataFrame) -> list[tuple[int, float]]:
+        keys, vectors = _fetch(averaged)
+        self.cells = self.cells.updated(Cells(keys[keys >= 0], vectors[keys >= 0]))
+        return list(zip(keys[keys < 0].tolist(), vectors[keys < 0, 0]))
+
+    def _keep_in_storage(self, averaged: DataFrame) -> list[tuple[int, float]]:
+        if isinstance(self.cells, DataFrame):
+            numbers = [F.coalesce(f"new.{name}", f"old.{name}").alias(name) for name in averaged.columns[1:]]
+            averaged = averaged.alias("new").join(self.cells.alias("old"), "key", "full").select("key", *numbers)
+        with self.storage.pop_all():
+            folder = self.storage.enter_context(working_folder(averaged.sparkSession, "cells"))
+            stored = write_table(averaged, f"{folder}/cells")
+        self.cells = stored.where("key >= 0")
+        return stored.where("key < 0").select("key", "c0").collect()
+
+    def _train_wave(self, shards: range, epochs: range) -> dict[int, float]:
+        """Train some shards side by side and average them. Returns each epoch's mean squared error."""
+        settings, names = self.settings, _cell_columns(2 * self.settings.n_factors)
+
+        def train(batches: Iterable[pa.RecordBatch], known: Cells) -> Iterator[pa.RecordBatch]:
+            return (_train_shard(lines, known, settings, epochs) for lines in whole_shards(batches))
+
+        lines = self.shards.rows.where(F.col("shard").between(shards[0], shards[-1]))
+        shared = _shared(lines.sparkSession, self.cells)
+        schema = StructType.fromDDL(", ".join(["key bigint", *(f"{name} double" for name in ["uses", *names])]))
+        means = [F.expr(f"sum({name}) / sum(uses) AS {name}") for name in names]
+        keep = self._keep_in_memory if self.shards.model_is_small else self._keep_in_storage
+        try:
+            errors = keep(_run_kernel(lines, shared, train, schema).groupBy("key").agg(*means))
+        finally:
+            if isinstance(shared, Broadcast):
+                shared.destroy()
+        return {-1 - key: mse for key, mse in errors}
+
+    def train(self, epochs: range) -> Readings:
+        """Take these epochs on every wave in turn. Their error is the mean over the waves, which are equally large."""
+        layout = self.shards.layout
+        waves = list(filter(None, (self._train_wave(layout.shards_of(wave), epochs) for wave in range(layout.n_waves))))
+        return {epoch: {"rmse": math.sqrt(np.mean([errors[epoch] for errors in waves]))} for epoch in epochs if waves}
 
 
 def fit_shards(
-    shards: DataFrame, settings: FactorSettings, on_stage: Callable[[Readings], None] | None = None
+    shards: ShardedLines, settings: FactorSettings, on_stage: Callable[[Readings], None] | None = None
 ) -> FactorModel:
-    """Train on ``sharded_lines`` or a selection of them, reporting each epoch's error to ``on_stage``."""
-    cells: Cells | DataFrame = Cells(np.empty(0, np.int64), np.empty((0, 2 * settings.n_factors)))
-    error = math.inf
-    for first in range(0, settings.epochs, settings.sync_every):
-        epochs = range(first, min(first + settings.sync_every, settings.epochs))
-        cells, readings = _train_stage(shards, cells, settings, epochs)
-        if on_stage:
-            on_stage(readings)
-        earlier_error, error = error, readings[epochs[-1]]["rmse"] if readings else 0.0
-        if settings.tolerance and error >= (1 - settings.tolerance) * earlier_error:
-            break
-    return FactorModel(cells, settings.n_factors, epochs.stop)
+    """Train on ``sharded_lines`` or a selection of their rows, reporting each epoch's error to ``on_stage``."""
+    with ExitStack() as storage:
+        trainer, error = _Trainer(shards, settings, storage), math.inf
+        for first in range(0, settings.epochs, settings.sync_every):
+            epochs = range(first, min(first + settings.sync_every, settings.epochs))
+            readings = trainer.train(epochs)
+            if on_stage:
+                on_stage(readings)
+            earlier_error, error = error, readings[epochs[-1]]["rmse"] if readings else 0.0
+            if settings.tolerance and error >= (1 - settings.tolerance) * earlier_error:
+                logger.warning("the error has settled at %g after %d of %d epochs", error, epochs.stop, settings.epochs)
+                break
+        cells = trainer.cells if shards.model_is_small else materialize(trainer.cells, "cells")
+    return FactorModel(cells, settings.n_factors, epochs.stop, LINE_SCALE)
 
 
 def fit_factors(
     examples: DataFrame, settings: FactorSettings = FactorSettings(), on_stage: Callable[[Readings], None] | None = None
 ) -> FactorModel:
     """Train on lines with a ``key`` and a ``label``."""
-    with sharded_lines(examples.select("key", "label", *ENTRY_COLUMNS), settings.seed) as shards:
+    with sharded_lines(examples.select("key", "label", *ENTRY_COLUMNS), settings) as shards:
         return fit_shards(shards, settings, on_stage)
 
 
@@ -260,7 +317,8 @@ def save_factors(store: ModelStore, model: FactorModel) -> Save:
             "weight",
         )
     )
-    return store.save(FFM, model.epochs, weights=weights)
+    line_scale = small_frame(store.spark, [("line_scale", 0, 0, model.line_scale)], CELL_SCHEMA)
+    return store.save(FFM, model.epochs, weights=weights.union(line_scale))
 
 
 def load_factors(store: ModelStore, save: Save, n_factors: int = N_FACTORS) -> FactorModel:
@@ -280,4 +338,8 @@ def load_factors(store: ModelStore, save: Save, n_factors: int = N_FACTORS) -> F
     )
     names = _cell_columns(n_factors)
     columns = [F.expr(f"sum(if(factor = {place}, weight, 0D)) AS {name}") for place, name in enumerate(names)]
-    return FactorModel(_settle(numbers.groupBy("key").agg(*columns)), n_factors, save.step)
+    cells = numbers.groupBy("key").agg(*columns)
+    is_small = numbers.count() * (n_factors + 1) <= MAX_BROADCAST_NUMBERS
+    line_scale = store.load_tensor(save, "line_scale", (1, 1)).item()
+    cells = _fetch(cells) if is_small else materialize(cells, "cells")
+    return FactorModel(cells, n_factors, save.step, line_scale or math.inf)

@@ -10,6 +10,7 @@ with itself is taken out. The work is entries times fields, however many entries
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,7 @@ KEY_BASE = 2**31
 BIAS_KEY = 0
 # Values further apart than this are summed separately; taking a huge one out again would wipe out the rest.
 MAGNITUDE_BITS = 20
+_LARGEST = np.finfo(np.float64).max
 
 
 def _ranges(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -30,9 +32,11 @@ def _ranges(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return run, np.arange(len(run)) - (np.cumsum(lengths) - lengths)[run]
 
 
-def _squarable(numbers: np.ndarray) -> np.ndarray:
-    """Zero the numbers whose square would overflow, so that one absurd line cannot spoil the model."""
-    return np.where(np.abs(numbers) < 1e100, numbers, 0.0)
+def _scaled(values: np.ndarray, line: np.ndarray, line_scale: float) -> np.ndarray:
+    """Divide each line's values by ``hypot(1, greatest / line_scale)``, which is exactly 1 for ordinary lines."""
+    greatest = np.zeros(line.max(initial=0) + 1)
+    np.maximum.at(greatest, line, np.abs(values))
+    return values / np.hypot(1, greatest / line_scale)[line]
 
 
 class Cells(NamedTuple):
@@ -49,14 +53,20 @@ class Cells(NamedTuple):
             vectors[known] = self.vectors[places[known], : vectors.shape[1]]
         return vectors
 
+    def updated(self, newer: Cells) -> Cells:
+        """These cells and the newer ones, which win where both have a key."""
+        keys, places = np.unique(np.concatenate([newer.keys, self.keys]), return_index=True)
+        return Cells(keys, np.concatenate([newer.vectors, self.vectors])[places])
+
 
 class LineBatch:
     """The terms of a batch of lines. ``keys`` lists the distinct cells they use."""
 
-    def __init__(self, lines: pa.RecordBatch):
+    def __init__(self, lines: pa.RecordBatch, line_scale: float = math.inf):
         self.n_lines = lines.num_rows
         line, _ = _ranges(list_lengths(lines["indexes"]))
         field, index, value = (list_cells(lines[name]) for name in ("fields", "indexes", "values"))
+        value = _scaled(value, line, line_scale)
         magnitude = (np.frexp(value)[1] + MAGNITUDE_BITS // 2) // MAGNITUDE_BITS
         order = np.lexsort((index, magnitude, field, line))
         field, value, linear_key = field[order], value[order], (index[order].astype(np.int64) + 1) * KEY_BASE
@@ -100,13 +110,17 @@ class LineBatch:
         return gradient
 
     def predict(self, vectors: np.ndarray) -> np.ndarray:
-        """Each line's prediction, given one vector per key. One that overflows is brought back into range."""
+        """Each line's prediction, given one vector per key. Only unscaled lines can overflow."""
         with np.errstate(over="ignore", invalid="ignore"):
-            return np.nan_to_num(self._forward(vectors)[0])
+            return self._forward(vectors)[0]
 
     def errors_and_gradient(self, vectors: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each line's error, and the gradient of half the summed squared error in each key's vector."""
-        with np.errstate(over="ignore", invalid="ignore"):
-            predictions, partners = self._forward(vectors)
-            errors = _squarable(predictions - labels)
-            return errors, _squarable(self._gradient(vectors, errors, partners))
+        """Each line's error, and the gradient of half the summed squared error in each key's vector.
+
+        A slope beyond the range of a double becomes the largest double of its sign.
+        """
+        predictions, partners = self._forward(vectors)
+        errors = predictions - labels
+        unit = max(np.abs(errors).max(), 1.0)
+        with np.errstate(over="ignore"):
+            return errors, np.clip(self._gradient(vectors, errors / unit, partners) * unit, -_LARGEST, _LARGEST)

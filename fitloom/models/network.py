@@ -17,6 +17,8 @@ ACTIVATIONS = ("relu", "sigmoid")
 OUTPUTS = ("softmax", "sigmoid", "linear")
 # Up to this many sparse rows, a dense product over just the columns they use is the fastest.
 FEW_ROWS = 128
+# Logits further below the greatest add nothing, and their subnormal exponentials would slow every product.
+LOGIT_RANGE = 60
 
 
 @dataclass(frozen=True)
@@ -101,7 +103,9 @@ class SparseRows:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
-    def __getitem__(self, rows: np.ndarray) -> SparseRows:
+    def __getitem__(self, rows: np.ndarray | slice) -> SparseRows:
+        if isinstance(rows, slice):
+            rows = np.arange(*rows.indices(len(self)))
         lengths = self.bounds[rows + 1] - self.bounds[rows]
         cells = np.repeat(self.bounds[rows] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
         return SparseRows(lengths, self.indexes[cells], self.values[cells], self.width)
@@ -115,6 +119,10 @@ class SparseRows:
                 zeros[row] = self.values[start:stop] @ dense[self.indexes[start:stop]]
         return zeros
 
+    def padded(self, n_empty: int) -> SparseRows:
+        """The matrix with so many rows of zeros below it."""
+        return SparseRows(np.pad(np.diff(self.bounds), (0, n_empty)), self.indexes, self.values, self.width)
+
     def _cell_rows(self) -> np.ndarray:
         return np.repeat(np.arange(len(self)), np.diff(self.bounds))
 
@@ -165,7 +173,7 @@ def tally_and_slopes(output: str, outputs: np.ndarray, labels: np.ndarray) -> tu
     if output == "softmax":
         true_class = np.arange(len(labels)), labels.astype(int)
         shifted = outputs - outputs.max(axis=1, keepdims=True)
-        weights = np.exp(shifted)
+        weights = np.exp(np.maximum(shifted, -LOGIT_RANGE)) * (shifted > -LOGIT_RANGE)
         totals = weights.sum(axis=1)
         losses = np.log(totals) - shifted[true_class]
         slopes = errors = weights / totals[:, np.newaxis]
@@ -188,8 +196,9 @@ def summed_gradient(
     labels: np.ndarray,
     drop_rates: Sequence[float] = (),
     generator: np.random.Generator | None = None,
+    out: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The tally of a batch and the gradient of its summed loss. Dropout follows each hidden layer."""
+    """The tally of a batch and the gradient of its summed loss, in ``out`` if given. Dropout follows hidden layers."""
     layers = architecture.layers(parameters)
     signals, slopes = [inputs], []
     for place, (weights, biases) in enumerate(layers[:-1]):
@@ -203,7 +212,7 @@ def summed_gradient(
         slopes.append(slope)
     tally, blame = tally_and_slopes(architecture.output, signals[-1] @ layers[-1][0] + layers[-1][1], labels)
 
-    gradient = np.empty_like(parameters)
+    gradient = np.empty_like(parameters) if out is None else out
     for (weights, _), (for_weights, for_biases) in zip(layers[::-1], architecture.layers(gradient)[::-1]):
         if isinstance(signal := signals.pop(), SparseRows):
             signal.multiply_transposed(blame, out=for_weights)

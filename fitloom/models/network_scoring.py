@@ -33,9 +33,10 @@ def _outputs(
     architecture: Architecture, parameters: np.ndarray, input_map: InputMap | None, source: np.ndarray | SparseRows
 ) -> np.ndarray:
     if isinstance(source, SparseRows):
-        return forward(architecture, parameters, source)
-    padded = np.pad(source.astype(np.float64, copy=False), [(0, -len(source) % TILE_ROWS), (0, 0)])
-    tiles = np.split(padded, len(padded) // TILE_ROWS)
+        padded = source.padded(-len(source) % TILE_ROWS)
+    else:
+        padded = np.pad(source.astype(np.float64, copy=False), [(0, -len(source) % TILE_ROWS), (0, 0)])
+    tiles = (padded[start : start + TILE_ROWS] for start in range(0, len(padded), TILE_ROWS))
     outputs = [forward(architecture, parameters, input_map(tile) if input_map else tile) for tile in tiles]
     return np.concatenate(outputs)[: len(source)]
 
@@ -87,7 +88,7 @@ def score_saves(rows: DataFrame, store: ModelStore, saves: Sequence[Save]) -> Da
         networks = {f"_outputs_{place}": network for place, network in enumerate(load_networks(store, group))}
         results = ", ".join(
             f"struct({save_id}L AS save_id, {string(model)} AS model, {step}L AS step, {name} AS outputs)"
-            for (save_id, model, step, _), name in zip(group, networks)
+            for (save_id, model, step, *_), name in zip(group, networks)
         )
         return with_outputs(rows, networks).selectExpr("*", f"inline(array({results}))").drop(*networks)
 

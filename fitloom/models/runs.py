@@ -85,12 +85,12 @@ class Learner:
             if self.scaling is None:
                 return inputs
             inputs = inputs.dense()
-        inputs = inputs.astype(precision, copy=False)
         if self.input_map:
             inputs = self.input_map(inputs)
+        inputs = inputs.astype(precision, order="C", copy=False)
         if self.scaling is not None:
             shift, divisor = self.scaling.astype(precision)
-            inputs = np.subtract(inputs, shift, order="C")
+            inputs = inputs - shift
             inputs /= divisor
         return inputs
 

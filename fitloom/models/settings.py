@@ -43,6 +43,7 @@ class TrainingSettings:
         Either scaling is folded into the first layer afterwards, so a saved model reads raw inputs.
     steps: number of successive updates; or set ``epochs``, the number of whole passes.
     sync_every: steps, or epochs, that shards train on their own between two averagings.
+    wave_shards: how many shards are averaged at a time; more if one pass over a large table needs them.
     """
 
     rule: str = "adam"
@@ -59,6 +60,7 @@ class TrainingSettings:
     steps: int = 100
     epochs: int | None = None
     sync_every: int = 10
+    wave_shards: int = 8
     seed: int = DEFAULT_SEED
 
     def __post_init__(self):
@@ -66,8 +68,8 @@ class TrainingSettings:
             raise ValueError(f"rule must be one of {', '.join(RULE_MOMENTS)}")
         if self.start not in START_VALUES:
             raise ValueError(f"start must be one of {', '.join(START_VALUES)}")
-        if min(self.batch_size, self.sync_every, self.length) < 1:
-            raise ValueError("batch_size, sync_every, steps and epochs must be positive")
+        if min(self.batch_size, self.sync_every, self.wave_shards, self.length) < 1:
+            raise ValueError("batch_size, sync_every, wave_shards, steps and epochs must be positive")
         if not all(0 <= rate < 1 for rate in self.drop_rates):
             raise ValueError("drop rates must be at least 0 and below 1")
 
@@ -115,7 +117,8 @@ def apply_update(
 ) -> None:
     """Make update number ``t`` in place, from the summed gradient of ``n_rows`` rows.
 
-    ``vectors`` has the parameters in its first row and the rule's moments in the others.
+    ``vectors`` has the parameters in its first row and the rule's moments in the others. ``gradient`` is
+    used up as working space.
     """
     if not settings.summed_loss:
         gradient /= n_rows
@@ -150,8 +153,15 @@ def _step(
             parameters -= rate * gradient / (np.sqrt(square) + EPSILON)
         case "adam", (mean, square):
             mean_decay, square_decay = ADAM_DECAYS
-            _follow(mean, mean_decay, (1 - mean_decay) * gradient)
-            _follow(square, square_decay, (1 - square_decay) * gradient * gradient)
+            gradient *= 1 - mean_decay
+            _follow(mean, mean_decay, gradient)
+            gradient *= gradient
+            gradient *= (1 - square_decay) / (1 - mean_decay) ** 2
+            _follow(square, square_decay, gradient)
             # Both bias corrections are applied to scalars, which spares two passes over the moments.
             root = math.sqrt(1 - square_decay**t)
-            parameters -= rate * root / (1 - mean_decay**t) * mean / (np.sqrt(square) + EPSILON * root)
+            change = np.sqrt(square, out=gradient)
+            change += EPSILON * root
+            np.divide(mean, change, out=change)
+            change *= rate * root / (1 - mean_decay**t)
+            parameters -= change

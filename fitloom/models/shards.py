@@ -35,7 +35,8 @@ BLOCK_CODEC = "zstd"
 MIN_TASK_ROWS = 500
 BLOCK_BYTES = 2**21
 MAX_SHARD_CELLS = 2**25
-CENSUS_BUCKETS = 1024
+# Copies of one row stay together up to this share of a shard.
+PIECE_SHARE = 1 / 16
 
 # Blocks are compressed already, and so large that Parquet must check its buffers after each one.
 _BLOCK_FILES = {
@@ -46,39 +47,56 @@ _BLOCK_FILES = {
 }
 
 
-class Census(NamedTuple):
-    """How many training rows there are, their total size, and about how many share the commonest key."""
+class Layout(NamedTuple):
+    """How training rows are divided. A *wave* is the set of shards that are trained on side by side.
+
+    It follows from the rows and the settings alone, so a model does not depend on the cluster that trains it.
+    """
 
     n_rows: int
-    size: int
-    most_copies: float
+    n_shards: int
+    n_waves: int
+
+    @classmethod
+    def plan(cls, n_rows: int, least_shards: float, min_rows: int, wave_shards: int, max_waves: int) -> Layout:
+        """At least ``least_shards`` shards, in up to ``max_waves`` waves of ``wave_shards`` or more."""
+        n_shards = max(math.ceil(least_shards), min(n_rows // min_rows, wave_shards), 2)
+        n_waves = max(min(math.ceil(n_shards / max(wave_shards, 2)), max_waves), 1)
+        return cls(n_rows, n_waves * math.ceil(n_shards / n_waves), n_waves)
 
+    def shards_of(self, wave: int) -> range:
+        """The numbers of one wave's shards."""
+        return range(wave * self.n_shards // self.n_waves, (wave + 1) * self.n_shards // self.n_waves)
 
-def take_census(examples: DataFrame, row_size: Column) -> Census:
-    """Count the examples. Keys are not shuffled: a much copied one shows as an overfull hash bucket."""
-    bucket = random_below(CENSUS_BUCKETS, 0, "census", "key").alias("bucket")
-    buckets = examples.groupBy(bucket).agg(F.count("*").alias("n_rows"), F.sum(row_size).alias("size")).toArrow()
-    n_rows, sizes = buckets["n_rows"].to_numpy(), buckets["size"].to_numpy()
-    by_chance = n_rows.sum() / CENSUS_BUCKETS + 5 * math.sqrt(n_rows.sum() / CENSUS_BUCKETS + 1)
-    return Census(int(n_rows.sum()), int(sizes.sum()), n_rows.max(initial=0) - by_chance)
 
+def take_census(examples: DataFrame, row_size: Column) -> tuple[int, int]:
+    """How many training rows there are, and their total size."""
+    n_rows, size = examples.agg(F.count("*"), F.sum(row_size)).first()
+    return n_rows, size or 0
 
-def deal(examples: DataFrame, n_shards: int, census: Census, seed: int) -> DataFrame:
+
+def deal(examples: DataFrame, layout: Layout, seed: int) -> DataFrame:
     """Give each example a random ``shard``, and bring every shard's rows together in key order.
 
-    Dealing by key gives the same shards however the table is stored. If one key has so many copies
-    that they would swamp a shard, rows are dealt in turn instead.
+    The copies of a row are cut into *pieces* that fit a shard easily, and each piece is dealt by a hash of its key
+    and its number. The shards are therefore the same however the table is stored. Most keys are a single piece,
+    so only the rows of the others, which are fewer than ``1 / PIECE_SHARE`` per shard, are counted first.
     """
-    n_tasks = min(n_shards, shuffle_width(examples.sparkSession))
-    if census.most_copies <= census.n_rows / n_shards / 4:
-        shard = random_below(n_shards, seed, "shard", "key").cast("int")
-        dealt = examples.withColumn("shard", shard).repartitionById(n_tasks, "shard")
-    else:
-        task = F.spark_partition_id()
-        turn = F.monotonically_increasing_id() % F.ceil((n_shards - task) / n_tasks)
-        in_order = examples.repartition(n_tasks).sortWithinPartitions("key")
-        dealt = in_order.withColumn("shard", (task + turn * n_tasks).cast("int"))
-    return dealt.sortWithinPartitions("shard", "key")
+    piece_rows = math.ceil(max(layout.n_rows, 1) / layout.n_shards * PIECE_SHARE)
+    crowded = examples.groupBy("key").count().where(F.col("count") > piece_rows).select(F.xxhash64("key")).toArrow()
+    is_crowded = F.xxhash64("key").isin(crowded[0].to_pylist())
+    pieces = examples.where(~is_crowded).selectExpr("*", "0L AS _piece", "1L AS _copies")
+    if crowded.num_rows:
+        counted = examples.where(is_crowded).groupBy(examples.columns).agg(F.count("*").alias("_copies"))
+        cut = counted.withColumn("_left", F.explode(F.sequence("_copies", F.lit(1), F.lit(-piece_rows))))
+        number, size = F.xxhash64(*examples.columns, "_left"), F.least("_left", F.lit(piece_rows))
+        pieces = pieces.union(cut.select(*examples.columns, number, size))
+
+    shard = random_below(layout.n_shards, seed, "shard", "key", "_piece").cast("int")
+    n_tasks = min(layout.n_shards, shuffle_width(examples.sparkSession))
+    dealt = pieces.withColumn("shard", shard).repartitionById(n_tasks, "shard")
+    dealt = dealt.sortWithinPartitions("shard", "key", "_piece")
+    return dealt.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_piece", "_copies")
 
 
 def whole_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,6 +122,12 @@ def feature_arrays(batch: pa.RecordBatch, width: int) -> Arrays:
     }
 
 
+def _narrowed(numbers: np.ndarray, precision: type) -> np.ndarray:
+    """The numbers in the given precision, unless one of them is too large for it."""
+    fits = np.abs(numbers).max(initial=0) <= np.finfo(precision).max
+    return numbers.astype(precision, copy=False) if fits else numbers
+
+
 def _pack(batch: pa.RecordBatch, shard: int, width: int, precision: type) -> pa.RecordBatch:
     if batch["label"].null_count:
         raise ValueError("every training row needs a label; filter out those without one")
@@ -111,7 +135,7 @@ def _pack(batch: pa.RecordBatch, shard: int, width: int, precision: type) -> pa.
     arrays |= {name: batch[name].to_numpy() for name in ("label", "fold") if name in batch.column_names}
     for name, array in arrays.items():
         if array.dtype.kind == "f":
-            arrays[name] = array.astype(precision, copy=False)
+            arrays[name] = _narrowed(array, precision)
         elif name == "features" and array.size and array.min() >= 0:
             arrays[name] = array.astype(np.min_scalar_type(array.max()))
     buffer = io.BytesIO()
@@ -129,7 +153,7 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Arrays]]:
 
 @dataclass(frozen=True)
 class Shards:
-    """Packed training rows. A *wave* is the set of shards that are trained on side by side."""
+    """Packed training rows."""
 
     blocks: DataFrame
     n_rows: int
@@ -192,30 +216,26 @@ def blocks_in_place(examples: DataFrame, width: int) -> Iterator[Shards]:
 
 @contextmanager
 def dealt_shards(
-    examples: DataFrame, width: int, *, min_rows: int, max_rows: int, max_waves: int, seed: int
+    examples: DataFrame, width: int, *, min_rows: int, max_rows: int, wave_shards: int, max_waves: int, seed: int
 ) -> Iterator[Shards]:
     """Shuffle the examples into random shards of about ``min_rows`` to ``max_rows``, one block each.
 
-    If the shards outnumber the cores they are split into waves and written to shared storage, one
+    More than ``wave_shards`` shards are split into waves and written to shared storage, one
     folder per wave, so that a large table is passed over once instead of once per exchange.
     """
     spark = examples.sparkSession
-    census = take_census(examples, F.lit(width) if "features" in examples.columns else F.size("indexes"))
-    cores = core_count(spark)
-    needed = math.ceil(max(census.n_rows / max_rows, census.size / MAX_SHARD_CELLS))
-    n_shards = max(needed, min(census.n_rows // min_rows, cores), 2)
-    n_waves = max(min(math.ceil(n_shards / max(cores, 2)), max_waves), 1)
-    n_shards = n_waves * math.ceil(n_shards / n_waves)
+    n_rows, size = take_census(examples, F.lit(width) if "features" in examples.columns else F.size("indexes"))
+    layout = Layout.plan(n_rows, max(n_rows / max_rows, size / MAX_SHARD_CELLS), min_rows, wave_shards, max_waves)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_pack(rows, rows["shard"][0].as_py(), width, np.float32) for rows in whole_shards(batches))
 
-    blocks = deal(examples, n_shards, census, seed).mapInArrow(pack, BLOCK_SCHEMA)
-    if n_waves == 1:
+    blocks = deal(examples, layout, seed).mapInArrow(pack, BLOCK_SCHEMA)
+    if layout.n_waves == 1:
         with cached(blocks):
-            yield Shards(blocks, census.n_rows, n_shards)
+            yield Shards(blocks, *layout)
         return
     with working_folder(spark, "shards") as folder:
-        by_wave = blocks.withColumn("wave", quotient(F.col("shard"), n_shards // n_waves)).write.partitionBy("wave")
-        by_wave.options(**_BLOCK_FILES).parquet(f"{folder}/blocks")
-        yield Shards(spark.read.schema(BLOCK_SCHEMA).parquet(f"{folder}/blocks"), census.n_rows, n_shards, n_waves)
+        by_wave = blocks.withColumn("wave", quotient(F.col("shard"), len(layout.shards_of(0))))
+        by_wave.write.partitionBy("wave").options(**_BLOCK_FILES).parquet(f"{folder}/blocks")
+        yield Shards(spark.read.schema(BLOCK_SCHEMA).parquet(f"{folder}/blocks"), *layout)

@@ -1,12 +1,12 @@
 """Everything a training run needs in order to go on, and how that is saved and restored."""
 
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 
 from fitloom.models.network import Architecture, Network
 from fitloom.models.settings import RULE_MOMENTS, TrainingSettings
-from fitloom.sources.model_store import ModelInput, ModelStore, Save
+from fitloom.sources.model_store import ModelInput, ModelStore, Save, Tensors
 
 
 @dataclass(frozen=True)
@@ -19,6 +19,8 @@ class TrainingState:
     step: ticks that the model has been trained for, over all runs.
     done: ticks of the present run.
     n_trained: rows that finished runs have learned from.
+    first_step: the step at which the parameters had their start values.
+    run_length: in a restored state, the ticks that the saved run was set to take.
     """
 
     architecture: Architecture
@@ -28,6 +30,8 @@ class TrainingState:
     step: int = 0
     done: int = 0
     n_trained: int = 0
+    first_step: int = 0
+    run_length: int = 0
 
     @classmethod
     def of(cls, network: Network, settings: TrainingSettings, step: int = 0) -> "TrainingState":
@@ -43,7 +47,7 @@ class TrainingState:
         """Load a save. One that holds only a model gives the start of a new run from that model."""
         prefixes = ["", *(f"{moment}." for moment in RULE_MOMENTS[settings.rule])]
         shapes = {prefix + name: shape for prefix in prefixes for name, shape in architecture.shapes.items()}
-        shapes |= {"scaling": (2, architecture.widths[0]), "progress": (1, 2)}
+        shapes |= {"scaling": (2, architecture.widths[0]), "progress": (1, 3)}
         tensors = store.load_tensors({save.save_id: shapes})[save.save_id]
 
         scaling = tensors["scaling"] if tensors["scaling"].any() else None
@@ -51,19 +55,25 @@ class TrainingState:
             tensors["b1"] += scaling[0] @ tensors["w1"]
             tensors["w1"] *= scaling[1][:, np.newaxis]
         vectors = np.stack([architecture.vector(tensors, prefix) for prefix in prefixes])
-        done, n_trained = map(int, tensors["progress"][0])
+        done, n_trained, run_length = map(int, tensors["progress"][0])
         inputs = save.inputs if len(save.inputs) == architecture.widths[0] else None
-        return cls(architecture, vectors, inputs, scaling, save.step, done, n_trained)
+        return cls(architecture, vectors, inputs, scaling, save.step, done, n_trained, run_length=run_length)
 
-    def save(self, store: ModelStore, model: str, settings: TrainingSettings) -> Save:
-        """Save the model together with its moments, scaling and progress."""
-        tensors = self.architecture.tensors(self.network().parameters)
+    def resumed(self) -> "TrainingState":
+        """Where training goes on from a restored state: in the saved run, or if that was completed, in a new one."""
+        if self.done < self.run_length:
+            return self
+        return replace(self, vectors=np.vstack([self.vectors[0], np.zeros_like(self.vectors[1:])]), done=0)
+
+    def save(self, store: ModelStore, model: str, settings: TrainingSettings, extras: Tensors | None = None) -> Save:
+        """Save the model together with its shape, moments, scaling and progress, and any further tensors."""
+        tensors = {**self.architecture.tensors(self.network().parameters), **(extras or {})}
         for moment, vector in zip(RULE_MOMENTS[settings.rule], self.vectors[1:]):
             tensors |= {f"{moment}.{name}": tensor for name, tensor in self.architecture.tensors(vector).items()}
-        tensors["progress"] = np.array([[self.done, self.n_trained]], dtype=float)
+        tensors["progress"] = np.array([[self.done, self.n_trained, settings.length]], dtype=float)
         if self.scaling is not None:
             tensors["scaling"] = self.scaling
-        return store.save(model, self.step, weights=tensors, inputs=self.inputs)
+        return store.save(model, self.step, weights=tensors, inputs=self.inputs, shape=astuple(self.architecture))
 
     def network(self) -> Network:
         """The model as it stands, with any scaling folded into its first layer."""

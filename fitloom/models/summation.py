@@ -19,7 +19,7 @@ PIECE_SCHEMA = "name string, start bigint, source bigint, dtype string, data bin
 PIECE_LENGTH = 2**17
 FAN_IN = 64
 # Pieces are added on the executors until no more than this is left to fetch.
-MAX_FETCH_BYTES = 64 * 2**20
+MAX_FETCH_BYTES = 256 * 2**20
 
 
 def _piece(name: str, start: int, source: int, numbers: np.ndarray) -> pa.RecordBatch:
@@ -50,9 +50,14 @@ def _add_group(group: pa.Table) -> pa.Table:
     return pa.Table.from_batches([_piece(*place, target, numbers) for place, numbers in _sum_by_place(group).items()])
 
 
-def add_pieces(pieces: DataFrame, n_sources: int, source_bytes: int) -> dict[str, np.ndarray]:
-    """The flat sum of each named array over at most ``n_sources`` tasks that send ``source_bytes`` each."""
-    while n_sources > 1 and n_sources * source_bytes > MAX_FETCH_BYTES:
+def add_pieces(
+    pieces: DataFrame, n_sources: int, source_bytes: int, fetch_bytes: int | None = None
+) -> dict[str, np.ndarray]:
+    """The flat sum of each named array over at most ``n_sources`` tasks that send ``source_bytes`` each.
+
+    ``fetch_bytes`` takes the place of ``MAX_FETCH_BYTES``.
+    """
+    while n_sources > 1 and n_sources * source_bytes > (fetch_bytes or MAX_FETCH_BYTES):
         n_sources = math.ceil(n_sources / FAN_IN)
         targeted = pieces.withColumn("target", F.col("source") % n_sources)
         pieces = targeted.groupBy("name", "start", "target").applyInArrow(_add_group, PIECE_SCHEMA)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from fitloom.functions.hashing import DEFAULT_SEED, random_below
 from fitloom.functions.losses import PROBABILITY_FLOOR, log_loss, probability_loss, softmax_loss
 from fitloom.functions.numeric import above_threshold, argmax, sigmoid, softmax
-from fitloom.workspace import shuffle_width
+from fitloom.operators.ordering import running_totals, slice_cuts, with_slices
+from fitloom.workspace import materialize, shuffle_width
 
 RESAMPLING_BUCKET_ROWS = 10_000
 
@@ -117,6 +118,26 @@ def threshold_sweep(scored: DataFrame, groups: DataFrame, probability: Column, l
     )
 
 
+def ranking_quality(scored: DataFrame, groups: DataFrame, score: Column, label: Column) -> DataFrame:
+    """``n_positive``, ``n_negative``, the exact ``auc`` and the ``gini`` of 0/1 labels, for each listed group.
+
+    The AUC is the share of the pairs of a positive and a negative row in which the positive scores higher, ties
+    counting half; null if there are none. Rows are counted per distinct score, and the negatives below each score
+    are summed slice by slice, so no pair is formed and no task sorts a whole group.
+    """
+    counts = {"positives": F.count_if(label == 1), "negatives": F.count_if(label == 0)}
+    ordinary = F.nanvl(score, F.lit(math.inf)).alias("score")
+    tallies = materialize(measure(scored, [*groups.columns, ordinary], counts), "scores")
+    sliced = with_slices(tallies, "score", slice_cuts(tallies, "score"))
+    ranked = running_totals(sliced, groups.columns, ["score"], {"negatives_so_far": F.col("negatives")})
+
+    n_positive, n_negative = (F.coalesce(F.sum(name), F.lit(0)) for name in counts)
+    wins = F.sum(F.col("positives") * (F.col("negatives_so_far") - F.col("negatives") / 2))
+    auc = F.try_divide(wins, n_positive.cast("double") * n_negative)
+    measures = {"n_positive": n_positive, "n_negative": n_negative, "auc": auc, "gini": 2 * auc - 1}
+    return measure_each(ranked, groups, measures)
+
+
 def cross_validate_mean(rows: DataFrame, target: str) -> DataFrame:
     """Per ``fold``: the other folds' mean target as ``prediction``, and its ``fold_rmse`` on this fold."""
     folds = rows.groupBy("fold").agg(

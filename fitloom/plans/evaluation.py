@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from fitloom.datasets import accounts, claims, digits
 from fitloom.functions.losses import log_loss
 from fitloom.functions.numeric import argmax
-from fitloom.models.catalog import CLAIM_NET, DIGIT_NET, DIGIT_SOFTMAX, FFM, VALUE_NET
+from fitloom.models.catalog import CLAIM_NET, DIGIT_NET, DIGIT_SOFTMAX, FFM, VALUE_NET, load_networks
 from fitloom.models.network_scoring import only_output, probability, saves_frame, score_current, score_saves
+from fitloom.models.reliance import feature_reliance
 from fitloom.operators import metrics
 from fitloom.operators.columns import SENTINEL
 from fitloom.plans.scoring import scored_field_lines
 from fitloom.sources.model_store import ModelStore
-from fitloom.sources.tables import read_table, union_labelled
-from fitloom.workspace import concurrently
+from fitloom.sources.tables import read_table, small_frame, union_labelled
+from fitloom.workspace import concurrently, spread
 
 
 def _images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +79,24 @@ def checkpoint_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("save_id", "step", "n_rows", "log_loss", is_best.alias("is_best"))
 
 
+def claim_ranking_gini(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well every finished save of the claim network ranks claims above other policies: exact AUC and Gini."""
+    store = ModelStore(spark, data_dir)
+    saves = store.finished(CLAIM_NET)
+    scored, groups = score_saves(_policies(spark, data_dir), store, saves), saves_frame(store, saves).drop("model")
+    report = metrics.ranking_quality(scored, groups, only_output(), F.col("label"))
+    return report.withColumnsRenamed({"n_positive": "n_claims", "n_negative": "n_others"})
+
+
+def claim_feature_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the current claim network's loss and probabilities change when each feature in turn becomes unknown."""
+    store = ModelStore(spark, data_dir)
+    if save := store.current(CLAIM_NET):
+        return feature_reliance(spread(_policies(spark, data_dir)), *load_networks(store, [save]))
+    schema = "feature string, n_changed bigint, base_log_loss double, log_loss double, mean_shift double"
+    return small_frame(spark, [], schema)
+
+
 def claim_metrics_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current claim network's loss and accuracy for each vehicle model."""
     vehicle = F.coalesce(claims.VEHICLE_MODEL, F.lit(SENTINEL)).alias("vehicle")

@@ -75,6 +75,18 @@ FROM (
 )
 """
 
+CLAIM_RANKING_GINI = f"""
+WITH ranked AS (
+    SELECT *, rank() OVER (PARTITION BY save_id ORDER BY logit)
+        + (count(*) OVER (PARTITION BY save_id, logit) - 1) / 2 AS mid_rank
+    FROM {_scored_policies(FINISHED_SAVES)}
+)
+SELECT save_id, step, count(*) FILTER (target = 1) AS n_claims, count(*) FILTER (target = 0) AS n_others,
+    (sum(mid_rank * target) - n_claims * (n_claims + 1) / 2) / nullif(n_claims * n_others, 0) AS auc,
+    2 * auc - 1 AS gini
+FROM {FINISHED_SAVES} LEFT JOIN ranked USING (save_id, step) WHERE model = 'claim_net' GROUP BY save_id, step
+"""
+
 CLAIM_METRICS_BY_VEHICLE = f"""
 SELECT coalesce(ps_car_11_cat, -1) AS vehicle, count(*) AS n_rows, count(*) FILTER (target = 1) AS n_claims,
     avg(probability) AS mean_probability, avg({_LOG_LOSS}) AS log_loss,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fitloom.datasets import accounts, claims, digits
 from fitloom.functions.numeric import above_threshold, argmax, elements, sigmoid, softmax
+from fitloom.jobs.accounts import submit_values
 from fitloom.jobs.claims import score_claim_saves, submit_claims
 from fitloom.jobs.digits import submit_digits
 from fitloom.models.catalog import CLAIM_NET, DIGIT_NET, DIGIT_SOFTMAX, FFM, TREES, VALUE_NET
@@ -93,3 +94,10 @@ def digit_submission_job(spark: SparkSession, data_dir: str) -> DataFrame:
         return small_frame(spark, [], "image_id bigint, label int")
     written = submit_digits(spark, table_path(data_dir, "digit_test"), data_dir, scratch_folder(spark, "digit-file"))
     return written.toDF("image_id", "label")
+
+
+def value_submission_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the ``id,target`` file that the saved regression network gives for the unlabelled accounts."""
+    if ModelStore(spark, data_dir).current(VALUE_NET) is None:
+        return small_frame(spark, [], "id bigint, target double")
+    return submit_values(spark, table_path(data_dir, "value_test"), data_dir, scratch_folder(spark, "value-file"))

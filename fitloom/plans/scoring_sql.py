@@ -88,14 +88,21 @@ SCORE_SOFTMAX_LINEAR = _class_probabilities("digit_softmax")
 
 SCORE_SIGMOID_NETWORK = _class_probabilities("digit_net")
 
-SCORE_VALUE_NETWORK = "SELECT key AS id, z[1] AS prediction FROM " + _outputs(
-    CURRENT_SAVES,
-    "value_net",
-    "SELECT id AS key, features AS raw FROM value_train WHERE len(features) = 4991",
-    "list_transform(raw, lambda x: if(isfinite(x), x, 0))",
-    [4991, 512, 128, 1],
-    _RELU,
-)
+
+def _account_values(table: str) -> str:
+    rows = f"SELECT id AS key, features AS raw FROM {table} WHERE len(features) = 4991"
+    inputs = "list_transform(raw, lambda x: if(isfinite(x), x, 0))"
+    outputs = _outputs(CURRENT_SAVES, "value_net", rows, inputs, [4991, 512, 128, 1], _RELU)
+    return f"SELECT key AS id, z[1] AS prediction FROM {outputs}"
+
+
+SCORE_VALUE_NETWORK = _account_values("value_train")
+
+VALUE_SUBMISSION = f"""
+SELECT id, if(isfinite(prediction), prediction, NULL) AS target
+FROM value_test LEFT JOIN ({_account_values("value_test")}) USING (id)
+WHERE EXISTS (SELECT * FROM {FINISHED_SAVES} WHERE model = 'value_net')
+"""
 
 SCORE_BOOSTED_TREES = f"""
 WITH RECURSIVE entries AS (SELECT * FROM ({LIBSVM_SCAN}) WHERE status = 'ok'),

@@ -1,22 +1,35 @@
 """Queries that train models, or compare ways of training them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.datasets import digits
 from fitloom.jobs import accounts as account_jobs
+from fitloom.jobs import bundles, numeric
 from fitloom.jobs import claims as claim_jobs
 from fitloom.jobs import digits as digit_jobs
 from fitloom.jobs import sparse as sparse_jobs
-from fitloom.models.catalog import ARCHITECTURES, DIGIT_NET, DIGIT_SOFTMAX
+from fitloom.models.catalog import ARCHITECTURES, CLAIM_NET, DIGIT_NET, DIGIT_SOFTMAX, load_networks
 from fitloom.models.descent import descend
 from fitloom.models.minibatch import fit_network
 from fitloom.models.runs import new_run
+from fitloom.models.settings import TrainingSettings
 from fitloom.operators.run_logs import cost_curves
 from fitloom.sources.cost_log import RunLog
-from fitloom.sources.model_store import CELL_SCHEMA, tensor_cells
-from fitloom.sources.tables import read_table, small_frame, table_path
-from fitloom.workspace import scratch_folder
+from fitloom.sources.inputs import PARQUET
+from fitloom.sources.model_store import CELL_SCHEMA, ModelStore, tensor_cells
+from fitloom.sources.numeric_csv import ColumnRoles
+from fitloom.sources.tables import read_table, small_frame, table_path, union_labelled
+from fitloom.workspace import concurrently, materialize, scratch_folder, spread
+
+# How the columns of each CSV feed are laid out, and what is to be learned from it.
+NUMERIC_FEEDS = {
+    "claims": (ColumnRoles(), "binary"),
+    "digits": (ColumnRoles(header=False, label_column="0"), "classes"),
+    "amounts": (ColumnRoles(), "regression"),
+}
 
 
 def _paths(data_dir: str, *names: str) -> list[str]:
@@ -39,6 +52,60 @@ def claim_probability_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return claim_jobs.train_claim_network(spark, *inputs, f"{folder}/saves", f"{folder}/log", f"{folder}/output")
 
 
+def claim_retraining_job(
+    spark: SparkSession, data_dir: str, settings: TrainingSettings = claim_jobs.CLAIM_RETRAINING
+) -> DataFrame:
+    """Every policy's probability under the saved claim network, and after each of two further full training runs."""
+    folder, inputs = scratch_folder(spark, "claim-retraining"), _paths(data_dir, "claims_train", "claims_test")
+    store = ModelStore(spark, data_dir).publish(f"{folder}/saves")
+    if not (given := store.current(CLAIM_NET)):
+        probabilities = ", ".join(f"probability_{run} double" for run in range(3))
+        return small_frame(spark, [], f"dataset string, id bigint, {probabilities}, step_1 bigint, step_2 bigint")
+
+    result = claim_jobs.score_both_tables(*map(spark.read.parquet, inputs), *load_networks(store, [given]))
+    result, steps = result.withColumnRenamed("probability", "probability_0"), {}
+    for run in (1, 2):
+        folders = (f"{folder}/{name}" for name in ("saves", "log", "output"))
+        # The next run replaces this one's output.
+        scored = materialize(claim_jobs.train_claim_network(spark, *inputs, *folders, settings), "probabilities")
+        result = result.join(scored.withColumnRenamed("probability", f"probability_{run}"), ["dataset", "id"])
+        steps[f"step_{run}"] = F.lit(store.require(CLAIM_NET).step).cast("bigint")
+    return result.withColumns(steps)
+
+
+def claim_model_bundle_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every policy's probability under a bundle of each recipe and its network, before saving and after loading."""
+    train, test = read_table(spark, data_dir, "claims_train"), read_table(spark, data_dir, "claims_test")
+    policies = union_labelled("dataset", train=train.drop("target").dropDuplicates(["id"]), test=test)
+    policies = materialize(spread(policies), "policies")
+
+    def round_trip(recipe: str) -> DataFrame:
+        folder = scratch_folder(spark, "bundle")
+        fitted = bundles.train_claim_bundle(spark, table_path(data_dir, "claims_train"), folder, recipe)
+        loaded = bundles.load_bundle(spark, folder)
+        before, after = (bundles.score_with_bundle(policies, bundle) for bundle in (fitted, loaded))
+        before = before.selectExpr("dataset", "id", "probability AS probability_fitted")
+        n_inputs = f"{len(loaded.stages[0].fitted.columns)} AS n_inputs"
+        return after.join(before, ["dataset", "id"]).selectExpr(
+            "dataset", "id", n_inputs, "input_abs_sum", "probability_fitted", "probability AS probability_loaded"
+        )
+
+    results = concurrently(spark, *[partial(round_trip, recipe) for recipe in bundles.RECIPES])
+    return union_labelled("recipe", **dict(zip(bundles.RECIPES, results)))
+
+
+def numeric_csv_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable CSV line's label, and its prediction under a network trained on its feed and loaded again."""
+
+    def learn(feed: str) -> DataFrame:
+        folder, (roles, task) = scratch_folder(spark, "numeric"), NUMERIC_FEEDS[feed]
+        paths = table_path(data_dir, "csv_lines"), f"{folder}/model", f"{folder}/output"
+        return numeric.train_numeric_network(spark, *paths, roles, task, file_format=PARQUET, feed=feed).drop("id")
+
+    results = concurrently(spark, *[partial(learn, feed) for feed in NUMERIC_FEEDS])
+    return union_labelled("feed", **dict(zip(NUMERIC_FEEDS, results)))
+
+
 def claim_resume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost at each step of continued training that is stopped after 15 updates and started again."""
     arguments = spark, table_path(data_dir, "claims_train"), data_dir, scratch_folder(spark, "claim-resume")

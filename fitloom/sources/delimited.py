@@ -25,9 +25,9 @@ from fitloom.functions.text import (
     trim_cells,
 )
 from fitloom.operators.columns import computed_once
-from fitloom.operators.keyed import join_lookup
+from fitloom.operators.keyed import join_lookup, latest_per_key
 from fitloom.operators.ordering import running_totals, slice_cuts, with_slices
-from fitloom.sources.lines import OK
+from fitloom.sources.lines import OK, has_unique_ids
 from fitloom.workspace import materialize, spread
 
 # Column types from narrowest to widest; a column gets the widest that any of its cells needs.
@@ -39,7 +39,8 @@ def non_blank(lines: DataFrame) -> DataFrame:
     return lines.where(has_content(F.col("line")))
 
 
-def _cells(line: Column) -> Column:
+def split_cells(line: Column) -> Column:
+    """The trimmed cells of a line."""
     return F.split(trim_cells(line), ",")
 
 
@@ -47,7 +48,8 @@ def _cell_count(line: Column) -> Column:
     return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
 
 
-def _all_cells_match(text: Column, pattern: str) -> Column:
+def all_cells_match(text: Column, pattern: str) -> Column:
+    """Whether every cell of a trimmed line matches."""
     return matches(text, f"{pattern}(?:,{pattern})*+")
 
 
@@ -62,7 +64,7 @@ def first_lines(lines: DataFrame, file_key: Sequence[str] = ("file_id",)) -> Dat
         .groupBy(*file_key)
         .agg(
             F.min("line_id").alias("header_id"),
-            _cells(F.min_by("line", "line_id")).alias("header"),
+            split_cells(F.min_by("line", "line_id")).alias("header"),
             F.count("*").alias("n_lines"),
         )
     )
@@ -82,8 +84,8 @@ def join_files(rows: DataFrame, files: DataFrame, file_key: Sequence[str] = ("fi
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """The non-blank lines, a repeated ``line_id`` once, dealt out for parsing."""
-    return spread(non_blank(lines).distinct())
+    """The non-blank lines, a repeated ``line_id`` once, dealt out for parsing. Lines of files stay in place."""
+    return non_blank(lines) if has_unique_ids(lines) else spread(non_blank(lines).distinct())
 
 
 def header_layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -119,7 +121,7 @@ def parse_with_layouts(lines: DataFrame, layouts: DataFrame, column_types: Mappi
         join_files(lines, layouts)
         .where(F.col("line_id") > F.col("header_id"))
         .withColumn("_text", trim_cells(F.col("line")))
-        .withColumn("_numeric", F.when(_all_cells_match(F.col("_text"), NUMBER_OR_EMPTY), emptied))
+        .withColumn("_numeric", F.when(all_cells_match(F.col("_text"), NUMBER_OR_EMPTY), emptied))
         .withColumn("_cells", F.when(~in_order, F.split("_numeric", ",")))
         .withColumn("_row", F.from_csv(ordered, schema, {"columnNameOfCorruptRecord": "_misfit"}))
     )
@@ -138,9 +140,13 @@ def parse_headed(lines: DataFrame, column_types: Mapping[str, str]) -> DataFrame
 
 
 def with_row_numbers(lines: DataFrame) -> DataFrame:
-    """The distinct non-blank lines, each with its 1-based ``row_no`` in its file."""
-    sliced = with_slices(non_blank(lines).distinct(), "line_id", slice_cuts(lines, "line_id"))
-    return spread(running_totals(sliced, ["file_id"], ["line_id"], {"row_no": F.lit(1)}))
+    """The distinct non-blank lines of a table, each with its 1-based ``row_no`` in its file.
+
+    Ranks are worked out from the ids alone. The text is shuffled once, to meet both its repeats and its rank.
+    """
+    ids = with_slices(non_blank(lines).select("file_id", "line_id").distinct(), "line_id", slice_cuts(lines, "line_id"))
+    ranks = running_totals(ids, ["file_id"], ["line_id"], {"row_no": F.lit(1)}).drop("file_id")
+    return latest_per_key(non_blank(lines), ["line_id"], ["file_id"]).join(ranks.hint("merge"), "line_id")
 
 
 def parse_images(lines: DataFrame, labelled: bool = True) -> DataFrame:
@@ -159,7 +165,7 @@ def parse_images(lines: DataFrame, labelled: bool = True) -> DataFrame:
         .when(out_of_range | (label >= digits.N_CLASSES), "bad_range")
         .otherwise(OK)
     )
-    numbers = F.when(_all_cells_match(F.col("_text"), INTEGER), F.col("_cells").try_cast("array<bigint>"))
+    numbers = F.when(all_cells_match(F.col("_text"), INTEGER), F.col("_cells").try_cast("array<bigint>"))
     parsed = (
         lines.withColumn("_text", trim_cells(F.col("line")))
         .withColumn("_cells", F.split("_text", ","))
@@ -173,24 +179,27 @@ def parse_images(lines: DataFrame, labelled: bool = True) -> DataFrame:
     )
 
 
-def parse_amounts(lines: DataFrame, headers: DataFrame, width: int = accounts.N_FEATURES) -> DataFrame:
+def parse_amounts(
+    lines: DataFrame, headers: DataFrame, width: int = accounts.N_FEATURES, labelled: bool = True
+) -> DataFrame:
     """Add ``status``, ``id``, ``target`` and ``features`` to wide account lines, given their ``first_lines``.
 
     The header of a good file gives no row. A file whose header has the wrong width, or no 'target' in
     second place, is 'bad_header' in every line. Other reasons are 'bad_width', 'no_id' and 'bad_cell'.
-    Empty cells become null.
+    Empty cells become null. Unless ``labelled``, files have no target column and the target is null.
     """
-    good_header = (F.size("header") == width + 2) & F.get("header", 1).eqNullSafe(accounts.TARGET)
+    n_numbers = width + labelled
+    good_header = (F.size("header") == n_numbers + 1) & (F.get("header", 1).eqNullSafe(accounts.TARGET) == labelled)
     files = headers.withColumn("good_header", good_header).drop("header")
 
     after_id = F.substring("_text", F.length("id") + 1, F.length("_text"))
     # Every spelling of an empty cell becomes NaN, so that one cast converts the whole line.
     spelled = F.regexp_replace(after_id, ",(?:NA)?+(?![^,])", ",NaN")
-    numbers = F.slice(F.split(spelled, ","), 2, width + 1).cast("array<double>")
+    numbers = F.slice(F.split(spelled, ","), 2, n_numbers).cast("array<double>")
     overflows = F.array_contains("_numbers", math.inf) | F.array_contains("_numbers", -math.inf)
     status = (
         F.when(~F.col("good_header"), "bad_header")
-        .when(_cell_count(F.col("_text")) != width + 2, "bad_width")
+        .when(_cell_count(F.col("_text")) != n_numbers + 1, "bad_width")
         .when(F.col("id").isin(*EMPTY_CELLS), "no_id")
         .when(F.col("_numbers").isNull() | overflows, "bad_cell")
         .otherwise(OK)
@@ -212,8 +221,8 @@ def parse_amounts(lines: DataFrame, headers: DataFrame, width: int = accounts.N_
             *lines.columns,
             "status",
             _if_ok(F.col("id")).alias("id"),
-            F.get("_numbers", 0).alias("target"),
-            F.slice("_numbers", 2, width).alias("features"),
+            F.when(F.lit(labelled), F.get("_numbers", 0)).alias("target"),
+            F.slice("_numbers", 1 + labelled, width).alias("features"),
         )
     )
 
@@ -250,7 +259,7 @@ def infer_columns(lines: DataFrame, file_key: Sequence[str], has_header: Column)
         .otherwise(text)
     )
     tallies = (
-        computed_once(body, cells=_cells(F.col("line")))
+        computed_once(body, cells=split_cells(F.col("line")))
         .where(F.size("cells") == F.col("width"))
         .select("header_id", F.posexplode("cells").alias("col_no", "cell"))
         .withColumn("type_rank", type_rank)

@@ -4,17 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.datasets import claims
+from fitloom.functions.sql_text import quoted
+from fitloom.functions.text import to_integer, trim_cells
 from fitloom.operators.ordering import head
 from fitloom.sources.delimited import first_lines, join_files, non_blank, parse_amounts, parse_headed, parse_images
 from fitloom.sources.lines import OK, accepted, read_lines, rejected
 from fitloom.sources.tables import write_table
-from fitloom.workspace import materialize, spread
+from fitloom.workspace import materialize, scratch_folder
 
 PARQUET = "parquet"
 TEXT_FORMATS = ("csv", "text")
 
 
-def _is_table(file_format: str) -> bool:
+def is_table(file_format: str) -> bool:
+    """Whether an input of this format is a Parquet table, as opposed to text files."""
     if file_format != PARQUET and file_format not in TEXT_FORMATS:
         raise ValueError(f"unknown file format {file_format!r}; use one of {(PARQUET, *TEXT_FORMATS)}")
     return file_format == PARQUET
@@ -39,9 +42,9 @@ def read_csv(spark: SparkSession, path: str, header: bool = False, n_rows: int |
 
 def load_lines(spark: SparkSession, path: str, file_format: str, **selection: str) -> DataFrame:
     """Lines from text files, or from a table of lines narrowed by those ``selection`` columns it has."""
-    if not _is_table(file_format):
+    if not is_table(file_format):
         return read_lines(spark, path).withColumns({name: F.lit(value) for name, value in selection.items()})
-    lines = spark.read.parquet(path)
+    lines = spark.read.parquet(path).withMetadata("line_id", {})
     for name, value in selection.items():
         lines = lines.where(F.col(name) == value) if name in lines.columns else lines.withColumn(name, F.lit(value))
     return lines
@@ -50,10 +53,13 @@ def load_lines(spark: SparkSession, path: str, file_format: str, **selection: st
 def stage_parsed(parsed: DataFrame, quarantine_path: str, path: str | None = None) -> DataFrame:
     """Run a parser once, into ``path`` or scratch space, and set its rejected lines aside.
 
-    Returns all parsed rows without their text.
+    The table has a folder per status, so ``status=ok`` is the table of accepted rows and only the rejected
+    ones are copied. Returns all parsed rows without their text.
     """
+    spark, path = parsed.sparkSession, path or f"{scratch_folder(parsed.sparkSession, 'parsed')}/rows"
     rows = parsed.withColumn("line", F.when(F.col("status") != OK, F.col("line")))
-    staged = write_table(rows, path) if path else materialize(rows, "parsed")
+    rows.write.partitionBy("status").option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+    staged = spark.read.schema(rows.schema).parquet(path).selectExpr(*map(quoted, rows.columns))
     write_table(rejected(staged), quarantine_path)
     return staged.drop("line")
 
@@ -63,8 +69,8 @@ def load_claims(spark: SparkSession, path: str, file_format: str, quarantine_pat
 
     Columns of the standard claims table keep their types; any other is read as a double.
     """
-    if _is_table(file_format):
-        return spark.read.parquet(path).drop(claims.OUTCOME)
+    if is_table(file_format):
+        return claims.read(spark, path)
     lines = read_lines(spark, path)
     first_file = first_lines(lines).orderBy("header_id").first()
     if first_file is None or claims.ID not in first_file.header:
@@ -76,16 +82,25 @@ def load_claims(spark: SparkSession, path: str, file_format: str, quarantine_pat
 
 def load_digits(spark: SparkSession, path: str, file_format: str, quarantine_path: str, labelled: bool) -> DataFrame:
     """Images from a table or from headerless CSV files. A rejected line keeps its place, without pixels."""
-    if _is_table(file_format):
+    if is_table(file_format):
         return spark.read.parquet(path)
-    parsed = stage_parsed(parse_images(spread(non_blank(read_lines(spark, path))), labelled), quarantine_path)
+    parsed = stage_parsed(parse_images(non_blank(read_lines(spark, path)), labelled), quarantine_path)
     return parsed.select(F.col("line_id").alias("file_pos"), *(["label"] if labelled else []), "pixels")
 
 
-def load_accounts(spark: SparkSession, path: str, file_format: str, quarantine_path: str) -> DataFrame:
-    """Accounts from a table or from CSV files with a header: id, target and the wide columns."""
-    if _is_table(file_format):
+def load_accounts(
+    spark: SparkSession, path: str, file_format: str, quarantine_path: str, labelled: bool = True
+) -> DataFrame:
+    """Accounts from a table or from CSV files with a header: id, target if ``labelled``, and the wide columns.
+
+    Unlabelled accounts have integer ids. A rejected line that starts with one keeps its row, without features.
+    """
+    if is_table(file_format):
         return spark.read.parquet(path)
     lines = read_lines(spark, path)
-    parsed = stage_parsed(parse_amounts(lines, materialize(first_lines(lines), "headers")), quarantine_path)
-    return accepted(parsed).select("id", "target", "features")
+    parsed = parse_amounts(lines, materialize(first_lines(lines), "headers"), labelled=labelled)
+    if labelled:
+        return accepted(stage_parsed(parsed, quarantine_path)).select("id", "target", "features")
+    parsed = parsed.withColumn("id", to_integer(trim_cells(F.substring_index("line", ",", 1))))
+    parsed = parsed.withColumn("status", F.expr(f"if(status = '{OK}' AND id IS NULL, 'no_id', status)"))
+    return stage_parsed(parsed, quarantine_path).where("id IS NOT NULL").select("id", "features")

@@ -1,43 +1,79 @@
 """Text files as a table of lines, numbered in file order."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fitloom.functions.text import has_content
+from fitloom.operators.keyed import join_lookup
 from fitloom.workspace import materialize
 
 OK = "ok"
+_NUMBERED_HERE = "numbered_here"
+# Spark's serial numbers hold the task above this many bits, and the row's place in the task below.
+_PLACE_BITS = 33
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def _with_fixed_splits(rows: DataFrame) -> DataFrame:
+    """The same scan, cut into the same tasks however often it runs, even if the cluster grows in between."""
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
+
+
+def _split_offsets(raw: DataFrame) -> DataFrame:
+    """For each split, what must be added to a serial number to get the line's id, and its rank if not blank."""
+    counts = raw.groupBy("task", "split", "path", "split_start").agg(
+        F.count("*").alias("n_lines"),
+        F.count_if(has_content(F.col("line"))).alias("n_filled"),
+        F.min("serial").alias("first_serial"),
+    )
+
+    def before(amount: str, window: WindowSpec) -> Column:
+        return F.sum(amount).over(window) - F.col(amount)
+
+    # The windows hold one row per file split, no more than Spark's own listing of the input.
+    in_input = before("n_lines", Window.orderBy("path", "split_start"))
+    file, task = Window.partitionBy("path").orderBy("split_start"), Window.partitionBy("task").orderBy("first_serial")
+    return counts.select(
+        "task",
+        "split",
+        "n_lines",
+        (in_input - before("n_lines", file)).alias("file_id"),
+        (in_input - F.col("first_serial")).alias("id_offset"),
+        (before("n_filled", file) - before("n_filled", task) + 1).alias("rank_offset"),
+    )
+
+
+def read_lines(spark: SparkSession, path: str, ranked: bool = False) -> DataFrame:
     """(line_id, file_id, exported_at, line) for a text file or a folder of them.
 
     Lines are numbered from 0 through the files in name order, and a file's id is the number of its
-    first line. Large files are read split by split, in parallel: a line's number is its place in its
-    split plus the lengths of the splits before.
+    first line. Large files are read split by split, in parallel. One pass counts each split's lines; a
+    line's number is then its place in its split plus the counts before, so the text is never copied.
+
+    If ``ranked``, blank lines are left out and the others get their 1-based ``row_no`` in their file.
     """
-    split = ["path", "split_start"]
-    raw = spark.read.text(path, lineSep="\n").select(
+    scan = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("_metadata.file_modification_time").alias("exported_at"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
     )
-    # Serial numbers depend on how splits were dealt to tasks, so they are fixed before being read twice.
-    raw = materialize(raw, "lines")
-
-    # The windows hold one row per file split, no more than Spark's own listing of the input.
-    before = F.sum("n_lines").over(Window.orderBy(*split)) - F.col("n_lines")
-    splits = (
-        raw.groupBy(*split)
-        .agg(F.count("*").alias("n_lines"), F.min("serial").alias("first_serial"))
-        .withColumn("first_line", before)
-        .withColumn("file_id", F.min("first_line").over(Window.partitionBy("path")))
-    )
-    line_id = F.col("first_line") + F.col("serial") - F.col("first_serial")
-    return raw.join(materialize(splits, "splits"), split).select(
-        line_id.alias("line_id"), "file_id", "exported_at", "line"
+    raw = _with_fixed_splits(scan).withColumns(
+        {"task": F.shiftright("serial", _PLACE_BITS), "split": F.xxhash64("path", "split_start")}
     )
+    offsets, ranks = materialize(_split_offsets(raw), "splits"), []
+    if ranked:
+        raw = raw.where(has_content(F.col("line"))).withColumn("place", F.monotonically_increasing_id())
+        ranks = [(F.col("place") % 2**_PLACE_BITS + F.col("rank_offset")).alias("row_no")]
+    placed = join_lookup(raw, offsets, ["task", "split"], lookup_bytes=F.lit(48), n_rows="n_lines", salt_by="serial")
+    line_id = (F.col("serial") + F.col("id_offset")).alias("line_id", metadata={_NUMBERED_HERE: True})
+    return placed.select(line_id, "file_id", "exported_at", "line", *ranks)
+
+
+def has_unique_ids(lines: DataFrame) -> bool:
+    """Whether the lines were numbered by ``read_lines``. In a stored table of lines an id may come twice."""
+    return _NUMBERED_HERE in lines.schema["line_id"].metadata
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

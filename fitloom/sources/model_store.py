@@ -13,24 +13,28 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom import filesystem
 from fitloom.functions.numeric import is_finite
 from fitloom.functions.sql_text import string
 from fitloom.operators.keyed import latest_per_key
-from fitloom.sources.tables import SCHEMAS, arrow_table, read_table, small_frame, table_path, write_small_file
+from fitloom.sources.tables import SCHEMAS, arrow_table, small_frame, table_path, write_small_file
 from fitloom.sources.versioned import Versions
 from fitloom.workspace import broadcast_arrays, concurrently, core_count
 
 SAVES, WEIGHTS, NODES = "model_saves", "model_weights", "tree_nodes"
 CELL_SCHEMA = "tensor string, row_no int, col_no int, weight double"
+# Saves written here also record a network's shape. Delivered saves lack that column and read it as null.
+_SCHEMAS = SCHEMAS | {SAVES: f"{SCHEMAS[SAVES]}, shape struct<widths: array<int>, activation: string, output: string>"}
 # Tensors with more cells than this are written by the executors.
 MAX_DIRECT_CELLS = 250_000
 
 Shapes = Mapping[str, tuple[int, int]]
 Tensors = Mapping[str, np.ndarray]
+# A network's layer widths, its hidden layers' activation and its kind of output.
+NetworkShape = tuple[tuple[int, ...], str, str]
 
 
 class ModelInput(NamedTuple):
@@ -47,6 +51,7 @@ class Save(NamedTuple):
     model: str
     step: int
     inputs: tuple[ModelInput, ...]
+    shape: NetworkShape | None = None
 
 
 def tensor_cells(tensors: Tensors, keep_zeros: bool = False, part: int = 0, n_parts: int = 1) -> pa.Table:
@@ -72,12 +77,13 @@ class ModelStore:
         self.spark = spark
         published = Versions(spark, folder)
         self.folder = next(map(published.path, published.live()), folder)
+        self._last_id: int | None = None
 
     def table(self, name: str) -> DataFrame:
         """One of the three tables; empty if nothing was ever written to it."""
-        if filesystem.exists(self.spark, table_path(self.folder, name)):
-            return read_table(self.spark, self.folder, name).select("save_id", F.expr("* EXCEPT (save_id)"))
-        return small_frame(self.spark, [], SCHEMAS[name])
+        if filesystem.exists(self.spark, path := table_path(self.folder, name)):
+            return self.spark.read.schema(_SCHEMAS[name]).parquet(path).selectExpr("save_id", "* EXCEPT (save_id)")
+        return small_frame(self.spark, [], _SCHEMAS[name])
 
     def weights(self) -> DataFrame:
         """The cells that mean something: an absent, zero or non-finite cell is 0 all the same."""
@@ -134,6 +140,10 @@ class ModelStore:
 
         return {save_id: {name: dense(save_id, name) for name in by_name} for save_id, by_name in shapes.items()}
 
+    def load_tensor(self, save: Save, name: str, shape: tuple[int, int]) -> np.ndarray:
+        """One dense tensor of one save; all zeros if the save lacks it."""
+        return self.load_tensors({save.save_id: {name: shape}})[save.save_id][name]
+
     def save(
         self,
         model: str,
@@ -141,9 +151,10 @@ class ModelStore:
         weights: Tensors | DataFrame | None = None,
         nodes: pa.Table | None = None,
         inputs: Sequence[ModelInput] | None = None,
+        shape: NetworkShape | None = None,
     ) -> Save:
         """Add a save under an id that no attempt has used before. One writer at a time is assumed."""
-        save_id = max(self._used_ids(), default=0) + 1
+        save_id = self._last_id = self._free_id()
 
         def place(name: str) -> str:
             return f"{table_path(self.folder, name)}/save_id={save_id}"
@@ -154,9 +165,17 @@ class ModelStore:
             self._write_tensors(weights, place(WEIGHTS))
         if nodes is not None:
             write_small_file(self.spark, nodes, f"{place(NODES)}/nodes.parquet")
-        row = arrow_table([(save_id, model, step, datetime.now(UTC), inputs)], SCHEMAS[SAVES])
+        row = arrow_table([(save_id, model, step, datetime.now(UTC), inputs, shape)], _SCHEMAS[SAVES])
         write_small_file(self.spark, row.drop_columns("save_id"), f"{place(SAVES)}/save.parquet")
-        return Save(save_id, model, step, tuple(inputs or ()))
+        return Save(save_id, model, step, tuple(inputs or ()), shape)
+
+    def _free_id(self) -> int:
+        """The id after the last one used. Earlier saves are listed only if another attempt may have come between."""
+        if self._last_id is not None:
+            places = [f"{table_path(self.folder, name)}/save_id={self._last_id + 1}" for name in (SAVES, WEIGHTS, NODES)]
+            if not any(filesystem.exists(self.spark, place) for place in places):
+                return self._last_id + 1
+        return max(self._used_ids(), default=0) + 1
 
     def _used_ids(self) -> Iterator[int]:
         for table in (SAVES, WEIGHTS, NODES):
@@ -218,7 +237,8 @@ class ModelStore:
 
 
 def _fetch(saves: DataFrame) -> list[Save]:
-    return [
-        Save(save_id, model, step, tuple(ModelInput(*(entry or (None, None))) for entry in inputs or ()))
-        for save_id, model, step, inputs in saves.select("save_id", "model", "step", "inputs").collect()
-    ]
+    def as_save(row: Row) -> Save:
+        inputs = tuple(ModelInput(*(entry or (None, None))) for entry in row.inputs or ())
+        return Save(row.save_id, row.model, row.step, inputs, row.shape and (tuple(row.shape.widths), *row.shape[1:]))
+
+    return list(map(as_save, saves.drop("finished_at").collect()))

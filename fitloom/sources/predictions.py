@@ -22,6 +22,11 @@ def write_probabilities(scored: DataFrame, path: str) -> DataFrame:
     return _write_sorted(scored.select("id", text.alias("target")), path)
 
 
+def write_values(scored: DataFrame, path: str) -> DataFrame:
+    """Write ``id,target``, the ``prediction`` with all its digits or an empty cell, and read the file back."""
+    return _write_sorted(scored.select("id", F.col("prediction").alias("target")), path)
+
+
 def write_classes(scored: DataFrame, path: str) -> DataFrame:
     """Write ``ImageId,Label`` from ``image_id`` and ``predicted``, and read the file back."""
     return _write_sorted(scored.select(F.col("image_id").alias("ImageId"), F.col("predicted").alias("Label")), path)

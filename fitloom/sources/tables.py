@@ -16,6 +16,7 @@ SCHEMAS = {
     "digit_train": "file_pos bigint, label int, pixels array<int>",
     "digit_test": "file_pos bigint, pixels array<int>",
     "value_train": "id string, target double, features array<double>",
+    "value_test": "id bigint, features array<double>",
     "csv_lines": "line_id bigint, file_id bigint, feed string, exported_at timestamp, line string",
     "svm_lines": "line_id bigint, dataset string, line string",
     "ffm_lines": "line_id bigint, line string",

@@ -189,6 +189,7 @@ def build(source_dir: str, folder: Path) -> None:
         "digit_train": with_odd_images(rows["digit_train"]),
         "digit_test": with_odd_images(rows["digit_test"]),
         "value_train": with_odd_accounts(rows["value_train"]),
+        "value_test": rows["value_test"] + [row | {"id": -place} for place, row in enumerate(with_odd_accounts([]))],
         "csv_lines": _csv_lines(rows["csv_lines"]),
         "svm_lines": _sparse_lines(rows["svm_lines"], ""),
         "ffm_lines": _sparse_lines(rows["ffm_lines"], "2:"),

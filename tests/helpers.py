@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from itertools import count
 from pathlib import Path
@@ -11,7 +12,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from fitloom import cli
 from fitloom.sources.tables import SCHEMAS, table_path
@@ -51,6 +52,29 @@ def stop_at(owner: object, name: str, call: int = 1):
     return mock.patch.object(owner, name, stopping)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan of a DataFrame, with the columns that each of its operators takes in."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collects the plan of everything that is written during the block."""
+    plans = []
+
+    def recording(write):
+        def record(writer, *arguments, **keywords):
+            plans.append(plan_of(writer._df))
+            return write(writer, *arguments, **keywords)
+
+        return record
+
+    with ExitStack() as patches:
+        for name in ("parquet", "csv", "text"):
+            patches.enter_context(mock.patch.object(DataFrameWriter, name, recording(getattr(DataFrameWriter, name))))
+        yield plans
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

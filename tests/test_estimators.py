@@ -1,15 +1,22 @@
 """The learners inside Spark's own pipelines and cross-validation."""
 
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.tuning import CrossValidator
 
-from fitloom.estimators import BoostedTreesEstimator, FactorizationEstimator, NetworkEstimator, RecipeEstimator
+from fitloom.estimators import (
+    BoostedTreesEstimator,
+    FactorizationEstimator,
+    FactorizationModel,
+    NetworkEstimator,
+    RecipeEstimator,
+)
 from fitloom.models.boosting import BoostingSettings
 from fitloom.models.factorization import FactorSettings
 from fitloom.models.settings import TrainingSettings
 from fitloom.operators.sampling import fold
+from tests.helpers import assert_same_rows
 
 QUICK = TrainingSettings(rate=0.1, steps=40, sync_every=40)
 
@@ -23,7 +30,7 @@ QUICK = TrainingSettings(rate=0.1, steps=40, sync_every=40)
     ],
     ids=["network", "softmax", "trees"],
 )
-def test_a_recipe_and_a_learner_chain_as_stages(spark, learner):
+def test_a_recipe_and_a_learner_chain_as_stages_and_survive_saving(spark, tmp_path, learner):
     rows = spark.range(600).selectExpr("id", "double(id % 5 = 2) AS target", "int(id % 5) AS code", "sin(id) AS noise")
     model = Pipeline(stages=[RecipeEstimator(), learner]).fit(rows.where("id < 400"))
 
@@ -31,8 +38,12 @@ def test_a_recipe_and_a_learner_chain_as_stages(spark, learner):
     assert scored.columns == ["id", "target", "probability", "prediction"]
     assert MulticlassClassificationEvaluator(labelCol="target", metricName="accuracy").evaluate(scored) == 1
 
+    model.save(str(tmp_path / "pipeline"))
+    reloaded = PipelineModel.load(str(tmp_path / "pipeline"))
+    assert reloaded.transform(rows.where("id >= 400")).collect() == scored.collect()
+
 
-def test_cross_validation_tunes_the_settings(spark):
+def test_cross_validation_tunes_the_settings(spark, tmp_path):
     entries = "array(0) AS fields", "array(int(id % 4)) AS indexes", "array(1D) AS values"
     rows = spark.range(400).selectExpr("id", "double(id % 4) AS label", *entries).withColumn("fold", fold("id", 2))
     learner = FactorizationEstimator()
@@ -41,5 +52,9 @@ def test_cross_validation_tunes_the_settings(spark):
     search = CrossValidator(
         estimator=learner, estimatorParamMaps=grid, evaluator=RegressionEvaluator(), numFolds=2, foldCol="fold"
     )
-    too_slow, fitting = search.fit(rows).avgMetrics
+    tuned = search.fit(rows)
+    too_slow, fitting = tuned.avgMetrics
     assert fitting < 0.1 < 1 < too_slow
+
+    tuned.bestModel.save(str(tmp_path / "best"))
+    assert_same_rows(FactorizationModel.load(str(tmp_path / "best")).transform(rows), tuned.transform(rows))

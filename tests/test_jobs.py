@@ -1,5 +1,6 @@
 """Jobs as they are operated: from the command line, on delivered files, stopped and run again."""
 
+import re
 import shutil
 from pathlib import Path
 
@@ -10,7 +11,7 @@ import pytest
 
 from fitloom import cli
 from fitloom.datasets import claims
-from fitloom.jobs import ingest
+from fitloom.jobs import bundles, ingest
 from fitloom.jobs import claims as claim_jobs
 from fitloom.models.catalog import CLAIM_NET
 from fitloom.models.state import TrainingState
@@ -19,8 +20,19 @@ from fitloom.plans.bookkeeping_sql import COST_LOG_MERGE
 from fitloom.plans.scans_sql import CSV_HEADER_SCAN
 from fitloom.sources.model_store import ModelStore
 from fitloom.sources.tables import table_path
-from fitloom.sources.versioned import VersionedTable
-from tests.helpers import TABLES, Stop, assert_same_rows, csv_lines, rows_of, run, run_sql, stop_at, stored
+from fitloom.sources.versioned import VersionedTable, Versions
+from tests.helpers import (
+    TABLES,
+    Stop,
+    assert_same_rows,
+    csv_lines,
+    rows_of,
+    run,
+    run_sql,
+    stop_at,
+    stored,
+    written_plans,
+)
 
 
 def write_lines(path: Path, rows) -> Path:
@@ -67,6 +79,79 @@ def test_claim_training_from_csv_files_continues_after_a_stop(spark, tiny_dir, t
     assert [line.split(",")[0] for line in lines] == ["id", *map(str, sorted(tables["test"]["id"].to_pylist()))]
 
 
+def test_a_completed_run_is_trained_further_and_a_stopped_one_only_completed(spark, tiny_dir, tmp_path):
+    paths = {f"{name}_path": table_path(tiny_dir, f"claims_{name}") for name in ("train", "test")}
+    options = paths | {f"{name}_dir": tmp_path / name for name in ("save", "log", "output")} | {"steps": 20}
+    with stop_at(claim_jobs, "write_probabilities", call=2), pytest.raises(Stop):
+        run("train-claim-network", **options)
+    predictions = []
+    for flags in ([], [], ["--afresh"]):
+        run("train-claim-network", *flags, **options)
+        predictions.append([float(line.split(",")[1]) for line in csv_lines(tmp_path / "output/predictions")[1:]])
+    completed, further, afresh = predictions
+
+    steps_by_run = pq.read_table(tmp_path / "log").to_pandas().groupby("run_id").step.agg(["min", "max"])
+    assert sorted(steps_by_run.values.tolist()) == [[0, 19], [10, 19], [20, 39], [40, 59]]
+    assert ModelStore(spark, str(tmp_path / "save")).current(CLAIM_NET).step == 60
+    assert afresh == pytest.approx(completed, abs=1e-4) != further
+
+
+def test_a_bundle_is_replaced_only_by_a_complete_one_and_scores_raw_rows_by_name(spark, tmp_path):
+    rows = spark.range(600).selectExpr("id", "int(id % 5 = 2) AS target", "int(id % 5) AS code", "sin(id) AS noise")
+    rows.write.parquet(str(tmp_path / "train"))
+    rows.selectExpr("code", "id").where("id < 5").write.parquet(str(tmp_path / "test"))
+    options = {"train_path": tmp_path / "train", "output_dir": tmp_path / "bundle", "rate": 0.05}
+
+    def parameters() -> np.ndarray:
+        return bundles.load_bundle(spark, str(tmp_path / "bundle")).stages[1].fitted.parameters
+
+    run("train-claim-bundle", **options, steps=1)
+    first = parameters()
+    with stop_at(Versions, "commit"), pytest.raises(Stop):
+        run("train-claim-bundle", **options, steps=2)
+    assert np.array_equal(parameters(), first)
+
+    run("train-claim-bundle", **options, steps=20)
+    run("submit-claim-bundle", test_path=tmp_path / "test", bundle_dir=tmp_path / "bundle", output_dir=tmp_path)
+    assert [round(float(line[2:])) for line in csv_lines(tmp_path / "predictions")[1:]] == [0, 0, 1, 0, 0]
+    assert column(tmp_path / "missing_features", "feature") == ["noise"]
+
+
+def test_a_network_of_any_width_is_trained_on_csv_files_and_applied_from_its_save(spark, tmp_path):
+    (tmp_path / "train").mkdir()
+    rows = [[number, number % 10, number % 7, 100 * (number % 10 + 1)] for number in range(400)]
+    odd = [[1, 3, "1e300", 400], [2, 3, "NA", 400], [3, "x", 1, 1], [4, 1, "1e999", 1], [5, 1, 1, None], [6]]
+    write_lines(tmp_path / "train/a.csv", [["key", "x", "noise", "y"], *rows[:200], *odd])
+    write_lines(tmp_path / "train/b.csv", [["y", "noise", "x", "key"], *[row[::-1] for row in rows[200:]]])
+    write_lines(tmp_path / "train/c.csv", [["x", "y"]])
+    write_lines(tmp_path / "train/d.csv", [["x", "x", "noise", "y"]])
+    later = write_lines(tmp_path / "later.csv", [["noise", "key", "x"], [3, "low", 1], [3, "high", 8]])
+    options = {"save_dir": tmp_path / "save", "label_column": "y", "id_column": "key"}
+    learning = {"task": "regression", "hidden": 12, "rate": 0.02}
+    run("train-numeric-network", input_path=tmp_path / "train", output_dir=tmp_path, **options, **learning)
+    run("apply-numeric-network", input_path=later, output_dir=tmp_path / "later", **options)
+
+    assert ModelStore(spark, str(tmp_path / "save")).current("numeric_net").shape == ((2, 12, 1), "relu", "linear")
+    assert np.isfinite(column(tmp_path / "predictions", "prediction")).sum() == 402
+    reasons = ["bad_cell", "bad_cell", "bad_label", "bad_width", "other_columns", "repeated_names"]
+    assert column(tmp_path / "quarantine", "status") == reasons
+    predictions = pq.read_table(tmp_path / "later/predictions", columns=["id", "prediction"])
+    assert_same_rows(predictions, [("low", 200.0), ("high", 900.0)], tolerance=0.15)
+
+
+def test_the_value_file_has_a_line_for_every_account_in_id_order(spark, tiny_dir, tmp_path):
+    accounts = [row for row in rows_of(stored(tiny_dir, "value_test")) if len(row[1] or []) == 4991][:5]
+    lines = [[key, *np.nan_to_num(np.array(cells, float), posinf=0, neginf=0)] for key, cells in accounts]
+    path = write_lines(tmp_path / "test.csv", [["ID", *range(4991)], *lines[::-1], [-1, 5]])
+    run("submit-values", test_path=path, save_dir=tiny_dir, output_dir=tmp_path, file_format="csv")
+    header, rejected, *scored = csv_lines(tmp_path / "predictions")
+    expected = dict(rows_of(scoring.value_submission_job(spark, tiny_dir)))
+
+    assert (header, rejected) == ("id,target", "-1,")
+    assert [tuple(map(float, line.split(","))) for line in scored] == [(key, expected[key]) for key, _ in accounts]
+    assert column(tmp_path / "quarantine/test_lines", "status") == ["bad_width"]
+
+
 def test_plain_descent_from_unit_weights_lowers_the_cost(spark, tiny_dir, tmp_path):
     paths = {f"{name}_path": table_path(tiny_dir, f"claims_{name}") for name in ("train", "test")}
     folders = {f"{name}_dir": tmp_path / name for name in ("save", "log", "output")}
@@ -139,7 +224,7 @@ def test_boosting_from_text_files_sets_bad_lines_aside(spark, tmp_path):
 
 def test_claims_ingestion_stores_every_line_once(spark, awkward_dir, tmp_path):
     run("ingest-claims", input_path=table_path(awkward_dir, "csv_lines"), output_dir=tmp_path)
-    lines, accepted = run_sql(awkward_dir, CSV_HEADER_SCAN), spark.read.parquet(str(tmp_path / "accepted"))
+    lines, accepted = run_sql(awkward_dir, CSV_HEADER_SCAN), claims.read(spark, str(tmp_path / "lines/status=ok"))
     is_ok = pc.field("status") == "ok"
 
     assert accepted.dtypes == list(claims.COLUMN_TYPES.items())
@@ -153,12 +238,21 @@ def test_a_folder_of_files_is_ingested_like_the_table_of_their_lines(spark, tiny
     (tmp_path / "files").mkdir()
     for file_id, own in lines.groupby("file_id"):
         (tmp_path / "files" / f"{file_id}.csv").write_bytes("\n".join(own.line.fillna("")).encode())
-    run(f"ingest-{feed}", input_path=tmp_path / "files", output_dir=tmp_path / "a", file_format="csv")
-    run(f"ingest-{feed}", input_path=table_path(tiny_dir, "csv_lines"), output_dir=tmp_path / "b")
+    with written_plans() as file_plans:
+        run(f"ingest-{feed}", input_path=tmp_path / "files", output_dir=tmp_path / "a", file_format="csv")
+    with written_plans() as table_plans:
+        run(f"ingest-{feed}", input_path=table_path(tiny_dir, "csv_lines"), output_dir=tmp_path / "b")
+
+    def accepted(name: str):
+        rows = spark.read.parquet(str(tmp_path / name / "lines/status=ok"))
+        return rows.drop("line_id", "file_id", "file_pos")
+
+    def text_shuffles(plans: list[str]) -> int:
+        return len(re.findall(r"Exchange\nInput .*\bline#.*\nArguments: hashpartitioning", "".join(plans)))
 
-    from_files, from_table = (spark.read.parquet(str(tmp_path / name / "accepted")).drop("file_pos") for name in "ab")
-    assert from_files.count() > 0
-    assert_same_rows(from_files, from_table)
+    assert accepted("a").count() > 0
+    assert_same_rows(accepted("a"), accepted("b"))
+    assert (text_shuffles(file_plans), text_shuffles(table_plans)) == (0, 1)
 
 
 def test_one_cell_decides_the_type_that_a_file_is_described_with(spark, tmp_path):
@@ -214,5 +308,7 @@ def test_models_without_a_finished_save_give_no_rows(spark, tiny_dir, tmp_path):
         *(scoring.claim_submission_job, scoring.digit_submission_job, streams.stream_claim_scoring),
         *(evaluation.multiclass_accuracy, evaluation.digit_confusion_matrix, evaluation.binary_accuracy),
         *(evaluation.regression_errors, evaluation.bootstrap_loss_interval, training.claim_resume_job),
+        *(evaluation.claim_ranking_gini, evaluation.claim_feature_reliance, training.claim_retraining_job),
+        scoring.value_submission_job,
     ]
     assert [query.__name__ for query in queries if query(spark, str(tmp_path)).count()] == []

@@ -2,16 +2,18 @@
 
 import math
 import os
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from fitloom.plans import streams, training
+from fitloom.jobs.claims import CLAIM_RETRAINING
+from fitloom.plans import features, scoring, streams, training
 from fitloom.plans.scans_sql import FFM_SCAN
 from fitloom.sources.tables import table_path
 from tests import brute_force
-from tests.helpers import run_sql, stored
+from tests.helpers import assert_same_rows, run_sql, stored
 
 
 def _assert_share(flags: pd.Series, share: float) -> None:
@@ -49,6 +51,51 @@ def test_claim_network_beats_the_claim_rate(spark, data_dir):
         assert scored is None or _loss_ratio(scored.target, scored.probability) <= 0.8
 
 
+@pytest.fixture(scope="module")
+def small_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+def test_each_further_run_lowers_the_saved_networks_loss(spark, small_dir):
+    result = training.claim_retraining_job(spark, small_dir, replace(CLAIM_RETRAINING, steps=50))
+    given = scoring.threshold_prediction(spark, small_dir).drop("predicted")
+    assert_same_rows(result.where("dataset = 'test'").select("id", "probability_0"), given)
+
+    scored = _scored_training_rows(result.selectExpr("*", "probability_2 AS probability").toPandas(), small_dir)
+    losses = [brute_force.log_loss(scored.target, scored[f"probability_{run}"]) for run in range(3)]
+    saves = stored(small_dir, "model_saves").to_pandas().query("model == 'claim_net'").dropna(subset="finished_at")
+    assert losses[0] > losses[1] > losses[2]
+    assert set(zip(scored.step_1, scored.step_2)) == {(saves.step.max() + 50, saves.step.max() + 100)}
+
+
+def test_loaded_bundles_score_like_fitted_ones(spark, small_dir):
+    result = training.claim_model_bundle_job(spark, small_dir)
+    widened = features.feature_recipe_a(spark, small_dir).selectExpr(
+        "dataset",
+        "id",
+        "58 + n_indicators",
+        "aggregate(features, 0D, (total, x) -> total + abs(x)) + negative_one_vals + regexp_count(indicators, 'ps_')",
+    )
+    inputs_a = result.where("recipe = 'a'").select("dataset", "id", "n_inputs", "input_abs_sum")
+    assert_same_rows(inputs_a, widened.distinct())
+
+    for _, own in result.withColumnRenamed("probability_loaded", "probability").toPandas().groupby("recipe"):
+        scored = _scored_training_rows(own, small_dir)
+        assert np.allclose(own.probability_fitted, own.probability, rtol=0, atol=1e-9)
+        assert _loss_ratio(scored.target, scored.probability) <= 0.9
+
+
+def test_every_numeric_feed_beats_its_best_constant(spark, small_dir):
+    feeds = dict(iter(training.numeric_csv_training_job(spark, small_dir).toPandas().groupby("feed")))
+    policies, images, amounts = (feeds[name] for name in ("claims", "digits", "amounts"))
+
+    assert [set(rows.n_inputs) for rows in (policies, images, amounts)] == [{57}, {784}, {4991}]
+    assert _loss_ratio(policies.label, policies.prediction) <= 0.85
+    assert (images.label != images.prediction).mean() <= 0.1
+    error, baseline = ((amounts.label - guess).abs().mean() for guess in (amounts.prediction, amounts.label.median()))
+    assert error <= 0.85 * baseline
+
+
 def test_claim_trees_rank_claims_above_other_policies(spark, data_dir):
     result = training.claim_boosted_trees(spark, data_dir).toPandas()
     scored = _scored_training_rows(result, data_dir)

@@ -7,7 +7,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from fitloom.models import network_scoring, shards, summation
+from fitloom.models import minibatch, network_scoring, shards, summation
 from fitloom.models.catalog import ARCHITECTURES, DIGIT_SOFTMAX, save_network
 from fitloom.models.descent import descend
 from fitloom.models.minibatch import batch_trainer, fit_network
@@ -18,6 +18,7 @@ from fitloom.models.settings import START_VALUES, TrainingSettings, start_parame
 from fitloom.models.state import TrainingState
 from fitloom.sources.model_store import ModelStore
 from fitloom.sources.tables import small_frame
+from tests.helpers import assert_same_rows
 
 SMALL = Architecture((2, 6, 1), "relu", "sigmoid")
 SETTINGS = TrainingSettings(rate=0.05, drop_rates=(0.1,), standardize=True, batch_size=64, steps=20, sync_every=10)
@@ -90,9 +91,41 @@ def test_every_row_is_learned_from_however_short_the_schedule(spark, schedule):
 
 def test_copies_of_one_row_do_not_swamp_a_shard(spark):
     rows = spark.range(6000).selectExpr("if(id % 3 = 0, 0, id) AS key")
-    dealt = shards.deal(rows, 24, shards.take_census(rows, F.lit(1)), seed=0)
+    dealt = shards.deal(rows, shards.Layout(6000, n_shards=24, n_waves=1), seed=0)
     sizes = dict(dealt.groupBy("shard").count().collect())
     assert sorted(sizes) == list(range(24)) and max(sizes.values()) < 500
+    assert_same_rows(dealt.drop("shard"), rows)
+
+
+def test_a_hot_key_trains_alike_on_any_cluster_and_layout(spark, examples, monkeypatch):
+    hot = examples.withColumn("copy", F.expr("explode(sequence(1, if(key = 7, 450, 1)))")).drop("copy")
+    vectors = []
+    for n_cores, n_files in ((2, 2), (32, 5)):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_cores)
+        settings = replace(SETTINGS, batch_size=8)
+        vectors.append(fit_network(hot.repartition(n_files), new_run(SMALL, settings)).vectors)
+    assert np.allclose(*vectors, atol=1e-5)
+
+
+@pytest.mark.parametrize(("n_steps", "is_first_visit", "n_batches"), [(1, False, 1), (50, True, 50), (40, True, 46)])
+def test_no_batch_exceeds_the_batch_size(n_steps, is_first_visit, n_batches):
+    rows, settings = np.arange(45_500), TrainingSettings(batch_size=1000, steps=201, sync_every=50)
+    batches = minibatch._batches((rows, rows), rows, settings, n_steps, is_first_visit, np.random.default_rng(0))
+    steps, inputs, _ = zip(*batches)
+
+    assert list(map(len, inputs)) == [1000] * n_batches and set(steps) == set(range(n_steps))
+    assert not is_first_visit or len(np.unique(inputs)) == len(rows)
+
+
+@pytest.mark.parametrize(("cell", "standardize"), [(1e25, False), (1e39, False), (1e39, True), (-1e300, True)])
+def test_a_huge_cell_is_trained_on_like_any_other(examples, cell, standardize):
+    rows = examples.withColumn("features", F.expr(f"array_append(features, if(key = 5, {cell}, 0))"))
+    settings = replace(SETTINGS, standardize=standardize)
+    state = fit_network(rows, new_run(Architecture((3, 6, 1), "relu", "sigmoid"), settings))
+    scored = with_outputs(rows, {"outputs": state.network()}).selectExpr("label", "outputs[0] AS logit").toPandas()
+
+    assert state.n_trained == 900 and np.isfinite(state.vectors).all() and np.isfinite(scored.logit).all()
+    assert not standardize or ((scored.logit > 0) == scored.label).mean() > 0.9
 
 
 def test_training_ignores_the_layout_and_survives_failed_tasks(examples, trained):
@@ -152,7 +185,7 @@ def test_rows_without_a_label_are_refused(examples):
 
 
 def test_divergence_is_reported(examples):
-    settings = TrainingSettings(rule="descent", rate=10.0, steps=30, sync_every=30)
+    settings = TrainingSettings(rule="descent", rate=10.0, steps=90, sync_every=90)
     with pytest.raises(FloatingPointError, match="diverged"):
         fit_network(examples, new_run(Architecture((2, 1), "relu", "linear"), settings))
 

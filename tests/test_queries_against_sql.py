@@ -20,7 +20,7 @@ from fitloom.plans import (
     streams,
     streams_sql,
 )
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, plan_of, run_sql, written_plans
 
 CASES = [
     (scans.csv_header_scan, scans_sql.CSV_HEADER_SCAN),
@@ -65,12 +65,14 @@ CASES = [
     (scoring.threshold_prediction, scoring_sql.THRESHOLD_PREDICTION),
     (scoring.claim_submission_job, scoring_sql.CLAIM_SUBMISSION),
     (scoring.digit_submission_job, scoring_sql.DIGIT_SUBMISSION),
+    (scoring.value_submission_job, scoring_sql.VALUE_SUBMISSION),
     (evaluation.multiclass_accuracy, evaluation_sql.MULTICLASS_ACCURACY),
     (evaluation.softmax_cross_entropy, evaluation_sql.SOFTMAX_CROSS_ENTROPY),
     (evaluation.clipped_cross_entropy, evaluation_sql.CLIPPED_CROSS_ENTROPY),
     (evaluation.digit_confusion_matrix, evaluation_sql.DIGIT_CONFUSION_MATRIX),
     (evaluation.binary_accuracy, evaluation_sql.BINARY_ACCURACY),
     (evaluation.checkpoint_log_loss, evaluation_sql.CHECKPOINT_LOG_LOSS),
+    (evaluation.claim_ranking_gini, evaluation_sql.CLAIM_RANKING_GINI),
     (evaluation.claim_metrics_by_vehicle, evaluation_sql.CLAIM_METRICS_BY_VEHICLE),
     (evaluation.regression_errors, evaluation_sql.REGRESSION_ERRORS),
     (bookkeeping.model_store_roundtrip, bookkeeping_sql.MODEL_STORE_ROUNDTRIP),
@@ -91,13 +93,11 @@ FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEval
 
 
 @pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
-def test_query_matches_its_sql(spark, tables, capsys, query, sql):
-    result, expected = query(spark, tables), run_sql(tables, sql)
+def test_query_matches_its_sql(spark, tables, query, sql):
+    with written_plans() as plans:
+        result, expected = query(spark, tables), run_sql(tables, sql)
 
     assert result.columns == expected.column_names
     assert expected.num_rows > 0
     assert_same_rows(result, expected)
-
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
+    assert not [operator for plan in [*plans, plan_of(result)] for operator in FORBIDDEN_OPERATORS if operator in plan]

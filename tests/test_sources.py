@@ -24,12 +24,14 @@ def test_lines_keep_file_order_across_splits_and_files(spark, tmp_path):
         (tmp_path / name).write_bytes("\n".join(lines).encode())
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     try:
-        rows = sorted(read_lines(spark, str(tmp_path)).collect())
+        lines, ranked = read_lines(spark, str(tmp_path)), read_lines(spark, str(tmp_path), ranked=True)
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    rows = sorted(lines.collect())
 
     assert [(row.line_id, row.line) for row in rows] == list(enumerate(files["a.txt"] + files["b.txt"]))
     assert [row.file_id for row in rows] == [0] * 2000 + [2000] * 3
+    assert [row.row_no for row in sorted(ranked.collect())] == [*range(1, 2001), 1, 2]
 
 
 def test_any_csv_is_read_in_file_order_with_inferred_types(spark, tmp_path):

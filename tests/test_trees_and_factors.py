@@ -99,13 +99,32 @@ def test_a_batch_without_any_entry_gets_the_bias():
     assert batch.predict(np.array([[2.5, 0, 0, 0]])).tolist() == [2.5, 2.5]
 
 
-def test_a_model_too_large_to_broadcast_learns_the_same_interaction(spark, monkeypatch, tmp_path):
+def test_an_absurd_line_keeps_its_true_error_and_its_say():
+    batch = LineBatch(pa.record_batch(_entry_columns([[(0, 1, 2e60), (1, 2, 2e60)]])))
+    errors, gradient = batch.errors_and_gradient(np.ones((len(batch.keys), 1)), np.ones(1))
+    assert errors == pytest.approx([4e120]) and gradient.max() == pytest.approx(1.6e241)
+
+
+@pytest.mark.parametrize(("tolerance", "n_epochs"), [(FactorSettings().tolerance, 40), (0.05, 20)])
+def test_all_epochs_are_run_unless_a_tolerance_is_asked_for(spark, caplog, tolerance, n_epochs):
+    entries = "array(0) AS fields", "array(0) AS indexes", "array(1D) AS values"
+    noise, readings = spark.range(200).selectExpr("id AS key", "sin(id) AS label", *entries), {}
+    fit_factors(noise, FactorSettings(epochs=40, sync_every=10, tolerance=tolerance), readings.update)
+
+    assert sorted(readings) == list(range(n_epochs))
+    assert ("after 20 of 40 epochs" in caplog.text) == bool(tolerance)
+
+
+@pytest.mark.parametrize("shard_slots", [2**22, 1200], ids=["one wave", "two waves"])
+def test_a_model_too_large_to_broadcast_learns_the_same_interaction(spark, monkeypatch, tmp_path, shard_slots):
+    monkeypatch.setattr(factorization, "MAX_SHARD_SLOTS", shard_slots)
     pairs = [(number % 5, number // 5 % 4) for number in range(600)]
     lines = [[(0, a, 1.0), (1, 100 + b, 1.0)] for a, b in pairs] + LINES + [[(0, 50, 1e300), (1, 51, 1e300)]]
     labels = [(a - 2) * (b - 1.5) for a, b in pairs] + [0.0] * (len(LINES) + 1)
     schema = "key int, label double, fields array<int>, indexes array<int>, values array<double>"
     examples = small_frame(spark, zip(range(len(lines)), labels, *_entry_columns(lines).values()), schema)
-    settings, store = FactorSettings(epochs=8, sync_every=4, batch_size=16), ModelStore(spark, str(tmp_path))
+    settings = FactorSettings(epochs=8, sync_every=4, wave_shards=2, batch_size=16)
+    store = ModelStore(spark, str(tmp_path))
     broadcast = with_prediction(examples, fit_factors(examples, settings), "key")
 
     monkeypatch.setattr(factorization, "MAX_BROADCAST_NUMBERS", 20)
