@@ -219,12 +219,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     line feed. A null page, or one without an article, gives an empty text. Each row is handled on its own, so
     repeated rows and nulls in other columns stay. An existing column ``text`` is replaced.
     """
-    carried = map(quoted, pages.drop("html", "text").columns)
-    rows = spread(pages.select(*carried, readable("html").alias("text")))
+    carried = F.struct(*map(quoted, pages.drop("html", "text").columns)).alias("carried")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
-            texts = pa.array(map(main_text, batch["text"].to_pylist()), batch["text"].type)
-            yield batch.set_column(batch.num_columns - 1, "text", texts)
+            yield batch.set_column(1, "text", pa.array(map(main_text, batch["text"].to_pylist()), batch["text"].type))
 
-    return rows.mapInArrow(extract, rows.schema)
+    rows = spread(pages.select(carried, readable("html").alias("text")))
+    return rows.mapInArrow(extract, rows.schema).select("carried.*", "text")

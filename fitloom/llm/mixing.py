@@ -118,7 +118,7 @@ class Mixer:
         lined_up = running_totals(sliced, ["sources"], ["draw", "doc_id", "size"], {"end": F.expr("size * n_rows")})
 
         rows = lined_up.withColumn("from_end", F.explode(F.sequence(F.lit(1), "n_rows")))
-        middle = F.expr("end - from_end * size + size DIV 2")
+        middle = F.expr("least(end - from_end * size + size DIV 2, pattern_size - 1)")
 
         def takers(epoch: int) -> Column:
             place = middle + epoch * F.col("pattern_size")

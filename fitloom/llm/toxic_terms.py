@@ -2,7 +2,7 @@
 
 A word's *evidence* is the log of how much likelier its spread over toxic and clean documents is if it is a term than
 if it is an ordinary word. Copies of one toxic document would make all their words look like terms. So each toxic
-document is credited to its strongest word, and documents credited to the same other word count as one.
+document is credited to its two strongest words, and documents credited to the same two others count as one.
 """
 
 from __future__ import annotations
@@ -48,8 +48,11 @@ class Evidence:
         return cls(math.log(with_term / usual), -math.log(CLEAN_LABEL_RATIO), prior)
 
     def log_odds(self, n_toxic, n_clean, independence=1):
-        """That a word is a term, for arrays or columns. ``independence`` is the share of documents that count."""
-        return self.prior + independence * (n_toxic * self.per_toxic + n_clean * self.per_clean)
+        """That a word is a term, for arrays or columns. ``independence`` is the share of toxic documents that count.
+
+        Clean documents are discounted less, since they are seldom copies of each other.
+        """
+        return self.prior + independence * n_toxic * self.per_toxic + independence**0.5 * n_clean * self.per_clean
 
 
 @dataclass(frozen=True)
@@ -94,11 +97,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, rows, codes = _used_words(batch["text"])
         is_toxic = batch["toxic"].to_numpy()[rows] == 1
         n_toxic, n_clean = (np.bincount(codes[chosen], minlength=len(vocabulary)) for chosen in (is_toxic, ~is_toxic))
-        yield pa.record_batch({"word": vocabulary, "n_toxic": n_toxic, "n_clean": n_clean}).filter(n_toxic + n_clean > 0)
+        counts = pa.record_batch({"word": vocabulary, "n_toxic": n_toxic, "n_clean": n_clean})
+        yield counts.filter(n_toxic + n_clean > 0)
 
 
 def _count_support(toxic_docs: DataFrame, candidates: pa.Array) -> pa.Table:
-    """For each candidate's ``number``: the documents credited to it, plus one per other word credited with any."""
+    """For each candidate's ``number``: the documents credited to it, plus one per other pair credited with any."""
     shared = toxic_docs.sparkSession.sparkContext.broadcast(candidates)
 
     def credit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,12 +110,14 @@ def _count_support(toxic_docs: DataFrame, candidates: pa.Array) -> pa.Table:
             vocabulary, rows, codes = _used_words(batch["text"])
             numbers = pc.index_in(vocabulary, shared.value).fill_null(NO_TERM).to_numpy()[codes]
             rows, numbers = rows[numbers != NO_TERM], numbers[numbers != NO_TERM]
-            strongest = np.full(batch.num_rows, len(shared.value), np.int32)
-            np.minimum.at(strongest, rows, numbers)
-            yield pa.record_batch({"number": numbers, "strongest": strongest[rows]})
-
-    credited = toxic_docs.mapInArrow(credit, "number int, strongest int").groupBy("number", "strongest").count()
-    support = F.sum(F.when(F.col("number") == F.col("strongest"), F.col("count")).otherwise(1))
+            first, second = np.full((2, batch.num_rows), len(shared.value), np.int32)
+            np.minimum.at(first, rows, numbers)
+            np.minimum.at(second, rows[numbers > first[rows]], numbers[numbers > first[rows]])
+            yield pa.record_batch({"number": numbers, "first": first[rows], "second": second[rows]})
+
+    credits = toxic_docs.mapInArrow(credit, "number int, first int, second int")
+    credited = credits.groupBy(credits.columns).count()
+    support = F.expr("sum(if(number IN (first, second), count, 1))")
     return credited.groupBy("number").agg(support.alias("support")).toArrow().sort_by("number")
 
 

@@ -29,8 +29,8 @@ class Context:
     """A batch of texts as lower-cased words and punctuation marks. Windows never reach into another text."""
 
     def __init__(self, texts: pa.Array) -> None:
-        # Signs that stand in for letters stay inside their word.
-        spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN\s@$*]", r" \0 ")
+        # Signs that stand in for letters stay inside their word, unless they come in a long run.
+        spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN\s@$*]|[@$*]{3,}", r" \0 ")
         words = split_words(spaced.cast(pa.string()))
         trimmed = pc.utf8_trim(words.vocabulary, "*").dictionary_encode()
         self.words = words._replace(vocabulary=trimmed.dictionary, codes=trimmed.indices.to_numpy()[words.codes])

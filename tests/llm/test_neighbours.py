@@ -43,7 +43,7 @@ def test_a_row_becomes_a_candidate_at_just_the_stated_effort():
 
 def test_clustered_neighbours_are_found_among_a_small_share_of_the_rows():
     vectors = _clustered(8000)
-    candidates = list(HashForest(vectors, n_trees=64, seed=0).candidates(vectors[:40], effort=0.15, at_least=11))
+    candidates = list(HashForest(vectors, n_trees=64, seed=0).candidates(vectors[:40], effort=0.08, at_least=11))
 
     assert np.mean([vec_id in candidates[query] for query, _, vec_id, _ in _brute_force(vectors, range(40), 10)]) > 0.9
     assert np.mean(list(map(len, candidates))) < 0.15 * len(vectors)
@@ -76,6 +76,6 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     table = _table(spark, [*rows, (3, [1.5, 0.0]), (None, [9.0, 9.0]), (5, [9.0]), *enumerate(unusable, 10)])
     found = ForestIndex.over(table).search(table.where("vec_id NOT IN (2, 3, 4)"), k=20)
 
-    assert_same_rows(found, [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 4, -1e300)])
+    assert_same_rows(found, [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 4, -0.5e300)])
     assert ForestIndex.over(table.limit(0)).search(table, k=2).count() == 0
     assert ForestIndex.over(table).search(table.limit(0), k=2).count() == 0

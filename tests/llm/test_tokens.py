@@ -111,7 +111,15 @@ def test_only_topping_up_cuts_short_documents_and_it_leaves_one_gap(top_up, max_
 
     assert sum(fills) == sum(lengths) and max(fills) == 64
     assert len(windows) == math.ceil(sum(lengths) / 64) if top_up else sum(map(len, windows)) == len(lengths)
-    assert max_open < 1000 or np.mean(fills) > 0.98 * 64
+
+
+def test_padding_shrinks_as_the_stream_grows_even_without_cutting():
+    def padding(n_documents: int) -> float:
+        lengths = random.Random(0).choices(range(1, 60), k=n_documents)
+        windows = pack_pieces((Piece(0, 0, length, np.zeros(length)) for length in lengths), 64, False, 1000)
+        return 1 - sum(lengths) / (64 * len(list(windows)))
+
+    assert padding(30_000) < 0.01 < padding(1000)
 
 
 def test_the_sequences_give_back_every_document(spark, encoded):
