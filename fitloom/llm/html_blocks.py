@@ -93,7 +93,7 @@ class _Builder:
             self.break_line()
         if tag in VOID_TAGS or (attribute_text.endswith("/") and tag not in BLOCK_TAGS and tag != "a"):
             return
-        attributes = {name.lower(): "".join(value).lower() for name, *value in _ATTRIBUTE.findall(attribute_text)}
+        attributes = {name.lower(): _folded("".join(value)) for name, *value in _ATTRIBUTE.findall(attribute_text)}
         element = Element(tag, attributes, self.current)
         element.box = element if tag in BLOCK_TAGS else self.current.box
         element.in_link = self.current.in_link or (tag == "a" and "href" in attributes)
@@ -114,6 +114,11 @@ class _Builder:
             self.break_line()
 
 
+def _folded(value: str) -> str:
+    """An attribute's value in lower case, with a hyphen where it changed to upper case."""
+    return re.sub("(?<=[a-z])(?=[A-Z])", "-", value).lower()
+
+
 def _decode(text: str) -> str:
     """Resolve character references; a decimal one too long to be a character becomes the replacement sign."""
     return html.unescape(re.sub(r"&#[0-9]{100,};?", "�", text)) if "&" in text else text

@@ -8,7 +8,7 @@ text that lies in links. The best container is kept, with those siblings that lo
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -32,11 +32,12 @@ FURNITURE_ROLES = frozenset(
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist comments "
     "consent cookie cookies copyright disqus footer gdpr header masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo recommended related replies reply share sharing sidebar "
-    "signup social sponsor sponsored subscribe toolbar widget".split()
+    "newsletter notice pager pagination popup promo recommended related replies reply respond share sharing side "
+    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-# Words of class names and ids that mark the article.
-ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
+# Words of class names and ids that mark the article, and those that only hint at it.
+ARTICLE_WORDS = frozenset("article entry post story".split())
+CONTENT_WORDS = frozenset("body content main text".split())
 # Class names that start so describe an element's state or topic, as in "has-sidebar" and "tag-social".
 DESCRIPTIVE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 # Elements that are a paragraph or part of a run of paragraphs, and so never the container of an article.
@@ -50,6 +51,7 @@ MAX_LENGTH_POINTS = 3
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 ARTICLE_BONUS = 1.5
 SIBLING_SHARE = 0.2
+STRAY_PARAGRAPH_CHARS = 80
 PROSE_LINK_DENSITY = 0.25
 MENU_LINK_DENSITY = 0.7
 
@@ -84,7 +86,12 @@ def _name_words(element: Element) -> set[str]:
 
 def _is_main(element: Element) -> bool:
     attributes = element.attributes
-    return element.tag == "main" or attributes.get("role") == "main" or attributes.get("itemprop") == "articlebody"
+    return element.tag == "main" or attributes.get("role") == "main" or attributes.get("itemprop") == "article-body"
+
+
+def _is_article(element: Element) -> bool:
+    named_so = element.tag != "body" and element.attributes and _name_words(element) & ARTICLE_WORDS
+    return bool(element.tag == "article" or named_so or _is_main(element))
 
 
 def _is_hidden(element: Element) -> bool:
@@ -116,7 +123,7 @@ def _furniture(page: Page) -> set[Element]:
 
     furniture, in_article = set(), set()
     for element in page.elements:
-        if element.tag == "article" or element.parent in in_article:
+        if element.parent in in_article or _is_article(element):
             in_article.add(element)
         if element.parent in furniture or _is_hidden(element):
             furniture.add(element)
@@ -169,7 +176,7 @@ class _ScoredPage:
                     self.scores[ancestor] += share * points
                     ancestor = containers[ancestor.parent]
         for element in self.scores:
-            marked = element.tag == "article" or _is_main(element) or _name_words(element) & ARTICLE_WORDS
+            marked = _is_article(element) or _name_words(element) & CONTENT_WORDS
             self.scores[element] *= (1 - self.link_density(element)) * (ARTICLE_BONUS if marked else 1)
 
     def link_density(self, element: Element) -> float:
@@ -179,27 +186,50 @@ class _ScoredPage:
         lists_things = element.tag in ("div", "dl", "ol", "section", "table", "ul")
         return lists_things and self.link_density(element) > MENU_LINK_DENSITY
 
-    def continues(self, sibling: Element, best: Element, best_score: float) -> bool:
-        """Whether a sibling of the best container is more of the same article."""
-        if self.scores[sibling] >= SIBLING_SHARE * best_score:
-            return True
-        names = best.attributes.get("class")
-        alike = (names or best.tag == "section") and (sibling.tag, sibling.attributes.get("class")) == (best.tag, names)
-        return (alike or sibling.tag in PARAGRAPH_TAGS) and self.link_density(sibling) < PROSE_LINK_DENSITY
+    def is_twin(self, sibling: Element, element: Element) -> bool:
+        """Whether a sibling is prose in the same kind of box: another section, or an element of the same class."""
+        names = element.attributes.get("class")
+        alike = (sibling.tag, sibling.attributes.get("class")) == (element.tag, names) and sibling is not element
+        return bool(alike and (names or element.tag == "section") and self.link_density(sibling) < PROSE_LINK_DENSITY)
+
+    def is_loose_prose(self, element: Element) -> bool:
+        """Whether an element is a heading or paragraph. Directly in the body, a short paragraph is a stray."""
+        is_stray = element.tag not in HEADINGS and self.chars[element] < STRAY_PARAGRAPH_CHARS
+        if element.tag not in PARAGRAPH_TAGS or (is_stray and element.parent.tag == "body"):
+            return "header" in _name_words(element)
+        return self.link_density(element) < PROSE_LINK_DENSITY
 
     def chosen(self) -> set[Element]:
-        """The best container and its fitting siblings. Inside an ``article`` element, that is all of it."""
+        """The best container and its fitting siblings. Inside an ``article`` element, that is all of it.
+
+        If they are all that their parent holds, the parent may be one of several parts, and its own siblings are
+        looked at: but only if it has a twin, or lies directly in an element that is marked as the article.
+        """
         best = max(self.scores, key=self.scores.get, default=None)
         best_score = self.scores[best]
         if best_score <= 0:
             return set()
         if article := next((element for element in _ancestry(best) if element.tag == "article"), None):
             return {article}
-        while best.parent and self.chars[best.parent] == self.chars[best]:
+        while not _is_main(best) and best.parent and self.chars[best.parent] == self.chars[best]:
             best = best.parent
-        best_score = min(best_score, self.scores[best] or best_score)
-        siblings = (element for element in self.page.elements if element.parent is best.parent)
-        return {best, *(sibling for sibling in siblings if self.continues(sibling, best, best_score))}
+        if _is_main(best):
+            return {best}
+        enough = SIBLING_SHARE * min(best_score, self.scores[best] or best_score)
+
+        children = defaultdict(list)
+        for element in self.page.elements:
+            children[element.parent].append(element)
+        chosen = {sibling for sibling in children[best.parent] if self.scores[sibling] >= enough}
+        for part in _ancestry(best):
+            siblings = children[part.parent]
+            twins = [sibling for sibling in siblings if self.is_twin(sibling, part)]
+            chosen.update([part, *twins])
+            if part is best or twins or (part.parent and _is_article(part.parent)):
+                chosen.update(filter(self.is_loose_prose, siblings))
+            if sum(self.chars[sibling] for sibling in siblings if sibling in chosen) < self.chars[part.parent]:
+                break
+        return chosen
 
 
 def main_text(source: str) -> str:

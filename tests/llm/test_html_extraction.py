@@ -27,6 +27,9 @@ PAGES = {
     "split by an advert": f"<div><h1>Flood</h1><div><p>{ONE}<p>{TWO}</div><div class=promo>{NOISE}</div>"
     f"<div><p>{THREE}</div></div>",
     "sections": f"<article><h1>Flood</h1><section><p>{ONE}<p>{TWO}</section><section><p>{THREE}</section></article>",
+    "nested parts": f'<body><p>A notice.</p><div><div class="postHeader"><h1>Flood</h1></div><div class=part><div><p>'
+    f"{ONE}</div><p>{TWO}</div><div class=part><div><p>{THREE}</div></div><div id=userComments><p>{NOISE}</div></div>",
+    "main landmark": f"<div><p>{TWO}</div><main><div>{ARTICLE}</div></main><p>{NOISE[:90]}",
     "div paragraphs": f"<div><h1>Flood</h1><div>{ONE}</div><div>{TWO}</div><div>{THREE}</div></div><ul>{LINKS}</ul>",
     "layout table": f"<table><tr><td><ul>{LINKS}</ul><td>Flood<br>{ONE}<br><br>{TWO}<br>{THREE}</table>",
     "form around all": f'<body class="sidebar"><form><nav>{LINKS}</nav><div>{ARTICLE}</div></form>',
