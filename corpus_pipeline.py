@@ -2,16 +2,21 @@
 
 A stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. Its result is written as
 Parquet and read again as the next stage's ``docs``. All stages but the last return the columns that they got.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.llm.exact_dedup import drop_exact_copies
 from fitloom.llm.jaccard_join import drop_near_copies
 from fitloom.llm.mixing import repeat_as_drawn
 from fitloom.llm.queries import standard_mix, standard_packing, standard_toxicity_model
-from fitloom.sources.tables import read_table
-from fitloom.workspace import materialize
+from fitloom.session import open_session
+from fitloom.sources.tables import read_table, write_table
+from fitloom.workspace import scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay out every row, repeats included, in sequences of 4,096 tokens; one row per piece."""
+    """Lay out every row, repeats included, in sequences of 4,096 tokens: one row per piece, with its token ids."""
     return standard_packing(docs)
 
 
@@ -49,9 +54,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``. Their results go to ``output_dir``, or else to scratch space."""
     docs = read_table(spark, sf_dir, "documents")
+    folder = output_dir or scratch_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output_dir")
+    arguments = parser.parse_args()
+    run(open_session(), arguments.data_dir, arguments.output_dir)

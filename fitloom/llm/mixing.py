@@ -17,7 +17,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.hashing import DEFAULT_SEED, random_fraction
+from fitloom.functions.hashing import DEFAULT_SEED, random_bits, random_fraction
 from fitloom.llm.corpus import broadcast_if_small
 from fitloom.llm.flow import Pattern, capped_shares, route
 from fitloom.operators.ordering import SLICE, running_totals, slice_count
@@ -108,32 +108,31 @@ class Mixer:
         """For every row: ``doc_id``, ``sources``, ``size`` and ``drawn_for``, the source of each copy taken.
 
         Either end of a stretch misses by at most half a document. The result depends only on the rows and the
-        seed. Repeated rows and rows without an id are documents like any other, and lie next to each other.
+        seed. Repeated rows and rows without an id are documents like any other.
         """
-        keys = ["doc_id", "sources", "size"]
-        alike = self.sized.groupBy(keys).agg(F.count("*").alias("n_rows"))
-        drawn = alike.join(F.broadcast(self._plan(targets)), "sources")
-        drawn = drawn.withColumn("draw", random_fraction(seed, "mix", "doc_id"))
+        planned = self.sized.join(F.broadcast(self._plan(targets)), "sources")
+        drawn = planned.withColumn("draw", random_fraction(seed, "mix", "doc_id", "size"))
         sliced = drawn.withColumn(SLICE, F.floor(F.col("draw") * F.col("n_slices")))
-        lined_up = running_totals(sliced, ["sources"], ["draw", "doc_id", "size"], {"end": F.expr("size * n_rows")})
-
-        rows = lined_up.withColumn("from_end", F.explode(F.sequence(F.lit(1), "n_rows")))
-        middle = F.expr("least(end - from_end * size + size DIV 2, pattern_size - 1)")
+        lined_up = running_totals(sliced, ["sources"], ["draw", "doc_id", "size"], {"end": F.col("size")})
+        middle = F.expr("least(end - size + size DIV 2, pattern_size - 1)")
 
         def takers(epoch: int) -> Column:
             place = middle + epoch * F.col("pattern_size")
             return F.filter("stretches", lambda stretch: (stretch.start <= place) & (place < stretch.stop))["source"]
 
-        return rows.select(*keys, F.flatten(F.array(*map(takers, range(self.max_epochs)))).alias("drawn_for"))
+        return lined_up.select(*self.sized.columns, F.concat(*map(takers, range(self.max_epochs))).alias("drawn_for"))
 
 
-def repeat_as_drawn(docs: DataFrame, selection: DataFrame) -> DataFrame:
+def repeat_as_drawn(docs: DataFrame, selection: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as ``Mixer.select`` drew it, with all its columns.
 
+    The rows come in a seeded random order, which interleaves the sources and parts a document from its repeats.
     Rows that share an id, or have none, are each repeated by the rounded mean of their draws.
     """
     key = F.struct("doc_id").alias("key")
     counts = selection.groupBy(key).agg(F.round(F.avg(F.size("drawn_for"))).cast("int").alias("n_copies"))
     lookup = broadcast_if_small(materialize(counts.where("n_copies > 0"), "draws"), row_bytes=64)
     rows = docs.select(key, F.struct("*").alias("row")).join(lookup, "key")
-    return rows.select("row", F.explode(F.sequence(F.lit(1), "n_copies"))).select("row.*")
+    copies = rows.withColumn("copy_no", F.explode(F.sequence(F.lit(1), "n_copies")))
+    placed = copies.select("row", random_bits(seed, "order", "row.doc_id", "row.text", "copy_no").alias("place"))
+    return placed.repartition("place").sortWithinPartitions("place").select("row.*")

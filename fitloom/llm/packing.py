@@ -168,5 +168,6 @@ def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFra
     in_order = F.array_sort(F.collect_list(F.struct("offset", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"), F.sum("length").alias("n_tokens"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
-    padded = F.call_function("rpad", ids, F.lit(capacity * ID_TYPE.itemsize), F.lit(np.array(pad_id, ID_TYPE).tobytes()))
+    padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())
+    padded = F.call_function("rpad", ids, F.lit(capacity * ID_TYPE.itemsize), padding)
     return sequences.select("sequence_id", padded.alias("ids"), "n_tokens", F.col("pieces.offset").alias("offsets"))

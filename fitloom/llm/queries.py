@@ -38,10 +38,8 @@ def standard_mix(docs: DataFrame) -> tuple[Mixer, dict[str | None, float]]:
 
 
 def standard_packing(docs: DataFrame) -> DataFrame:
-    """The pieces of the documents in sequences of the standard length, with a checksum in place of their ids."""
-    pieces = pack_documents(docs, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    """The pieces of the documents, with their token ids, in sequences of the standard length."""
+    return pack_documents(docs, SEQUENCE_TOKENS, END_OF_DOCUMENT)
 
 
 def standard_toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
@@ -94,8 +92,9 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every document's tokens lie in training sequences of 4,096."""
-    return standard_packing(read_table(spark, data_dir, "documents"))
+    """Where every document's tokens lie in training sequences of 4,096, with a checksum of each piece's ids."""
+    pieces = standard_packing(read_table(spark, data_dir, "documents")).withColumn("ids_crc32", F.crc32("ids"))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

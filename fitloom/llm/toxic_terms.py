@@ -2,7 +2,8 @@
 
 A word's *evidence* is the log of how much likelier its spread over toxic and clean documents is if it is a term than
 if it is an ordinary word. Copies of one toxic document would make all their words look like terms. So each toxic
-document is credited to its two strongest words, and documents credited to the same two others count as one.
+document counts in full only for its strongest word. For its other words, documents that agree in their two
+strongest count as one.
 """
 
 from __future__ import annotations
@@ -102,7 +103,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_support(toxic_docs: DataFrame, candidates: pa.Array) -> pa.Table:
-    """For each candidate's ``number``: the documents credited to it, plus one per other pair credited with any."""
+    """For each candidate's ``number``: the documents that it leads, plus one per leading pair of its others."""
     shared = toxic_docs.sparkSession.sparkContext.broadcast(candidates)
 
     def credit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +118,7 @@ def _count_support(toxic_docs: DataFrame, candidates: pa.Array) -> pa.Table:
 
     credits = toxic_docs.mapInArrow(credit, "number int, first int, second int")
     credited = credits.groupBy(credits.columns).count()
-    support = F.expr("sum(if(number IN (first, second), count, 1))")
+    support = F.expr("sum(if(number = first, count, 1))")
     return credited.groupBy("number").agg(support.alias("support")).toArrow().sort_by("number")
 
 

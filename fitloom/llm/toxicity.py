@@ -7,7 +7,7 @@ those into the score. It starts from weights that suit most text and moves them
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -89,6 +89,7 @@ def _with_signals(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def _fit_weights(patterns: pa.Table) -> np.ndarray:
     """The bias and weights of greatest posterior probability, by Newton steps of bounded length."""
+    patterns = patterns.sort_by([(name, "ascending") for name in patterns.column_names])
     inputs = np.column_stack([np.ones(len(patterns)), *(patterns[name].to_numpy() for name in START_WEIGHTS)])
     labels, counts = patterns["toxic"].to_numpy(), patterns["count"].to_numpy()
     start = np.array([START_BIAS, *START_WEIGHTS.values()])
@@ -133,7 +134,7 @@ class ToxicityModel:
             lexicon = learn_lexicon(labelled, given_terms, max_words, store)
             rounded = [F.round(name, SIGNAL_DECIMALS).alias(name) for name in START_WEIGHTS]
             patterns = _with_signals(labelled, lexicon).groupBy("toxic", *rounded).count().toArrow()
-        bias, *weights = _fit_weights(patterns.sort_by([(name, "ascending") for name in patterns.column_names])).tolist()
+        bias, *weights = _fit_weights(patterns).tolist()
         return cls(lexicon, bias, dict(zip(START_WEIGHTS, weights)))
 
     def _scored(self, docs: DataFrame, carried: Column) -> DataFrame:

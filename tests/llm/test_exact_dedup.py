@@ -18,7 +18,7 @@ def _verdicts(rows: list[tuple]) -> list[tuple]:
     groups = defaultdict(list)
     for doc_id, text, *_ in rows:
         groups[text or ""].append(doc_id)
-    winners = {text: max((doc_id for doc_id in ids if doc_id is not None), default=None) for text, ids in groups.items()}
+    winners = {text: max(set(ids) - {None}, default=None) for text, ids in groups.items()}
     return [(one, winners[text], len(ids), one == winners[text]) for text, ids in groups.items() for one in ids]
 
 

@@ -39,7 +39,7 @@ def identifier(spark):
 @pytest.mark.parametrize(("n_languages", "n_wrong_bits"), [(2, 0), (4, 1), (5, 3), (30, 7)])
 def test_wrong_bits_are_corrected(n_languages, n_wrong_bits):
     code = design_code(n_languages)
-    flips = np.random.default_rng(0).permuted(np.arange(code.shape[1]) < np.full((n_languages, 1), n_wrong_bits), axis=1)
+    flips = np.random.default_rng(0).random(code.shape).argsort(axis=1) < n_wrong_bits
     scores = decode(3 * np.where(flips, -code, code), code, np.ones(code.shape))
     assert scores.argmax(axis=1).tolist() == list(range(n_languages))
 

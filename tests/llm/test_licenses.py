@@ -15,7 +15,8 @@ CASES = [
     (f"The MIT License (MIT)\n\nCopyright (c) 2031 Example Ltd.\n{MIT}", ["MIT"], True),
     ("© Example\r\n" + textwrap.fill(MIT.upper(), 23).replace("\n", "\r\n"), ["MIT"], True),
     (textwrap.indent(MIT.replace("sublicense", "sub-licence").replace('"', "”"), " * "), ["MIT"], True),
-    ("Copyright 2031 Example. All rights reserved.\n" + BSD.replace("1.", "*").replace("2.", "(b)"), ["BSD-3-Clause"], True),
+    (f"Copyright 2031 Example. All rights reserved.\n{BSD}", ["BSD-3-Clause"], True),
+    (BSD.replace("1.", "*").replace("2.", "(b)"), ["BSD-3-Clause"], True),
     (BSD.replace("HOLDER OR", "\nOWNER OR").replace(" and use", " & use"), ["BSD-3-Clause"], True),
     (FULL_TEXTS["Apache-2.0"].replace("http:", "https:"), ["Apache-2.0"], True),
     (MIT.replace("free of charge", "for a fee"), [], False),
