@@ -172,8 +172,8 @@ class ModelStore:
     def _free_id(self) -> int:
         """The id after the last one used. Earlier saves are listed only if another attempt may have come between."""
         if self._last_id is not None:
-            places = [f"{table_path(self.folder, name)}/save_id={self._last_id + 1}" for name in (SAVES, WEIGHTS, NODES)]
-            if not any(filesystem.exists(self.spark, place) for place in places):
+            tables = [table_path(self.folder, name) for name in (SAVES, WEIGHTS, NODES)]
+            if not any(filesystem.exists(self.spark, f"{table}/save_id={self._last_id + 1}") for table in tables):
                 return self._last_id + 1
         return max(self._used_ids(), default=0) + 1
 

@@ -54,7 +54,7 @@ class NumericFiles:
     def __init__(self, lines: DataFrame, roles: ColumnRoles):
         self.lines, self.roles = lines.select("line_id", "file_id", "line"), roles
         names = F.col("header") if roles.header else F.transform("header", lambda _, place: place.cast("string"))
-        by_name = F.sort_array(F.transform("names", lambda name, place: F.struct(name.alias("name"), place.alias("at"))))
+        by_name = F.sort_array(F.transform("names", lambda name, at: F.struct(name.alias("name"), at.alias("at"))))
         inputs = F.filter(by_name, lambda column: ~column["name"].isin(roles.label_column, roles.id_column))
         files = first_lines(self.lines).withColumn("names", names).withColumn("inputs", inputs)
         self.files = materialize(files.drop("header"), "headers")
