@@ -9,7 +9,7 @@ zero, on either side of it, and the rest of the node lies on the other side of t
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager, nullcontext
+from contextlib import AbstractContextManager, ExitStack, nullcontext
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import sigmoid
 from fitloom.functions.sql_text import number
-from fitloom.models.trees import Node, Tree, margin_sql, route, value_column, with_split_values
+from fitloom.models.trees import Node, Tree, margin_sql, route, value_column, with_margin, with_split_values
 from fitloom.operators.columns import layout_columns
 from fitloom.operators.ordering import running_totals, sample_share, slice_cuts, with_slices
-from fitloom.workspace import cached
+from fitloom.sources.tables import write_table
+from fitloom.workspace import cached, working_folder
 
 OBJECTIVES = ("logistic", "squared")
 # Gains this close, relatively, count as equal; the lowest index and then threshold wins.
@@ -31,6 +32,7 @@ SHORTLIST = 16
 MAX_DEPTH = 12
 # Up to this many training rows, one task can total all values of a feature.
 MAX_UNSLICED_ROWS = 200_000
+TREES_PER_STORED_MARGIN = 8
 
 
 @dataclass(frozen=True)
@@ -83,10 +85,22 @@ def fit_trees(examples: DataFrame, settings: BoostingSettings = BoostingSettings
             values = _entries(rows.sample(sample_share(rows, n_rows), seed=0), []).distinct()
             cuts = slice_cuts(values.withColumn("inward", -F.abs("value")), "inward")
 
-        trees: list[Tree] = []
+        return _centre_thresholds(rows, _grow_all(rows, base, cuts, settings))
+
+
+def _grow_all(rows: DataFrame, base: float, cuts: list[float] | None, settings: BoostingSettings) -> list[Tree]:
+    """Grow the trees in turn. Their margin is stored every few trees, so a round costs the same however late it is."""
+    rows, trees, recent = rows.withColumn("earlier", F.lit(0.0)), [], []
+    with ExitStack() as storage:
         for _ in range(settings.rounds):
-            trees.append(_grow(rows, trees, 0.0 if trees else base, cuts, settings))
-        return _centre_thresholds(rows, trees)
+            if len(recent) == TREES_PER_STORED_MARGIN:
+                carried = with_margin(rows, recent).withColumn("earlier", F.expr("earlier + margin")).drop("margin")
+                with storage.pop_all():
+                    folder = storage.enter_context(working_folder(rows.sparkSession, "margins"))
+                    rows, recent = write_table(carried, f"{folder}/rows"), []
+            recent.append(_grow(rows, recent, 0.0 if trees else base, cuts, settings))
+            trees.append(recent[-1])
+    return trees
 
 
 def _entries(rows: DataFrame, carried: Sequence[str]) -> DataFrame:
@@ -99,8 +113,8 @@ def _entries(rows: DataFrame, carried: Sequence[str]) -> DataFrame:
 
 
 def _with_gradients(rows: DataFrame, trees: Sequence[Tree], growing: Tree, base: float, objective: str) -> DataFrame:
-    """Add each row's ``node`` in the growing tree, and ``g`` and ``h`` under the finished trees."""
-    node, margin = f"{route(growing, str)} AS node", f"{number(base)} + {margin_sql(trees)} AS margin"
+    """Add each row's ``node`` in the growing tree, and ``g`` and ``h`` under ``earlier`` plus these trees."""
+    node, margin = f"{route(growing, str)} AS node", f"{number(base)} + earlier + {margin_sql(trees)} AS margin"
     placed = with_split_values(rows, [*trees, growing]).selectExpr("label", *layout_columns(rows), node, margin)
     if objective == "squared":
         return placed.withColumns({"g": F.col("margin") - F.col("label"), "h": F.lit(1.0)})

@@ -48,14 +48,15 @@ def test_a_tie_beyond_the_shortlist_goes_to_the_lowest_index(spark):
     assert tree[0] == Node(0, -0.5)
 
 
-@pytest.mark.parametrize(("objective", "max_unsliced_rows"), [("logistic", 0), ("squared", 1000)])
-def test_boosting_equals_brute_force_on_unseen_rows(spark, monkeypatch, objective, max_unsliced_rows):
+@pytest.mark.parametrize(("objective", "max_unsliced_rows", "rounds"), [("logistic", 0, 2), ("squared", 1000, 5)])
+def test_boosting_equals_brute_force_on_unseen_rows(spark, monkeypatch, objective, max_unsliced_rows, rounds):
+    monkeypatch.setattr(boosting, "TREES_PER_STORED_MARGIN", 2)
     monkeypatch.setattr(boosting, "MAX_UNSLICED_ROWS", max_unsliced_rows)
     generator = np.random.default_rng(0)
     train, test = generator.normal(size=(2, 300, 3)) * (generator.random((2, 300, 3)) < [1, 0.5, 0.2])
     signal = train[:, 0] - 2 * (train[:, 1] < -0.3) + (train[:, 2] > 0) + 0.3 * generator.normal(size=300)
     labels = (signal > 0).astype(float) if objective == "logistic" else signal + 50
-    settings = {"rounds": 2, "depth": 2, "rate": 0.7, "objective": objective}
+    settings = {"rounds": rounds, "depth": 2, "rate": 0.7, "objective": objective}
 
     trees = fit_trees(_dense_rows(spark, train, labels), BoostingSettings(**settings))
     expected = enumerate(brute_force.boosted_margins(train, labels, test, **settings))
