@@ -35,14 +35,15 @@ from fitloom.workspace import concurrently, spread
 
 logger = logging.getLogger(__name__)
 
-CLAIM_TRAINING = TrainingSettings(
-    rule="adam", rate=0.001, drop_rates=(0.1, 0.01), standardize=True, batch_size=6000, steps=1000, sync_every=10
-)
-CLAIM_RETRAINING = replace(CLAIM_TRAINING, rule="descent", standardize=False)
+CLAIM_RETRAINING = TrainingSettings(rule="descent", rate=0.001, drop_rates=(0.1, 0.01), batch_size=6000, steps=1000)
+# Over a run this long, Adam would learn a table of moderate size by heart.
+CLAIM_TRAINING = replace(CLAIM_RETRAINING, rule="momentum", momentum=0.98, standardize=True)
 CLAIM_DESCENT = TrainingSettings(rule="descent", rate=0.001, steps=20, sync_every=10)
 CLAIM_MOMENTUM = TrainingSettings(rule="momentum", momentum=0.02, rate=0.001, l2=0.01, steps=10, sync_every=10)
 # Many small batches, for jobs that train several networks.
-CLAIM_TRIALS = replace(CLAIM_TRAINING, rate=0.003, batch_size=256, steps=60, sync_every=20)
+CLAIM_TRIALS = TrainingSettings(
+    rule="adam", rate=0.003, drop_rates=(0.1, 0.01), standardize=True, batch_size=256, steps=60, sync_every=20
+)
 
 
 def _listed_inputs(recipe: IndicatorRecipe) -> list[ModelInput]:
@@ -86,7 +87,7 @@ def train_claim_network(
     run, a new full run starts from its weights and inputs, or with ``afresh`` from start values. Steps
     count on either way, so the newest save is always the current one.
 
-    The default is Adam on standardized inputs. For plain descent from unit truncated-normal weights,
+    The default is momentum on standardized inputs. For plain descent from unit truncated-normal weights,
     set ``rule`` to 'descent' and ``start`` to 'unit_truncated', and turn ``standardize`` off.
     """
     train = load_claims(spark, train_path, file_format, f"{output_dir}/quarantine/train_lines")

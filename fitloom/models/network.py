@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -189,6 +190,13 @@ def tally_and_slopes(output: str, outputs: np.ndarray, labels: np.ndarray) -> tu
     return np.array([len(labels), losses.sum(dtype=np.float64), np.abs(errors).sum(dtype=np.float64)]), slopes
 
 
+def _kept_units(shape: tuple[int, int], drop_rate: float, generator: np.random.Generator) -> np.ndarray:
+    """A dropout mask, from 16 random bits per unit."""
+    n_units = math.prod(shape)
+    draws = generator.bit_generator.random_raw(math.ceil(n_units / 4)).view(np.uint16)
+    return draws[:n_units].reshape(shape) >= int(drop_rate * 2**16)
+
+
 def summed_gradient(
     architecture: Architecture,
     parameters: np.ndarray,
@@ -205,9 +213,10 @@ def summed_gradient(
         active = _activate(architecture.activation, signals[-1] @ weights + biases)
         slope = active > 0 if architecture.activation == "relu" else active * (1 - active)
         if place < len(drop_rates) and drop_rates[place]:
-            kept = generator.random(active.shape, np.float32) >= drop_rates[place]
-            boost = kept * active.dtype.type(1 / (1 - drop_rates[place]))
-            active, slope = active * boost, slope * boost
+            boost = _kept_units(active.shape, drop_rates[place], generator).astype(active.dtype)
+            boost *= 1 / (1 - drop_rates[place])
+            active *= boost
+            slope = np.multiply(boost, slope, out=boost)
         signals.append(active)
         slopes.append(slope)
     tally, blame = tally_and_slopes(architecture.output, signals[-1] @ layers[-1][0] + layers[-1][1], labels)

@@ -2,6 +2,7 @@
 
 import math
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import numpy as np
@@ -15,6 +16,31 @@ from fitloom.sources.tables import table_path
 from tests import brute_force
 from tests.helpers import assert_same_rows, run_sql, stored
 
+QUERIES = [
+    training.claim_probability_job,
+    training.digit_softmax_job,
+    training.digit_network_job,
+    training.digit_network_cost_curve,
+    training.value_network_job,
+    training.claim_boosted_trees,
+    training.claim_recipe_comparison,
+    training.claim_settings_search,
+    training.digit_model_comparison,
+    training.digit_conv_classifier,
+    training.value_model_comparison,
+    training.ffm_regression_job,
+    training.ffm_cross_validation,
+    streams.stream_softmax_training,
+]
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir):
+    """Gives a query's result or raises its error. Small tables keep few cores busy, so all run side by side."""
+    with ThreadPoolExecutor(5) as pool:
+        runs = {query: pool.submit(lambda query: query(spark, data_dir).toPandas(), query) for query in QUERIES}
+    return lambda query: runs[query].result()
+
 
 def _assert_share(flags: pd.Series, share: float) -> None:
     assert abs(flags.mean() - share) <= 2.5 / math.sqrt(len(flags))
@@ -45,8 +71,8 @@ def _scored_training_rows(result: pd.DataFrame, data_dir: str) -> pd.DataFrame:
     return train.query("target in (0, 1)").merge(result.query("dataset == 'train'"), on="id")
 
 
-def test_claim_network_beats_the_claim_rate(spark, data_dir):
-    result = training.claim_probability_job(spark, data_dir).toPandas()
+def test_claim_network_beats_the_claim_rate(result_of, data_dir):
+    result = result_of(training.claim_probability_job)
     for scored in (_scored_training_rows(result, data_dir), _with_test_labels(result, data_dir, "claims_test")):
         assert scored is None or _loss_ratio(scored.target, scored.probability) <= 0.8
 
@@ -96,8 +122,8 @@ def test_every_numeric_feed_beats_its_best_constant(spark, small_dir):
     assert error <= 0.85 * baseline
 
 
-def test_claim_trees_rank_claims_above_other_policies(spark, data_dir):
-    result = training.claim_boosted_trees(spark, data_dir).toPandas()
+def test_claim_trees_rank_claims_above_other_policies(result_of, data_dir):
+    result = result_of(training.claim_boosted_trees)
     scored = _scored_training_rows(result, data_dir)
     n_claims = scored.target.sum()
     rank_sum = scored.probability.rank()[scored.target == 1].sum()
@@ -107,8 +133,8 @@ def test_claim_trees_rank_claims_above_other_policies(spark, data_dir):
     assert auc >= 0.68
 
 
-def test_both_recipes_beat_the_claim_rate(spark, data_dir):
-    result = training.claim_recipe_comparison(spark, data_dir).toPandas()
+def test_both_recipes_beat_the_claim_rate(result_of, data_dir):
+    result = result_of(training.claim_recipe_comparison)
 
     assert sorted(result.id) == sorted(set(stored(data_dir, "claims_train").to_pandas().query("target in (0, 1)").id))
     _assert_share(result.side == "holdout", 0.25)
@@ -118,8 +144,8 @@ def test_both_recipes_beat_the_claim_rate(spark, data_dir):
             assert max(ratios) <= 0.9
 
 
-def test_settings_search_marks_the_setting_with_the_least_loss(spark, data_dir):
-    result = training.claim_settings_search(spark, data_dir).toPandas()
+def test_settings_search_marks_the_setting_with_the_least_loss(result_of, data_dir):
+    result = result_of(training.claim_settings_search)
     labels = stored(data_dir, "claims_train").to_pandas().query("target in (0, 1)").target
 
     assert len(result.drop_duplicates(["start", "rule", "dropout", "l2"])) == len(result) == 16
@@ -131,8 +157,8 @@ def test_settings_search_marks_the_setting_with_the_least_loss(spark, data_dir):
 @pytest.mark.parametrize(
     ("job", "least_accuracy"), [(training.digit_softmax_job, 0.9), (training.digit_network_job, 0.85)]
 )
-def test_digit_jobs_number_every_image_and_classify_the_valid_ones(spark, data_dir, job, least_accuracy):
-    result = job(spark, data_dir).toPandas()
+def test_digit_jobs_number_every_image_and_classify_the_valid_ones(result_of, data_dir, job, least_accuracy):
+    result = result_of(job)
 
     for dataset in ("test", "train"):
         images = brute_force.labelled_images(data_dir, f"digit_{dataset}")
@@ -148,8 +174,8 @@ def test_digit_jobs_number_every_image_and_classify_the_valid_ones(spark, data_d
 @pytest.mark.parametrize(
     ("job", "at_scale"), [(training.digit_model_comparison, 0.85), (training.digit_conv_classifier, 0.9)]
 )
-def test_digit_models_classify_held_out_images(spark, data_dir, job, at_scale):
-    result = job(spark, data_dir).toPandas()
+def test_digit_models_classify_held_out_images(result_of, data_dir, job, at_scale):
+    result = result_of(job)
     holdout = result.query("side == 'holdout'")
 
     assert sorted(result.file_pos) == sorted(brute_force.labelled_images(data_dir).query("usable").file_pos)
@@ -159,15 +185,15 @@ def test_digit_models_classify_held_out_images(spark, data_dir, job, at_scale):
         assert accuracy >= (at_scale if len(result) >= 4000 else 0.75)
 
 
-def test_the_logged_cost_falls(spark, data_dir):
-    curve = training.digit_network_cost_curve(spark, data_dir).toPandas().sort_values("step")
+def test_the_logged_cost_falls(result_of):
+    curve = result_of(training.digit_network_cost_curve).sort_values("step")
 
     assert curve.step.tolist() == list(range(len(curve)))
     assert curve.smooth_cost.iloc[-1] < 0.25 * curve.cost.iloc[0]
 
 
-def test_streamed_training_learns_from_every_image_once(spark, data_dir):
-    result = streams.stream_softmax_training(spark, data_dir).toPandas()
+def test_streamed_training_learns_from_every_image_once(result_of, data_dir):
+    result = result_of(streams.stream_softmax_training)
     train, test = (brute_force.labelled_images(data_dir, f"digit_{name}") for name in ("train", "test"))
     scored = train.query("usable").merge(result.query("dataset == 'train'"), on="file_pos")
 
@@ -177,8 +203,8 @@ def test_streamed_training_learns_from_every_image_once(spark, data_dir):
     assert accuracy >= 0.8
 
 
-def test_value_network_explains_most_of_the_variance(spark, data_dir):
-    result = training.value_network_job(spark, data_dir).toPandas()
+def test_value_network_explains_most_of_the_variance(result_of, data_dir):
+    result = result_of(training.value_network_job)
     labelled = result.dropna()
 
     assert sorted(labelled.id) == sorted(brute_force.labelled_accounts(data_dir)[0])
@@ -187,8 +213,8 @@ def test_value_network_explains_most_of_the_variance(spark, data_dir):
     assert ratio <= 0.4
 
 
-def test_all_value_models_beat_the_mean(spark, data_dir):
-    result = training.value_model_comparison(spark, data_dir).toPandas()
+def test_all_value_models_beat_the_mean(result_of, data_dir):
+    result = result_of(training.value_model_comparison)
     ratios = {
         side: [_error_ratio(rows.target, rows[column]) for column in result.columns[3:]]
         for side, rows in result.groupby("side")
@@ -203,8 +229,8 @@ def test_all_value_models_beat_the_mean(spark, data_dir):
 @pytest.mark.parametrize(
     ("job", "most_error"), [(training.ffm_regression_job, 0.5), (training.ffm_cross_validation, 0.6)]
 )
-def test_factorization_machine_predicts_every_well_formed_line(spark, data_dir, job, most_error):
-    result = job(spark, data_dir).toPandas()
+def test_factorization_machine_predicts_every_well_formed_line(result_of, data_dir, job, most_error):
+    result = result_of(job)
     lines = run_sql(data_dir, f"SELECT DISTINCT line_id, label FROM ({FFM_SCAN}) WHERE status = 'ok'").to_pandas()
 
     assert sorted(zip(result.line_id, result.label)) == sorted(zip(lines.line_id, lines.label))
