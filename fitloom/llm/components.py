@@ -1,35 +1,36 @@
 """Connected components by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected components in MapReduce and beyond", SoCC 2014. Neighbourhoods are reduced by
-partial aggregation and joined back, so a node with very many links is never gathered in one task.
+partial aggregation and joined back per salt, so a node with very many links is never gathered in one task.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.llm.corpus import Store
+from fitloom.llm.corpus import Store, with_group_totals
 
 
-def _neighbourhoods(links: DataFrame) -> DataFrame:
-    """For each node: the least of itself and its neighbours, and whether it keeps the graph from being stars."""
-    upper = F.struct(F.col("high").alias("node"), "low", F.lit(1).alias("down"))
-    lower = F.struct(F.col("low").alias("node"), "low", F.lit(0).alias("down"))
-    ends = links.select(F.inline(F.array(upper, lower)))
-    unsettled = (F.max("down") == 1) & (F.count("*") > 1)
-    return ends.groupBy("node").agg(F.min("low").alias("least"), unsettled.alias("unsettled"))
+def _at_both_ends(links: DataFrame) -> DataFrame:
+    return links.withColumn("node", F.explode(F.array("high", "low")))
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node with a lower neighbour has no other link."""
+    nodes = _at_both_ends(links).groupBy("node").agg(F.min("low").alias("least"), F.count("*").alias("degree"))
+    return not nodes.where("least < node AND degree > 1").count()
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the least node around it."""
-    least = _neighbourhoods(links).select(F.col("node").alias("low"), "least")
-    return links.join(least, "low").select("high", F.col("least").alias("low"))
+    ends = _at_both_ends(links).withColumn("link", F.struct("high", "low"))
+    around = with_group_totals(ends, "node", "link", least=F.min("low"))
+    return around.where("node = low").selectExpr("high", "least AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the least of them."""
-    least = links.groupBy("high").agg(F.min("low").alias("least"))
-    high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return links.join(least, "high").select(high.alias("high"), F.col("least").alias("low")).distinct()
+    around = with_group_totals(links, "high", "low", least=F.min("low"))
+    return around.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
 
 
 def connect(links: DataFrame, store: Store) -> DataFrame:
@@ -38,6 +39,6 @@ def connect(links: DataFrame, store: Store) -> DataFrame:
     The least node of a component has no link of its own. Every step is stored, so no lineage builds up.
     """
     links = store(links.distinct())
-    while _neighbourhoods(links).where("unsettled").count():
+    while not _are_stars(links):
         links = store(_small_star(_large_star(links)))
     return links

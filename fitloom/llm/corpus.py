@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.operators.keyed import latest_per_key
+from fitloom.operators.metrics import measure
 from fitloom.sources.tables import write_table
-from fitloom.workspace import materialize, working_folder
+from fitloom.workspace import materialize, shuffle_width, working_folder
 
 MAX_LOOKUP_BYTES = 32 * 2**20
 
@@ -60,6 +61,16 @@ def broadcast_if_small(stored: DataFrame, row_bytes: int) -> DataFrame:
     return F.broadcast(stored) if stored.count() * row_bytes <= MAX_LOOKUP_BYTES else stored.hint("merge")
 
 
+def with_group_totals(rows: DataFrame, key: str, salt_by: str, having: str = "true", **totals: Column) -> DataFrame:
+    """Add aggregates over each row's group, and keep the groups ``having`` what a SQL condition on them asks.
+
+    Unlike a window, this splits a large group: totals are combined before the shuffle and joined back per salt.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(salt_by), F.lit(shuffle_width(rows.sparkSession))))
+    groups = measure(salted, [key], {**totals, "salt": F.collect_set("salt")}).where(having)
+    return salted.join(groups.withColumn("salt", F.explode("salt")), [key, "salt"]).drop("salt")
+
+
 def keep_rows(docs: DataFrame, key: Column, verdicts: DataFrame, key_bytes: int) -> DataFrame:
     """Apply ``verdicts``, one ``(key, kept)`` per row, to ``docs``, whose columns stay as they are.
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from fitloom.llm import jaccard_cells as cells
 from fitloom.llm.components import connect
-from fitloom.llm.corpus import Store, broadcast_if_small, keep_rows, scratch_tables, texts_of
+from fitloom.llm.corpus import Store, broadcast_if_small, keep_rows, scratch_tables, texts_of, with_group_totals
 from fitloom.llm.prefix_tree import Matches, PrefixTree
 from fitloom.llm.shingles import frequency_ranks, in_global_order, shingle_sets
 from fitloom.llm.words import portions
@@ -106,9 +106,9 @@ class _Join:
         schema = "doc_id bigint, n_shingles bigint, digest binary, prefix array<bigint>"
         self.signed = store(texts.mapInArrow(self.tasks.sign, schema))
         linkable = self.signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        classes = linkable.groupBy("digest").agg(F.min("doc_id").alias("class_id"), F.max("doc_id").alias("last"))
-        copies = linkable.join(classes.where("class_id < last"), "digest").where("class_id < doc_id")
-        self.copies = store(copies.select("doc_id", "digest", "class_id"))
+        sets = linkable.select("doc_id", "digest").distinct()
+        classes = with_group_totals(sets, "digest", "doc_id", "size > 1", class_id=F.min("doc_id"), size=F.count("*"))
+        self.copies = store(classes.where("class_id < doc_id").select("doc_id", "digest", "class_id"))
 
         known = broadcast_if_small(self.copies.drop("class_id"), row_bytes=64)
         members = store(cells.cell_members(linkable.join(known, known.columns, "left_anti"), self.threshold))
