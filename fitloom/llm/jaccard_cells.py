@@ -11,6 +11,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fitloom.llm.corpus import with_group_totals
+from fitloom.llm.shingles import is_rare
+
 # Prefixes are longer than the least that is needed by two tokens, and one more for this many shingles.
 SHINGLES_PER_EXTRA_TOKEN = 20
 MIN_COMMON_TOKENS = 3
@@ -35,6 +38,18 @@ def _sure_common_tokens(threshold: Fraction) -> Column:
     return F.expr(f"least({least}, {MIN_COMMON_TOKENS} + {least} DIV {SHINGLES_PER_EXTRA_TOKEN})")
 
 
+def _shared_postings(prefixes: DataFrame) -> DataFrame:
+    """A row, with its ``cell``, for each prefix token of a set that another prefix has too.
+
+    Nearly all tokens are known to be rare, and take a single shuffle. The others may be in any number of sets.
+    """
+    postings = prefixes.select("doc_id", "n_shingles", F.posexplode("prefix").alias("place", "token"))
+    holders, same_token = {"cell": F.min("doc_id"), "last": F.max("doc_id")}, Window.partitionBy("token")
+    rare, common = postings.where(is_rare(F.col("token"))), postings.where(~is_rare(F.col("token")))
+    rare = rare.withColumns({name: holder.over(same_token) for name, holder in holders.items()}).where("cell < last")
+    return rare.unionByName(with_group_totals(common, "token", "doc_id", "cell < last", **holders))
+
+
 def cell_members(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
     """Assign ``(doc_id, n_shingles, prefix)`` to cells, so that any two similar sets share one.
 
@@ -42,10 +57,7 @@ def cell_members(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
     tokens, giving up less than half of what they must share with a partner. That removes most chance meetings.
     ``own_share`` is the part of a set that comes before its first shared token, and so is in no similar set.
     """
-    postings = prefixes.select("doc_id", "n_shingles", F.posexplode("prefix").alias("place", "token"))
-    tokens = postings.groupBy("token").agg(F.min("doc_id").alias("cell"), F.max("doc_id").alias("last"))
-    shared = postings.join(tokens.where("cell < last").drop("last"), "token")
-    stakes = shared.groupBy("doc_id", "n_shingles", "cell").agg(
+    stakes = _shared_postings(prefixes).groupBy("doc_id", "n_shingles", "cell").agg(
         F.count("*").alias("n_tokens"), F.min("place").alias("place")
     )
 
@@ -68,8 +80,8 @@ def _may_be_smaller(threshold: Fraction) -> Column:
     return F.col("own_share") <= float((1 - threshold) / (1 + threshold))
 
 
-def _block_count(block_weight: int) -> Column:
-    return F.least(F.ceil(F.sum("weight") / block_weight), F.count("*")).alias("n_blocks")
+def _block_count(weight: Column, block_weight: int) -> Column:
+    return F.least(F.ceil(F.sum(weight) / block_weight), F.count(weight))
 
 
 def _own_block() -> Column:
@@ -78,12 +90,12 @@ def _own_block() -> Column:
 
 def with_cell_sizes(members: DataFrame, threshold: Fraction, block_weight: int) -> DataFrame:
     """The members of cells that can hold a link, with the cell's ``n_blocks`` and its ``hub``, a central member."""
-    cells = members.groupBy("cell").agg(
-        _block_count(block_weight),
-        F.min(F.struct("own_share", "doc_id"))["doc_id"].alias("hub"),
-        ((F.count("*") > 1) & F.max(_may_be_smaller(threshold))).alias("promising"),
-    )
-    return members.join(cells.where("promising").drop("promising"), "cell")
+    totals = {
+        "n_blocks": _block_count(F.col("weight"), block_weight),
+        "hub": F.min(F.struct("own_share", "doc_id"))["doc_id"],
+        "promising": (F.count("*") > 1) & F.max(_may_be_smaller(threshold)),
+    }
+    return with_group_totals(members, "cell", "doc_id", "promising", **totals).drop("promising")
 
 
 def seats_within_blocks(members: DataFrame) -> DataFrame:
@@ -97,20 +109,21 @@ def seats_across_blocks(members: DataFrame, loose: Column, threshold: Fraction,
     """Tiles in which every two members of a cell meet, if one of them is ``loose`` and one may be the smaller."""
     kind = _MAY_BE_SMALLER * _may_be_smaller(threshold).cast("int") + _LOOSE * loose.cast("int")
     sorted_out = members.select("cell", "doc_id", "weight", kind.alias("kind"))
-    kinds = sorted_out.groupBy("cell", "kind").agg(_block_count(block_weight))
-    cells = kinds.groupBy("cell").agg(F.map_from_entries(F.collect_list(F.struct("kind", "n_blocks"))).alias("kinds"))
+    counts = [_block_count(F.when(F.col("kind") == kind, F.col("weight")), block_weight) for kind in range(_N_KINDS)]
 
-    def blocks_to_meet(other: Column, n_blocks: Column) -> Column:
-        blocks = F.sequence(other.cast("bigint"), _N_KINDS * n_blocks - 1, F.lit(_N_KINDS))
-        return F.when(other.bitwiseOR(F.col("kind")) == _MAY_BE_SMALLER | _LOOSE, blocks).otherwise(F.array())
+    def blocks_to_meet(other_kind: int) -> Column:
+        n_blocks = F.col("counts")[other_kind]
+        must_meet = (n_blocks > 0) & (F.col("kind").bitwiseOR(other_kind) == _MAY_BE_SMALLER | _LOOSE)
+        blocks = F.sequence(F.lit(other_kind), _N_KINDS * n_blocks - 1, F.lit(_N_KINDS))
+        return F.when(must_meet, blocks).otherwise(F.array())
 
     return (
-        sorted_out.join(cells, "cell")
-        .withColumn("n_blocks", F.col("kinds")[F.col("kind")])
+        with_group_totals(sorted_out, "cell", "doc_id", counts=F.array(*counts))
+        .withColumn("n_blocks", F.col("counts")[F.col("kind")])
         .select(
             "cell",
             "doc_id",
             (_N_KINDS * _own_block() + F.col("kind")).alias("block"),
-            F.explode(F.flatten(F.map_values(F.transform_values("kinds", blocks_to_meet)))).alias("other_block"),
+            F.explode(F.concat(*map(blocks_to_meet, range(_N_KINDS)))).alias("other_block"),
         )
     )

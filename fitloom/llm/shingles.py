@@ -7,7 +7,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fitloom.llm.words import portions, split_words
 from fitloom.models.summation import PIECE_SCHEMA, add_pieces, to_pieces
@@ -63,8 +64,8 @@ def frequency_ranks(texts: DataFrame, width: int) -> np.ndarray:
         if counts.any():
             yield from to_pieces({"counts": counts}, TaskContext.get().partitionId())
 
-    pieces = texts.select("text").mapInArrow(count, PIECE_SCHEMA)
-    totals = add_pieces(pieces, pieces.rdd.getNumPartitions(), source_bytes=4 * 2**COUNTER_BITS)
+    pieces, table_bytes = texts.select("text").mapInArrow(count, PIECE_SCHEMA), 4 * 2**COUNTER_BITS
+    totals = add_pieces(pieces, pieces.rdd.getNumPartitions(), table_bytes, fetch_bytes=table_bytes)
     counts = totals.get("counts", np.zeros(2**COUNTER_BITS))
     usual = np.median(counts)
     return np.log2(1 + np.maximum(counts - usual, 0) / (3 * np.sqrt(usual + 1))).astype(np.uint8)
@@ -74,3 +75,8 @@ def in_global_order(shingles: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """A set as rising *tokens*: numbers that start with the shingle's rank and go on with its hash."""
     leading = ranks[_counter_of(shingles)].astype(np.uint64) << 64 - RANK_BITS
     return np.sort(leading | shingles >> RANK_BITS)
+
+
+def is_rare(token: Column) -> Column:
+    """Whether a token has rank 0, which bounds the number of documents that hold it."""
+    return F.shiftrightunsigned(token, 64 - RANK_BITS) == 0
