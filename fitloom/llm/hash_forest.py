@@ -2,7 +2,7 @@
 
 Each tree gives every vector a string of sign bits under random hyperplanes and keeps the strings sorted, so the
 vectors that share a prefix of any length are one range. A query descends every tree to its longest prefix match.
-All trees then ascend together, one bit at a time, until their ranges hold enough candidates.
+All trees then ascend in step, each giving up one bit in turn, until their ranges hold enough candidates.
 """
 
 from __future__ import annotations
@@ -16,6 +16,12 @@ MAX_TREES = 2 ** (63 - STRING_BITS)
 QUERIES_AT_ONCE = 512
 
 
+def _held_before_each_turn(sizes: np.ndarray, wider: np.ndarray) -> np.ndarray:
+    """How many entries all trees hold when it is a tree's turn to widen its range, the trees before having done so."""
+    gains = wider - sizes
+    return sizes.sum(axis=1, keepdims=True) + np.cumsum(gains, axis=1) - gains
+
+
 class HashForest:
     """The trees over the rows of one matrix. They lie end to end in one array: a key is a tree's number and a string.
 
@@ -61,14 +67,17 @@ class HashForest:
         return np.maximum(*(self._common_bits(keys, self.keys.take(at, mode="clip")) for at in (places - 1, places)))
 
     def _ascend(self, keys: np.ndarray, budget: float) -> tuple[np.ndarray, np.ndarray]:
-        """Each query's range in each tree, at the longest prefix for which together they exceed ``budget``."""
+        """Each query's range in each tree, as soon as together they exceed ``budget``."""
         depths = self._descend(keys)
-        starts, stops = np.zeros((2, *keys.shape), np.int64)
+        ranges = np.zeros((2, *keys.shape), np.int64)
         for length in range(depths.max(), -1, -1):
-            wanting = (stops - starts).sum(axis=1) <= budget
-            climbing = wanting[:, None] & (depths >= length)
-            starts[climbing], stops[climbing] = self._ranges(keys[climbing], length)
-        return starts, stops
+            sizes = ranges[1] - ranges[0]
+            climbing = (sizes.sum(axis=1, keepdims=True) <= budget) & (depths >= length)
+            wider = ranges.copy()
+            # Tree by tree, so that each search stays within one tree's part of the array.
+            wider[0].T[climbing.T], wider[1].T[climbing.T] = self._ranges(keys.T[climbing.T], length)
+            ranges = np.where(_held_before_each_turn(sizes, wider[1] - wider[0]) <= budget, wider, ranges)
+        return ranges[0], ranges[1]
 
     def candidates(self, queries: np.ndarray, effort: float, at_least: int) -> Iterator[np.ndarray]:
         """For each query, rising row numbers: ``at_least`` different ones or all, and ``effort`` entries per row."""
@@ -84,6 +93,9 @@ class HashForest:
     def effort_to_reach(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The least ``effort`` at which each of these rows is a candidate for the query."""
         keys = self._query_keys(query[None])
-        lengths = self._common_bits(keys, self.keys_by_row[rows]).max(axis=1, keepdims=True)
-        starts, stops = self._ranges(keys, np.minimum(lengths + 1, STRING_BITS))
-        return np.where(lengths < STRING_BITS, stops - starts, 0).sum(axis=1) / self.n_rows
+        common = self._common_bits(keys, self.keys_by_row[rows])
+        lengths, trees = common.max(axis=1, keepdims=True), common.argmax(axis=1)
+        longer = np.minimum(lengths + 1, STRING_BITS)
+        sizes, wider = (stops - starts for starts, stops in (self._ranges(keys, longer), self._ranges(keys, lengths)))
+        held = _held_before_each_turn(sizes * (lengths < STRING_BITS), wider)
+        return held[np.arange(len(rows)), trees] / self.n_rows

@@ -115,13 +115,15 @@ class ForestIndex:
         """The ``k`` best of all shards for stored, usable queries."""
         n_queries, n_ids = queries.agg(F.count("*"), F.count_distinct("vec_id")).first()
         counts = {"shard": self.n_shards, "block": max(math.ceil(n_queries / BLOCK_QUERIES), 1)}
+        n_tasks = min(math.prod(counts.values()), shuffle_width(queries.sparkSession))
 
         def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
             dealt = rows.withColumn(own, random_below(counts[own], self.seed, own, "vec_id").cast("int"))
             copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1))))
-            tiles = copied.withColumn("width", F.size("embedding"))
-            # A tile is little data but much work, so the number of tasks is not left to follow the bytes.
-            return tiles.repartition(shuffle_width(rows.sparkSession), *counts, "width").groupBy(*counts, "width")
+            # A tile is little data but much work, so tiles are dealt to the tasks in turn and not by their bytes.
+            task = F.expr(f"int((shard * {counts['block']}L + block) % {n_tasks})")
+            tiles = copied.withColumns({"task": task, "width": F.size("embedding")})
+            return tiles.repartitionById(n_tasks, "task").groupBy("task", *counts, "width")
 
         tiles = tiled(self.rows, "shard", "block").cogroup(tiled(queries, "block", "shard"))
         search = _TileSearch(k, self.n_trees, self.seed, effort).search
