@@ -55,33 +55,32 @@ def cell_members(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
 
     A set with too few shared tokens is in no cell. The others leave the cells in which they have the fewest
     tokens, giving up less than half of what they must share with a partner. That removes most chance meetings.
-    ``own_share`` is the part of a set that comes before its first shared token, and so is in no similar set.
+    ``n_own`` counts the tokens that come before a set's first shared one, and so are in no similar set.
     """
-    stakes = _shared_postings(prefixes).groupBy("doc_id", "n_shingles", "cell").agg(
-        F.count("*").alias("n_tokens"), F.min("place").alias("place")
-    )
+    by_cell = _shared_postings(prefixes).groupBy("doc_id", "n_shingles", "cell")
+    stakes = by_cell.agg(F.count("*").alias("n_tokens"), F.min("place").alias("place"))
 
     weakest_first = Window.partitionBy("doc_id", "n_shingles").orderBy("n_tokens", F.desc("cell"))
     whole_set = weakest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sure = _sure_common_tokens(threshold)
     needed = (F.sum("n_tokens").over(whole_set) >= sure) & (2 * F.sum("n_tokens").over(weakest_first) >= sure)
-    members = stakes.select(
-        "cell",
-        "doc_id",
-        (F.col("n_shingles") + SET_WEIGHT).alias("weight"),
-        (F.min("place").over(whole_set) / F.col("n_shingles")).alias("own_share"),
-        needed.alias("needed"),
-    )
-    return members.where("needed").drop("needed")
+    members = stakes.withColumns({"n_own": F.min("place").over(whole_set), "needed": needed})
+    return members.where("needed").select("cell", "doc_id", "n_shingles", "n_own")
+
+
+def _can_link_with(partner_size: str, threshold: Fraction) -> Column:
+    """Whether a set, without its own tokens, has enough left to be similar to a set of that size."""
+    shareable, union = F.col("n_shingles") - F.col("n_own"), F.col(partner_size) + F.col("n_own")
+    return shareable * threshold.denominator >= union * threshold.numerator
 
 
 def _may_be_smaller(threshold: Fraction) -> Column:
-    """Whether a set can be the smaller of a similar pair, which must share ``2t / (1 + t)`` of itself."""
-    return F.col("own_share") <= float((1 - threshold) / (1 + threshold))
+    """Whether a set can be the smaller of a similar pair."""
+    return _can_link_with("n_shingles", threshold)
 
 
-def _block_count(weight: Column, block_weight: int) -> Column:
-    return F.least(F.ceil(F.sum(weight) / block_weight), F.count(weight))
+def _block_count(size: Column, block_weight: int) -> Column:
+    return F.least(F.ceil(F.sum(size + SET_WEIGHT) / block_weight), F.count(size))
 
 
 def _own_block() -> Column:
@@ -89,13 +88,14 @@ def _own_block() -> Column:
 
 
 def with_cell_sizes(members: DataFrame, threshold: Fraction, block_weight: int) -> DataFrame:
-    """The members of cells that can hold a link, with the cell's ``n_blocks`` and its ``hub``, a central member."""
+    """The members that can have a link in their cell, with its ``n_blocks`` and its ``hub``, a central member."""
     totals = {
-        "n_blocks": _block_count(F.col("weight"), block_weight),
-        "hub": F.min(F.struct("own_share", "doc_id"))["doc_id"],
-        "promising": (F.count("*") > 1) & F.max(_may_be_smaller(threshold)),
+        "n_blocks": _block_count(F.col("n_shingles"), block_weight),
+        "hub": F.min(F.struct(F.expr("n_own / n_shingles"), "doc_id"))["doc_id"],
+        "least_size": F.when(F.count("*") > 1, F.min(F.when(_may_be_smaller(threshold), F.col("n_shingles")))),
     }
-    return with_group_totals(members, "cell", "doc_id", "promising", **totals).drop("promising")
+    sized = with_group_totals(members, "cell", "doc_id", "least_size IS NOT NULL", **totals)
+    return sized.where(_can_link_with("least_size", threshold)).drop("least_size")
 
 
 def seats_within_blocks(members: DataFrame) -> DataFrame:
@@ -108,8 +108,8 @@ def seats_within_blocks(members: DataFrame) -> DataFrame:
 def seats_across_blocks(members: DataFrame, loose: Column, threshold: Fraction, block_weight: int) -> DataFrame:
     """Tiles in which every two members of a cell meet, if one of them is ``loose`` and one may be the smaller."""
     kind = _MAY_BE_SMALLER * _may_be_smaller(threshold).cast("int") + _LOOSE * loose.cast("int")
-    sorted_out = members.select("cell", "doc_id", "weight", kind.alias("kind"))
-    counts = [_block_count(F.when(F.col("kind") == kind, F.col("weight")), block_weight) for kind in range(_N_KINDS)]
+    sorted_out = members.select("cell", "doc_id", "n_shingles", kind.alias("kind"))
+    counts = [_block_count(F.expr(f"if(kind = {kind}, n_shingles, NULL)"), block_weight) for kind in range(_N_KINDS)]
 
     def blocks_to_meet(other_kind: int) -> Column:
         n_blocks = F.col("counts")[other_kind]

@@ -115,8 +115,10 @@ def test_a_large_group_of_near_copies_is_split_and_its_blocks_need_not_meet(spar
     for name in ("seats_within_blocks", "seats_across_blocks"):
         monkeypatch.setattr(jaccard_cells, name, watched(name))
     rows = [(number, f"{prose(0, 80)} variant{number}") for number in range(3000)]
+    near_misses = [(number, f"{prose(0, 70)} {prose(number, 11)}") for number in range(3000, 3020)]
+    found = similarity_components(documents(spark, rows + near_misses)).select("component_id").distinct()
 
-    assert similarity_components(documents(spark, rows)).select("component_id").distinct().collect() == [(0,)]
+    assert_same_rows(found, zip([0, *range(3000, 3020)]))
     assert seen["seats_within_blocks"][0] < 350 and seen["seats_within_blocks"][1] < 3100
     assert seen["seats_across_blocks"][1] is None
 
