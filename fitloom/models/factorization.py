@@ -66,7 +66,7 @@ class FactorSettings:
     n_factors: int = N_FACTORS
     rate: float = 0.2
     l2: float = 0.0002
-    epochs: int = 40
+    epochs: int = 80
     sync_every: int = 5
     wave_shards: int = 8
     batch_size: int = 64

@@ -27,6 +27,9 @@ START_VALUES = {
 
 # Updates run over stretches of this many parameters, which stay in the processor's cache.
 _STRETCH = 2**15
+# Every so many updates, moments below this size become 0 before they decay into slow subnormal numbers.
+_FLUSH_EVERY = 100
+_NEGLIGIBLE = 1e-30
 
 
 @dataclass(frozen=True)
@@ -139,6 +142,9 @@ def _step(
     settings: TrainingSettings, t: int, gradient: np.ndarray, parameters: np.ndarray, *moments: np.ndarray
 ) -> None:
     rate = settings.rate / (1 + settings.decay * (t - 1))
+    if t % _FLUSH_EVERY == 0:
+        for moment in moments:
+            moment[np.abs(moment) < _NEGLIGIBLE] = 0
     match settings.rule, moments:
         case "descent", ():
             parameters -= rate * gradient
