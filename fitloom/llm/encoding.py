@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from itertools import chain
 
 import numpy as np
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 from fitloom.functions.arrays import list_lengths
 from fitloom.llm.corpus import PerWorker
-from fitloom.llm.words import portions, split_words
+from fitloom.llm.words import Words, portions, split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 MAX_DEFINITION_BYTES = 64 * 2**20
@@ -22,33 +23,40 @@ ENCODING_PORTION_BYTES = 4 * 2**20
 MEMO_BYTES = 48 * 2**20
 # The library keeps about a hundred bytes for every byte of text in a call.
 CALL_BYTES = 2**16
+WORDS_PER_LINE = 128
 
-# With this split pattern and these normalizers, no token and no rule reaches across white space.
+# Under these steps no token and no rule reaches across white space or beyond a run of letters, and case is lost.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WORDWISE_NORMALIZERS = (
+_WORD_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
-)
-_WORD_SPLIT = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
-
-
-def _steps(stage: dict | None, key: str) -> list[dict]:
-    return [] if stage is None else stage.get(key, [stage])
+]
+_WORD_SPLITS = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+_WORD_END = "</w>"
+_IDS = pa.list_(pa.uint32())
 
 
 def encodes_words_alone(definition: dict) -> bool:
-    """Whether a text's ids are sure to be the ids of its words, one after the other."""
-    splits = _steps(definition["pre_tokenizer"], "pretokenizers")
+    """Whether a tokenizer is known to encode each lower-cased word on its own, and to mark where it ends."""
     return (
-        all(step in _WORDWISE_NORMALIZERS for step in _steps(definition["normalizer"], "normalizers"))
-        and splits[:1] == [_WORD_SPLIT]
-        and all(step["type"] == "ByteLevel" for step in splits[1:])
-        and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
+        (definition["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
+        and (definition["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITS
+        and all(re.fullmatch(r"<[^\s.,]*>", token["content"]) for token in definition["added_tokens"])
+        and definition["model"].get("end_of_word_suffix") == _WORD_END
         and not definition["model"].get("dropout")
     )
 
 
+def _assembled(texts: Words, ids_by_word: pa.ListArray) -> pa.ListArray:
+    """The ids of texts, given those of the words in their vocabulary."""
+    in_order = ids_by_word.take(texts.codes)
+    return pa.ListArray.from_arrays(in_order.offsets.take(texts.offsets), in_order.values)
+
+
 class Encoder:
     """Encodes whole texts without adding special tokens.
 
@@ -63,10 +71,13 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.wordwise = encodes_words_alone(json.loads(definition))
-        self.memo = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.list_(pa.uint32()))})
+        self.memo = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], _IDS)})
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if token.endswith(_WORD_END)]] = True
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], pa.list_(pa.uint32()))]
+        parts = [pa.array([], _IDS)]
         for part in portions([pa.record_batch({"text": texts})], max_bytes=CALL_BYTES):
             encodings = self.tokenizer.encode_batch_fast(part["text"].to_pylist(), add_special_tokens=False)
             ids = [encoding.ids for encoding in encodings]
@@ -74,26 +85,45 @@ class Encoder:
             parts.append(pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.uint32)))
         return pa.concat_arrays(parts)
 
+    def _encode_letter_runs(self, words: pa.Array) -> pa.ListArray:
+        """Encode words of nothing but letters many to a line, which is faster, and part their ids at the word ends."""
+        bounds = np.append(np.arange(0, len(words), WORDS_PER_LINE), len(words)).astype(np.int32)
+        ids = self._encode_each(pc.binary_join(pa.ListArray.from_arrays(bounds, words), " ")).values
+        ends = np.flatnonzero(self.ends_word[ids.to_numpy()]) + 1
+        # The tokenizer may follow another Unicode version, and split a word at a letter that it does not know.
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids)
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words, from the memo where possible. A full memo keeps the half that it met first."""
+        places = pc.index_in(self.memo["word"], words).fill_null(-1).to_numpy()
+        rows = np.full(len(words), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+
+        only_letters = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        memo = self.memo
+        for kind, encode in ((only_letters, self._encode_letter_runs), (~only_letters, self._encode_each)):
+            new = np.flatnonzero(kind & (rows < 0))
+            rows[new] = len(memo) + np.arange(len(new))
+            memo = pa.concat_tables([memo, pa.table({"word": words.take(new), "ids": encode(words.take(new))})])
+        memo = memo.combine_chunks()
+        self.memo = memo if memo.nbytes <= MEMO_BYTES else memo.slice(0, len(memo) * MEMO_BYTES // memo.nbytes // 2)
+        return memo["ids"].take(rows).combine_chunks()
+
     def _encode_words(self, vocabulary: pa.Array) -> pa.ListArray:
-        """The ids of distinct words. The memo keeps the most recently used words first."""
-        places = pc.index_in(self.memo["word"], vocabulary)
-        is_new = np.ones(len(vocabulary), bool)
-        is_new[known := places.drop_null().to_numpy()] = False
-        new_words = vocabulary.filter(is_new)
-        learned = pa.table({"word": new_words, "ids": self._encode_each(new_words)})
-        used = pa.concat_tables([self.memo.filter(places.is_valid()), learned]).combine_chunks()
-
-        memo = pa.concat_tables([used, self.memo.filter(places.is_null())])
-        self.memo = memo.slice(0, len(memo) * MEMO_BYTES // max(memo.nbytes, MEMO_BYTES)).combine_chunks()
-        return used["ids"].combine_chunks().take(np.argsort(np.concatenate([known, np.flatnonzero(is_new)])))
+        """The ids of distinct words. "Word," and "word." are looked up as the same word and a mark."""
+        parts = split_words(pc.replace_substring_regex(vocabulary, "([a-z])([.,])", r"\1 \2"))
+        spelled = parts.vocabulary
+        folded = pc.if_else(pc.utf8_is_alpha(spelled), pc.ascii_lower(spelled), spelled).dictionary_encode()
+        return _assembled(parts, self._look_up(folded.dictionary).take(folded.indices))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each non-null text."""
         if not self.wordwise:
             return self._encode_each(texts)
         words = split_words(texts.cast(pa.string()))
-        by_word = self._encode_words(words.vocabulary).take(words.codes)
-        return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
+        return _assembled(words, self._encode_words(words.vocabulary))
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each non-null text."""

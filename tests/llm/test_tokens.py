@@ -9,7 +9,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -43,7 +43,8 @@ def encoder(request):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text() | st.text(" \n\t\x85\xa0\x1c'sSΣσİe\N{COMBINING ACUTE ACCENT}1.<|>"), min_size=1))
+@given(st.lists(st.text() | st.text(" \n\t\x85\xa0\x1c'sSΣσİe\N{COMBINING ACUTE ACCENT}1.,<|>"), min_size=1))
+@example(["a<|endoftext|>. <|ENDOFTEXT|>, It's.,' a\U00010d70b Word, word."])
 def test_remembered_words_give_the_ids_of_the_whole_text(encoder, texts):
     expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert encoder.encode(pa.array(texts)).to_pylist() == expected
