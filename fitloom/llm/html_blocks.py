@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -52,6 +53,13 @@ class Element:
     box: Element | None = None
     in_link: bool = False
 
+    def ancestry(self) -> Iterator[Element]:
+        """This element, its parent, and so on up to the root."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
 
 class Run(NamedTuple):
     """Decoded text between two tags, with the element that holds it."""
@@ -66,6 +74,23 @@ class Page(NamedTuple):
     elements: list[Element]
     blocks: list[list[Run]]
 
+    def children(self) -> defaultdict[Element | None, list[Element]]:
+        """Each element's children, in page order."""
+        children = defaultdict(list)
+        for element in self.elements:
+            children[element.parent].append(element)
+        return children
+
+    def roll_up(self, amounts: Iterable[tuple[Element, int]]) -> Counter:
+        """For each element, the sum of the amounts given to it and to its descendants."""
+        totals = Counter()
+        for element, amount in amounts:
+            totals[element] += amount
+        for element in reversed(self.elements):
+            if element.parent and element in totals:
+                totals[element.parent] += totals[element]
+        return totals
+
 
 class _Builder:
     """Keeps the chain of open elements while tags and text arrive."""

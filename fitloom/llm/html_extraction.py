@@ -5,12 +5,8 @@ passes them to its ancestors, fewer at each step up. A container's points are di
 text that lies in links. The best container is kept, with those siblings that look like more of the same.
 """
 
-from __future__ import annotations
-
-import re
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,31 +15,16 @@ from pyspark.sql import functions as F
 from fitloom.functions.sql_text import quoted
 from fitloom.llm.corpus import readable
 from fitloom.llm.html_blocks import HEADINGS, Element, Page, read_page
+from fitloom.llm.html_furniture import CONTENT_WORDS, content_blocks, is_article, is_main, name_words
 from fitloom.llm.words import portions
 from fitloom.workspace import spread
 
-# Tags, ARIA roles and words of class names and ids that mark page furniture.
-FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
-)
-FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar".split()
-)
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist comments "
-    "consent cookie cookies copyright disqus footer gdpr header masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo recommended related replies reply respond share sharing side "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-# Words of class names and ids that mark the article, and those that only hint at it.
-ARTICLE_WORDS = frozenset("article entry post story".split())
-CONTENT_WORDS = frozenset("body content main text".split())
-# Class names that start so describe an element's state or topic, as in "has-sidebar" and "tag-social".
-DESCRIPTIVE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 # Elements that are a paragraph or part of a run of paragraphs, and so never the container of an article.
 PARAGRAPH_TAGS = HEADINGS | frozenset(
     "address blockquote caption dd dl dt figcaption figure header hgroup li ol p pre summary ul".split()
 )
+# Elements that hold the whole page; the root has no tag.
+PAGE_TAGS = frozenset(["", "body", "html"])
 
 FULL_PARAGRAPH_CHARS = 25
 CHARS_PER_POINT = 100
@@ -51,116 +32,38 @@ MAX_LENGTH_POINTS = 3
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 ARTICLE_BONUS = 1.5
 SIBLING_SHARE = 0.2
+RIVAL_SHARE = 0.75
+STRONG_SCORE = 10
 STRAY_PARAGRAPH_CHARS = 80
 PROSE_LINK_DENSITY = 0.25
 MENU_LINK_DENSITY = 0.7
 
 
-class _Block(NamedTuple):
-    box: Element
-    text: str
-    link_chars: int
-
-
-def _roll_up(page: Page, amounts: Iterable[tuple[Element, int]]) -> Counter:
-    """For each element, the sum of the amounts given to it and to its descendants."""
-    totals = Counter()
-    for element, amount in amounts:
-        totals[element] += amount
-    for element in reversed(page.elements):
-        if element.parent and element in totals:
-            totals[element.parent] += totals[element]
-    return totals
-
-
-def _ancestry(element: Element | None) -> Iterator[Element]:
-    while element:
-        yield element
-        element = element.parent
-
-
-def _name_words(element: Element) -> set[str]:
-    names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}".split()
-    return {word for name in names if not name.startswith(DESCRIPTIVE_PREFIXES) for word in re.findall("[a-z]+", name)}
-
-
-def _is_main(element: Element) -> bool:
-    attributes = element.attributes
-    return element.tag == "main" or attributes.get("role") == "main" or attributes.get("itemprop") == "article-body"
-
-
-def _is_article(element: Element) -> bool:
-    named_so = element.tag != "body" and element.attributes and _name_words(element) & ARTICLE_WORDS
-    return bool(element.tag == "article" or named_so or _is_main(element))
-
-
-def _is_hidden(element: Element) -> bool:
-    attributes = element.attributes
-    style = attributes.get("style", "").replace(" ", "")
-    styled_away = "display:none" in style or "visibility:hidden" in style
-    return styled_away or "hidden" in attributes or attributes.get("aria-hidden") == "true"
-
-
-def _furniture_marks(element: Element) -> set[str]:
-    """The tag, role and name words by which an element declares itself furniture."""
-    marks = {element.tag} & FURNITURE_TAGS
-    if element.attributes:
-        marks |= ({element.attributes.get("role")} & FURNITURE_ROLES) | (_name_words(element) & FURNITURE_WORDS)
-    return marks
-
-
-def _furniture(page: Page) -> set[Element]:
-    """The elements that are hidden or marked as furniture, with all that they hold.
-
-    A mark is overruled on an article's own header, and on a wrapper around the whole page: an element that holds
-    the main landmark, or the headline, other paragraphs and most of the prose.
-    """
-    runs = [run for block in page.blocks for run in block if not run.element.in_link]
-    prose = _roll_up(page, ((run.element, len(run.text)) for run in runs))
-    mains = _roll_up(page, ((element, 1) for element in page.elements if _is_main(element)))
-    headlines = _roll_up(page, ((element, 1) for element in page.elements if element.tag == "h1"))
-    paragraphs = _roll_up(page, ((element, 1) for element in page.elements if element.tag in ("article", "p")))
-
-    furniture, in_article = set(), set()
-    for element in page.elements:
-        if element.parent in in_article or _is_article(element):
-            in_article.add(element)
-        if element.parent in furniture or _is_hidden(element):
-            furniture.add(element)
-        elif marks := _furniture_marks(element):
-            holds_most = headlines[element] and paragraphs[element] > 1 and 2 * prose[element] > prose[page.elements[0]]
-            wraps_page = element.tag in ("html", "body") or mains[element] or holds_most
-            if not wraps_page and not (marks == {"header"} and element in in_article):
-                furniture.add(element)
-    return furniture
-
-
-def _content_blocks(page: Page) -> list[_Block]:
-    """The blocks that are left without the furniture, with their white space folded."""
-    furniture = _furniture(page)
-    blocks = []
-    for block in page.blocks:
-        runs = [run for run in block if run.element not in furniture]
-        if text := " ".join("".join(run.text for run in runs).split()):
-            link_chars = sum(len(" ".join(run.text.split())) for run in runs if run.element.in_link)
-            blocks.append(_Block(runs[0].element.box, text, link_chars))
-    return blocks
-
-
 def _points(text: str) -> float:
     if len(text) < FULL_PARAGRAPH_CHARS:
         return (len(text) / FULL_PARAGRAPH_CHARS) ** 2
     return 1 + sum(map(text.count, ",，、،")) + min(len(text) / CHARS_PER_POINT, MAX_LENGTH_POINTS)
 
 
+def _kind(element: Element) -> tuple[str, str | None]:
+    return element.tag, element.attributes.get("class")
+
+
+def _promise(element: Element) -> float:
+    """How much an element's own markup suggests that it is the article."""
+    if element.tag in PAGE_TAGS:
+        return 1 / ARTICLE_BONUS
+    return ARTICLE_BONUS if is_article(element) or name_words(element) & CONTENT_WORDS else 1
+
+
 class _ScoredPage:
     """A page's content blocks, with the score and link density of the elements around them."""
 
     def __init__(self, page: Page) -> None:
         self.page = page
-        self.blocks = _content_blocks(page)
-        self.chars = _roll_up(page, ((block.box, len(block.text)) for block in self.blocks))
-        self.link_chars = _roll_up(page, ((block.box, block.link_chars) for block in self.blocks))
+        self.blocks = content_blocks(page)
+        self.chars = page.roll_up(((block.box, len(block.text)) for block in self.blocks))
+        self.link_chars = page.roll_up(((block.box, block.link_chars) for block in self.blocks))
 
         containers = {None: None}
         for element in page.elements:
@@ -176,8 +79,7 @@ class _ScoredPage:
                     self.scores[ancestor] += share * points
                     ancestor = containers[ancestor.parent]
         for element in self.scores:
-            marked = _is_article(element) or _name_words(element) & CONTENT_WORDS
-            self.scores[element] *= (1 - self.link_density(element)) * (ARTICLE_BONUS if marked else 1)
+            self.scores[element] *= (1 - self.link_density(element)) * _promise(element)
 
     def link_density(self, element: Element) -> float:
         return self.link_chars[element] / max(self.chars[element], 1)
@@ -186,17 +88,24 @@ class _ScoredPage:
         lists_things = element.tag in ("div", "dl", "ol", "section", "table", "ul")
         return lists_things and self.link_density(element) > MENU_LINK_DENSITY
 
+    def scores_enough(self, sibling: Element, best: Element, best_score: float) -> bool:
+        """Whether a sibling's score is enough. In another kind of box, or at the top of the page, it takes more."""
+        score = self.scores[sibling]
+        is_kin = _kind(sibling) == _kind(best) and best.parent is not None and best.parent.tag not in PAGE_TAGS
+        is_strong = score >= min(STRONG_SCORE, RIVAL_SHARE * best_score)
+        return score >= SIBLING_SHARE * best_score and (is_kin or is_strong)
+
     def is_twin(self, sibling: Element, element: Element) -> bool:
         """Whether a sibling is prose in the same kind of box: another section, or an element of the same class."""
-        names = element.attributes.get("class")
-        alike = (sibling.tag, sibling.attributes.get("class")) == (element.tag, names) and sibling is not element
-        return bool(alike and (names or element.tag == "section") and self.link_density(sibling) < PROSE_LINK_DENSITY)
+        is_distinctive = element.tag == "section" or "class" in element.attributes
+        is_alike = is_distinctive and _kind(sibling) == _kind(element) and sibling is not element
+        return is_alike and self.link_density(sibling) < PROSE_LINK_DENSITY
 
     def is_loose_prose(self, element: Element) -> bool:
         """Whether an element is a heading or paragraph. Directly in the body, a short paragraph is a stray."""
         is_stray = element.tag not in HEADINGS and self.chars[element] < STRAY_PARAGRAPH_CHARS
         if element.tag not in PARAGRAPH_TAGS or (is_stray and element.parent.tag == "body"):
-            return "header" in _name_words(element)
+            return "header" in name_words(element)
         return self.link_density(element) < PROSE_LINK_DENSITY
 
     def chosen(self) -> set[Element]:
@@ -209,23 +118,21 @@ class _ScoredPage:
         best_score = self.scores[best]
         if best_score <= 0:
             return set()
-        if article := next((element for element in _ancestry(best) if element.tag == "article"), None):
+        if article := next((element for element in best.ancestry() if element.tag == "article"), None):
             return {article}
-        while not _is_main(best) and best.parent and self.chars[best.parent] == self.chars[best]:
+        while not is_main(best) and best.parent and self.chars[best.parent] == self.chars[best]:
             best = best.parent
-        if _is_main(best):
+        if is_main(best):
             return {best}
-        enough = SIBLING_SHARE * min(best_score, self.scores[best] or best_score)
+        best_score = min(best_score, self.scores[best] or best_score)
 
-        children = defaultdict(list)
-        for element in self.page.elements:
-            children[element.parent].append(element)
-        chosen = {sibling for sibling in children[best.parent] if self.scores[sibling] >= enough}
-        for part in _ancestry(best):
+        children = self.page.children()
+        chosen = {sibling for sibling in children[best.parent] if self.scores_enough(sibling, best, best_score)}
+        for part in best.ancestry():
             siblings = children[part.parent]
             twins = [sibling for sibling in siblings if self.is_twin(sibling, part)]
             chosen.update([part, *twins])
-            if part is best or twins or (part.parent and _is_article(part.parent)):
+            if part is best or twins or (part.parent and is_article(part.parent)):
                 chosen.update(filter(self.is_loose_prose, siblings))
             if sum(self.chars[sibling] for sibling in siblings if sibling in chosen) < self.chars[part.parent]:
                 break

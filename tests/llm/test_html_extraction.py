@@ -22,6 +22,8 @@ PAGES = {
     f'<div id="sidebar"><p>{NOISE}</div></div>',
     "no hints": f"<div><ul>{LINKS}</ul></div><div><div>{ARTICLE}</div><div><ul>{LINKS}</ul></div></div><div>2031</div>",
     "long comments": f'<div>{ARTICLE}</div><section class="comments">' + f"<article><p>{NOISE}</article>" * 9,
+    "unmarked comments": f"<div><div>{ARTICLE}</div><div>" + f"<div><b>A reader</b><p>{NOISE}</div>" * 5,
+    "unmarked notice": f"<body><div><p>{TWO}</div><div>{ARTICLE}</div><div><p>{TWO}</div>",
     "furniture inside": f'<article><header><h1>Flood</h1></header><p>{ONE}</p><div class="ad">{NOISE}</div><p>{TWO}'
     f"<ul>{LINKS}</ul><form><p>{NOISE}</form><p hidden>{NOISE}<p style='display: none'>{NOISE}<p>{THREE}</article>",
     "split by an advert": f"<div><h1>Flood</h1><div><p>{ONE}<p>{TWO}</div><div class=promo>{NOISE}</div>"
@@ -48,6 +50,10 @@ def test_references_and_white_space_are_resolved_and_short_blocks_stay():
     assert main_text(page) == f"a&b <p> é unbelievable so\n{ONE}\nx\ny"
 
 
+def test_labelled_entries_stay_if_they_are_all_that_a_page_has():
+    assert main_text(f"<div><b>Monday</b><p>{ONE}</div>" * 3).split("\n") == ["Monday", ONE] * 3
+
+
 def test_commas_add_to_a_container_and_links_take_from_it():
     plain, linked = ONE.replace(",", ""), f"<a href=x>{ONE}</a>"
     page = "<div><div><p>{}</div><b>x</b></div><hr><div><div><p>{}</div><b>x</b></div>"
