@@ -37,6 +37,7 @@ class TrainingSettings:
     """Settings of one training run.
 
     rule, rate, momentum, decay: the update rule; update t uses ``rate / (1 + decay * (t - 1))``.
+    max_slope: a gradient with a steeper slope than this is shortened, keeping its direction.
     l2: penalty on half the sum of the squared weights; biases are exempt.
     drop_rates: share of each hidden layer's units that is dropped in mini-batch training.
     summed_loss: follow the gradient of a batch's summed loss instead of its mean.
@@ -53,6 +54,7 @@ class TrainingSettings:
     rate: float = 0.001
     momentum: float = 0.9
     decay: float = 0.0
+    max_slope: float = math.inf
     l2: float = 0.0
     drop_rates: tuple[float, ...] = ()
     summed_loss: bool = False
@@ -128,6 +130,8 @@ def apply_update(
     if settings.l2:
         for (for_weights, _), (weights, _) in zip(architecture.layers(gradient), architecture.layers(vectors[0])):
             for_weights += settings.l2 * weights
+    if settings.max_slope < math.inf:
+        gradient /= max(np.abs(gradient).max() / settings.max_slope, 1)
     for start in range(0, len(gradient), _STRETCH):
         stretch = slice(start, start + _STRETCH)
         _step(settings, t, gradient[stretch], *vectors[:, stretch])

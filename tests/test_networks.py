@@ -117,15 +117,24 @@ def test_no_batch_exceeds_the_batch_size(n_steps, is_first_visit, n_batches):
     assert not is_first_visit or len(np.unique(inputs)) == len(rows)
 
 
-@pytest.mark.parametrize(("cell", "standardize"), [(1e25, False), (1e39, False), (1e39, True), (-1e300, True)])
-def test_a_huge_cell_is_trained_on_like_any_other(examples, cell, standardize):
+@pytest.mark.parametrize(
+    ("cell", "changes"),
+    [
+        (1e39, {}),
+        (-1e300, {}),
+        (1e25, {"standardize": False}),
+        (1e39, {"standardize": False}),
+        (1e200, {"standardize": False, "rule": "descent", "max_slope": 100.0}),
+    ],
+)
+def test_a_huge_cell_is_trained_on_like_any_other(examples, cell, changes):
     rows = examples.withColumn("features", F.expr(f"array_append(features, if(key = 5, {cell}, 0))"))
-    settings = replace(SETTINGS, standardize=standardize)
+    settings = replace(SETTINGS, **changes)
     state = fit_network(rows, new_run(Architecture((3, 6, 1), "relu", "sigmoid"), settings))
     scored = with_outputs(rows, {"outputs": state.network()}).selectExpr("label", "outputs[0] AS logit").toPandas()
 
     assert state.n_trained == 900 and np.isfinite(state.vectors).all() and np.isfinite(scored.logit).all()
-    assert not standardize or ((scored.logit > 0) == scored.label).mean() > 0.9
+    assert not settings.standardize or ((scored.logit > 0) == scored.label).mean() > 0.9
 
 
 def test_training_ignores_the_layout_and_survives_failed_tasks(examples, trained):
