@@ -37,7 +37,7 @@ logger = logging.getLogger(__name__)
 
 _FULL_RUN = TrainingSettings(rate=0.001, drop_rates=(0.1, 0.01), batch_size=6000, steps=1000, sync_every=10)
 # Over a run this long, Adam would learn a table of moderate size by heart.
-CLAIM_TRAINING = replace(_FULL_RUN, rule="momentum", momentum=0.98, standardize=True)
+CLAIM_TRAINING = replace(_FULL_RUN, rule="momentum", momentum=0.985, standardize=True)
 # Ordinary batches stay far below this slope. Without it, one huge unscaled cell would throw the weights out of range.
 CLAIM_RETRAINING = replace(_FULL_RUN, rule="descent", max_slope=100.0)
 CLAIM_DESCENT = TrainingSettings(rule="descent", rate=0.001, steps=20, sync_every=10)

@@ -46,7 +46,7 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir(request, tmp_path_factory):
+def data_dir(request, spark, tmp_path_factory):
     """Each of the data folders named by ``--learn-from``."""
     if request.param != PLANTED:
         return os.path.join(os.environ["TEST_DATA_DIR"], request.param)

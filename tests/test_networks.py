@@ -162,6 +162,14 @@ def test_a_network_trained_on_scaled_inputs_reads_raw_ones(examples, trained):
     assert scored.selectExpr("avg(int(int(outputs[0] > 0) = label))").first()[0] > 0.9
 
 
+def test_an_input_that_was_constant_in_training_has_no_say(examples):
+    def with_constant(value: float):
+        return examples.withColumn("features", F.array_append("features", value))
+
+    network = fit_network(with_constant(1.0), new_run(Architecture((3, 6, 1), "relu", "sigmoid"), SETTINGS)).network()
+    assert_same_rows(*(with_outputs(with_constant(value), {"outputs": network}) for value in (1.0, 50.0)))
+
+
 def test_a_held_out_fold_affects_no_weight(examples):
     folded = examples.withColumn("fold", (F.col("key") % 3).cast("int"))
     flipped = folded.withColumn("label", F.expr("if(fold = 0, 1 - label, label)"))
