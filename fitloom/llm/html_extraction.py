@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.sql_text import quoted
 from fitloom.llm.corpus import readable
-from fitloom.llm.html_blocks import HEADINGS, Element, Page, read_page
-from fitloom.llm.html_furniture import CONTENT_WORDS, content_blocks, is_article, is_main, name_words
+from fitloom.llm.html_blocks import HEADINGS, PAGE_TAGS, Element, Page, read_page
+from fitloom.llm.html_furniture import CONTENT_WORDS, Block, content_blocks, is_article, is_main, name_words
 from fitloom.llm.words import portions
 from fitloom.workspace import spread
 
@@ -23,8 +23,6 @@ from fitloom.workspace import spread
 PARAGRAPH_TAGS = HEADINGS | frozenset(
     "address blockquote caption dd dl dt figcaption figure header hgroup li ol p pre summary ul".split()
 )
-# Elements that hold the whole page; the root has no tag.
-PAGE_TAGS = frozenset(["", "body", "html"])
 
 FULL_PARAGRAPH_CHARS = 25
 CHARS_PER_POINT = 100
@@ -45,6 +43,10 @@ def _points(text: str) -> float:
     return 1 + sum(map(text.count, ",，、،")) + min(len(text) / CHARS_PER_POINT, MAX_LENGTH_POINTS)
 
 
+def _is_headline(block: Block) -> bool:
+    return block.box.tag == "h1" and not block.link_chars
+
+
 def _kind(element: Element) -> tuple[str, str | None]:
     return element.tag, element.attributes.get("class")
 
@@ -108,13 +110,37 @@ class _ScoredPage:
             return "header" in name_words(element)
         return self.link_density(element) < PROSE_LINK_DENSITY
 
+    def contenders(self) -> list[Element]:
+        """The scored containers. Where the page says which part holds its article, only those in that part.
+
+        That is an ``article`` element with a headline, or else the main landmark, if it has a full paragraph.
+        """
+        headlines = self.page.roll_up((block.box, 1) for block in self.blocks if _is_headline(block))
+        full = (block for block in self.blocks if len(block.text) >= FULL_PARAGRAPH_CHARS)
+        paragraphs = self.page.roll_up((block.box, 1) for block in full if block.box.tag not in HEADINGS)
+        filled = [element for element in self.page.elements if paragraphs[element]]
+        articles = [element for element in filled if element.tag == "article" and headlines[element]]
+        inside = set(articles or filter(is_main, filled))
+        for element in self.page.elements:
+            if element.parent in inside:
+                inside.add(element)
+        return [element for element in self.scores if element in inside] or list(self.scores)
+
+    def detached_headline(self, kept: set[Element]) -> list[Block]:
+        """The headline right before the kept blocks, in a box that they share, unless they start with a heading."""
+        place = next((place for place, block in enumerate(self.blocks) if block.box in kept), 0)
+        if not place or self.blocks[place].box.tag in HEADINGS or not _is_headline(before := self.blocks[place - 1]):
+            return []
+        shared = set(before.box.ancestry()).intersection(self.blocks[place].box.ancestry())
+        return [before] if any(element.tag not in PAGE_TAGS for element in shared) else []
+
     def chosen(self) -> set[Element]:
         """The best container and its fitting siblings. Inside an ``article`` element, that is all of it.
 
         If they are all that their parent holds, the parent may be one of several parts, and its own siblings are
         looked at: but only if it has a twin, or lies directly in an element that is marked as the article.
         """
-        best = max(self.scores, key=self.scores.get, default=None)
+        best = max(self.contenders(), key=self.scores.get, default=None)
         best_score = self.scores[best]
         if best_score <= 0:
             return set()
@@ -146,7 +172,8 @@ def main_text(source: str) -> str:
     for element in scored.page.elements:
         if element.parent in kept and not scored.is_menu(element):
             kept.add(element)
-    return "\n".join(block.text for block in scored.blocks if block.box in kept)
+    blocks = scored.detached_headline(kept) + [block for block in scored.blocks if block.box in kept]
+    return "\n".join(block.text for block in blocks)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

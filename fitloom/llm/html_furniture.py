@@ -1,12 +1,12 @@
 """Setting page furniture aside: what a page marks as no content, and lists of comments or teasers that it does not."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable
-from itertools import compress, count, groupby, takewhile
+from itertools import accumulate, compress, count, groupby, pairwise, takewhile
 from typing import NamedTuple
 
-from fitloom.llm.html_blocks import HEADINGS, Element, Page
+from fitloom.llm.html_blocks import HEADINGS, PAGE_TAGS, Element, Page, Run
 
 # Tags, ARIA roles and words of class names and ids that mark page furniture.
 FURNITURE_TAGS = frozenset(
@@ -16,10 +16,21 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar".split()
 )
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist comments "
-    "consent cookie cookies copyright disqus footer gdpr header masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo recommended related replies reply respond share sharing side "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad adbox ads adsbygoogle adslot advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
+    "comment commentlist comments consent cookie cookies copyright disclaimer disqus foot footer gdpr header "
+    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related "
+    "replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
+    "widget".split()
+)
+# Marks of furniture that holds other people's articles.
+FOREIGN_MARKS = frozenset("aside comment commentlist comments recommended related replies sponsored".split())
+# Captions by which a box announces comments, adverts or teasers, in English, German, French and Spanish.
+FURNITURE_CAPTION = re.compile(
+    r"(?:(?:\d+|no|one|reader) )?(?:comments?|kommentare?|commentaires?|comentarios?)(?: \(\d+\))?:?"
+    r"|\d+ (?:replies|responses)|leave a (?:comment|reply)"
+    r"|advertisement|sponsored(?: content| links)?|anzeige|publicité|publicidad"
+    r"|related (?:articles|posts|stories)|you (?:may|might) also like|share this(?: article| post)?:?",
+    re.IGNORECASE,
 )
 # Words of class names and ids that mark the article, and those that only hint at it.
 ARTICLE_WORDS = frozenset("article entry post story".split())
@@ -27,6 +38,7 @@ CONTENT_WORDS = frozenset("body content main text".split())
 # Class names that start so describe an element's state or topic, as in "has-sidebar" and "tag-social".
 DESCRIPTIVE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 MAX_LABEL_CHARS = 60
+LINK_SEPARATORS = frozenset("|·•»›>/")
 SENTENCE_ENDS = tuple(".!?…。\"”»")
 
 
@@ -39,8 +51,9 @@ class Block(NamedTuple):
 
 
 def name_words(element: Element) -> set[str]:
-    """The words of an element's class names and id."""
-    names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}".split()
+    """The words of an element's class names and id. A heading's id only repeats its text, and is left out."""
+    identifier = "" if element.tag in HEADINGS else element.attributes.get("id", "")
+    names = f"{element.attributes.get('class', '')} {identifier}".split()
     return {word for name in names if not name.startswith(DESCRIPTIVE_PREFIXES) for word in re.findall("[a-z]+", name)}
 
 
@@ -64,36 +77,86 @@ def _is_hidden(element: Element) -> bool:
 
 
 def _furniture_marks(element: Element) -> set[str]:
-    """The tag, role and name words by which an element declares itself furniture."""
+    """The tag, role, caption and name words by which an element declares itself furniture."""
     marks = {element.tag} & FURNITURE_TAGS
-    if element.attributes:
-        marks |= ({element.attributes.get("role")} & FURNITURE_ROLES) | (name_words(element) & FURNITURE_WORDS)
+    if attributes := element.attributes:
+        marks |= ({attributes.get("role")} & FURNITURE_ROLES) | (name_words(element) & FURNITURE_WORDS)
+        marks.update(filter(FURNITURE_CAPTION.fullmatch, [attributes.get("aria-label", "")]))
     return marks
 
 
-def _furniture(page: Page) -> set[Element]:
-    """The elements that are hidden or marked as furniture, with all that they hold.
+def _marked_elements(page: Page) -> dict[Element, set[str]]:
+    """The elements that are marked as furniture, with their marks.
 
-    A mark is overruled on an article's own header, and on a wrapper around the whole page: an element that holds
-    the main landmark, or the headline, other paragraphs and most of the prose.
+    Marks mean nothing around the main landmark, inside program code, or on an article's own header: one that lies in
+    the article or directly before its first paragraph.
     """
-    runs = [run for block in page.blocks for run in block if not run.element.in_link]
-    prose = page.roll_up(((run.element, len(run.text)) for run in runs))
-    mains = page.roll_up(((element, 1) for element in page.elements if is_main(element)))
-    headlines = page.roll_up(((element, 1) for element in page.elements if element.tag == "h1"))
-    paragraphs = page.roll_up(((element, 1) for element in page.elements if element.tag in ("article", "p")))
-
-    furniture, in_article = set(), set()
+    mains = page.roll_up((element, 1) for element in page.elements if is_main(element))
+    lead_ins = {
+        element
+        for parent, children in page.children().items()
+        if parent and parent.tag not in PAGE_TAGS
+        for element, following in pairwise(children)
+        if element.tag == "header" and following.tag == "p"
+    }
+    marked, in_article, in_code = {}, set(), set()
     for element in page.elements:
         if element.parent in in_article or is_article(element):
             in_article.add(element)
-        if element.parent in furniture or _is_hidden(element):
-            furniture.add(element)
+        if element.parent in in_code or element.tag in ("code", "pre"):
+            in_code.add(element)
         elif marks := _furniture_marks(element):
-            holds_most = headlines[element] and paragraphs[element] > 1 and 2 * prose[element] > prose[page.elements[0]]
-            wraps_page = element.tag in ("html", "body") or mains[element] or holds_most
-            if not wraps_page and not (marks == {"header"} and element in in_article):
-                furniture.add(element)
+            is_own_header = marks == {"header"} and (element in in_article or element in lead_ins)
+            if not (is_own_header or mains[element] or element.tag in PAGE_TAGS):
+                marked[element] = marks
+    return marked
+
+
+def _wrappers(page: Page, marked: dict[Element, set[str]]) -> set[Element]:
+    """The elements whose marks are overruled because the article lies inside them, as in "content-sidebar-wrap".
+
+    Each marked element's *zone* is what it holds outside other marked elements. A zone is the article's if it has a
+    title, several paragraphs and more prose than the unmarked part of the page. If that part has a title and a
+    paragraph too, it takes the headline and most of all the prose.
+    """
+    zone_of, titled, headlined, in_post, foreign, paragraphs = {None: None}, set(), set(), set(), set(), Counter()
+    for element in page.elements:
+        zone = zone_of[element] = element if element in marked else zone_of[element.parent]
+        if element.parent in foreign or FOREIGN_MARKS.intersection(marked.get(element, ())):
+            foreign.add(element)
+        elif element not in marked and (element.parent in in_post or is_article(element)):
+            in_post.add(element)
+        if element.tag == "h1":
+            headlined.add(zone)
+        if element.tag == "h1" or (element.tag in HEADINGS and element in in_post):
+            titled.add(zone)
+        paragraphs[zone] += element.tag == "p"
+
+    prose = Counter()
+    for run in (run for block in page.blocks for run in block if not run.element.in_link):
+        prose[zone_of[run.element]] += len(run.text)
+    eligible, to_beat = (headlined, prose.total() / 2) if None in titled and paragraphs[None] else (titled, prose[None])
+    found = (zone for zone in marked if zone in eligible and paragraphs[zone] > 1 and prose[zone] > to_beat)
+    best = max(found, key=prose.get, default=None)
+    return set(best.ancestry()) if best else set()
+
+
+def _furniture(page: Page) -> set[Element]:
+    """The elements that are hidden or marked as furniture, with all that they hold.
+
+    An ``article`` element inside another, after that one's paragraphs, is a comment on it and goes too.
+    """
+    marked = _marked_elements(page)
+    unwanted = marked.keys() - _wrappers(page, marked)
+    furniture, article_of, begun = set(), {None: None}, set()
+    for element in page.elements:
+        outer = article_of[element.parent]
+        article_of[element] = element if element.tag == "article" else outer
+        is_comment = element.tag == "article" and outer in begun
+        if element.parent in furniture or element in unwanted or is_comment or _is_hidden(element):
+            furniture.add(element)
+        elif element.tag == "p" and outer:
+            begun.add(outer)
     return furniture
 
 
@@ -141,13 +204,40 @@ def _without_listings(page: Page, blocks: list[Block]) -> list[Block]:
     return [block for place, block in enumerate(blocks) if place not in listed]
 
 
+def _without_announced(blocks: list[Block]) -> list[Block]:
+    """Leave out the boxes that start with a caption such as "3 comments", and a copyright line that ends the page."""
+    if blocks and blocks[-1].text.startswith("©") and blocks[-1].box.tag == "div":
+        blocks = blocks[:-1]
+    captions = {
+        place
+        for place, (box, text, _) in enumerate(blocks)
+        if place and box.tag not in ("dt", "h1", "li", "td", "th") and FURNITURE_CAPTION.fullmatch(text)
+    }
+    if not captions:
+        return blocks
+    first, last = _first_blocks(enumerate(blocks)), _first_blocks(reversed(list(enumerate(blocks))))
+    ends = [-1] * len(blocks)
+    for element, start in first.items():
+        if start in captions:
+            ends[start] = max(ends[start], last[element])
+    return [block for (place, block), end in zip(enumerate(blocks), accumulate(ends, max)) if place > end]
+
+
+def _is_row_of_links(runs: list[Run]) -> bool:
+    """Whether a block is nothing but links and the signs that part them, as in "Previous | Next"."""
+    if not any(run.element.in_link for run in runs):
+        return False
+    signs = set("".join("".join(run.text.split()) for run in runs if not run.element.in_link))
+    return bool(signs) and signs <= LINK_SEPARATORS
+
+
 def content_blocks(page: Page) -> list[Block]:
     """The blocks that are left without the furniture, with their white space folded."""
     furniture = _furniture(page)
     blocks = []
     for block in page.blocks:
         runs = [run for run in block if run.element not in furniture]
-        if text := " ".join("".join(run.text for run in runs).split()):
+        if (text := " ".join("".join(run.text for run in runs).split())) and not _is_row_of_links(runs):
             link_chars = sum(len(" ".join(run.text.split())) for run in runs if run.element.in_link)
             blocks.append(Block(runs[0].element.box, text, link_chars))
-    return _without_listings(page, blocks)
+    return _without_listings(page, _without_announced(blocks))

@@ -13,7 +13,9 @@ TWO = "Volunteers came from the hills, bringing boats, blankets and bread."
 THREE = "By the weekend, the water had gone, and the counting of losses began."
 NOISE = "This is long, wordy, rich in commas, and still, for all that, no part of the article at all. " * 4
 LINKS = "".join(f'<li><a href="/{number}">A link, with a long title, number {number}</a>' for number in range(9))
-ARTICLE = f"<h1>Flood</h1><p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>"
+BODY = f"<p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>"
+ARTICLE = f"<h1>Flood</h1>{BODY}"
+CHATTER = f"<p>{NOISE}</p>" * 3
 
 PAGES = {
     "landmarks": f"<header><h1>Site</h1><p>{NOISE}</header><nav><ul>{LINKS}</ul></nav><article>{ARTICLE}</article>"
@@ -37,6 +39,22 @@ PAGES = {
     "form around all": f'<body class="sidebar"><form><nav>{LINKS}</nav><div>{ARTICLE}</div></form>',
     "scripts": f'<title>{NOISE}</title><STYLE>p>b{{}}</STYLE><div title="a>b">{ARTICLE}<!-- <p>{NOISE} -->'
     f'<script>let end = "</div><p>{NOISE}";</script><script>never closed <p>{NOISE}',
+    "announced comment": f"<div><div>{ARTICLE}</div><div><h3>1 comment</h3><div><b>A reader</b>{CHATTER}</div></div>",
+    "announced inside": f"<article>{ARTICLE}<section><h2>Comments (3)</h2>{CHATTER}</section></article>",
+    "announced advert": f"<div><h1>Flood</h1><p>{ONE}<div><i>Advertisement</i><p>{TWO}</div><p>{TWO}<p>{THREE}"
+    f"<div aria-label=Advertisement>{ONE}</div><ins class=adsbygoogle>{ONE}</ins></div>",
+    "articles inside": f"<article>{ARTICLE}<section><article><b>A reader</b>{CHATTER}</article></section></article>",
+    "longer unmarked box": f"<div><article>{ARTICLE}</article><div>{CHATTER}</div></div>",
+    "longer box after main": f"<main>{ARTICLE}</main><div>{CHATTER}</div>",
+    "longer teaser": f"<article>{ARTICLE}</article><article><h2><a href=x>Other</a></h2>{CHATTER}</article>",
+    "headline before article": f"<main><h1>Flood</h1><article>{BODY}</article></main>",
+    "headline in its own box": f"<div><div class=t><h1>Flood</h1></div><div class=b>{BODY}</div></div><ul>{LINKS}</ul>",
+    "header in a plain box": f"<div><header><h1>Flood</h1></header>{BODY}</div>",
+    "wrapper named for its sidebar": f"<div class=content-sidebar-wrap><div class=entry><h2>Flood</h2>{BODY}</div>"
+    f"<div class=sidebar>{CHATTER}</div></div>",
+    "post open to comments": f"<div class='post comments-open'>{ARTICLE}</div><div id=comments>{CHATTER}</div>",
+    "post in widget": f"<div class=widget><div class=post><h3>Flood</h3>{BODY}</div></div><div class=widget>{CHATTER}",
+    "pager and copyright": f"<body>{ARTICLE}<p><a href=1>Previous</a> | <a href=2>Next</a><div>© 2031 Example</div>",
 }
 
 
@@ -50,6 +68,16 @@ def test_references_and_white_space_are_resolved_and_short_blocks_stay():
     assert main_text(page) == f"a&b <p> é unbelievable so\n{ONE}\nx\ny"
 
 
+def test_names_and_captions_that_only_sound_like_furniture_stay():
+    extras = "<h2 id=related-work>Related work</h2><pre>x <i class=comment># y</i></pre><table><tr><th>Comments<td>none"
+    assert main_text(f"<article>{ARTICLE}{extras}").split("\n")[4:] == ["Related work", "x # y", "Comments", "none"]
+
+
+def test_a_page_of_furniture_alone_has_no_article():
+    teaser = f"<div class=post><h3>Other</h3>{CHATTER}</div>"
+    assert main_text(f"<nav>{LINKS}</nav><aside>{teaser}</aside><div id=comments>{teaser}</div>") == ""
+
+
 def test_labelled_entries_stay_if_they_are_all_that_a_page_has():
     assert main_text(f"<div><b>Monday</b><p>{ONE}</div>" * 3).split("\n") == ["Monday", ONE] * 3
 
