@@ -59,7 +59,7 @@ class FuzzyLexicon:
     def _forget_states(self) -> None:
         self.states: list[tuple[tuple[int, int], ...]] = []
         self.state_numbers: dict[tuple, int] = {}
-        self.accepted: list[int] = []
+        self.accepted: list[list[int]] = []
         self.transitions = np.full((256, len(self.alphabet)), _UNKNOWN, np.int32)
         self._state([])
         self._state([(0, 0)])
@@ -79,7 +79,7 @@ class FuzzyLexicon:
             self.states.append(state)
             ends = [(edits, self.term_at[node]) for node, edits in state if node in self.term_at]
             within = [(edits, term) for edits, term in ends if edits <= allowed_edits(self.terms[term])]
-            self.accepted.append(min(within)[1] if within else NO_TERM)
+            self.accepted.append([term for _, term in sorted(within)])
             if len(self.states) > len(self.transitions):
                 self.transitions = np.vstack([self.transitions, np.full_like(self.transitions, _UNKNOWN)])
         return self.state_numbers[state]
@@ -102,8 +102,7 @@ class FuzzyLexicon:
             self.transitions[state, letter] = following
         return self.transitions[states, letters]
 
-    def match(self, words: pa.Array) -> np.ndarray:
-        """For each word the number of its term, or ``NO_TERM``."""
+    def _final_states(self, words: pa.Array) -> np.ndarray:
         if len(self.states) > MAX_STATES:
             self._forget_states()
         characters = np.frombuffer(joined_bytes(words)[0].tobytes().decode().encode("utf-32-le"), "<u4")
@@ -116,4 +115,14 @@ class FuzzyLexicon:
             states[reading] = self._advance(states[reading], letters[starts[reading] + depth])
             depth += 1
             reading = reading[(states[reading] != _DEAD) & (lengths[reading] > depth)]
-        return np.array(self.accepted)[states]
+        return states
+
+    def match(self, words: pa.Array) -> np.ndarray:
+        """For each word the number of its term, or ``NO_TERM``."""
+        states = self._final_states(words)
+        return np.array([terms[0] if terms else NO_TERM for terms in self.accepted])[states]
+
+    def match_all(self, words: pa.Array) -> pa.ListArray:
+        """For each word the numbers of all terms within reach, the best first."""
+        states = self._final_states(words)
+        return pa.array(self.accepted, pa.list_(pa.int32())).take(states)

@@ -4,6 +4,10 @@ A word's *evidence* is the log of how much likelier its spread over toxic and cl
 if it is an ordinary word. Copies of one toxic document would make all their words look like terms. So each toxic
 document counts in full only for its strongest word. For its other words, documents that agree in their two
 strongest count as one.
+
+A new word near a term may be a misspelling, or an ordinary word that happens to look alike. The words that were seen
+only once near that term tell which is likelier (Good, Biometrika 1953), so a term in a crowded part of the
+vocabulary does not cast doubt on the misspellings of all the others.
 """
 
 from __future__ import annotations
@@ -30,6 +34,12 @@ MIN_TRUST = 0.2
 # Assumed before looking: about so many words are terms, and a term makes a clean label so many times rarer.
 EXPECTED_TERMS = 50
 CLEAN_LABEL_RATIO = 20
+# A term has full force once its toxic documents outnumber its clean ones so many times.
+DECISIVE_RATIO = 30
+# Even where no ordinary word is known to look like a term, a new word near it may be one.
+MAX_MISSPELLING_CHANCE = 0.85
+
+_COUNT_SCHEMA = "word string, n_toxic bigint, n_clean bigint"
 
 
 @dataclass(frozen=True)
@@ -61,20 +71,28 @@ class Lexicon:
     """The terms, strongest first, and the harmless words that lie within a few edits of one.
 
     ``terms`` has ``word``, ``n_toxic``, ``n_clean``, ``independence`` and ``given``; ``harmless`` has ``word`` and
-    ``n_clean``. The counts are of labelled documents that use the word outside quotation marks.
+    ``n_clean``. The counts are of labelled documents that use the word outside quotation marks. ``terms`` also has
+    ``near_toxic`` and ``near_clean``: how many words near the term occur in a single document, of that label.
     """
 
     terms: pa.Table
     harmless: pa.Table
     evidence: Evidence
 
+    def _of(self, terms: np.ndarray, column: str, less: np.ndarray | int = 0) -> np.ndarray:
+        return np.maximum(self.terms[column].to_numpy()[terms] - less, 0)
+
     def trust(self, terms: np.ndarray, own_toxic: np.ndarray, own_clean: np.ndarray) -> np.ndarray:
-        """The probability that each of these really is a term, not counting the given documents."""
-        n_toxic, n_clean, independence, given = (
-            self.terms[name].to_numpy()[terms] for name in ("n_toxic", "n_clean", "independence", "given")
-        )
-        log_odds = self.evidence.log_odds(n_toxic - own_toxic, np.maximum(n_clean - own_clean, 0), independence)
-        return np.where(given, 1, np.exp(-np.logaddexp(0, -log_odds)))
+        """From 0 to 1, how surely each of these is a term with no innocent use, not counting the given documents."""
+        n_toxic, n_clean = self._of(terms, "n_toxic", own_toxic), self._of(terms, "n_clean", own_clean)
+        log_odds = self.evidence.log_odds(n_toxic, n_clean, self._of(terms, "independence"))
+        force = np.minimum(np.log1p(n_toxic / (n_clean + 1)) / math.log1p(DECISIVE_RATIO), 1)
+        return np.where(self._of(terms, "given"), 1, force * np.exp(-np.logaddexp(0, -log_odds)))
+
+    def misspelling_chance(self, terms: np.ndarray, own_toxic: np.ndarray, own_clean: np.ndarray) -> np.ndarray:
+        """That a new word near each of these terms stands for it, not counting the given documents."""
+        meant = 1 + self._of(terms, "near_toxic", own_toxic)
+        return MAX_MISSPELLING_CHANCE * meant / (meant + self._of(terms, "near_clean", own_clean))
 
     def clean_uses(self, words: pa.Array) -> np.ndarray:
         """In how many clean documents each word was seen, if it is known to be harmless; otherwise 0."""
@@ -136,25 +154,39 @@ def _find_terms(labelled: DataFrame, counts: DataFrame, evidence: Evidence, max_
     return terms.filter((support >= MIN_SUPPORT) & (log_odds >= least_log_odds))
 
 
-def _find_harmless(counts: DataFrame, terms: list[str], max_words: int) -> pa.Table:
+def _near_words(counts: DataFrame, terms: list[str]) -> DataFrame:
+    """The counted words that have terms within reach, with the ``numbers`` of those."""
+
     def near_a_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = FuzzyLexicon(terms)
         for batch in batches:
-            yield batch.filter(matcher.match(batch["word"]) != NO_TERM)
+            numbers = matcher.match_all(batch["word"])
+            yield batch.append_column("numbers", numbers).filter(pc.greater(pc.list_value_length(numbers), 0))
+
+    return counts.mapInArrow(near_a_term, f"{_COUNT_SCHEMA}, numbers array<int>")
 
-    mostly_clean = counts.where("n_clean >= n_toxic").select("word", "n_clean")
-    near = mostly_clean.mapInArrow(near_a_term, mostly_clean.schema)
-    return near.orderBy(F.desc("n_clean"), "word").limit(max_words).toArrow()
+
+def _with_neighbourhoods(terms: pa.Table, near: DataFrame) -> pa.Table:
+    seen_once = near.where("n_toxic + n_clean = 1").withColumn("number", F.explode("numbers"))
+    totals = seen_once.groupBy("number").agg(F.sum("n_toxic").alias("near_toxic"), F.sum("n_clean").alias("near_clean"))
+    totals = totals.toArrow()
+    places = pc.index_in(pa.array(range(len(terms)), pa.int32()), totals["number"])
+    for name in ("near_toxic", "near_clean"):
+        terms = terms.append_column(name, totals[name].take(places).fill_null(0))
+    return terms
 
 
 def learn_lexicon(labelled: DataFrame, given_terms: Sequence[str], max_words: int, store: Store) -> Lexicon:
     """Count every word of the ``text`` of rows labelled ``toxic`` 0 or 1, and keep at most ``max_words`` per list."""
-    partial = labelled.mapInArrow(_count_words, "word string, n_toxic bigint, n_clean bigint")
+    partial = labelled.mapInArrow(_count_words, _COUNT_SCHEMA)
     counts = store(partial.groupBy("word").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean")))
     evidence = Evidence.from_counts(counts)
 
     learned = _find_terms(labelled, counts, evidence, max_words)
     rows = [(term.lower(), 0, 0, 1.0, True) for term in given_terms]
     rows += [(*term.values(), False) for term in learned.to_pylist()]
-    terms = arrow_table(rows, "word string, n_toxic bigint, n_clean bigint, independence double, given boolean")
-    return Lexicon(terms, _find_harmless(counts, terms["word"].to_pylist(), max_words), evidence)
+    terms = arrow_table(rows, f"{_COUNT_SCHEMA}, independence double, given boolean")
+
+    near = store(_near_words(counts, terms["word"].to_pylist()))
+    harmless = near.where("n_clean >= n_toxic").select("word", "n_clean").orderBy(F.desc("n_clean"), "word")
+    return Lexicon(_with_neighbourhoods(terms, near), harmless.limit(max_words).toArrow(), evidence)

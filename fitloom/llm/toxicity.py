@@ -1,7 +1,7 @@
 """Scoring documents for abuse with a lexicon that tolerates misspelling and tells quotation from use.
 
 Every word of a text goes through the lexicon's Levenshtein automaton. Each hit is weighed by the trust in its
-term and by its context window. The hits of a document make five signals from 0 to 1, and a logistic model turns
+term and by its context window. The hits of a document make four signals from 0 to 1, and a logistic model turns
 those into the score. It starts from weights that suit most text and moves them as far as the labels demand.
 """
 
@@ -26,17 +26,17 @@ from fitloom.llm.word_context import Context
 from fitloom.llm.words import portions
 from fitloom.workspace import spread
 
-# The signals, with their weights before any label is seen:
-#   used        the best hit that is spelled as in the lexicon and not quoted
-#   misspelled  the best hit that is spelled otherwise and not quoted
-#   addressed   the best of either kind that stands next to a word for "you"
+# The signals, with their weights before any label is seen. Misspelled hits share them with exact ones, so they
+# keep their force even if no labelled document has a misspelling.
+#   used        the best hit that is not quoted
+#   addressed   the best such hit that stands next to a word for "you"
 #   quoted      the best hit that is quoted or reported
 #   variety     how much different words add to the best hit that is not quoted
-START_WEIGHTS = {"used": 7.0, "misspelled": 5.0, "addressed": 2.0, "quoted": 1.0, "variety": 4.0}
+START_WEIGHTS = {"used": 7.0, "addressed": 2.0, "quoted": 1.0, "variety": 4.0}
 START_BIAS = -4.0
 START_VARIANCE = 4.0
 NEWTON_STEPS = 200
-# Signals are rounded to tenths for fitting, so labelled rows add up to at most 11 ** 5 patterns per label.
+# Signals are rounded to tenths for fitting, so labelled rows add up to at most 11 ** 4 patterns per label.
 SIGNAL_DECIMALS = 1
 UNLABELLED = -1
 
@@ -57,16 +57,15 @@ def _signals(lexicon: Lexicon, matcher: FuzzyLexicon, texts: pa.Array, labels: n
 
     exact = pc.equal(words, lexicon.terms["word"].take(terms)).to_numpy()
     own_toxic, own_clean = labels[rows] == 1, labels[rows] == 0
-    suspect = exact | (lexicon.clean_uses(words) <= own_clean)
-    trust = suspect * lexicon.trust(terms, own_toxic & exact, own_clean & exact)
+    misspelled = (lexicon.clean_uses(words) <= own_clean) * lexicon.misspelling_chance(terms, own_toxic, own_clean)
+    trust = np.where(exact, 1, misspelled) * lexicon.trust(terms, own_toxic & exact, own_clean & exact)
     quoted = trust * context.mention_scores(positions)
     meant = trust - quoted
 
     pairs, pair_of = np.unique(rows << 32 | codes, return_inverse=True)
     all_words = np.bincount(pairs >> 32, _best_per(pair_of, meant, len(pairs)), len(texts))
     return {
-        "used": _best_per(rows, meant * exact, len(texts)),
-        "misspelled": _best_per(rows, meant * ~exact, len(texts)),
+        "used": _best_per(rows, meant, len(texts)),
         "addressed": _best_per(rows, meant * context.addresses_reader(positions), len(texts)),
         "quoted": _best_per(rows, quoted, len(texts)),
         "variety": -np.expm1((_best_per(rows, meant, len(texts)) - all_words) / 2),

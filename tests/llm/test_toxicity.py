@@ -66,6 +66,11 @@ def test_the_automaton_agrees_with_edit_distances(terms, unknown):
     assert FuzzyLexicon(terms).match(pa.array(probes, pa.string())).tolist() == list(map(nearest, probes))
 
 
+def test_all_terms_within_reach_are_listed_nearest_first():
+    lexicon = FuzzyLexicon(["blorft", "blorfs", "wazzock"])
+    assert lexicon.match_all(pa.array(["blorfs", "blorfx", "other"])).to_pylist() == [[1, 0], [0, 1], []]
+
+
 def test_look_alikes_are_free_and_forgotten_states_are_found_again(monkeypatch):
     monkeypatch.setattr(fuzzy_lexicon, "MAX_STATES", 5)
     lexicon = FuzzyLexicon(TERMS)
@@ -98,6 +103,15 @@ def test_misspelling_is_caught_and_quotation_is_not_abuse(spark, model):
     assert dict(zip(cases, _verdicts(spark, model, list(cases)))) == cases
 
 
+def test_a_term_among_ordinary_look_alikes_does_not_excuse_misspellings_of_the_others(spark):
+    look_alikes = [f"grump{letter}in" for letter in "abcdefghij"] + [f"grumpki{letter}" for letter in "abcdefghij"]
+    innocent = [(5000 + number, f"{prose(number, 60, 2000)} {word}", 0) for number, word in enumerate(look_alikes)]
+    model = _fit(spark, _labelled(range(800)) + innocent)
+
+    cases = {"what a wazzok": True, "what a snarglepus": True, "what a grumpkin": True, "what a grumpzin": False}
+    assert dict(zip(cases, _verdicts(spark, model, list(cases)))) == cases
+
+
 def test_given_terms_work_without_any_label(spark):
     model = _fit(spark, [], given_terms=["Wazzock"])
     assert _verdicts(spark, model, ["a wazzok", "“a wazzock”", "a word"]) == [True, False, False]
