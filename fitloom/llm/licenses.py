@@ -59,6 +59,12 @@ def standard_catalogue(spark: SparkSession) -> DataFrame:
     return spark.range(1).select(F.explode(pairs).alias("pair")).selectExpr("pair[0] AS license_id", "pair[1] AS text")
 
 
+def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Known texts from a folder with one file per licence, named by its identifier with or without ".txt"."""
+    license_id = F.regexp_replace("_metadata.file_name", r"\.txt$", "").alias("license_id")
+    return spark.read.text(folder, wholetext=True).select(license_id, F.col("value").alias("text"))
+
+
 def _known_digests(catalogue: DataFrame) -> DataFrame:
     """The licences that have each digest. Known texts without a letter or digit are ignored."""
     lines = catalogue.select("license_id", _canonical_lines(F.col("text")).alias("lines")).dropna()

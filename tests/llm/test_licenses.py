@@ -4,7 +4,7 @@ import hashlib
 import textwrap
 
 from fitloom.llm.license_texts import FULL_TEXTS, RIGHTS_RESERVED, known_texts
-from fitloom.llm.licenses import scan_licenses
+from fitloom.llm.licenses import read_catalogue, scan_licenses, standard_catalogue
 from fitloom.sources.tables import small_frame
 from tests.helpers import assert_same_rows
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, documents
@@ -50,6 +50,15 @@ def test_odd_rows_and_a_catalogue_of_ones_own(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
 
 
+def test_a_folder_of_licence_files_extends_the_catalogue(spark, tmp_path):
+    # A licence made up for the test.
+    (tmp_path / "Tea-1.0.txt").write_text("Copyright <year> <owner>\n\nUse this freely,\nbut offer me tea.\n")
+    catalogue = standard_catalogue(spark).union(read_catalogue(spark, str(tmp_path)))
+    docs = documents(spark, [(1, "Copyright 2031 Example\nUSE THIS FREELY, but\noffer me tea!"), (2, MIT)])
+
+    assert_same_rows(scan_licenses(docs, catalogue).drop("digest"), [(1, ["Tea-1.0"], True), (2, ["MIT"], True)])
+
+
 def test_the_scan_is_one_pass_of_built_in_functions_and_a_hash_join(spark, tiny_dir, capsys):
     scan_licenses(spark.read.parquet(f"{tiny_dir}/documents.parquet")).explain()
     plan = capsys.readouterr().out
