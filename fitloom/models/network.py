@@ -133,12 +133,17 @@ class SparseRows:
         matrix[self._cell_rows(), self.indexes] = self.values
         return matrix
 
+    def used_columns(self) -> tuple[np.ndarray, np.ndarray]:
+        """The columns that have a cell, and the dense matrix of just those."""
+        used, places = np.unique(self.indexes, return_inverse=True)
+        return used, SparseRows(np.diff(self.bounds), places, self.values, len(used)).dense()
+
     def multiply_transposed(self, dense: np.ndarray, out: np.ndarray) -> None:
         """Write the product of the transposed matrix and ``dense`` to ``out``."""
         out[:] = 0
         if len(self) <= FEW_ROWS:
-            used, places = np.unique(self.indexes, return_inverse=True)
-            out[used] = SparseRows(np.diff(self.bounds), places, self.values, len(used)).dense().T @ dense
+            used, narrow = self.used_columns()
+            out[used] = narrow.T @ dense
         else:
             order, lengths = np.argsort(self.indexes, kind="stable"), np.bincount(self.indexes, minlength=self.width)
             SparseRows(lengths, self._cell_rows()[order], self.values[order], len(self))._multiply(dense, out)

@@ -26,7 +26,7 @@ START_VALUES = {
 }
 
 # Updates run over stretches of this many parameters, which stay in the processor's cache.
-_STRETCH = 2**15
+STRETCH = 2**15
 # Every so many updates, moments below this size become 0 before they decay into slow subnormal numbers.
 _FLUSH_EVERY = 100
 _NEGLIGIBLE = 1e-30
@@ -132,11 +132,21 @@ def apply_update(
             for_weights += settings.l2 * weights
     if settings.max_slope < math.inf:
         gradient /= max(np.abs(gradient).max() / settings.max_slope, 1)
-    for start in range(0, len(gradient), _STRETCH):
-        stretch = slice(start, start + _STRETCH)
+    for start in range(0, len(gradient), STRETCH):
+        stretch = slice(start, start + STRETCH)
         _step(settings, t, gradient[stretch], *vectors[:, stretch])
 
 
+def _rate(settings: TrainingSettings, t: int) -> float:
+    return settings.rate / (1 + settings.decay * (t - 1))
+
+
+def adam_rate(settings: TrainingSettings, t: int) -> float:
+    """The rate of update ``t`` with both of Adam's bias corrections, which spares two passes over the moments."""
+    mean_decay, square_decay = ADAM_DECAYS
+    return _rate(settings, t) * math.sqrt(1 - square_decay**t) / (1 - mean_decay**t)
+
+
 def _follow(moment: np.ndarray, decay: float, news: np.ndarray) -> None:
     moment *= decay
     moment += news
@@ -145,7 +155,7 @@ def _follow(moment: np.ndarray, decay: float, news: np.ndarray) -> None:
 def _step(
     settings: TrainingSettings, t: int, gradient: np.ndarray, parameters: np.ndarray, *moments: np.ndarray
 ) -> None:
-    rate = settings.rate / (1 + settings.decay * (t - 1))
+    rate = _rate(settings, t)
     if t % _FLUSH_EVERY == 0:
         for moment in moments:
             moment[np.abs(moment) < _NEGLIGIBLE] = 0
@@ -168,10 +178,8 @@ def _step(
             gradient *= gradient
             gradient *= (1 - square_decay) / (1 - mean_decay) ** 2
             _follow(square, square_decay, gradient)
-            # Both bias corrections are applied to scalars, which spares two passes over the moments.
-            root = math.sqrt(1 - square_decay**t)
             change = np.sqrt(square, out=gradient)
-            change += EPSILON * root
+            change += EPSILON * math.sqrt(1 - square_decay**t)
             np.divide(mean, change, out=change)
-            change *= rate * root / (1 - mean_decay**t)
+            change *= adam_rate(settings, t)
             parameters -= change

@@ -13,7 +13,7 @@ from fitloom.models.descent import descend
 from fitloom.models.minibatch import batch_trainer, fit_network
 from fitloom.models.network import Architecture, Network, SparseRows, summed_gradient
 from fitloom.models.network_scoring import score_saves, with_outputs
-from fitloom.models.runs import Run, new_run
+from fitloom.models.runs import Learner, Run, new_run
 from fitloom.models.settings import START_VALUES, TrainingSettings, start_parameters
 from fitloom.models.state import TrainingState
 from fitloom.sources.model_store import ModelStore
@@ -207,6 +207,25 @@ def test_divergence_is_reported(examples):
         fit_network(examples, new_run(Architecture((2, 1), "relu", "linear"), settings))
 
 
+@pytest.mark.parametrize("decay", [0.0, 0.1])
+def test_putting_off_the_updates_of_unused_inputs_gives_the_same_weights_and_moments(decay):
+    architecture, generator = Architecture((40, 5, 1), "sigmoid", "linear"), np.random.default_rng(0)
+    run = new_run(architecture, TrainingSettings(rate=0.01, decay=decay))
+    (learner,) = Learner.of_all([run], None)
+    cells = generator.normal(0, 3, (60, 4, 40)) * (generator.random((60, 4, 40)) < np.linspace(0, 0.1, 40))
+    cells[7] = 0
+    labels = generator.normal(0, 100, (60, 4))
+
+    def train(is_sparse: bool) -> np.ndarray:
+        sparse = [SparseRows((rows != 0).sum(axis=1), rows.nonzero()[1], rows[rows != 0], 40) for rows in cells]
+        batches, vectors = zip([0] * 60, sparse if is_sparse else cells, labels), run.state.vectors.copy()
+        minibatch._train_shard(learner, batches, is_sparse, vectors, 0, generator, np.zeros((1, 4)))
+        return vectors
+
+    assert np.abs(train(False)[0] - run.state.vectors[0]).max() > 0.03
+    np.testing.assert_allclose(train(True), train(False), rtol=1e-4, atol=1e-5)
+
+
 def test_equal_rows_get_equal_outputs_in_any_batch(spark):
     architecture = Architecture((57, 50, 50, 1), "relu", "linear")
     network = Network(architecture, start_parameters(architecture, TrainingSettings()))
