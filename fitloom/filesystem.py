@@ -51,6 +51,16 @@ def row_group_count(spark: SparkSession, path: str) -> int:
         reader.close()
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of one small file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Create a file that readers see either whole or not at all."""
     system, location = _locate(spark, path)

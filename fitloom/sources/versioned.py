@@ -1,7 +1,8 @@
 """Parquet folders that are updated by adding a numbered version, never by changing what is there.
 
 A version counts only once its marker file exists. A job that stops half way therefore leaves the
-earlier state readable, and its rerun writes the same version again.
+earlier state readable, and its rerun writes the same version again. A marker also vouches for the
+unbroken run of versions before it, so a reader need not look into each of their folders.
 """
 
 from collections.abc import Sequence
@@ -40,19 +41,27 @@ class Versions:
         """Whether a version was completed and makes all earlier ones obsolete."""
         return filesystem.exists(self.spark, f"{self.path(version)}/{_WHOLE}")
 
+    def _run_up_to(self, version: int) -> range:
+        """The consecutive live versions that end with this one; none if it was not completed."""
+        marker = f"{self.path(version)}/{_COMPLETE}"
+        if filesystem.exists(self.spark, marker):
+            return range(int(filesystem.read_file(self.spark, marker) or version), version + 1)
+        return range(version, version + 1) if self.is_whole(version) else range(0)
+
     def commit(self, version: int, whole: bool) -> None:
         """Make a fully written version visible."""
-        filesystem.create_file(self.spark, f"{self.path(version)}/{_WHOLE if whole else _COMPLETE}")
+        start = version if whole else version - len(self._run_up_to(version - 1))
+        filesystem.create_file(self.spark, f"{self.path(version)}/{_WHOLE if whole else _COMPLETE}", b"%d" % start)
 
     def live(self, before: int | None = None) -> list[int]:
         """The completed versions from the last whole one on, rising."""
         found = []
         for version in reversed(filesystem.numbered_children(self.spark, self.folder, VERSION)):
-            if (before is None or version < before) and self.has(version):
-                found.append(version)
-                if self.is_whole(version):
+            if (before is None or version < before) and (run := self._run_up_to(version)):
+                found[:0], before = run, run.start
+                if self.is_whole(before):
                     break
-        return found[::-1]
+        return found
 
     def next(self) -> int:
         """The number that follows the last completed version."""

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
-from fitloom import workspace
+from fitloom import filesystem, workspace
 from fitloom.sources import model_store, versioned
 from fitloom.sources.inputs import read_csv
 from fitloom.sources.lines import read_lines
@@ -69,6 +69,19 @@ def test_upserts_keep_the_newest_row_also_after_the_table_is_rewritten(spark, tm
     assert_same_rows(table.read(), [(1, 6, "b"), (2, 5, "again"), (3, 1, "c")])
 
 
+def test_many_appended_versions_are_found_with_few_looks(spark, tmp_path, monkeypatch):
+    versions, completed = versioned.Versions(spark, str(tmp_path)), [*range(20), *range(21, 40)]
+    (tmp_path / "version=20").mkdir()
+    for version in completed:
+        versions.commit(version, whole=version == 3)
+    looks, exists = [], filesystem.exists
+    monkeypatch.setattr(filesystem, "exists", lambda spark, path: looks.append(path) or exists(spark, path))
+
+    assert versions.live() == completed[3:] and len(looks) < 10
+    assert versions.live(before=23) == [*range(3, 20), 21, 22]
+    assert versions.live(before=3) == [0, 1, 2]
+
+
 def test_an_interrupted_write_leaves_the_earlier_table(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "id bigint")
     table.replace(spark.range(2), 0)
