@@ -2,7 +2,8 @@
 
 Rows have the arrays ``fields``, ``indexes`` and ``values``. The model grows with the vocabulary, so
 it is a table of cells (see ``field_pairs``). While that table is small it is broadcast; beyond that
-it stays in shared storage, and a join brings each shard just the cells its lines use.
+it stays in shared storage, and a join brings each shard just the cells its lines use. A small model
+that is averaged many times is handed on in storage too (see ``cell_relay``), and fetched only at the end.
 
 Training alternates between AdaGrad epochs inside each shard and a grouped average of the cells of a
 wave of shards. A shard's say in a cell is how often it used it, so a rare index keeps what it has learned.
@@ -27,6 +28,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from fitloom.functions.arrays import list_lengths
 from fitloom.functions.hashing import DEFAULT_SEED, random_below
 from fitloom.models.catalog import FFM
+from fitloom.models.cell_relay import CellRelay, Kernel
 from fitloom.models.field_pairs import BIAS_KEY, KEY_BASE, Cells, LineBatch
 from fitloom.models.shards import MIN_TASK_ROWS, Layout, deal, take_census, whole_shards
 from fitloom.sources.cost_log import Readings
@@ -40,6 +42,8 @@ ENTRY_COLUMNS = ("fields", "indexes", "values")
 N_FACTORS = 4
 # A model with more numbers than this is joined instead of broadcast.
 MAX_BROADCAST_NUMBERS = 2**24
+# A model is fetched after every averaging only if that comes to no more than this over the whole training.
+MAX_FETCHED_NUMBERS = 2**22
 # Upper bound on entries times fields, summed over the lines of a shard.
 MAX_SHARD_SLOTS = 2**22
 SCORING_ENTRIES = 8192
@@ -51,8 +55,6 @@ LINE_SCALE = 1e30
 # Stored column numbers have 32 bits, so the factors of very high fields continue in further tensors.
 _PAGE = 2**31
 
-Kernel = Callable[[Iterable[pa.RecordBatch], Cells], Iterator[pa.RecordBatch]]
-
 
 @dataclass(frozen=True)
 class FactorSettings:
@@ -90,11 +92,12 @@ class FactorModel:
 
 
 class ShardedLines(NamedTuple):
-    """Dealt training lines, and whether a model of all their cells is small enough to broadcast."""
+    """Dealt training lines, and whether a model of all their cells can be broadcast, and be fetched throughout."""
 
     rows: DataFrame
     layout: Layout
     model_is_small: bool
+    fetch_every_wave: bool
 
 
 def _cell_columns(width: int) -> list[str]:
@@ -103,8 +106,7 @@ def _cell_columns(width: int) -> list[str]:
 
 def _fetch(cells: DataFrame) -> Cells:
     """Bring a table of cells into memory, after its size has been checked."""
-    keys, *numbers = (column.to_numpy() for column in cells.toArrow().sort_by("key").columns)
-    return Cells(keys, np.column_stack(numbers))
+    return Cells.of(cells.toArrow())
 
 
 def _slot_count() -> Column:
@@ -137,8 +139,8 @@ def _run_kernel(lines: DataFrame, cells: Broadcast | DataFrame, kernel: Kernel,
     )
 
     def with_own_cells(shard_lines: pa.Table, shard_cells: pa.Table) -> pa.Table:
-        keys, *numbers = (column.to_numpy() for column in shard_cells.drop_columns("shard").sort_by("key").columns)
-        return pa.Table.from_batches(list(kernel(shard_lines.to_batches(), Cells(keys, np.column_stack(numbers)))))
+        own = Cells.of(shard_cells.drop_columns("shard"))
+        return pa.Table.from_batches(list(kernel(shard_lines.to_batches(), own)))
 
     delivered = requests.join(cells, "key").select(F.explode("shards").alias("shard"), *cells.columns)
     return lines.groupBy("shard").cogroup(delivered.groupBy("shard")).applyInArrow(with_own_cells, schema)
@@ -172,9 +174,11 @@ def sharded_lines(examples: DataFrame, settings: FactorSettings) -> Iterator[Sha
     n_lines, n_slots = take_census(examples, _slot_count())
     layout = Layout.plan(n_lines, n_slots / MAX_SHARD_SLOTS, MIN_TASK_ROWS, settings.wave_shards, MAX_WAVES)
     most_cells = MAX_BROADCAST_NUMBERS // (2 * settings.n_factors + 1)
+    n_averagings = layout.n_waves * math.ceil(settings.epochs / settings.sync_every)
+    most_fetched = min(MAX_FETCHED_NUMBERS // (2 * settings.n_factors + 1) // n_averagings, most_cells)
     with cached(deal(examples, layout, settings.seed)) as rows:
-        is_small = n_slots <= most_cells or _with_needed_keys(rows).select("key").distinct().count() <= most_cells
-        yield ShardedLines(rows, layout, is_small)
+        n_cells = n_slots if n_slots <= most_fetched else _with_needed_keys(rows).select("key").distinct().count()
+        yield ShardedLines(rows, layout, n_cells <= most_cells, n_cells <= most_fetched)
 
 
 def _start_cells(keys: np.ndarray, settings: FactorSettings) -> np.ndarray:
@@ -223,6 +227,14 @@ class _Trainer:
     def __init__(self, shards: ShardedLines, settings: FactorSettings, storage: ExitStack):
         self.shards, self.settings, self.storage = shards, settings, storage
         self.cells: Cells | DataFrame = Cells(np.empty(0, np.int64), np.empty((0, 2 * settings.n_factors)))
+        is_relayed = shards.model_is_small and not shards.fetch_every_wave
+        self.relay = CellRelay(shards.rows, shards.layout, self.cells, storage) if is_relayed else None
+
+    def final_cells(self) -> Cells | DataFrame:
+        """The cells in a form that outlasts the training's storage."""
+        if self.relay:
+            return self.relay.fetch()
+        return self.cells if self.shards.model_is_small else materialize(self.cells, "cells")
 
     def _keep_in_memory(self, averaged: DataFrame) -> list[tuple[int, float]]:
         keys, vectors = _fetch(averaged)
@@ -239,17 +251,22 @@ class _Trainer:
         self.cells = stored.where("key >= 0")
         return stored.where("key < 0").select("key", "c0").collect()
 
-    def _train_wave(self, shards: range, epochs: range) -> dict[int, float]:
-        """Train some shards side by side and average them. Returns each epoch's mean squared error."""
+    def _train_wave(self, wave: int, epochs: range) -> dict[int, float]:
+        """Train a wave's shards side by side and average them. Returns each epoch's mean squared error."""
         settings, names = self.settings, _cell_columns(2 * self.settings.n_factors)
 
         def train(batches: Iterable[pa.RecordBatch], known: Cells) -> Iterator[pa.RecordBatch]:
             return (_train_shard(lines, known, settings, epochs) for lines in whole_shards(batches))
 
-        lines = self.shards.rows.where(F.col("shard").between(shards[0], shards[-1]))
-        shared = _shared(lines.sparkSession, self.cells)
         schema = StructType.fromDDL(", ".join(["key bigint", *(f"{name} double" for name in ["uses", *names])]))
         means = [F.expr(f"sum({name}) / sum(uses) AS {name}") for name in names]
+        if self.relay:
+            errors = self.relay.keep(self.relay.run(wave, train, schema).groupBy("key").agg(*means))
+            return {-1 - key: mse for key, mse in errors}
+
+        shards = self.shards.layout.shards_of(wave)
+        lines = self.shards.rows.where(F.col("shard").between(shards[0], shards[-1]))
+        shared = _shared(lines.sparkSession, self.cells)
         keep = self._keep_in_memory if self.shards.model_is_small else self._keep_in_storage
         try:
             errors = keep(_run_kernel(lines, shared, train, schema).groupBy("key").agg(*means))
@@ -260,8 +277,7 @@ class _Trainer:
 
     def train(self, epochs: range) -> Readings:
         """Take these epochs on every wave in turn. Their error is the mean over the waves, which are equally large."""
-        layout = self.shards.layout
-        waves = list(filter(None, (self._train_wave(layout.shards_of(wave), epochs) for wave in range(layout.n_waves))))
+        waves = list(filter(None, (self._train_wave(wave, epochs) for wave in range(self.shards.layout.n_waves))))
         return {epoch: {"rmse": math.sqrt(np.mean([errors[epoch] for errors in waves]))} for epoch in epochs if waves}
 
 
@@ -280,7 +296,7 @@ def fit_shards(
             if settings.tolerance and error >= (1 - settings.tolerance) * earlier_error:
                 logger.warning("the error has settled at %g after %d of %d epochs", error, epochs.stop, settings.epochs)
                 break
-        cells = trainer.cells if shards.model_is_small else materialize(trainer.cells, "cells")
+        cells = trainer.final_cells()
     return FactorModel(cells, settings.n_factors, epochs.stop, LINE_SCALE)
 
 

@@ -45,6 +45,13 @@ class Cells(NamedTuple):
     keys: np.ndarray
     vectors: np.ndarray
 
+    @classmethod
+    def of(cls, table: pa.Table) -> Cells:
+        """The cells of a table that has their ``key`` and then their numbers."""
+        keys, *numbers = (column.to_numpy() for column in table.columns)
+        order = np.argsort(keys, kind="stable")
+        return cls(keys[order], np.column_stack(numbers).take(order, axis=0))
+
     def fill(self, keys: np.ndarray, vectors: np.ndarray) -> np.ndarray:
         """Overwrite the rows of ``vectors`` whose key is known, and return it."""
         if len(self.keys):

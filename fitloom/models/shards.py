@@ -39,7 +39,7 @@ MAX_SHARD_CELLS = 2**25
 PIECE_SHARE = 1 / 16
 
 # Blocks are compressed already, and so large that Parquet must check its buffers after each one.
-_BLOCK_FILES = {
+BLOCK_FILES = {
     "compression": "none",
     "parquet.enable.dictionary": "false",
     "parquet.page.size.row.check.min": "1",
@@ -209,11 +209,18 @@ def blocks_in_place(examples: DataFrame, width: int) -> Iterator[Shards]:
             return
         # The table has too few splits to keep the cores busy; one file per block gives it enough.
         with working_folder(spark, "blocks") as folder:
-            blocks.write.options(maxRecordsPerFile=1, **_BLOCK_FILES).parquet(f"{folder}/blocks")
+            blocks.write.options(maxRecordsPerFile=1, **BLOCK_FILES).parquet(f"{folder}/blocks")
             with cached(spark.read.schema(BLOCK_SCHEMA).parquet(f"{folder}/blocks").coalesce(n_tasks)) as dealt:
                 yield Shards(dealt, n_rows, n_tasks)
 
 
+def stored_by_wave(blocks: DataFrame, layout: Layout, folder: str) -> DataFrame:
+    """Write one block per shard into a subfolder for each ``wave``, and return the blocks as stored."""
+    by_wave = blocks.withColumn("wave", quotient(F.col("shard"), len(layout.shards_of(0))))
+    by_wave.write.partitionBy("wave").options(**BLOCK_FILES).parquet(f"{folder}/blocks")
+    return blocks.sparkSession.read.schema(by_wave.schema).parquet(f"{folder}/blocks")
+
+
 @contextmanager
 def dealt_shards(
     examples: DataFrame, width: int, *, min_rows: int, max_rows: int, wave_shards: int, max_waves: int, seed: int
@@ -236,6 +243,4 @@ def dealt_shards(
             yield Shards(blocks, *layout)
         return
     with working_folder(spark, "shards") as folder:
-        by_wave = blocks.withColumn("wave", quotient(F.col("shard"), len(layout.shards_of(0))))
-        by_wave.write.partitionBy("wave").options(**_BLOCK_FILES).parquet(f"{folder}/blocks")
-        yield Shards(spark.read.schema(BLOCK_SCHEMA).parquet(f"{folder}/blocks"), *layout)
+        yield Shards(stored_by_wave(blocks, layout, folder), *layout)

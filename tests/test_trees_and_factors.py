@@ -13,7 +13,7 @@ from fitloom.models.trees import Node, load_trees, save_trees, with_margin
 from fitloom.sources.model_store import ModelStore
 from fitloom.sources.tables import small_frame
 from tests import brute_force
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, written_plans
 
 LINES = [
     [],
@@ -136,3 +136,27 @@ def test_a_model_too_large_to_broadcast_learns_the_same_interaction(spark, monke
     scored = broadcast.toPandas().sort_values("key")
     assert np.isfinite(scored.prediction).all()
     assert (scored.label - scored.prediction)[:600].std() < 0.1 * np.std(labels)
+
+
+def test_a_model_that_is_averaged_often_is_fetched_once(spark, monkeypatch):
+    monkeypatch.setattr(factorization, "MAX_SHARD_SLOTS", 600)
+    entries = "array(0, 1) AS fields", "array(int(id % 5), int(10 + id)) AS indexes", "array(1D, cos(id)) AS values"
+    examples = spark.range(300).selectExpr("id AS key", "sin(id) AS label", *entries)
+    settings = FactorSettings(epochs=2, sync_every=1, wave_shards=2, batch_size=16)
+    fetched_log, relayed_log, fetches, to_arrow = {}, {}, [], type(examples).toArrow
+    fetched = fit_factors(examples, settings, fetched_log.update)
+
+    def recording(rows):
+        fetches.append(to_arrow(rows))
+        return fetches[-1]
+
+    monkeypatch.setattr(factorization, "MAX_FETCHED_NUMBERS", 1000)
+    monkeypatch.setattr(type(examples), "toArrow", recording)
+    with written_plans() as plans:
+        relayed = fit_factors(examples, settings, relayed_log.update)
+
+    assert sum(table.nbytes for table in fetches) < 1.2 * fetched.cells.vectors.nbytes
+    assert plans and not any("Broadcast" in plan for plan in plans)
+    assert np.array_equal(relayed.cells.keys, fetched.cells.keys)
+    np.testing.assert_allclose(relayed.cells.vectors, fetched.cells.vectors, rtol=1e-9)
+    assert relayed_log == {epoch: pytest.approx(errors) for epoch, errors in fetched_log.items()}
