@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator
+import tracemalloc
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from itertools import count
@@ -52,6 +53,15 @@ def stop_at(owner: object, name: str, call: int = 1):
     return mock.patch.object(owner, name, stopping)
 
 
+def with_peak_bytes(work: Callable[[], object]) -> tuple:
+    """The result of some work, and the most memory that Python and NumPy held for it at once."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan of a DataFrame, with the columns that each of its operators takes in."""
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
