@@ -191,12 +191,29 @@ def _start_cells(keys: np.ndarray, settings: FactorSettings) -> np.ndarray:
     return np.hstack([is_factor * settings.start_scale * (mixed / 2.0**64), np.ones(mixed.shape)])
 
 
+def _step(batch: LineBatch, labels: np.ndarray, state: np.ndarray, settings: FactorSettings) -> float:
+    """One AdaGrad update, in place, of the batch's own cells and accumulators. Returns the squared error before it."""
+    vectors, roots = state[:, : settings.n_factors], state[:, settings.n_factors :]
+    errors, gradient = batch.errors_and_gradient(vectors, labels)
+    gradient += settings.l2 * (batch.uses * (batch.keys != BIAS_KEY))[:, np.newaxis] * vectors
+    with np.errstate(over="ignore"):
+        squares = roots * roots + gradient * gradient
+    # ``hypot`` is several times slower, and needed only if a square overflows.
+    if squares.max() < math.inf:
+        np.sqrt(squares, out=roots)
+    else:
+        np.hypot(roots, gradient, out=roots)
+    vectors -= settings.rate * (gradient / roots)
+    return errors @ errors
+
+
 def _train_shard(lines: pa.RecordBatch, cells: Cells, settings: FactorSettings, epochs: range) -> pa.RecordBatch:
     """Some epochs on one shard. Returns its cells times their uses, and each epoch's squared error."""
     generator = np.random.default_rng([settings.seed, lines["shard"][0].as_py(), epochs.start])
     lines = lines.sort_by("key").take(generator.permutation(lines.num_rows))
     chunks = [lines.slice(start, settings.batch_size) for start in range(0, lines.num_rows, settings.batch_size)]
     batches = [LineBatch(chunk, LINE_SCALE) for chunk in chunks]
+    labels = [chunk["label"].to_numpy() for chunk in chunks]
     keys = np.unique(np.concatenate([batch.keys for batch in batches]))
     places = [np.searchsorted(keys, batch.keys) for batch in batches]
     uses = np.bincount(np.concatenate(places), np.concatenate([batch.uses for batch in batches]))
@@ -205,14 +222,9 @@ def _train_shard(lines: pa.RecordBatch, cells: Cells, settings: FactorSettings,
     squared_errors = np.zeros((len(epochs), state.shape[1]))
     for epoch in range(len(epochs)):
         for number in generator.permutation(len(batches)):
-            batch, touched = batches[number], state[places[number]]
-            vectors, roots = np.hsplit(touched, 2)
-            errors, gradient = batch.errors_and_gradient(vectors, chunks[number]["label"].to_numpy())
-            gradient += settings.l2 * (batch.uses * (batch.keys != BIAS_KEY))[:, np.newaxis] * vectors
-            np.hypot(roots, gradient, out=roots)
-            vectors -= settings.rate * (gradient / roots)
+            touched = np.asfortranarray(state.take(places[number], axis=0))
+            squared_errors[epoch, 0] += _step(batches[number], labels[number], touched, settings)
             state[places[number]] = touched
-            squared_errors[epoch, 0] += errors @ errors
 
     # Errors ride along under negative keys, where the same weighted average makes them means.
     keys = np.concatenate([keys, -1 - np.array(epochs)])

@@ -6,6 +6,7 @@ field, or, in its first element, an index's linear weight or the bias.
 Pairs of entries are never listed. For every two fields f and g of a line, the entries in f add up
 their factors for g; the products of mirrored sums then cover all pairs, and each entry's product
 with itself is taken out. The work is entries times fields, however many entries share a field.
+Arrays are laid out factor by factor, so that every operation runs along the long side.
 """
 
 from __future__ import annotations
@@ -32,6 +33,14 @@ def _ranges(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return run, np.arange(len(run)) - (np.cumsum(lengths) - lengths)[run]
 
 
+def _sums(numbers: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
+    """Each row's sums over the columns of every group."""
+    sums = np.empty((len(numbers), n_groups))
+    for factor in range(len(numbers)):
+        sums[factor] = np.bincount(groups, numbers[factor], n_groups)
+    return sums
+
+
 def _scaled(values: np.ndarray, line: np.ndarray, line_scale: float) -> np.ndarray:
     """Divide each line's values by ``hypot(1, greatest / line_scale)``, which is exactly 1 for ordinary lines."""
     greatest = np.zeros(line.max(initial=0) + 1)
@@ -90,9 +99,9 @@ class LineBatch:
         mirror = np.arange(len(place)) - place + other * width + own
         meeting, member = _ranges(group_size[first_group + own])
         entry = group_start[first_group + own][meeting] + member
-        self.meeting_start = np.flatnonzero(member == 0)
-        self.mirror, self.same_field = mirror[meeting], (own == other)[meeting, np.newaxis]
-        self.slot_line, self.slot_value = line[entry], value[entry, np.newaxis]
+        self.meeting, self.n_meetings = meeting, len(place)
+        self.mirror, self.same_field = mirror[meeting], (own == other)[meeting]
+        self.slot_line, self.slot_value = line[entry], value[entry]
         slot_key = linear_key[entry] + field[group_start[first_group + other]][meeting] + 1
 
         # The bias is one more linear term, of value 1, in every line.
@@ -103,18 +112,19 @@ class LineBatch:
         self.term_cell, self.slot_cell = np.split(cell, [len(self.term_line)])
 
     def _forward(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        scaled = self.slot_value * vectors[self.slot_cell]
-        partners = np.add.reduceat(scaled, self.meeting_start)[self.mirror] - self.same_field * scaled
-        pairs = np.bincount(self.slot_line, np.einsum("ij,ij->i", scaled, partners), self.n_lines) / 2
-        return np.bincount(self.term_line, self.term_value * vectors[self.term_cell, 0]) + pairs, partners
+        scaled = vectors.T.take(self.slot_cell, axis=1)
+        scaled *= self.slot_value
+        partners = _sums(scaled, self.meeting, self.n_meetings).take(self.mirror, axis=1)
+        partners -= self.same_field.astype(float) * scaled
+        scaled *= partners
+        pairs = np.bincount(self.slot_line, scaled.sum(axis=0), self.n_lines) / 2
+        return np.bincount(self.term_line, self.term_value * vectors[:, 0].take(self.term_cell)) + pairs, partners
 
     def _gradient(self, vectors: np.ndarray, errors: np.ndarray, partners: np.ndarray) -> np.ndarray:
-        slot_slopes = errors[self.slot_line, np.newaxis] * self.slot_value * partners
-        gradient = np.zeros_like(vectors)
-        for factor, slopes in enumerate(slot_slopes.T):
-            gradient[:, factor] = np.bincount(self.slot_cell, slopes, len(vectors))
-        gradient[:, 0] += np.bincount(self.term_cell, errors[self.term_line] * self.term_value, len(vectors))
-        return gradient
+        partners *= errors.take(self.slot_line) * self.slot_value
+        gradient = _sums(partners, self.slot_cell, len(vectors))
+        gradient[0] += np.bincount(self.term_cell, errors.take(self.term_line) * self.term_value, len(vectors))
+        return gradient.T
 
     def predict(self, vectors: np.ndarray) -> np.ndarray:
         """Each line's prediction, given one vector per key. Only unscaled lines can overflow."""

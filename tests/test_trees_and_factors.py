@@ -1,5 +1,7 @@
 """Boosted trees and factorization machines against brute force, on the paths that large inputs take too."""
 
+from unittest import mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -160,3 +162,18 @@ def test_a_model_that_is_averaged_often_is_fetched_once(spark, monkeypatch):
     assert np.array_equal(relayed.cells.keys, fetched.cells.keys)
     np.testing.assert_allclose(relayed.cells.vectors, fetched.cells.vectors, rtol=1e-9)
     assert relayed_log == {epoch: pytest.approx(errors) for epoch, errors in fetched_log.items()}
+
+
+@pytest.mark.parametrize("value", [2.0, 2e60])
+def test_an_update_is_plain_adagrad_and_takes_the_slow_root_only_on_overflow(value):
+    lines = [*LINES, [(0, 1, value), (1, 2, value)]]
+    batch, labels, settings = LineBatch(pa.record_batch(_entry_columns(lines))), np.ones(len(lines)), FactorSettings()
+    vectors, roots = 1 + np.random.default_rng(0).random((2, len(batch.keys), 4))
+    errors, gradient = batch.errors_and_gradient(vectors, labels)
+    gradient[1:] += settings.l2 * batch.uses[1:, None] * vectors[1:]
+    new_roots, state = np.hypot(roots, gradient), np.asfortranarray(np.hstack([vectors, roots]))
+
+    with mock.patch.object(np, "hypot", wraps=np.hypot) as hypot:
+        assert factorization._step(batch, labels, state, settings) == pytest.approx(errors @ errors)
+    assert hypot.called == (value > 2)
+    np.testing.assert_allclose(state, np.hstack([vectors - 0.2 * gradient / new_roots, new_roots]), rtol=1e-12)
