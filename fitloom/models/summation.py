@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 PIECE_SCHEMA = "name string, start bigint, source bigint, dtype string, data binary"
 PIECE_LENGTH = 2**17
 FAN_IN = 64
-# Pieces are added on the executors until no more than this is left to fetch.
-MAX_FETCH_BYTES = 256 * 2**20
+# Pieces are added on the executors until no more than this, or just the sum itself, is left to fetch.
+# Training fetches once per update, so a large model must not be fetched once per task as well.
+MAX_FETCH_BYTES = 16 * 2**20
 
 
 def _piece(name: str, start: int, source: int, numbers: np.ndarray) -> pa.RecordBatch:

@@ -244,3 +244,23 @@ def test_saves_beyond_one_broadcast_are_scored_in_further_passes(spark, tmp_path
 
     scored = score_saves(blank, store, store.finished(DIGIT_SOFTMAX))
     assert sorted((row.step, row.outputs) for row in scored.collect()) == [(step, [step] * 10) for step in (1, 2, 3)]
+
+
+def test_the_gradients_of_a_wide_network_are_fetched_as_one_sum(spark, monkeypatch):
+    n_parameters, n_tasks = 2_600_000, 3
+
+    def gradients(_):
+        yield from summation.to_pieces({"gradient": np.ones(n_parameters)}, TaskContext.get().partitionId())
+
+    pieces = spark.range(n_tasks, numPartitions=n_tasks).mapInArrow(gradients, summation.PIECE_SCHEMA)
+    fetches, to_arrow = [], type(pieces).toArrow
+
+    def recording(rows):
+        fetches.append(to_arrow(rows))
+        return fetches[-1]
+
+    monkeypatch.setattr(type(pieces), "toArrow", recording)
+    total = summation.add_pieces(pieces, n_tasks, 8 * n_parameters)["gradient"]
+
+    assert np.array_equal(total, np.full(n_parameters, n_tasks))
+    assert sum(table.nbytes for table in fetches) < 1.1 * total.nbytes
