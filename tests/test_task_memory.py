@@ -61,3 +61,12 @@ def test_a_large_shard_is_converted_a_batch_at_a_time_and_trains_alike(block, mo
 
     monkeypatch.setattr(minibatch, "MAX_INPUT_BYTES", math.inf)
     assert np.array_equal(state.vectors, _train(block, settings).vectors)
+
+
+def test_inputs_are_standardized_a_slice_at_a_time(block):
+    settings = TrainingSettings(standardize=True, batch_size=200, epochs=1)
+    state, peak = with_peak_bytes(lambda: _train(block, settings))
+    inked = block["features"][:, :20]
+
+    assert peak < block["features"].nbytes / 2
+    np.testing.assert_allclose(state.scaling[:, :20], [inked.mean(axis=0), inked.std(axis=0)], rtol=1e-10)
