@@ -34,7 +34,7 @@ from fitloom.models.factorization import (
 )
 from fitloom.models.minibatch import fit_network
 from fitloom.models.network import Architecture
-from fitloom.models.network_scoring import with_outputs
+from fitloom.models.network_scoring import with_outputs, with_widened_outputs
 from fitloom.models.runs import new_run
 from fitloom.models.settings import TrainingSettings
 from fitloom.models.trees import load_trees, save_trees, with_margin
@@ -99,12 +99,22 @@ class RecipeModel(FittedStage):
         """The recipe's features that a table lacks."""
         return [name for name in self.fitted.features if name not in rows.columns]
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        others = [quoted(name) for name in dataset.columns if name not in self.fitted.features]
+    def _others(self, dataset: DataFrame) -> list[str]:
+        return [quoted(name) for name in dataset.columns if name not in self.fitted.features]
+
+    def _completed(self, dataset: DataFrame) -> DataFrame:
         if missing := self.missing_features(dataset):
             logger.warning("the table lacks the features %s", ", ".join(missing))
             dataset = dataset.withColumns(dict.fromkeys(missing, F.lit(None).cast("double")))
-        return self.fitted.transform(dataset).select(*others, packed(self.fitted.columns).alias("features"))
+        return dataset
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        widened = self.fitted.transform(self._completed(dataset))
+        return widened.select(*self._others(dataset), packed(self.fitted.columns).alias("features"))
+
+    def pack_raw(self, dataset: DataFrame) -> DataFrame:
+        """Pack the recipe's features into ``features`` as they are, for its ``widener``."""
+        return self._completed(dataset).select(*self._others(dataset), packed(self.fitted.features).alias("features"))
 
     def save_fitted(self, spark: SparkSession, folder: str) -> None:
         self.fitted.save(spark, folder)
@@ -123,13 +133,20 @@ class NetworkModel(FittedStage):
     """A trained dense network."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self._decide(with_outputs(dataset, {"outputs": self.fitted}))
+
+    def transform_after(self, recipe: RecipeModel, dataset: DataFrame) -> DataFrame:
+        """Apply a recipe and then this network in one step, adding ``input_abs_sum``, the size of each row's inputs."""
+        return self._decide(with_widened_outputs(recipe.pack_raw(dataset), recipe.fitted.widener(), self.fitted))
+
+    def _decide(self, scored: DataFrame) -> DataFrame:
         outputs = F.col("outputs")
         results = {
             "softmax": {"probability": array_to_vector(softmax(outputs)), "prediction": argmax(outputs).cast("double")},
             "sigmoid": _decision(outputs[0]),
             "linear": {"prediction": outputs[0]},
         }[self.fitted.architecture.output]
-        return with_outputs(dataset, {"outputs": self.fitted}).withColumns(results).drop("outputs")
+        return scored.withColumns(results).drop("outputs")
 
     def save_fitted(self, spark: SparkSession, folder: str) -> None:
         save_network(ModelStore(spark, folder), NUMERIC_NET, 0, self.fitted)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from fitloom import filesystem
 from fitloom.datasets import claims
 from fitloom.estimators import NetworkEstimator, RecipeEstimator
-from fitloom.functions.numeric import array_sum
 from fitloom.jobs.claims import CLAIM_TRIALS
 from fitloom.models.catalog import claim_architecture
 from fitloom.models.settings import TrainingSettings
@@ -45,8 +44,7 @@ def load_bundle(spark: SparkSession, folder: str) -> PipelineModel:
 def score_with_bundle(policies: DataFrame, bundle: PipelineModel) -> DataFrame:
     """Replace the features of raw policies by their ``probability`` and ``input_abs_sum``, the size of their inputs."""
     recipe, network = bundle.stages
-    input_size = array_sum(F.transform(F.array_compact("features"), F.abs))
-    scored = network.transform(recipe.transform(policies).withColumn("input_abs_sum", input_size))
+    scored = network.transform_after(recipe, policies)
     return scored.withColumn("probability", vector_to_array(F.col("probability"))[1]).drop("prediction")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import batched
 
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from fitloom.functions.arrays import derive_columns, to_lists
+from fitloom.functions.arrays import derive_columns, list_cells, to_lists
 from fitloom.functions.numeric import sigmoid
 from fitloom.functions.sql_text import string
 from fitloom.models.catalog import architecture_of, load_networks
@@ -29,15 +29,19 @@ MAX_SAVES_PER_PASS = 32
 TILE_ROWS = 384
 
 
-def _outputs(
-    architecture: Architecture, parameters: np.ndarray, input_map: InputMap | None, source: np.ndarray | SparseRows
-) -> np.ndarray:
+def _tiles(source: np.ndarray | SparseRows) -> Iterator[np.ndarray | SparseRows]:
+    """The rows in tiles of doubles, the last one filled up with zeros."""
     if isinstance(source, SparseRows):
         padded = source.padded(-len(source) % TILE_ROWS)
     else:
         padded = np.pad(source.astype(np.float64, copy=False), [(0, -len(source) % TILE_ROWS), (0, 0)])
-    tiles = (padded[start : start + TILE_ROWS] for start in range(0, len(padded), TILE_ROWS))
-    outputs = [forward(architecture, parameters, input_map(tile) if input_map else tile) for tile in tiles]
+    return (padded[start : start + TILE_ROWS] for start in range(0, len(padded), TILE_ROWS))
+
+
+def _outputs(
+    architecture: Architecture, parameters: np.ndarray, input_map: InputMap | None, source: np.ndarray | SparseRows
+) -> np.ndarray:
+    outputs = [forward(architecture, parameters, input_map(tile) if input_map else tile) for tile in _tiles(source)]
     return np.concatenate(outputs)[: len(source)]
 
 
@@ -64,6 +68,26 @@ def with_outputs(rows: DataFrame, networks: Mapping[str, Network]) -> DataFrame:
     return derive_columns(rows, layout_columns(rows), dict.fromkeys(networks, ArrayType(DoubleType())), score)
 
 
+def with_widened_outputs(rows: DataFrame, widen: Callable[[np.ndarray], np.ndarray], network: Network) -> DataFrame:
+    """Replace raw ``features`` by the ``input_abs_sum`` and the ``outputs`` of the inputs that ``widen`` makes of them.
+
+    Rows are widened a tile at a time, so only their raw cells travel. Null cells reach ``widen`` as NaN.
+    """
+    architecture, parameters = network.architecture, broadcast_arrays(rows.sparkSession, {0: network.parameters})
+
+    def score(batch: pa.RecordBatch) -> list[pa.Array]:
+        sizes, outputs = [], []
+        for inputs in map(widen, _tiles(list_cells(batch["features"]).reshape(batch.num_rows, -1))):
+            sizes.append(np.abs(inputs).sum(axis=1))
+            if not np.isfinite(sizes[-1]).all():
+                inputs = np.where(np.isfinite(inputs), inputs, 0)
+            outputs.append(forward(architecture, parameters.value[0], inputs))
+        return [pa.array(np.concatenate(sizes)[: batch.num_rows]), to_lists(np.concatenate(outputs)[: batch.num_rows])]
+
+    derived = {"input_abs_sum": DoubleType(), "outputs": ArrayType(DoubleType())}
+    return derive_columns(rows, ["features"], derived, score)
+
+
 def only_output() -> Column:
     """The logit of a binary classifier, or the prediction of a regression, from a column ``outputs``."""
     return F.col("outputs")[0]

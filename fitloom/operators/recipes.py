@@ -1,12 +1,13 @@
 """The two feature recipes. Each is fitted on a training table and then widens any table alike."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.operators.columns import non_binary
+from fitloom.operators.columns import SENTINEL, non_binary
 from fitloom.operators.features import (
     MEAN_FLAG,
     MEDIAN_FLAG,
@@ -27,6 +28,20 @@ from fitloom.workspace import concurrently, materialize
 
 NARROW_INFIX = "_oh_"
 
+# Turns a matrix of a recipe's features, nulls as NaN, into the matrix of its columns, nulls as 0.
+Widener = Callable[[np.ndarray], np.ndarray]
+
+
+def _feature_rows(cells: np.ndarray, missing: float = SENTINEL) -> np.ndarray:
+    """A matrix with one row per feature, and ``missing`` for the cells that are not finite."""
+    return np.ascontiguousarray(np.where(np.isfinite(cells), cells, missing).T)
+
+
+def _comparands(features: Sequence[str], pairs: Sequence[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """For tuples that start with a feature and a number: the features' places, and the numbers as a column."""
+    places = np.array([features.index(pair[0]) for pair in pairs], dtype=int)
+    return places, np.array([pair[1] for pair in pairs], dtype=float)[:, np.newaxis]
+
 
 def _save(spark: SparkSession, folder: str, vocabulary: Vocabulary, fitted: tuple, schema: str) -> None:
     concurrently(
@@ -73,6 +88,18 @@ class IndicatorRecipe:
         filled = fill_missing(rows, self.features) if self.fill else rows
         return self.vocabulary.encode(add_sentinel_count(filled, self.features))
 
+    def widener(self) -> Widener:
+        """What ``transform`` does, for tasks that use the wide rows at once."""
+        encoded, levels = _comparands(self.features, self.vocabulary.indicators)
+        fill = self.fill
+
+        def widen(cells: np.ndarray) -> np.ndarray:
+            values = _feature_rows(cells, SENTINEL if fill else np.nan)
+            derived = (values == SENTINEL).sum(axis=0), values[encoded] == levels
+            return np.vstack([values if fill else np.nan_to_num(values), *derived]).T
+
+        return widen
+
 
 def _with_product_and_count(rows: DataFrame, features: Sequence[str], pair: tuple[str, str]) -> DataFrame:
     return add_sentinel_count(add_product(fill_missing(rows, features), pair), features)
@@ -163,3 +190,24 @@ class ScaledRecipe:
             .transform(self.vocabulary.encode, "int")
         )
         return rescale(widened, self.scales)
+
+    def widener(self) -> Widener:
+        """What ``transform`` does, for tasks that use the wide rows at once."""
+        left, right = map(self.features.index, self.pair)
+        flags = [(name, cutoffs[name]) for cutoffs in (self.medians, self.means) for name in self.medians]
+        flagged, cutoffs = _comparands(self.features, flags)
+        encoded, levels = _comparands(self.features, self.vocabulary.indicators)
+        centres, spreads = np.array([self.scales[name] for name in self.columns], dtype=float).T[:, :, np.newaxis]
+        constant = np.flatnonzero([not self.scales[name].spread for name in self.columns])
+
+        def widen(cells: np.ndarray) -> np.ndarray:
+            values = _feature_rows(cells)
+            with np.errstate(all="ignore"):
+                product, n_unknown = values[left] * values[right], (values == SENTINEL).sum(axis=0)
+                columns = np.vstack([values, product, n_unknown, values[flagged] > cutoffs, values[encoded] == levels])
+                columns -= centres
+                columns /= spreads
+            columns[constant] = columns[len(values), ~np.isfinite(product)] = 0
+            return columns.T
+
+        return widen

@@ -10,13 +10,16 @@ from fitloom.estimators import (
     FactorizationEstimator,
     FactorizationModel,
     NetworkEstimator,
+    NetworkModel,
     RecipeEstimator,
 )
+from fitloom.jobs.bundles import score_with_bundle
 from fitloom.models.boosting import BoostingSettings
 from fitloom.models.factorization import FactorSettings
-from fitloom.models.settings import TrainingSettings
+from fitloom.models.network import Architecture, Network
+from fitloom.models.settings import TrainingSettings, start_parameters
 from fitloom.operators.sampling import fold
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, plan_of
 
 QUICK = TrainingSettings(rate=0.1, steps=40, sync_every=40)
 
@@ -58,3 +61,21 @@ def test_cross_validation_tunes_the_settings(spark, tmp_path):
 
     tuned.bestModel.save(str(tmp_path / "best"))
     assert_same_rows(FactorizationModel.load(str(tmp_path / "best")).transform(rows), tuned.transform(rows))
+
+
+@pytest.mark.parametrize("pair", [None, ("x", "y")], ids=["indicators", "scaled"])
+def test_a_bundle_scores_like_its_two_stages_without_building_wide_rows(spark, pair):
+    features = "int(nullif(id % 5, 4)) AS code", "sin(id) / 9 AS x", "cos(id) AS y", "1 AS same", "id % 2 AS z_bin"
+    recipe = RecipeEstimator(pair=pair).fit(spark.range(100).selectExpr("id", *features))
+    architecture = Architecture((len(recipe.fitted.columns), 4, 1), "relu", "sigmoid")
+    network = NetworkModel(Network(architecture, start_parameters(architecture, QUICK)))
+    odd = "get(array(0.1D, -1, NULL, double('nan'), double('-inf'), 1e308), int(id % 6)) AS x"
+    policies = spark.range(400, numPartitions=1).selectExpr("id", "id % 7 AS code", odd, "id / 9 AS y", "2 AS same")
+
+    scored, wide = score_with_bundle(policies, PipelineModel([recipe, network])), recipe.transform(policies)
+    sizes = {row.id: sum(abs(cell or 0.0) for cell in row.features) for row in wide.collect()}
+    expected = [(row.id, sizes[row.id], float(row.probability[1])) for row in network.transform(wide).collect()]
+
+    assert scored.columns == ["id", "input_abs_sum", "probability"]
+    assert_same_rows(scored, expected)
+    assert "lambdafunction" not in plan_of(scored) and "array_remove" not in plan_of(scored)
