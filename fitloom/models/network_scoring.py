@@ -30,12 +30,15 @@ TILE_ROWS = 384
 
 
 def _tiles(source: np.ndarray | SparseRows) -> Iterator[np.ndarray | SparseRows]:
-    """The rows in tiles of doubles, the last one filled up with zeros."""
-    if isinstance(source, SparseRows):
-        padded = source.padded(-len(source) % TILE_ROWS)
-    else:
-        padded = np.pad(source.astype(np.float64, copy=False), [(0, -len(source) % TILE_ROWS), (0, 0)])
-    return (padded[start : start + TILE_ROWS] for start in range(0, len(padded), TILE_ROWS))
+    """The rows in tiles of doubles, the last one filled up with zeros. Only one tile is converted at a time."""
+    for start in range(0, len(source), TILE_ROWS):
+        rows = source[start : start + TILE_ROWS]
+        if isinstance(rows, SparseRows):
+            yield rows.padded(TILE_ROWS - len(rows))
+        else:
+            tile = np.zeros((TILE_ROWS, rows.shape[1]))
+            tile[: len(rows)] = rows
+            yield tile
 
 
 def _outputs(

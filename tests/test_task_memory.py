@@ -8,8 +8,8 @@ import pyarrow as pa
 import pytest
 
 from fitloom.functions.arrays import to_lists
-from fitloom.models import minibatch, shards
-from fitloom.models.network import Architecture
+from fitloom.models import minibatch, network_scoring, shards
+from fitloom.models.network import Architecture, forward
 from fitloom.models.runs import new_run
 from fitloom.models.settings import TrainingSettings
 from tests.helpers import with_peak_bytes
@@ -70,3 +70,11 @@ def test_inputs_are_standardized_a_slice_at_a_time(block):
 
     assert peak < block["features"].nbytes / 2
     np.testing.assert_allclose(state.scaling[:, :20], [inked.mean(axis=0), inked.std(axis=0)], rtol=1e-10)
+
+
+def test_images_are_scored_a_tile_at_a_time(block):
+    pixels, parameters = block["features"][:10_000], np.random.default_rng(0).normal(size=LINEAR.n_parameters)
+    outputs, peak = with_peak_bytes(lambda: network_scoring._outputs(LINEAR, parameters, None, pixels))
+
+    assert peak < 1.5 * pixels.nbytes
+    np.testing.assert_allclose(outputs, forward(LINEAR, parameters, pixels), atol=1e-9)
