@@ -50,15 +50,19 @@ def derive_columns(
     consumed: Sequence[str],
     derived: Mapping[str, DataType],
     compute: Callable[[pa.RecordBatch], Sequence[pa.Array]],
+    max_bytes: float = math.inf,
 ) -> DataFrame:
-    """Replace the ``consumed`` columns by the ``derived`` ones that ``compute`` makes from each batch."""
+    """Replace the ``consumed`` columns by the ``derived`` ones that ``compute`` makes from each batch.
+
+    A batch of more than ``max_bytes`` is computed and sent back in slices.
+    """
     kept = [field for field in rows.schema if field.name not in consumed]
     schema = StructType(kept + [StructField(name, data_type) for name, data_type in derived.items()])
     kept_names, all_names = [field.name for field in kept], schema.names
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield pa.record_batch([*batch.select(kept_names).columns, *compute(batch)], names=all_names)
+            for part in in_slices(batch, max_bytes):
+                yield pa.record_batch([*part.select(kept_names).columns, *compute(part)], names=all_names)
 
     return rows.mapInArrow(extend, schema)

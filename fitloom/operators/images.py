@@ -1,4 +1,4 @@
-"""Filtering and pooling of a column of images, as array arithmetic on whole Arrow batches.
+"""Filtering and pooling of a column of images, as array arithmetic on slices of Arrow batches.
 
 An image is a flat array, row by row from the top left, with its channels innermost.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, IntegralType
 
-from fitloom.functions.arrays import derive_columns, to_lists, to_matrix
+from fitloom.functions.arrays import SLICE_BYTES, derive_columns, to_lists, to_matrix
 
 # Edge detectors, row by row.
 VERTICAL_EDGES = ((-1, 0, 1), (-2, 0, 2), (-1, 0, 1))
@@ -83,7 +83,7 @@ def filter_bank(rows: DataFrame, column: str, shape: ImageShape, kernels: Sequen
         return [_flat(_correlate(images, kernel)).cast(pa.list_(arrow_type)) for kernel in bank]
 
     names = [f"_response_{kernel_no}" for kernel_no in range(len(bank))]
-    responses = derive_columns(rows, [column], dict.fromkeys(names, ArrayType(spark_type)), respond)
+    responses = derive_columns(rows, [column], dict.fromkeys(names, ArrayType(spark_type)), respond, SLICE_BYTES)
     return responses.select("*", F.posexplode(F.array(*names)).alias("kernel_no", "response")).drop(*names)
 
 
@@ -104,7 +104,7 @@ def pooling_pyramid(rows: DataFrame, column: str, shape: ImageShape, n_poolings:
     for pool_no, name in enumerate(names, start=1):
         size = size.pooled()
         levels.append(f"struct({pool_no} AS pool_no, {size.height} AS height, {size.width} AS width, {name} AS pooled)")
-    pooled = derive_columns(rows, [column], dict.fromkeys(names, rows.schema[column].dataType), shrink)
+    pooled = derive_columns(rows, [column], dict.fromkeys(names, rows.schema[column].dataType), shrink, SLICE_BYTES)
     return pooled.selectExpr("*", f"inline(array({', '.join(levels)}))").drop(*names)
 
 
@@ -116,4 +116,4 @@ def pooled_responses(rows: DataFrame, column: str, shape: ImageShape, kernels: S
         images = _images(batch[column], shape)
         return [_flat(np.stack([_pool(_correlate(images, kernel)) for kernel in bank], axis=1).astype(np.float64))]
 
-    return derive_columns(rows, [column], {"features": ArrayType(DoubleType())}, describe)
+    return derive_columns(rows, [column], {"features": ArrayType(DoubleType())}, describe, SLICE_BYTES)

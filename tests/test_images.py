@@ -46,3 +46,19 @@ def test_pooled_responses_equal_filtering_and_then_pooling(spark):
     first, second = images.pooling_pyramid(responses, "response", shape, n_poolings=1).collect()
 
     assert images.pooled_responses(table, "pixels", shape, kernels).first().features == first.pooled + second.pooled
+
+
+def test_a_large_batch_of_images_is_filtered_in_slices(spark, monkeypatch):
+    correlate = images._correlate
+
+    def correlate_few(batch, kernel):
+        if len(batch) > 1000:
+            raise MemoryError(f"{len(batch)} images at once")
+        return correlate(batch, kernel)
+
+    monkeypatch.setattr(images, "_correlate", correlate_few)
+    rows = spark.range(3000, numPartitions=1).selectExpr("id", "array_repeat(int(id), 784) AS pixels")
+    doubled = images.filter_bank(rows, "pixels", ImageShape(28, 28), [[[2]]])
+
+    right = doubled.where("response = array_repeat(int(2 * id), 784)").select("id")
+    assert sorted(row.id for row in right.collect()) == list(range(3000))
