@@ -96,10 +96,10 @@ class Learner:
         inputs = features.dense() if isinstance(features, SparseRows) else features
         if self.input_map:
             inputs = self.input_map(inputs)
-        inputs = inputs.astype(precision, order="C", copy=False)
+        inputs = inputs.astype(precision, order="C", copy=self.scaling is not None)
         if self.scaling is not None:
             shift, divisor = self.scaling.astype(precision)
-            inputs = inputs - shift
+            inputs -= shift
             inputs /= divisor
         return inputs
 

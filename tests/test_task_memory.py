@@ -10,8 +10,9 @@ import pytest
 from fitloom.functions.arrays import to_lists
 from fitloom.models import minibatch, network_scoring, shards
 from fitloom.models.network import Architecture, forward
-from fitloom.models.runs import new_run
+from fitloom.models.runs import Learner, new_run
 from fitloom.models.settings import TrainingSettings
+from fitloom.streaming.training import BATCH_TRAINING
 from tests.helpers import with_peak_bytes
 
 LINEAR = Architecture((784, 10), "sigmoid", "softmax")
@@ -78,3 +79,13 @@ def test_images_are_scored_a_tile_at_a_time(block):
 
     assert peak < 1.5 * pixels.nbytes
     np.testing.assert_allclose(outputs, forward(LINEAR, parameters, pixels), atol=1e-9)
+
+
+@pytest.mark.parametrize("stored_type", [np.uint8, np.float32])
+def test_arriving_images_are_scaled_in_one_copy_that_leaves_the_block_alone(block, stored_type):
+    pixels = block["features"][:4000].astype(stored_type)
+    (learner,) = Learner.of_all([new_run(LINEAR, BATCH_TRAINING)], None)
+    inputs, peak = with_peak_bytes(lambda: learner.inputs({"features": pixels}, np.float32))
+
+    assert peak < 1.1 * inputs.nbytes
+    assert np.array_equal(inputs, pixels / np.float32(255)) and np.array_equal(pixels, block["features"][:4000])
