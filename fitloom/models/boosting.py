@@ -74,7 +74,9 @@ def fit_trees(examples: DataFrame, settings: BoostingSettings = BoostingSettings
     Logistic margins start at 0. A regression starts at the mean label, which ends up in the leaves
     of the first tree.
     """
-    with cached(examples.select(F.col("label").cast("double"), *layout_columns(examples))) as rows:
+    with working_folder(examples.sparkSession, "examples") as folder:
+        # Packed rows are many times the size of their source. Files, unlike a cache, are split anew by that size.
+        rows = write_table(examples.select(F.col("label").cast("double"), *layout_columns(examples)), f"{folder}/rows")
         unfit = ~F.col("label").isin(0, 1) if settings.objective == "logistic" else F.lit(False)
         n_rows, mean, n_unfit = rows.agg(F.count("*"), F.avg("label"), F.count_if(unfit | F.isnull("label"))).first()
         if n_unfit:

@@ -177,3 +177,26 @@ def test_an_update_is_plain_adagrad_and_takes_the_slow_root_only_on_overflow(val
         assert factorization._step(batch, labels, state, settings) == pytest.approx(errors @ errors)
     assert hypot.called == (value > 2)
     np.testing.assert_allclose(state, np.hstack([vectors - 0.2 * gradient / new_roots, new_roots]), rtol=1e-12)
+
+
+def test_boosting_splits_its_rows_by_size_however_they_arrive(spark, monkeypatch):
+    features = "transform(sequence(1, 20), place -> sin(id * place)) AS features"
+    examples = spark.range(8000, numPartitions=1).selectExpr("int(sin(id) > 0) AS label", features)
+    task_rows, grow_all = [], boosting._grow_all
+
+    def recording(rows, *arguments):
+        task_rows.extend(row[1] for row in rows.selectExpr("spark_partition_id() AS p").groupBy("p").count().collect())
+        return grow_all(rows, *arguments)
+
+    monkeypatch.setattr(boosting, "_grow_all", recording)
+    sizes = "spark.sql.files.maxPartitionBytes", "parquet.block.size"
+    try:
+        for name in sizes:
+            spark.conf.set(name, 2**17)
+        (tree,) = fit_trees(examples, BoostingSettings(rounds=1, depth=1))
+    finally:
+        for name in sizes:
+            spark.conf.unset(name)
+
+    assert sum(task_rows) == 8000 and max(task_rows) < 3000
+    assert tree[0].feature_index == 0 and tree[0].threshold == pytest.approx(0, abs=1e-3)
