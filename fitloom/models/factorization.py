@@ -29,7 +29,7 @@ from fitloom.functions.arrays import list_lengths
 from fitloom.functions.hashing import DEFAULT_SEED, random_below
 from fitloom.models.catalog import FFM
 from fitloom.models.cell_relay import CellRelay, Kernel
-from fitloom.models.field_pairs import BIAS_KEY, KEY_BASE, Cells, LineBatch
+from fitloom.models.field_pairs import BIAS_KEY, KEY_BASE, Cells, LineBatch, compact
 from fitloom.models.shards import MIN_TASK_ROWS, Layout, deal, take_census, whole_shards
 from fitloom.sources.cost_log import Readings
 from fitloom.sources.model_store import CELL_SCHEMA, ModelStore, Save
@@ -215,8 +215,10 @@ def _train_shard(lines: pa.RecordBatch, cells: Cells, settings: FactorSettings,
     batches = [LineBatch(chunk, LINE_SCALE) for chunk in chunks]
     labels = [chunk["label"].to_numpy() for chunk in chunks]
     keys = np.unique(np.concatenate([batch.keys for batch in batches]))
-    places = [np.searchsorted(keys, batch.keys) for batch in batches]
-    uses = np.bincount(np.concatenate(places), np.concatenate([batch.uses for batch in batches]))
+    places = [compact(np.searchsorted(keys, batch.keys)) for batch in batches]
+    uses = np.zeros(len(keys))
+    for own, batch in zip(places, batches):
+        uses[own] += batch.uses
 
     state = cells.fill(keys, _start_cells(keys, settings))
     squared_errors = np.zeros((len(epochs), state.shape[1]))

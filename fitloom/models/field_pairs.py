@@ -33,9 +33,14 @@ def _ranges(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return run, np.arange(len(run)) - (np.cumsum(lengths) - lengths)[run]
 
 
+def compact(counts: np.ndarray) -> np.ndarray:
+    """Places or counts in as few bits as hold them, since a shard keeps those of all its batches."""
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
 def _sums(numbers: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
     """Each row's sums over the columns of every group."""
-    sums = np.empty((len(numbers), n_groups))
+    sums, groups = np.empty((len(numbers), n_groups)), groups.astype(np.intp)
     for factor in range(len(numbers)):
         sums[factor] = np.bincount(groups, numbers[factor], n_groups)
     return sums
@@ -99,17 +104,18 @@ class LineBatch:
         mirror = np.arange(len(place)) - place + other * width + own
         meeting, member = _ranges(group_size[first_group + own])
         entry = group_start[first_group + own][meeting] + member
-        self.meeting, self.n_meetings = meeting, len(place)
-        self.mirror, self.same_field = mirror[meeting], (own == other)[meeting]
-        self.slot_line, self.slot_value = line[entry], value[entry]
+        self.meeting, self.n_meetings = compact(meeting), len(place)
+        self.mirror, self.same_field = compact(mirror)[meeting], (own == other)[meeting]
+        self.slot_line, self.slot_value = compact(line)[entry], value[entry]
         slot_key = linear_key[entry] + field[group_start[first_group + other]][meeting] + 1
 
         # The bias is one more linear term, of value 1, in every line.
-        self.term_line = np.concatenate([np.arange(self.n_lines), line])
+        self.term_line = compact(np.concatenate([np.arange(self.n_lines), line]))
         self.term_value = np.concatenate([np.ones(self.n_lines), value])
         used = np.concatenate([np.full(self.n_lines, BIAS_KEY), linear_key, slot_key])
-        self.keys, cell, self.uses = np.unique(used, return_inverse=True, return_counts=True)
-        self.term_cell, self.slot_cell = np.split(cell, [len(self.term_line)])
+        self.keys, cell, uses = np.unique(used, return_inverse=True, return_counts=True)
+        self.uses = compact(uses)
+        self.term_cell, self.slot_cell = np.split(compact(cell), [len(self.term_line)])
 
     def _forward(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         scaled = vectors.T.take(self.slot_cell, axis=1)

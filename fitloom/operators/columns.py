@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, NumericType
 
-from fitloom.functions.arrays import derive_columns, to_matrix
+from fitloom.functions.arrays import SLICE_BYTES, derive_columns, to_matrix
 from fitloom.functions.sql_text import array_of, finite_or, in_short_methods, quoted
 
 SENTINEL = -1
@@ -109,7 +109,7 @@ def to_sparse(rows: DataFrame, width: int) -> DataFrame:
         return [pa.ListArray.from_arrays(offsets, elements) for elements in (indexes, values)]
 
     layout = {"indexes": ArrayType(IntegerType()), "values": ArrayType(DoubleType())}
-    return derive_columns(rows, ["features"], layout, compress)
+    return derive_columns(rows, ["features"], layout, compress, SLICE_BYTES)
 
 
 def layout_columns(rows: DataFrame) -> list[str]:

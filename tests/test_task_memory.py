@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 
 from fitloom.functions.arrays import to_lists
-from fitloom.models import minibatch, network_scoring, shards
+from fitloom.models import factorization, minibatch, network_scoring, shards
+from fitloom.models.field_pairs import Cells
 from fitloom.models.network import Architecture, forward
 from fitloom.models.runs import Learner, new_run
 from fitloom.models.settings import TrainingSettings
@@ -89,3 +90,17 @@ def test_arriving_images_are_scaled_in_one_copy_that_leaves_the_block_alone(bloc
 
     assert peak < 1.1 * inputs.nbytes
     assert np.array_equal(inputs, pixels / np.float32(255)) and np.array_equal(pixels, block["features"][:4000])
+
+
+def test_a_shard_of_long_lines_is_trained_in_few_bytes_per_slot():
+    n_lines, n_entries, n_fields = 4000, 80, 4
+    indexes = np.arange(n_entries) * 5 + np.random.default_rng(0).integers(0, 5, (n_lines, n_entries))
+    entries = {"fields": indexes // 100, "indexes": indexes, "values": np.full(indexes.shape, 0.01)}
+    roles = {"shard": np.zeros(n_lines, int), "key": np.arange(n_lines), "label": np.ones(n_lines)}
+    lines = pa.record_batch(roles | {name: to_lists(matrix) for name, matrix in entries.items()})
+    start, settings = Cells(np.empty(0, np.int64), np.empty((0, 8))), factorization.FactorSettings()
+    cells, peak = with_peak_bytes(lambda: factorization._train_shard(lines, start, settings, range(1)))
+
+    n_slots = n_lines * (n_entries * (n_fields + 1) + 1)
+    assert peak < 24 * n_slots
+    assert cells["uses"].to_numpy()[:-1].sum() == n_slots
