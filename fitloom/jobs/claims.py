@@ -1,7 +1,7 @@
 """Jobs that predict insurance claims."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 from itertools import product
@@ -13,7 +13,7 @@ from fitloom.datasets import claims
 from fitloom.functions.numeric import sigmoid
 from fitloom.jobs.fine_tuning import fine_tune
 from fitloom.models.boosting import BoostingSettings, fit_trees
-from fitloom.models.catalog import CLAIM_NET, architecture_of, claim_architecture
+from fitloom.models.catalog import CLAIM_NET, architecture_of, claim_architecture, load_networks
 from fitloom.models.minibatch import batch_trainer, fit_network
 from fitloom.models.network import Network
 from fitloom.models.network_scoring import only_output, probability, score_saves, with_outputs
@@ -58,14 +58,26 @@ def _new_claim_run(inputs: Sequence[ModelInput], settings: TrainingSettings, hel
     return new_run(claim_architecture(len(inputs)), settings, inputs, held_out)
 
 
-def _probabilities(policies: DataFrame, network: Network) -> DataFrame:
-    return with_outputs(claims.vectors(policies, claims.ID), {"outputs": network}).select(claims.ID, probability())
+def _probabilities(policies: DataFrame, networks: Mapping[str, Network]) -> DataFrame:
+    scored = with_outputs(claims.vectors(policies, claims.ID), networks)
+    return scored.select(claims.ID, *[sigmoid(F.col(name)[0]).alias(name) for name in networks])
 
 
-def score_both_tables(train: DataFrame, test: DataFrame, network: Network) -> DataFrame:
-    """(dataset, id, probability) for each distinct id of a training and a test table."""
-    scored_train = _probabilities(train, network).dropDuplicates([claims.ID])
-    return union_labelled("dataset", train=scored_train, test=_probabilities(test, network))
+def score_both_tables(train: DataFrame, test: DataFrame, network: Network, **others: Network) -> DataFrame:
+    """(dataset, id, probability) for each distinct id of a training and a test table.
+
+    Each of the ``others`` is scored in the same pass, and adds a column of probabilities under its keyword.
+    """
+    networks = {"probability": network, **others}
+    scored_train = _probabilities(train, networks).dropDuplicates([claims.ID])
+    return union_labelled("dataset", train=scored_train, test=_probabilities(test, networks))
+
+
+def _saved_networks(store: ModelStore, save_ids: Sequence[int]) -> list[Network]:
+    finished = {save.save_id: save for save in store.finished(CLAIM_NET)}
+    if unknown := set(save_ids) - set(finished):
+        raise ValueError(f"not finished saves of {CLAIM_NET}: {sorted(unknown)}")
+    return load_networks(store, [finished[save_id] for save_id in save_ids])
 
 
 def train_claim_network(
@@ -78,12 +90,14 @@ def train_claim_network(
     settings: TrainingSettings = CLAIM_TRAINING,
     file_format: str = PARQUET,
     afresh: bool = False,
+    compare_with: tuple[int, ...] = (),
 ) -> DataFrame:
     """Train the claim network on recipe A's features and write every test policy's probability.
 
     The cost of each step is logged under a new run id, and the state is saved every ``sync_every``
     steps. The output folder gets the CSV files ``halfway_predictions`` and ``predictions``, and the
-    table ``probabilities`` for both inputs.
+    table ``probabilities`` for both inputs. ``compare_with`` takes ids of earlier saves in ``save_dir``; they
+    are scored in the same pass and add the columns ``probability_0``, ``probability_1`` and so on to that table.
 
     If the latest save in ``save_dir`` is that of a stopped run, that run is completed. After a completed
     run, a new full run starts from its weights and inputs, or with ``afresh`` from start values. Steps
@@ -96,6 +110,8 @@ def train_claim_network(
     test = load_claims(spark, test_path, file_format, f"{output_dir}/quarantine/test_lines")
     features = shared_features(train, test)
     store, log = ModelStore(spark, save_dir), RunLog(spark, log_dir, CLAIM_NET)
+    earlier = _saved_networks(store, compare_with) if compare_with else []
+    compared = {f"probability_{place}": network for place, network in enumerate(earlier)}
 
     def start() -> Run:
         save = store.current(CLAIM_NET)
@@ -107,13 +123,14 @@ def train_claim_network(
     def record(progress: Progress) -> None:
         state = progress.state
         if state.done - len(progress.readings) < settings.length / 2 <= state.done:
-            write_probabilities(_probabilities(test, state.network()), f"{output_dir}/halfway_predictions")
+            halfway = _probabilities(test, {"probability": state.network()})
+            write_probabilities(halfway, f"{output_dir}/halfway_predictions")
         if state.done < settings.length:
             state.save(store, CLAIM_NET, settings)
 
     run, _ = concurrently(spark, start, lambda: quarantine(train, claims.defect(), f"{output_dir}/quarantine/train"))
     final = fit_network(claims.examples(train), run, log, record)
-    scored = write_table(score_both_tables(train, test, final.network()), f"{output_dir}/probabilities")
+    scored = write_table(score_both_tables(train, test, final.network(), **compared), f"{output_dir}/probabilities")
     write_probabilities(scored.where("dataset = 'test'"), f"{output_dir}/predictions")
     # This save marks the run as completed, so it comes after the predictions.
     final.save(store, CLAIM_NET, settings)

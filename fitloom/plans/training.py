@@ -11,7 +11,7 @@ from fitloom.jobs import bundles, numeric
 from fitloom.jobs import claims as claim_jobs
 from fitloom.jobs import digits as digit_jobs
 from fitloom.jobs import sparse as sparse_jobs
-from fitloom.models.catalog import ARCHITECTURES, CLAIM_NET, DIGIT_NET, DIGIT_SOFTMAX, load_networks
+from fitloom.models.catalog import ARCHITECTURES, CLAIM_NET, DIGIT_NET, DIGIT_SOFTMAX
 from fitloom.models.descent import descend
 from fitloom.models.minibatch import fit_network
 from fitloom.models.runs import new_run
@@ -62,15 +62,14 @@ def claim_retraining_job(
         probabilities = ", ".join(f"probability_{run} double" for run in range(3))
         return small_frame(spark, [], f"dataset string, id bigint, {probabilities}, step_1 bigint, step_2 bigint")
 
-    result = claim_jobs.score_both_tables(*map(spark.read.parquet, inputs), *load_networks(store, [given]))
-    result, steps = result.withColumnRenamed("probability", "probability_0"), {}
-    for run in (1, 2):
-        folders = (f"{folder}/{name}" for name in ("saves", "log", "output"))
-        # The next run replaces this one's output.
-        scored = materialize(claim_jobs.train_claim_network(spark, *inputs, *folders, settings), "probabilities")
-        result = result.join(scored.withColumnRenamed("probability", f"probability_{run}"), ["dataset", "id"])
-        steps[f"step_{run}"] = F.lit(store.require(CLAIM_NET).step).cast("bigint")
-    return result.withColumns(steps)
+    folders = (f"{folder}/{name}" for name in ("saves", "log", "output"))
+    train = partial(claim_jobs.train_claim_network, spark, *inputs, *folders, settings)
+    train()
+    first = store.require(CLAIM_NET)
+    # Reading a policy costs more than scoring it, so the earlier models share the last run's pass over the tables.
+    scored = train(compare_with=(given.save_id, first.save_id)).where("id IS NOT NULL")
+    steps = f"{first.step}L AS step_1", f"{store.require(CLAIM_NET).step}L AS step_2"
+    return scored.selectExpr("dataset", "id", "probability_0", "probability_1", "probability AS probability_2", *steps)
 
 
 def claim_model_bundle_job(spark: SparkSession, data_dir: str) -> DataFrame:
